@@ -89,11 +89,16 @@ def total_comment_scores(comments: DataFrame) -> DataFrame:
     )
 
 
+def comment_score_order() -> list[Column]:
+    """The highest total comment score first and an unknown one last, then the lowest id."""
+    return [F.desc_nulls_last("comments_total_score"), F.asc("post_id")]
+
+
 def rank_commented_questions(
     totals: DataFrame, posts: DataFrame, users: DataFrame, k: int = DEFAULT_SETTINGS.top_questions
 ) -> DataFrame:
     """Of per-post ``totals``, the ``k`` best questions with a known author, with their details."""
-    order = [F.desc_nulls_last("comments_total_score"), "post_id"]
+    order = comment_score_order()
     questions = posts.where(is_question()).select(
         F.col("id").alias("post_id"), "owner_user_id", "title", "comment_count", "view_count"
     )

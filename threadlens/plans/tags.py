@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from threadlens.functions.forum import PANDEMIC, PERIOD_NAMES, Periods, is_question, tag_list
 from threadlens.operators.groups import pivot_counts
 from threadlens.operators.ranking import top_per_group
-from threadlens.plans.report import total_comment_scores
+from threadlens.plans.report import comment_score_order, total_comment_scores
 from threadlens.sources.tables import read_table, read_tables
 
 
@@ -18,8 +18,7 @@ def rank_questions_per_tag(posts: DataFrame, comments: DataFrame, k: int = 10) -
         .join(total_comment_scores(comments), "post_id")
         .withColumn("tag", F.explode(tag_list()))
     )
-    order = [F.desc_nulls_last("comments_total_score"), "post_id"]
-    best = top_per_group(candidates, ["tag"], order, k)
+    best = top_per_group(candidates, ["tag"], comment_score_order(), k)
     return best.select("tag", "position", "post_id", "title", "comments_total_score")
 
 
