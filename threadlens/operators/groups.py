@@ -9,36 +9,34 @@ from pyspark.sql import functions as F
 from threadlens.functions.base import ColumnOrName, as_column
 from threadlens.operators.columns import named
 from threadlens.operators.joins import lookup
-from threadlens.operators.skew import HotKeys, find_hot_keys
 
 
 def with_group_values(
     rows: DataFrame,
     keys: Sequence[str],
     aggregates: Mapping[str, Column],
-    hot: HotKeys | None = None,
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Put aggregates of each row's whole group on the row. Null keys form a group.
 
     A window gives the same result, but sends all rows of a group through one task.
     """
     per_group = rows.groupBy(*keys).agg(*named(aggregates))
-    return lookup(rows, per_group, keys, "left", match_nulls=True, hot=hot)
+    return lookup(rows, per_group, keys, "left", match_nulls=True, sample_from=sample_from)
 
 
 def rows_at_max(
-    rows: DataFrame, keys: Sequence[str], column: str, hot: HotKeys | None = None
+    rows: DataFrame, keys: Sequence[str], column: str, sample_from: DataFrame | None = None
 ) -> DataFrame:
     """The rows that hold their own group's largest value of a column, with every tie."""
-    marked = with_group_values(rows, keys, {"_largest": F.max(column)}, hot)
+    marked = with_group_values(rows, keys, {"_largest": F.max(column)}, sample_from)
     return marked.where(F.col(column) == F.col("_largest")).drop("_largest")
 
 
 def shares_within(rows: DataFrame, group: Sequence[str], member: Sequence[str]) -> DataFrame:
     """For each member of each group, its ``count`` of rows and its ``share`` of the group's."""
     counts = rows.groupBy(*group, *member).count()
-    hot = find_hot_keys(rows, group)
-    totals = with_group_values(counts, group, {"_total": F.sum("count")}, hot)
+    totals = with_group_values(counts, group, {"_total": F.sum("count")}, sample_from=rows)
     return totals.withColumn("share", F.col("count") / F.col("_total")).drop("_total")
 
 

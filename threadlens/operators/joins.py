@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from threadlens.operators.columns import rename, require_columns
 from threadlens.operators.sizing import fits_broadcast
-from threadlens.operators.skew import NO_HOT_KEYS, SALT, HotKeys, find_hot_keys
+from threadlens.operators.skew import SALT, find_hot_keys
 
 _KINDS = ("inner", "left", "semi", "anti")
 
@@ -19,21 +19,21 @@ def lookup(
     how: str = "inner",
     *,
     match_nulls: bool = False,
-    hot: HotKeys | None = None,
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Attach to each row the columns of its match in a table that has few rows per key.
 
     ``on`` lists shared key names or maps the rows' names to the table's; the result keeps the rows'
     keys. A table within the broadcast limit is left for Spark to broadcast. Beyond it the rows' hot
-    keys are salted. Finding them evaluates ``rows``, so pass ``hot`` if that is costly.
+    keys are salted. Finding them evaluates ``rows``; if that is costly, give a cheaper frame with
+    the same keys to ``sample_from``.
     """
     if how not in _KINDS:
         raise ValueError(f"how must be one of {', '.join(_KINDS)}, not {how!r}")
     pairs = dict(on) if isinstance(on, Mapping) else {key: key for key in on}
     _require_equal_types(rows, table, pairs)
-    if hot is None:
-        hot = NO_HOT_KEYS if fits_broadcast(table) else find_hot_keys(rows, list(pairs))
-    if hot:
+    sampled = rows if sample_from is None else sample_from
+    if not fits_broadcast(table) and (hot := find_hot_keys(sampled, list(pairs))):
         rows, table = hot.spread(rows, list(pairs)), hot.replicate(table, list(pairs.values()))
         pairs[SALT] = SALT
     theirs = {name: f"_their_{name}" for name in pairs.values()}

@@ -50,9 +50,6 @@ class HotKeys:
         return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
 
 
-NO_HOT_KEYS = HotKeys()
-
-
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Estimate the largest keys from a sample of the key columns."""
     fraction = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / MIN_HOT_ROWS)

@@ -105,7 +105,7 @@ def join_back_on_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """The badges that each user earned most often, with every tie."""
     badges = read_table(spark, data_dir, "badges").where(F.col("user_id").isNotNull())
     earned = badges.groupBy("user_id", "name").agg(F.count("*").alias("awards"))
-    return rows_at_max(earned, ["user_id"], "awards", hot=find_hot_keys(badges, ["user_id"]))
+    return rows_at_max(earned, ["user_id"], "awards", sample_from=badges)
 
 
 def aggregate_custom(spark: SparkSession, data_dir: str) -> DataFrame:
