@@ -9,7 +9,7 @@ import tempfile
 import uuid
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -41,12 +41,16 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def materialize_and_measure(
-    rows: DataFrame, purpose: str, **measures: Column
+    rows: DataFrame, purpose: str, /, **measures: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
-    """Like :func:`materialize`, also returning aggregates taken while the rows are written."""
-    observation = Observation()
-    observed = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
-    return materialize(observed, purpose), observation.get
+    """Like :func:`materialize`, also returning some aggregates of the written table.
+
+    ``observe`` would save the second scan, but in Spark 4.1 it leaves the session unable to apply
+    any MLlib model that has a training summary.
+    """
+    written = materialize(rows, purpose)
+    found = written.agg(*(value.alias(name) for name, value in measures.items())).collect()
+    return written, found[0].asDict()
 
 
 def freeze_partitions(rows: DataFrame) -> DataFrame:
