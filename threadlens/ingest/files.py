@@ -92,5 +92,9 @@ def _file_id() -> Column:
 
 
 def _as_one_record(text: Column) -> Column:
-    """Quote an invalid record behind a ``?``: it stays invalid, but cannot run into the next."""
-    return F.when(is_valid_record(text), text).otherwise(F.concat(F.lit("?"), quote(text)))
+    """Put an invalid record on one line, quoted behind a ``?``.
+
+    It stays invalid, but can neither fall apart nor run into the next record.
+    """
+    one_line = F.replace(quote(text), F.lit("\n"), F.lit("\\n"))
+    return F.when(is_valid_record(text), text).otherwise(F.concat(F.lit("?"), one_line))

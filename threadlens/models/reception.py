@@ -57,7 +57,9 @@ def predict_views(posts: DataFrame, cutoff_year: int = CUTOFF_YEAR) -> DataFrame
     counters = ["score", "answer_count", "comment_count", "favorite_count"]
     questions = posts.where(is_question())
     latest = questions.agg(F.max("creation_date")).scalar()
-    numbers = {name: signed_log(name) for name in counters} | {
+    numbers = {
+        **{name: signed_log(name) for name in counters},
+        **{f"no_{name}": F.isnull(name) for name in counters},
         # Counted from a year before it was asked, so the very newest are no extreme outliers.
         "age": F.log(365 + seconds_between("creation_date", latest) / _SECONDS_PER_DAY),
         "undated": F.isnull("creation_date"),

@@ -1,7 +1,8 @@
 """Discovering the topics of questions from their words, with latent Dirichlet allocation."""
 
+import numpy as np
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,8 +23,8 @@ _WORDS_SHOWN = 8
 _COMMON_SHARE = 0.15
 
 # The model is updated this many times, from random batches that add up to a few passes.
-_UPDATES = 30
-_PASSES = 3
+_UPDATES = 20
+_PASSES = 2
 _SMALLEST_BATCH = 2_000
 
 
@@ -33,45 +34,31 @@ def follow_topics(posts: DataFrame, topics: int = 12) -> DataFrame:
     A topic is shown by its ``top_words``. Questions without any telling word are left out, and
     undated ones count under a null year.
     """
-    texts = use_all_cores(posts.where(is_question()).select("creation_date", "title", "body"))
-    worded, found = materialize_and_measure(
-        texts.select(year_text("creation_date").alias("year"), words("title", "body").alias("words")),
-        "question-words",
-        questions=F.count("*"),
-    )
-    counter = CountVectorizer(
-        inputCol="words",
-        outputCol="features",
-        vocabSize=_VOCABULARY,
-        minDF=2,
-        maxDF=max(found["questions"] * max(_COMMON_SHARE, 1.5 / topics), 2),
-        binary=True,
-    ).fit(worded)
-    if not (vocabulary := counter.vocabulary):
+    counted, vocabulary, questions = _count_words(posts.where(is_question()), topics)
+    if not vocabulary:
         return posts.sparkSession.createDataFrame([], _RESULT)
-    counted = counter.transform(worded)
+    # A learned or sparse prior lets one topic swallow the others on texts as short as these.
     model = LDA(
         k=topics,
         maxIter=_UPDATES,
-        subsamplingRate=min(max(_PASSES / _UPDATES, _SMALLEST_BATCH / found["questions"]), 1.0),
+        subsamplingRate=min(max(_PASSES / _UPDATES, _SMALLEST_BATCH / questions), 1.0),
         learningOffset=1.0,
+        docConcentration=[1.0],
+        optimizeDocConcentration=False,
         seed=0,
     ).fit(counted)
-    shown = [
-        " ".join(vocabulary[index] for index in topic.termIndices)
-        for topic in sorted(model.describeTopics(_WORDS_SHOWN).collect())
-    ]
-    mixes = model.transform(counted).select("year", vector_to_array("topicDistribution").alias("mix"))
-    weights = mixes.selectExpr(
-        "year", "array_position(mix, array_max(mix)) - 1 AS leader", "posexplode(mix) (topic, weight)"
-    )
+    mix = vector_to_array("topicDistribution").alias("mix")
     yearly = (
-        weights.where("weight > 0")
+        model.transform(counted)
+        .select("year", mix)
+        .selectExpr("year", "array_position(mix, array_max(mix)) - 1 AS leader", "posexplode(mix)")
+        .toDF("year", "leader", "topic", "weight")
+        .where("weight > 0")
         .groupBy("year", "topic")
         .agg(F.expr("count_if(topic = leader) AS questions"), F.sum("weight").alias("weight"))
     )
+    top_words = F.lit(_describe(model.topicsMatrix().toArray(), vocabulary))[F.col("topic")]
     share = F.col("weight") / F.sum("weight").over(Window.partitionBy("year"))
-    top_words = F.lit(shown)[F.col("topic")]
     return yearly.select(
         "year", "topic", top_words.alias("top_words"), "questions", share.alias("share")
     )
@@ -80,3 +67,31 @@ def follow_topics(posts: DataFrame, topics: int = 12) -> DataFrame:
 def question_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the site's questions are about, and how that has shifted over the years."""
     return follow_topics(read_table(spark, data_dir, "posts"))
+
+
+def _count_words(questions: DataFrame, topics: int) -> tuple[DataFrame, list[str], int]:
+    """The questions as vectors of their telling words, those words, and how many questions."""
+    texts = use_all_cores(questions.select("creation_date", "title", "body")).select(
+        year_text("creation_date").alias("year"), words("title", "body").alias("all_words")
+    )
+    remover = StopWordsRemover(inputCol="all_words", outputCol="words", caseSensitive=True)
+    worded, found = materialize_and_measure(
+        remover.transform(texts).drop("all_words"), "question-words", questions=F.count("*")
+    )
+    counter = CountVectorizer(
+        inputCol="words",
+        outputCol="features",
+        vocabSize=_VOCABULARY,
+        minDF=2,
+        maxDF=max(found["questions"] * max(_COMMON_SHARE, 1.5 / topics), 2),
+        binary=True,
+    ).fit(worded)
+    return counter.transform(worded), counter.vocabulary, found["questions"]
+
+
+def _describe(weights: np.ndarray, vocabulary: list[str]) -> list[str]:
+    """For each topic, the words that are both frequent in it and rare in the others."""
+    chances = weights / weights.sum(axis=0)
+    relevance = chances * np.log(chances / chances.mean(axis=1, keepdims=True))
+    best = np.argsort(-relevance, axis=0)[:_WORDS_SHOWN]
+    return [" ".join(vocabulary[index] for index in topic) for topic in best.T]

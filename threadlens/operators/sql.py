@@ -18,7 +18,8 @@ def run_sql(
     """
     if not tables:
         raise ValueError("bind at least one table")
-    frames = {f"table_{number}": table for number, table in enumerate(tables.values())}
+    # Spark uncaches a frame when it drops the view of it, so each is bound behind an empty filter.
+    frames = {f"table_{n}": table.where("true") for n, table in enumerate(tables.values())}
     bindings = ", ".join(
         f"{_without_markers(quoted(name))} AS (SELECT * FROM {{{marker}}})"
         for name, marker in zip(tables, frames)
