@@ -44,7 +44,8 @@ TICK = timedelta(microseconds=1)
 SPANS = [timedelta(0), timedelta(minutes=30), timedelta(days=1), timedelta(days=7), timedelta(30)]
 
 BROKEN_RECORDS = ['1,"never closed', '1,stray"quote', '"a"b,2', "1\n2", "", "1", "1,2\r", "," * 40]
-UNREADABLE = ["n/a", "12.5", " 7", "+7", "1e3", "9" * 20, "2021-02-30", "2020", "2020-01-01 24:00:00"]
+BAD_NUMBERS = ["n/a", "12.5", " 7", "+7", "1e3", "9" * 20]
+BAD_TIMES = ["2021-02-30", "2020", "2020-01-01 24:00:00"]
 
 
 def arrow_table(table: str, rows: list[dict]) -> pa.Table:
@@ -129,7 +130,7 @@ def _archive(tables: dict[str, list[dict]], rng: random.Random) -> list[dict]:
         if isinstance(value, str):
             return '"' + value.replace('"', '""') + '"'
         if rng.random() < 0.03:
-            return rng.choice(UNREADABLE)
+            return rng.choice(BAD_NUMBERS + BAD_TIMES)
         return value.isoformat(rng.choice("T ")) if isinstance(value, datetime) else str(value)
 
     def file(names, rows):

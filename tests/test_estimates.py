@@ -21,13 +21,14 @@ def tables(request, spark):
     rows = spark.range(450_000).selectExpr(
         "id",
         "make_timestamp_ntz(2019 + id % 3, 1 + id % 2, 1, 0, 0, 0) AS creation_date",
-        "pmod(xxhash64(id), 150000) AS number",
-    )
-    return (
-        rows.selectExpr("*", "1 AS post_type_id", "number AS owner_user_id", "number AS view_count"),
-        rows.where("id < 50000").selectExpr("*", "2 * number AS user_id"),
-        rows.selectExpr("*", "3 AS vote_type_id", "if(id % 10 = 0, ceil(sqrt(number)), id) post_id"),
+        "pmod(xxhash64(id), 150000) AS owner_user_id",
+        "owner_user_id AS view_count",
+        "2 * owner_user_id AS user_id",
+        "if(id % 10 = 0, ceil(sqrt(owner_user_id)), id) AS post_id",
+        "1 AS post_type_id",
+        "3 AS vote_type_id",
     )
+    return rows, rows.where("id < 50000"), rows
 
 
 def active_users(posts, comments):

@@ -141,7 +141,7 @@ def test_restored_files_hold_the_records_in_order(spark):
 def test_large_files_are_restored_in_parts_that_load_the_same(spark, awkward_site, tmp_path):
     archive = read_table(spark, awkward_site, "dump_records")
     export = restore_files(archive, str(tmp_path / "export"), records_per_part=50)
-    assert list(Path(export).glob("*/*/part=5"))
+    assert list(Path(export).glob("*/file=*.5"))
     loaded = load_export(spark, export, str(tmp_path / "output"))
     assert_matches_sql(loaded.summary(), LOAD_DUMP_SQL, awkward_site)
 

@@ -29,6 +29,9 @@ UNKNOWN_VIEWS_SQL = """
 SELECT id, view_count FROM posts
 WHERE post_type_id = 1 AND (year(creation_date) < 2022 AND view_count >= 0) IS NOT TRUE
 """
+MEAN_LOG_VIEWS_SQL = """
+SELECT avg(ln(1 + view_count)) FROM posts WHERE post_type_id = 1 AND year(creation_date) < 2022
+"""
 CONTESTS_SQL = """
 SELECT q.id, list(a.id) FROM posts q JOIN posts a ON a.parent_id = q.id
 WHERE q.post_type_id = 1 AND a.post_type_id = 2 AND year(q.creation_date) >= 2022
@@ -99,8 +102,7 @@ def test_votes_on_newer_posts_do_not_influence_their_risk(spark, usual_site):
 
 def test_predicted_views_beat_the_mean(spark, large_site):
     result = reception.question_views_model(spark, large_site).dropna().toPandas()
-    training = "post_type_id = 1 AND year(creation_date) < 2022"
-    [(mean,)] = duckdb_rows(f"SELECT avg(ln(1 + view_count)) FROM posts WHERE {training}", large_site)
+    [(mean,)] = duckdb_rows(MEAN_LOG_VIEWS_SQL, large_site)
     truth = np.log1p(result.view_count)
     error = np.linalg.norm(truth - np.log1p(result.predicted_views))
     assert error <= 0.75 * np.linalg.norm(truth - mean)
@@ -170,8 +172,8 @@ def test_recommended_tags_beat_the_most_covered_ones(spark, large_site):
     covered, new, common = split_tags(COVERED_TAGS_SQL, large_site)
     offered = ranked_lists(recommendations.answerer_tag_recommendations(spark, large_site))
     usual = {user: [tag for tag in common if tag not in own][:5] for user, own in covered.items()}
-    hits, usual_hits = (sum(bool(new[u] & set(way[u])) for u in covered) for way in (offered, usual))
-    assert hits >= 1.08 * usual_hits
+    hits = sum(bool(new[user] & set(offered[user])) for user in covered)
+    assert hits >= 1.08 * sum(bool(new[user] & set(usual[user])) for user in covered)
 
 
 def test_every_answerer_gets_as_many_new_tags_as_exist(spark, odd_site):
@@ -213,7 +215,8 @@ def test_few_points_use_as_many_segments_as_they_can(spark, points):
 
 def test_expected_volume_follows_trend_and_season(spark):
     def volume(tag, year, month):
-        usual = {"steady": 30, "summer": 90 if month == 7 else 20, "rising": 12 * (year - 2010) + month}
+        rising = 12 * (year - 2010) + month
+        usual = {"steady": 30, "summer": 90 if month == 7 else 20, "rising": rising}
         return 0 if year == 2020 else usual[tag]
 
     rows = [

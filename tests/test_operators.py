@@ -80,7 +80,8 @@ def test_keys_of_different_types_are_refused(spark, skewed):
 
 def test_group_values_equal_a_window(skewed, as_if_large):
     expected = skewed.withColumn("total", F.sum("value").over(Window.partitionBy("key")))
-    assert bag(groups.with_group_values(skewed, ["key"], {"total": F.sum("value")})) == bag(expected)
+    totalled = groups.with_group_values(skewed, ["key"], {"total": F.sum("value")})
+    assert bag(totalled) == bag(expected)
 
 
 @pytest.mark.parametrize("threshold", ["1000", "2"])

@@ -110,6 +110,7 @@ EXPECTED = {
     quality.profile_used_columns: quality_sql.PROFILE_USED_COLUMNS_SQL,
     quality.broken_reference_audit: quality_sql.BROKEN_REFERENCE_AUDIT_SQL,
     quality.stored_counter_audit: quality_sql.STORED_COUNTER_AUDIT_SQL,
+    quality.repeated_rows_audit: quality_sql.REPEATED_ROWS_AUDIT_SQL,
     people.user_activity_profile: people_sql.USER_ACTIVITY_PROFILE_SQL,
     people.top_users_per_year: people_sql.TOP_USERS_PER_YEAR_SQL,
     people.view_concentration_per_year: people_sql.VIEW_CONCENTRATION_PER_YEAR_SQL,
@@ -120,6 +121,8 @@ EXPECTED = {
     tags.top_questions_per_tag: tags_sql.TOP_QUESTIONS_PER_TAG_SQL,
     tags.tag_share_by_period: tags_sql.TAG_SHARE_BY_PERIOD_SQL,
     tags.tag_pairs: tags_sql.TAG_PAIRS_SQL,
+    tags.unanswered_questions_per_tag: tags_sql.UNANSWERED_QUESTIONS_PER_TAG_SQL,
+    tags.period_votes_per_tag: tags_sql.PERIOD_VOTES_PER_TAG_SQL,
     badges.badge_shares_per_year: badges_sql.BADGE_SHARES_PER_YEAR_SQL,
     badges.badge_activity_effect: badges_sql.BADGE_ACTIVITY_EFFECT_SQL,
     trends.monthly_site_activity: trends_sql.MONTHLY_SITE_ACTIVITY_SQL,

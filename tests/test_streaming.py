@@ -106,7 +106,8 @@ def test_leaders_follow_raised_scores_and_falling_totals(spark, feed, failing_ta
     questions = table(spark, "posts", "id post_type_id owner_user_id", (1, 1, 5), (2, 1, 5))
     users = table(spark, "users", "id", (5,))
     job = partial(comments.update_score_leaders, posts=questions, users=users, k=1)
-    send = partial(deliver, feed, with_one_failure(job, failing_table), "comments", "post_id id score")
+    update = with_one_failure(job, failing_table)
+    send = partial(deliver, feed, update, "comments", "post_id id score")
     assert rows_of(send((1, 1, 3), (2, 2, None))) == [(1, None, None, 1, 3)]
     assert rows_of(send((1, 1, 2), (2, 2, 4))) == [(2, None, None, 1, 4)]
     assert rows_of(send((2, 3, -2))) == [(1, None, None, 1, 3)]

@@ -1,4 +1,4 @@
-"""Accepting a column either as a name or as an expression."""
+"""Small helpers for building column expressions."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,3 +14,12 @@ def as_column(value: ColumnOrName) -> Column:
 def quoted(name: str) -> str:
     """A column or table name in backticks, so that dots and spaces in it are taken literally."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def each_of(array: ColumnOrName) -> Column:
+    """Generator: the position and value of each element, or one row of nulls if there is none.
+
+    Before a plain ``posexplode`` Spark adds a filter on the array's size and pushes it down, where
+    it works out a computed array twice more. The outer form is spared that.
+    """
+    return F.posexplode_outer(array)

@@ -14,7 +14,8 @@ from threadlens.functions.base import ColumnOrName, as_column
 MISSING = "NA"
 
 # Possessive quantifiers keep the JVM's matcher from recursing, however long the field.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
+_QUOTED = '(?:"[^"]*+")++'
+_FIELD = rf'(?:{_QUOTED}|[^",\r\n]*+)'
 RECORD_PATTERN = f"{_FIELD}(?:,{_FIELD})*+"
 
 _WHOLE_NUMBER = r"-?[0-9]+"
@@ -49,7 +50,7 @@ def is_valid_record(record: ColumnOrName) -> Column:
 
 def raw_fields(record: ColumnOrName) -> Column:
     """The fields of a valid record, still in their quotes."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_QUOTED}|[^,]*+),"), 1)
 
 
 def quote(text: ColumnOrName) -> Column:

@@ -5,6 +5,10 @@ session's zone, which moves it when it falls into a daylight-saving gap, so thes
 subtraction.
 """
 
+import operator
+from collections.abc import Collection
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +25,24 @@ def year_text(time: ColumnOrName) -> Column:
     return year_label(F.year(time))
 
 
+def year_start(year: int) -> Column:
+    """The first moment of a year."""
+    return F.expr(f"TIMESTAMP_NTZ '{year:04d}-01-01'")
+
+
+def before_year(time: ColumnOrName, year: int) -> Column:
+    """True for a time before a year begins. Unlike a test on ``year()``, this reaches the scan."""
+    return as_column(time) < year_start(year)
+
+
+def in_years(time: ColumnOrName, years: Collection[int]) -> Column:
+    """True for a time in one of the years, tested as one range per run of consecutive years."""
+    starts = sorted({year for year in years if year - 1 not in years})
+    ends = sorted({year + 1 for year in years if year + 1 not in years})
+    runs = [~before_year(time, start) & before_year(time, end) for start, end in zip(starts, ends)]
+    return reduce(operator.or_, runs) if runs else F.lit(False)
+
+
 def month_start(time: ColumnOrName) -> Column:
     """The first day of a time's month."""
     return F.trunc(as_column(time).cast("date"), "month")
@@ -48,4 +70,4 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 def time_slot(time: ColumnOrName, seconds: int) -> Column:
     """The number of the fixed-length slot that a time falls in, counted from the year 1."""
-    return F.floor(seconds_between(F.expr("TIMESTAMP_NTZ '0001-01-01'"), time) / seconds)
+    return F.floor(seconds_between(year_start(1), time) / seconds)

@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from threadlens.functions.base import ColumnOrName, as_column
+from threadlens.functions.base import ColumnOrName
+from threadlens.functions.dates import in_years
 from threadlens.schemas import ANSWER, NEGATIVE_VOTE_TYPES, QUESTION
 
 PERIOD_NAMES = ("before", "during", "after")
@@ -26,19 +27,14 @@ class Periods:
         if shared := sorted(set(self.during) & set(self.after)):
             raise ValueError(f"years cannot be both during and after: {shared}")
 
-    def of_year(self, year: ColumnOrName) -> Column:
-        """The name of the period that a year number belongs to."""
-        year = as_column(year)
+    def of_time(self, time: ColumnOrName) -> Column:
+        """The name of the period that a time belongs to."""
         return (
-            F.when(year.isin(*self.during), "during")
-            .when(year.isin(*self.after), "after")
+            F.when(in_years(time, self.during), "during")
+            .when(in_years(time, self.after), "after")
             .otherwise("before")
         )
 
-    def of_time(self, time: ColumnOrName) -> Column:
-        """The name of the period that a time belongs to."""
-        return self.of_year(F.year(time))
-
 
 # The years that the report treats as the COVID pandemic and its aftermath.
 PANDEMIC = Periods(during=(2019, 2020, 2021), after=(2022,))

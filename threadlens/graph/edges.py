@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 from threadlens.operators.groups import sum_by
 from threadlens.operators.joins import lookup
 from threadlens.operators.sizing import fits_broadcast
-from threadlens.operators.skew import SALT, find_hot_keys
+from threadlens.operators.skew import SALT, HotKeys, find_hot_keys
+from threadlens.session import session_settings, shuffle_partitions
+
+# Lets the identical steps of a loop reuse one compiled class.
+_SHARE_GENERATED_CODE = {"spark.sql.codegen.useIdInClassName": "false"}
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -34,23 +38,27 @@ def messenger(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
     Edges too large to broadcast are partitioned and cached once, with the hubs salted, so that
     each later step shuffles only the states.
     """
-    if fits_broadcast(edges):
-        yield lambda states: states.withColumnRenamed("node", "src").join(F.broadcast(edges), "src")
-        return
-    hubs = find_hot_keys(edges, ["src"])
+    spark = edges.sparkSession
+    is_small = fits_broadcast(edges)
+    hubs = HotKeys() if is_small else find_hot_keys(edges, ["src"])
     key = ["src", SALT] if hubs else ["src"]
-    salted = hubs.spread(edges, ["src"]) if hubs else edges
-    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = salted.repartition(partitions, *key).sortWithinPartitions(*key).persist()
+    if is_small:
+        placed = F.broadcast(edges)
+    else:
+        salted = hubs.spread(edges, ["src"]) if hubs else edges
+        placed = salted.repartition(shuffle_partitions(spark), *key).sortWithinPartitions(*key)
+        placed.persist()
 
     def send(states: DataFrame) -> DataFrame:
         senders = states.withColumnRenamed("node", "src")
         return placed.join(hubs.replicate(senders, ["src"]) if hubs else senders, key).drop(SALT)
 
     try:
-        yield send
+        with session_settings(spark, _SHARE_GENERATED_CODE):
+            yield send
     finally:
-        placed.unpersist()
+        if not is_small:
+            placed.unpersist()
 
 
 def relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from threadlens.functions.base import each_of
 from threadlens.functions.csv_text import fitting_type, is_missing, read_value, unquote
 from threadlens.ingest.records import (
     FILE_KEY,
@@ -40,10 +41,9 @@ EXPECTED_WIDTHS = {"Posts": 22}
 
 def check_headers(records: DataFrame) -> DataFrame:
     """For each file, the required columns it lacks and whether positional readers can use it."""
-    table = F.col("table_name")
-    checks = [
-        (table != name) | (F.col("column_count") == width) for name, width in EXPECTED_WIDTHS.items()
-    ] + [
+    table, fields = F.col("table_name"), F.col("column_count")
+    checks = [(table != name) | (fields == width) for name, width in EXPECTED_WIDTHS.items()]
+    checks += [
         (table != name) | F.get("names", position - 1).eqNullSafe(column)
         for name, positions in EXPECTED_POSITIONS.items()
         for column, position in positions.items()
@@ -63,7 +63,7 @@ def infer_types(records: DataFrame) -> DataFrame:
     values = (
         classify(split_records(use_all_cores(records)), headers)
         .where(fits_header())
-        .select(*FILE_KEY, F.posexplode("fields").alias("index", "field"))
+        .select(*FILE_KEY, each_of("fields").alias("index", "field"))
         .withColumn("value", unquote(F.col("field")))
     )
     found = values.groupBy(*FILE_KEY, "index").agg(

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadlens.functions.dates import before_year, in_years
 from threadlens.operators.columns import stack
 from threadlens.operators.groups import sum_by
 from threadlens.operators.ranking import first_per_group
@@ -125,11 +126,11 @@ def post_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_period_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the stored vote counts from three exports: up to 2020, 2021, and all the rest."""
-    votes, year = read_table(spark, data_dir, "votes"), F.year("creation_date")
+    votes, cast_at = read_table(spark, data_dir, "votes"), F.col("creation_date")
     store = PeriodVoteStore(spark, scratch_folder(spark, "period-votes"))
-    store.merge("up-to-2020", votes.where(year < 2021))
-    store.merge("2021", votes.where(year == 2021))
-    store.merge("rest", votes.where((year > 2021) | year.isNull()))
+    store.merge("up-to-2020", votes.where(before_year(cast_at, 2021)))
+    store.merge("2021", votes.where(in_years(cast_at, [2021])))
+    store.merge("rest", votes.where(~before_year(cast_at, 2022) | cast_at.isNull()))
     return store.read()
 
 

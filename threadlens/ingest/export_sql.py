@@ -37,7 +37,8 @@ split AS (
     FROM split JOIN headers USING (table_name, file_id)
     WHERE NOT is_header
 ), cells AS (
-    SELECT table_name, record_id, column_name, kind, fields[list_position(names, column_name)] AS raw,
+    SELECT table_name, record_id, column_name, kind,
+           fields[list_position(names, column_name)] AS raw,
            nullif(raw, 'NA') AS as_string,
            if(regexp_full_match(raw, '-?[0-9]+'), TRY_CAST(raw AS INT), NULL) AS as_int,
            if(regexp_full_match(raw, '-?[0-9]+'), TRY_CAST(raw AS BIGINT), NULL) AS as_bigint,
@@ -133,7 +134,8 @@ users AS (FROM ({_typed("users")}) {_UNIQUE_ID}),
 badges AS ({_typed("badges")}),
 comments AS ({_typed("comments")}),
 votes AS ({_typed("votes")})
-SELECT 'posts_per_year' AS analysis, (row_number() OVER (ORDER BY year NULLS LAST))::INT AS position,
+SELECT 'posts_per_year' AS analysis,
+       (row_number() OVER (ORDER BY year NULLS LAST))::INT AS position,
        year AS label, total_number::DOUBLE AS amount
 FROM ({REPORT_SQL["posts_per_year"]})
 UNION ALL

@@ -5,6 +5,7 @@ or ``Posts/2023/07.csv.gz``. Each file has a header of its own.
 """
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +16,12 @@ from threadlens.ingest.records import FILE_KEY, of_site_tables
 from threadlens.operators.columns import stack
 from threadlens.operators.joins import lookup
 from threadlens.schemas import SITE_TABLES, export_name
+from threadlens.session import session_settings
 from threadlens.sources.folders import folder_depth, literal_path
 from threadlens.sources.scratch import scratch_folder
 
 _RECORDS = "table_name string, file_id long, record_id long, csv_text string"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def list_files(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -26,7 +29,9 @@ def list_files(spark: SparkSession, export_dir: str) -> DataFrame:
 
     ``source_file`` is the path within the export, so it stays the same if the export is moved.
     """
-    found = spark.read.load(export_dir, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.gz")
+    with _listing_in_one_wave(spark):
+        reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.gz")
+        found = reader.format("binaryFile").load(literal_path(export_dir))
     root = rf"^[^:]+:(//[^/]*)?(/[^/]+){{{folder_depth(spark, export_dir)}}}/"
     source_file = F.regexp_replace("_metadata.file_path", root, "")
     table = rf"^(?:table_name=)?({'|'.join(map(export_name, SITE_TABLES))})[./]"
@@ -45,9 +50,11 @@ def read_records(spark: SparkSession, files: Sequence[Row]) -> DataFrame:
     paths: dict[str, list[str]] = {}
     for file in files:
         paths.setdefault(file.table_name, []).append(literal_path(file.path))
+    with _listing_in_one_wave(spark):
+        scans = {table: spark.read.text(own, lineSep="\n") for table, own in paths.items()}
     lines = stack(
-        spark.read.text(own, lineSep="\n").select(F.lit(table).alias("table"), _file_id(), "value")
-        for table, own in paths.items()
+        scan.select(F.lit(table).alias("table_name"), _file_id(), "value")
+        for table, scan in scans.items()
     )
     return lines.mapInArrow(to_records, _RECORDS)
 
@@ -63,15 +70,17 @@ def restore_files(
     export_dir = export_dir or scratch_folder(records.sparkSession, "export")
     records = of_site_tables(records)
     files = records.groupBy(*FILE_KEY).agg(
-        F.min("record_id").alias("header_id"), F.ceil(F.count("*") / records_per_part).alias("parts")
+        F.min("record_id").alias("header_id"),
+        F.ceil(F.count("*") / records_per_part).alias("parts"),
     )
     parts = F.when(
         F.col("record_id") == F.col("header_id"), F.sequence(F.lit(0), F.col("parts") - 1)
     ).otherwise(F.array(F.pmod(F.xxhash64("record_id"), "parts")))
-    place = [*FILE_KEY, "part"]
+    place = ["table_name", "file"]
     (
         lookup(records, files, FILE_KEY)
         .withColumn("part", F.explode(parts))
+        .withColumn("file", F.concat_ws(".", "file_id", "part"))
         .repartition(*place)
         .sortWithinPartitions(*place, "record_id")
         .select(*place, _as_one_record(F.col("csv_text")))
@@ -84,7 +93,13 @@ def restore_files(
 
 def restored_file_id(source_file: str = "source_file") -> Column:
     """The archive's ``file_id`` of a file that :func:`restore_files` wrote."""
-    return F.regexp_extract(source_file, r"/file_id=(-?[0-9]+)/", 1).cast("long")
+    return F.regexp_extract(source_file, r"/file=(-?[0-9]+)\.", 1).cast("long")
+
+
+def _listing_in_one_wave(spark: SparkSession) -> AbstractContextManager:
+    """Left to itself, Spark starts a task for every single path that it has to look up."""
+    tasks = str(spark.sparkContext.defaultParallelism)
+    return session_settings(spark, {_LISTING_TASKS: tasks})
 
 
 def _file_id() -> Column:

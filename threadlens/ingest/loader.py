@@ -43,10 +43,10 @@ class LoadedExport:
         self._spark = spark
         self._manifest = StoredTable(spark, f"{folder}/files", _MANIFEST)
         self._quarantine = StoredTable(spark, f"{folder}/quarantine", _QUARANTINE)
-        self._tables = {
-            name: StoredTable(spark, f"{folder}/{name}", schema_of(name).add("source_file", "string"))
-            for name in SITE_TABLES
-        }
+        self._tables = {}
+        for name in SITE_TABLES:
+            schema = schema_of(name).add("source_file", "string")
+            self._tables[name] = StoredTable(spark, f"{folder}/{name}", schema)
 
     def files(self) -> DataFrame:
         """Every finished file: ``loaded``, or ``refused`` for the ``missing_columns`` named."""
@@ -142,7 +142,8 @@ def resume_dump_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the archived export in two runs, stopping halfway, and account for every file."""
     export_dir = restore_files(read_table(spark, data_dir, "dump_records"))
     output_dir = scratch_folder(spark, "loaded")
-    load_export(spark, export_dir, output_dir, stop_after=list_files(spark, export_dir).count() // 2)
+    half = list_files(spark, export_dir).count() // 2
+    load_export(spark, export_dir, output_dir, stop_after=half)
     loaded = load_export(spark, export_dir, output_dir)
     counts = loaded.outcomes().where(F.col("outcome") == LOADED).groupBy("source_file").count()
     return (

@@ -64,7 +64,7 @@ def _fit(
 ) -> tuple[PipelineModel | None, float | None]:
     """The fitted model, or none if the labels do not vary, and the mean label.
 
-    The penalty is a lasso that keeps a feature only if it stands two standard errors clear of noise.
+    A lasso penalty keeps only the features that stand two standard errors clear of noise.
     """
     examples, labels = materialize_and_measure(
         training.select("numbers", "tokens", label.cast("double").alias("label")),

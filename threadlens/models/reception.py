@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.functions.dates import seconds_between
+from threadlens.functions.dates import before_year, seconds_between
 from threadlens.functions.forum import is_answer, is_question, tag_list
 from threadlens.functions.numbers import arg_max, signed_log
 from threadlens.functions.text import words
@@ -43,7 +43,7 @@ def predict_negative_votes(
     numbers = {"question": is_question(), "length": signed_log(F.length("body"))}
     tokens = F.concat(words("title", "body"), F.transform(tag_list(), _as_tag_token))
     rows = with_features(voted, numbers | author_features(), tokens)
-    is_past, got_negative = F.year("creation_date") < cutoff_year, F.isnotnull("negative_votes")
+    is_past, got_negative = before_year("creation_date", cutoff_year), F.isnotnull("negative_votes")
     return predict_chance(rows.where(is_past), got_negative, rows.where(~is_past)).select(
         "post_id", got_negative.alias("got_negative"), F.col("estimate").alias("risk")
     )
@@ -67,7 +67,8 @@ def predict_views(posts: DataFrame, cutoff_year: int = CUTOFF_YEAR) -> DataFrame
         "solved": F.isnotnull("accepted_answer_id"),
     }
     rows = with_features(questions, numbers, tag_list())
-    is_known = ((F.year("creation_date") < cutoff_year) & (F.col("view_count") >= 0)).eqNullSafe(True)
+    is_past = before_year("creation_date", cutoff_year)
+    is_known = (is_past & (F.col("view_count") >= 0)).eqNullSafe(True)
     fitted = predict_amount(rows.where(is_known), F.log1p("view_count"), rows.where(~is_known))
     bounded = F.greatest(F.least("estimate", F.lit(math.log(2**63))), F.lit(0.0))
     return fitted.select(
@@ -116,9 +117,10 @@ def predict_accepted_answers(
         "undated": F.isnull("creation_date"),
         "rivals": F.log("rivals"),
     }
-    rivals = lookup(entries, materialize(contests, "contests"), ["question_id"], sample_from=parents)
+    contests = materialize(contests, "contests")
+    rivals = lookup(entries, contests, ["question_id"], sample_from=parents)
     rows = with_features(rivals, numbers, words("body"))
-    is_past = F.year("asked_at") < cutoff_year
+    is_past = before_year("asked_at", cutoff_year)
     return (
         predict_chance(rows.where(is_past), is_accepted, rows.where(~is_past))
         .groupBy("question_id", "accepted_answer_id")

@@ -8,6 +8,7 @@ tags.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadlens.functions.dates import before_year
 from threadlens.functions.forum import is_answer, is_question, tag_list
 from threadlens.models import CUTOFF_YEAR
 from threadlens.operators.groups import sum_by
@@ -63,7 +64,7 @@ def recommend_tags(
 def answerer_tag_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five new tags for everyone who answered before 2022, learned from those answers alone."""
     posts = read_table(spark, data_dir, "posts")
-    answers = posts.where(is_answer() & (F.year("creation_date") < CUTOFF_YEAR))
+    answers = posts.where(is_answer() & before_year("creation_date", CUTOFF_YEAR))
     return recommend_tags(count_covered_tags(answers, posts.where(is_question())))
 
 

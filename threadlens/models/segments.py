@@ -1,5 +1,6 @@
 """Clustering users by how much they ask, answer, comment and earn badges."""
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -48,8 +49,7 @@ def _cluster(points: DataFrame, segments: int) -> DataFrame:
         means = KMeans(k=segments, weightCol="count", maxIter=_MAX_ITERATIONS, seed=seed)
         model = means.fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == segments:
-            activity = [float(center.sum()) for center in model.clusterCenters()]
-            order = sorted(range(segments), key=activity.__getitem__)
-            segment = F.lit([order.index(cluster) for cluster in range(segments)])[F.col("prediction")]
+            ranks = np.sum(model.clusterCenters(), axis=1).argsort().argsort()
+            segment = F.lit(ranks.tolist())[F.col("prediction")]
             return model.transform(points).select(*COUNTS, segment.alias("segment"))
     raise RuntimeError(f"{_MAX_STARTS} starts of k-means each left a segment empty")

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadlens.functions.base import each_of
+from threadlens.functions.dates import before_year
 from threadlens.functions.forum import is_question, tag_list
 from threadlens.functions.text import words
 from threadlens.models import CUTOFF_YEAR
@@ -33,8 +35,8 @@ def learn_tag_model(questions: DataFrame) -> DataFrame:
             F.array_append(F.array_distinct(words("title", "body")), anything).alias("words"),
             F.array_append(tag_list(), anything).alias("tags"),
         )
-        .select(F.explode("words").alias("word"), "tags")
-        .select("word", F.explode("tags").alias("tag"))
+        .select(each_of("words").alias("word_place", "word"), "tags")
+        .select("word", each_of("tags").alias("tag_place", "tag"))
         .groupBy("word", "tag")
         .count(),
         "word-tag-counts",
@@ -77,5 +79,5 @@ def suggest_tags(questions: DataFrame, model: DataFrame, k: int = 3) -> DataFram
 def tag_suggestion_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three suggested tags for every question since 2022, learned from earlier questions."""
     questions = read_table(spark, data_dir, "posts").where(is_question())
-    is_past = F.year("creation_date") < CUTOFF_YEAR
+    is_past = before_year("creation_date", CUTOFF_YEAR)
     return suggest_tags(questions.where(~is_past), learn_tag_model(questions.where(is_past)))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.functions.dates import month_text
+from threadlens.functions.dates import before_year, month_text
 from threadlens.functions.forum import PANDEMIC, is_question, tag_list
 from threadlens.sources.tables import read_table
 
@@ -29,11 +29,11 @@ def forecast_tag_volume(
     tags are fitted in one aggregation. Tags without earlier questions are left out.
     """
     # Months are counted from the first forecast month, so the known ones are negative.
-    step = ((F.year("creation_date") - first_year) * 12 + F.month("creation_date") - 1).alias("step")
+    step = (F.year("creation_date") - first_year) * 12 + F.month("creation_date") - 1
     horizon = 12 * (last_year - first_year + 1)
     monthly = (
-        posts.where(is_question() & (F.year("creation_date") <= last_year))
-        .select(F.explode(tag_list()).alias("tag"), step)
+        posts.where(is_question() & before_year("creation_date", last_year + 1))
+        .select(F.explode(tag_list()).alias("tag"), step.alias("step"))
         .groupBy("tag", "step")
         .agg(F.count("*").alias("questions"))
     )
@@ -63,7 +63,7 @@ def expected_tag_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fit(monthly: DataFrame) -> DataFrame:
-    """Each tag's ``level`` and ``slope`` in the last known month, and its twelve ``season`` factors.
+    """Each tag's ``level`` and ``slope`` in the last known month, and twelve ``season`` factors.
 
     This is Brown's double exponential smoothing written as two weighted sums, in which a month
     without questions adds nothing and so needs no row.

@@ -7,6 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from threadlens.functions.base import each_of
 from threadlens.functions.dates import year_text
 from threadlens.functions.forum import is_question
 from threadlens.functions.text import words
@@ -51,7 +52,7 @@ def follow_topics(posts: DataFrame, topics: int = 12) -> DataFrame:
     yearly = (
         model.transform(counted)
         .select("year", mix)
-        .selectExpr("year", "array_position(mix, array_max(mix)) - 1 AS leader", "posexplode(mix)")
+        .select("year", F.array_position("mix", F.array_max("mix")) - 1, each_of("mix"))
         .toDF("year", "leader", "topic", "weight")
         .where("weight > 0")
         .groupBy("year", "topic")

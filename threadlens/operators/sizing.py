@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-_WORTH_A_TASK_BYTES = 256 * 1024
+_WORTH_A_TASK_BYTES = 128 * 1024
 _FULL_TASK_BYTES = 128 * 1024 * 1024
 
 
@@ -18,9 +18,10 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread rows ahead of costly per-row work if they are too few for the scan to do so."""
+    """Spread rows ahead of costly per-row work if their few small files would leave cores idle."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(rows)
-    if not 2 * _WORTH_A_TASK_BYTES <= size < cores * _FULL_TASK_BYTES:
+    tasks = min(cores, size // _WORTH_A_TASK_BYTES)
+    if size >= cores * _FULL_TASK_BYTES or tasks <= max(len(rows.inputFiles()), 1):
         return rows
-    return rows.repartition(min(cores, size // _WORTH_A_TASK_BYTES))
+    return rows.repartition(tasks)

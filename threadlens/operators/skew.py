@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from threadlens.functions.base import quoted
+from threadlens.session import shuffle_partitions
 
 SALT = "_salt"
 
@@ -15,6 +16,7 @@ SALT = "_salt"
 MAX_HOT_KEYS = 100
 MIN_HOT_ROWS = 10_000
 _SIGHTINGS_OF_A_HOT_KEY = 50
+_MIN_SALTS = 64
 
 
 @dataclass(frozen=True)
@@ -62,5 +64,5 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         .orderBy(F.desc("count"))
         .take(MAX_HOT_KEYS)
     )
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return HotKeys(tuple(row.key for row in largest), salts=max(partitions, 64))
+    salts = max(shuffle_partitions(rows.sparkSession), _MIN_SALTS)
+    return HotKeys(tuple(row.key for row in largest), salts)

@@ -20,7 +20,8 @@ WITH earned AS (
     GROUP BY ALL
 ), counted AS (
     SELECT e.user_id, e.name,
-           count(*) FILTER (p.creation_date >= t - INTERVAL 30 DAY AND p.creation_date < t) AS early,
+           count(*) FILTER (p.creation_date >= t - INTERVAL 30 DAY AND p.creation_date < t)
+               AS early,
            count(*) FILTER (p.creation_date >= t AND p.creation_date < t + INTERVAL 30 DAY) AS late
     FROM earned e LEFT JOIN posts p ON p.owner_user_id = e.user_id
     GROUP BY ALL

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadlens.functions.dates import in_years
 from threadlens.functions.forum import PANDEMIC, is_answer, is_question
 from threadlens.operators.groups import with_group_values
 from threadlens.operators.ranking import first_per_group, number_rows, top_rows
@@ -17,7 +18,7 @@ def window_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_max_where(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pandemic comment with its post's best pandemic comment score; other comments get 0."""
-    during = PANDEMIC.of_time("creation_date") == "during"
+    during = in_years("creation_date", PANDEMIC.during)
     comments = read_table(spark, data_dir, "comments").select(
         "id", "post_id", "score", during.alias("during")
     )

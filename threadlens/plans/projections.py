@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.functions.dates import day_text
+from threadlens.functions.dates import day_text, in_years
 from threadlens.functions.forum import PANDEMIC, is_negative
 from threadlens.operators.columns import move_after, rename, select_positions, set_where, without
 from threadlens.plans.report import count_period_votes
@@ -77,7 +77,6 @@ def update_where(spark: SparkSession, data_dir: str) -> DataFrame:
     votes = read_table(spark, data_dir, "votes").select(
         "id", "post_id", "vote_type_id", "creation_date", F.lit("before").alias("period")
     )
-    year = F.year("creation_date")
-    votes = set_where(votes, "period", "during", year.isin(*PANDEMIC.during))
-    votes = set_where(votes, "period", "after", year.isin(*PANDEMIC.after))
+    votes = set_where(votes, "period", "during", in_years("creation_date", PANDEMIC.during))
+    votes = set_where(votes, "period", "after", in_years("creation_date", PANDEMIC.after))
     return set_where(votes, "is_negative", True, is_negative())

@@ -79,6 +79,18 @@ def find_stale_counters(posts: DataFrame, comments: DataFrame, votes: DataFrame)
     )
 
 
+def count_repeats(rows: DataFrame) -> DataFrame:
+    """One row: a table's rows, its ``exact_copies``, and the ids that come in several versions."""
+    versions = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    ids = versions.groupBy("id").agg(F.sum("copies").alias("rows"), F.count("*").alias("versions"))
+    return ids.agg(
+        or_zero(F.sum("rows")).alias("total_rows"),
+        F.count("*").alias("distinct_ids"),
+        or_zero(F.sum(F.col("rows") - F.col("versions"))).alias("exact_copies"),
+        F.count_if(F.col("versions") > 1).alias("conflicting_ids"),
+    )
+
+
 def profile_used_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks and repeated values in each of the columns that the report reads."""
     return profile_report_columns({name: read_table(spark, data_dir, name) for name in SITE_TABLES})
@@ -92,3 +104,12 @@ def broken_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_counter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counters stored on posts that disagree with the comments, answers and votes found."""
     return find_stale_counters(*read_tables(spark, data_dir, "posts", "comments", "votes"))
+
+
+def repeated_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far repeated comments, votes and awards inflate the report, which counts every row."""
+    names = ("comments", "votes", "badges")
+    return stack(
+        count_repeats(rows).select(F.lit(name).alias("table_name"), "*")
+        for name, rows in zip(names, read_tables(spark, data_dir, *names))
+    )

@@ -52,3 +52,15 @@ SELECT * FROM (
 )
 WHERE stored_value IS DISTINCT FROM actual_value
 """
+
+REPEATED_ROWS_AUDIT_SQL = "UNION ALL".join(
+    f"""
+    SELECT '{table}' AS table_name, count(*) AS total_rows, count(DISTINCT id) AS distinct_ids,
+           count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS exact_copies,
+           (SELECT count(*) FROM (
+               SELECT id FROM (SELECT DISTINCT * FROM {table}) GROUP BY id HAVING count(*) > 1
+           )) AS conflicting_ids
+    FROM {table}
+    """
+    for table in ("comments", "votes", "badges")
+)

@@ -105,11 +105,15 @@ def rank_commented_questions(
     authors = users.select(
         F.col("id").alias("owner_user_id"), "display_name", "reputation", "location"
     )
-    candidates = questions.join(totals, "post_id")
-    if not fits_broadcast(authors):
-        # Only an author's k best can be among the k best overall, so none sends more to the join.
-        candidates = top_per_group(candidates, ["owner_user_id"], order, k).drop("position")
-    return top_rows(candidates.join(authors, "owner_user_id"), order, k)
+    if fits_broadcast(authors):
+        return top_rows(questions.join(totals, "post_id").join(authors, "owner_user_id"), order, k)
+    # Rank on ids alone and fetch the texts of just the k winners. Only an author's own k best can
+    # win, so not even the most prolific one sends more than that to the join with the users.
+    owned = questions.select("post_id", "owner_user_id").join(totals, "post_id")
+    shortlist = top_per_group(owned, ["owner_user_id"], order, k)
+    best = top_rows(shortlist.join(authors, "owner_user_id", "semi"), order, k)
+    winners = questions.join(F.broadcast(best.select(totals.columns)), "post_id")
+    return top_rows(authors.join(F.broadcast(winners), "owner_user_id"), order, k)
 
 
 def rank_questions_by_comment_score(

@@ -7,11 +7,15 @@ GROUP BY 1
 """
 
 TOP_USERS_BY_QUESTION_VIEWS_SQL = """
-SELECT u.id, u.display_name, CAST(sum(p.view_count) AS BIGINT) AS total_views
-FROM posts p JOIN users u ON u.id = p.owner_user_id
-WHERE p.post_type_id = 1
-GROUP BY u.id, u.display_name
-ORDER BY total_views DESC NULLS LAST, u.id
+WITH viewed AS (
+    SELECT owner_user_id, CAST(sum(view_count) AS BIGINT) AS total_views
+    FROM posts
+    WHERE post_type_id = 1
+    GROUP BY 1
+)
+SELECT u.id, u.display_name, v.total_views
+FROM viewed v JOIN users u ON u.id = v.owner_user_id
+ORDER BY v.total_views DESC NULLS LAST, u.id
 LIMIT 10
 """
 
@@ -32,15 +36,19 @@ SELECT year, name, share AS max_percentage FROM placed WHERE place = 1
 
 TOP_QUESTIONS_BY_COMMENT_SCORE_SQL = """
 WITH scored AS (
-    SELECT post_id, CAST(sum(score) AS BIGINT) AS comments_total_score FROM comments GROUP BY 1
+    SELECT post_id, CAST(sum(score) AS BIGINT) AS total FROM comments GROUP BY 1
+), placed AS (
+    SELECT q.*, s.total,
+           row_number() OVER (PARTITION BY q.owner_user_id ORDER BY s.total DESC NULLS LAST, q.id)
+               AS place_with_owner
+    FROM posts q JOIN scored s ON s.post_id = q.id
+    WHERE q.post_type_id = 1
 )
-SELECT q.title, q.comment_count, q.view_count, s.comments_total_score,
+SELECT p.title, p.comment_count, p.view_count, p.total AS comments_total_score,
        u.display_name, u.reputation, u.location
-FROM posts q
-JOIN users u ON u.id = q.owner_user_id
-JOIN scored s ON s.post_id = q.id
-WHERE q.post_type_id = 1
-ORDER BY s.comments_total_score DESC NULLS LAST, q.id
+FROM placed p JOIN users u ON u.id = p.owner_user_id
+WHERE p.place_with_owner <= 10
+ORDER BY p.total DESC NULLS LAST, p.id
 LIMIT 10
 """
 

@@ -3,10 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.functions.forum import PANDEMIC, PERIOD_NAMES, Periods, is_question, tag_list
-from threadlens.operators.groups import pivot_counts
+from threadlens.functions.base import each_of
+from threadlens.functions.forum import (
+    PANDEMIC,
+    PERIOD_NAMES,
+    Periods,
+    is_answer,
+    is_question,
+    tag_list,
+)
+from threadlens.functions.numbers import add_columns, or_zero
+from threadlens.operators.groups import pivot_counts, sum_by
 from threadlens.operators.ranking import top_per_group
-from threadlens.plans.report import comment_score_order, total_comment_scores
+from threadlens.plans.report import (
+    PERIOD_COLUMNS,
+    comment_score_order,
+    count_period_votes,
+    total_comment_scores,
+)
 from threadlens.sources.tables import read_table, read_tables
 
 
@@ -31,7 +45,7 @@ def share_tags_by_period(posts: DataFrame, periods: Periods = PANDEMIC) -> DataF
     counts = pivot_counts(tagged, ["tag"], period, columns).withColumn("asked", asked)
     return counts.select(
         "tag",
-        (F.col("before") + F.col("during") + F.col("after")).alias("questions"),
+        add_columns(*PERIOD_NAMES).alias("questions"),
         *(F.try_divide(name, f"asked.{name}").alias(f"{name}_share") for name in PERIOD_NAMES),
     )
 
@@ -43,7 +57,7 @@ def pair_tags(posts: DataFrame) -> DataFrame:
     shuffle. Questions are never joined to each other, so a popular tag adds no quadratic work.
     """
     tagged = posts.where(is_question()).select(F.sort_array(tag_list()).alias("tags"))
-    uses = tagged.select("tags", F.posexplode("tags").alias("place", "tag_a"))
+    uses = tagged.select("tags", each_of("tags").alias("place", "tag_a"))
     later_tags = F.slice("tags", F.col("place") + 2, F.size("tags"))
     pairs = (
         uses.select("tag_a", F.explode(later_tags).alias("tag_b"))
@@ -61,6 +75,32 @@ def pair_tags(posts: DataFrame) -> DataFrame:
     )
 
 
+def find_unanswered_demand(posts: DataFrame) -> DataFrame:
+    """Per tag, its open questions, how many have no answer, and the views that those drew."""
+    answered = posts.where(is_answer()).groupBy(F.col("parent_id").alias("id")).count()
+    waiting = F.isnull("count")
+    return (
+        posts.where(is_question() & F.isnull("closed_date"))
+        .join(answered, "id", "left")
+        .withColumn("tag", F.explode(tag_list()))
+        .groupBy("tag")
+        .agg(
+            F.count("*").alias("open_questions"),
+            F.count_if(waiting).alias("unanswered"),
+            or_zero(F.sum(F.when(waiting, F.col("view_count")))).alias("unanswered_views"),
+        )
+    )
+
+
+def total_negative_votes_by_tag(posts: DataFrame, votes: DataFrame) -> DataFrame:
+    """Per tag, the negative votes on its questions before, during and after the pandemic."""
+    questions = posts.where(is_question()).select(F.col("id").alias("post_id"), "tags")
+    tagged = questions.join(count_period_votes(votes), "post_id").select(
+        F.explode(tag_list()).alias("tag"), *PERIOD_COLUMNS, "votes"
+    )
+    return sum_by(tagged, "tag")
+
+
 def top_questions_per_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tag's ten questions with the best-scored comments."""
     return rank_questions_per_tag(*read_tables(spark, data_dir, "posts", "comments"))
@@ -74,3 +114,13 @@ def tag_share_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which tags go together, and how much more often than chance would have it."""
     return pair_tags(read_table(spark, data_dir, "posts"))
+
+
+def unanswered_questions_per_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The subjects in which readers most often find a question but no answer."""
+    return find_unanswered_demand(read_table(spark, data_dir, "posts"))
+
+
+def period_votes_per_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which subjects drew the negative votes of each pandemic period."""
+    return total_negative_votes_by_tag(*read_tables(spark, data_dir, "posts", "votes"))

@@ -1,5 +1,7 @@
 """What the jobs in :mod:`threadlens.plans.tags` return, in DuckDB SQL."""
 
+from threadlens.plans.report_sql import PERIOD_VOTE_COUNTS_SQL
+
 QUESTION_TAGS_SQL = """
 SELECT id, unnest(list_distinct(regexp_extract_all(lower(tags), '<([^<>]+)>', 1))) AS tag
 FROM posts
@@ -48,3 +50,25 @@ SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS questions,
 FROM tagged a JOIN tagged b ON a.id = b.id AND a.tag < b.tag
 GROUP BY a.tag, b.tag, a.uses, b.uses
 """
+
+UNANSWERED_QUESTIONS_PER_TAG_SQL = f"""
+SELECT tag, count(*) AS open_questions, count(*) FILTER (waiting) AS unanswered,
+       coalesce(sum(view_count) FILTER (waiting), 0)::BIGINT AS unanswered_views
+FROM (
+    SELECT tag, view_count,
+           NOT EXISTS (FROM posts a WHERE a.parent_id = q.id AND a.post_type_id = 2) AS waiting
+    FROM ({QUESTION_TAGS_SQL}) JOIN posts q USING (id)
+    WHERE closed_date IS NULL
+)
+GROUP BY tag
+"""
+
+PERIOD_VOTES_PER_TAG_SQL = f"""
+SELECT tag,
+       sum(before_covid_votes)::BIGINT AS before_covid_votes,
+       sum(during_covid_votes)::BIGINT AS during_covid_votes,
+       sum(after_covid_votes)::BIGINT AS after_covid_votes,
+       sum(votes)::BIGINT AS votes
+FROM ({QUESTION_TAGS_SQL}) JOIN ({PERIOD_VOTE_COUNTS_SQL}) ON post_id = id
+GROUP BY tag
+"""

@@ -49,7 +49,7 @@ def roll_up_votes(votes: DataFrame, posts: DataFrame, periods: Periods = PANDEMI
     labelled = per_post.join(kinds, "post_id", "left").fillna({"post_kind": "unknown"})
     # A rollup copies each input row once per depth, so it gets the finest totals and not the posts.
     finest = sum_by(labelled.drop("post_id"), "year", "post_kind").withColumns(
-        {"period": periods.of_year("year"), "year": year_label("year")}
+        {"period": periods.of_time(F.expr("make_date(year, 1, 1)")), "year": year_label("year")}
     )
     levels = ["period", "year", "post_kind"]
     return (

@@ -21,8 +21,6 @@ UP_VOTE = 2
 DOWN_VOTE = 3
 OFFENSIVE_VOTE = 4
 FAVORITE_VOTE = 5
-BOUNTY_OPENED = 8
-BOUNTY_CLOSED = 9
 SPAM_VOTE = 12
 NEGATIVE_VOTE_TYPES = (DOWN_VOTE, OFFENSIVE_VOTE, SPAM_VOTE)
 

@@ -1,4 +1,4 @@
-"""Looking at folders on whichever file system a path names."""
+"""Working with folders on whichever file system a path names."""
 
 import re
 
@@ -27,3 +27,12 @@ def finished_writes(spark: SparkSession, folder: str) -> list[str]:
     file_system, markers = _resolve(spark, f"{literal_path(folder)}/*/_SUCCESS")
     found = file_system.globStatus(markers) or []
     return sorted(marker.getPath().getParent().getName() for marker in found)
+
+
+def move_into(spark: SparkSession, source: str, folder: str) -> None:
+    """Create a folder if need be and move ``source`` into it, if there is such a path."""
+    file_system, target = _resolve(spark, folder)
+    _, path = _resolve(spark, source)
+    file_system.mkdirs(target)
+    if file_system.exists(path) and not file_system.rename(path, target):
+        raise OSError(f"could not move {source} into {folder}")

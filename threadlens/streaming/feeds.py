@@ -9,10 +9,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from threadlens.session import session_settings
+from threadlens.sources.folders import move_into
 from threadlens.sources.scratch import scratch_folder
 from threadlens.sources.stored_table import StoredTable
 
-# State that grows with the feed belongs on disk and not on the executors' heaps.
+# State that grows with the feed goes on disk, not on the heap, unless the session says otherwise.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -33,7 +34,7 @@ class Feed:
     def read(self, schema: StructType) -> DataFrame:
         """The arriving rows as a stream, in batches of about ``batch_bytes`` at most."""
         reader = self.spark.readStream.schema(schema).option("maxBytesPerTrigger", self.batch_bytes)
-        return reader.parquet(self.input_dir)
+        return reader.parquet(self.input_dir, recursiveFileLookup=True)
 
     def table(
         self,
@@ -47,7 +48,9 @@ class Feed:
     def drain(self, writer: DataStreamWriter, small_state: bool = False) -> None:
         """Continue from the saved progress until everything that has arrived is written."""
         writer = writer.option("checkpointLocation", f"{self.output_dir}/progress")
-        with session_settings(self.spark, {} if small_state else _STATE_ON_DISK):
+        defaults = {} if small_state else _STATE_ON_DISK
+        settings = {key: self.spark.conf.get(key, None) or value for key, value in defaults.items()}
+        with session_settings(self.spark, settings):
             query = writer.trigger(availableNow=True).start()
         try:
             query.awaitTermination()
@@ -63,7 +66,7 @@ class Feed:
         """
 
         def handle(batch: DataFrame, number: int) -> None:
-            # Spark saves its state only as the batch is evaluated, which a skipped write never does.
+            # State is saved only as the batch is evaluated, which a skipped write would never do.
             batch.persist().write.format("noop").mode("append").save()
             try:
                 store(f"batch-{number}", batch)
@@ -91,9 +94,12 @@ def replay(rows: DataFrame, update: Callable[[Feed], DataFrame], deliveries: int
     All rows are dealt out over the deliveries regardless of their dates. The job runs after each
     delivery, stops, and starts again from its saved progress for the next.
     """
-    folder = scratch_folder(rows.sparkSession, "replay")
-    feed = Feed(rows.sparkSession, f"{folder}/input", f"{folder}/output")
-    for delivery in rows.randomSplit([1.0] * deliveries, seed=0):
-        delivery.write.mode("append").parquet(feed.input_dir)
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "replay")
+    dealt = rows.withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))
+    dealt.write.partitionBy("delivery").parquet(f"{folder}/waiting")
+    feed = Feed(spark, f"{folder}/input", f"{folder}/output")
+    for number in range(deliveries):
+        move_into(spark, f"{folder}/waiting/delivery={number}", feed.input_dir)
         result = update(feed)
     return result

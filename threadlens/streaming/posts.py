@@ -76,8 +76,9 @@ def update_quick_answers(feed: Feed, within_seconds: int = 24 * 3600, salts: int
         )
         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     )
+    salt = F.pmod(F.hash("id"), F.lit(salts))
     answers = posts.where(is_answer()).withColumns(
-        {"question_id": F.col("parent_id"), "slot": slot, "salt": F.pmod(F.hash("id"), F.lit(salts))}
+        {"question_id": F.col("parent_id"), "slot": slot, "salt": salt}
     )
     deadline = F.col("asked_at") + F.make_dt_interval(secs=F.lit(within_seconds))
     pairs = (

@@ -1,6 +1,5 @@
 """Jobs on the feed of votes."""
 
-from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,8 +88,8 @@ def update_bursts(feed: Feed, days: int = 7, threshold: int = 5) -> DataFrame:
         if first is None:
             return
         # A window cut off by this range is undercounted, and its stored higher count stands.
-        reach = timedelta(days - 1)
-        near = daily.written().where(F.col("day").between(F.lit(first) - reach, F.lit(last) + reach))
+        reach = F.date_sub(F.lit(first), days - 1), F.date_add(F.lit(last), days - 1)
+        near = daily.written().where(F.col("day").between(*reach))
         starts = F.explode(F.sequence(F.date_sub("day", days - 1), "day")).alias("window_start")
         spread = near.join(votes.select("post_id").distinct(), "post_id", "semi").select(
             "post_id", starts, "negative_votes"
@@ -105,7 +104,7 @@ def update_bursts(feed: Feed, days: int = 7, threshold: int = 5) -> DataFrame:
 
 
 def stream_period_votes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty posts most voted down in the pandemic, after all votes have arrived as a stream."""
+    """The pandemic's twenty most disliked posts, after all votes have arrived as a stream."""
     votes, posts = read_tables(spark, data_dir, "votes", "posts")
     return replay(votes.select(_VOTE_FACTS.names), partial(update_period_ranking, posts=posts))
 
