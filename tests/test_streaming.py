@@ -82,15 +82,16 @@ def test_each_vote_is_stored_once_across_repeats_and_failures(feed, failing_tabl
 
 
 def test_a_late_vote_completes_a_burst_and_a_repeated_one_does_not(feed):
-    update = with_one_failure(partial(votes.update_bursts, threshold=3), "daily_votes")
+    update = with_one_failure(partial(votes.update_bursts, threshold=3), "negative_votes")
     send = partial(deliver, feed, update, "votes", "id post_id vote_type_id creation_date")
     assert rows_of(send((1, 7, 3, days(0)), (2, 7, 3, days(6)), (2, 7, 3, days(6)))) == []
     assert rows_of(send((1, 7, 3, days(0)), (3, 7, 4, days(2)))) == [(7, date(2020, 3, 1), 3)]
     assert rows_of(send((4, 7, 3, days(9)))) == [(7, date(2020, 3, 1), 3)]
 
 
-def test_a_late_comment_joins_two_sessions(feed):
-    update = with_one_failure(comments.update_sessions, "sessions")
+@pytest.mark.parametrize("failing_table", ["comments", "sessions"])
+def test_a_late_comment_joins_two_sessions(feed, failing_table):
+    update = with_one_failure(comments.update_sessions, failing_table)
     send = partial(deliver, feed, update, "comments", "id user_id creation_date")
     assert send((1, 7, minutes(0)), (2, 7, minutes(60)), (3, 7, minutes(91))).count() == 3
     assert bag(send((4, 7, minutes(30)), (2, 7, minutes(60)))) == bag(

@@ -24,9 +24,12 @@ _ITERATIONS = 30
 _TOLERANCE = 1e-4
 
 
-def with_author(posts: DataFrame, users: DataFrame) -> DataFrame:
+def with_author(
+    posts: DataFrame, users: DataFrame, sample_from: DataFrame | None = None
+) -> DataFrame:
     """Each post with its owner's counters, null if the owner is unknown."""
-    return lookup(posts, users.select("id", *AUTHOR_COUNTERS), {"owner_user_id": "id"}, "left")
+    authors = users.select("id", *AUTHOR_COUNTERS)
+    return lookup(posts, authors, {"owner_user_id": "id"}, "left", sample_from=sample_from)
 
 
 def author_features() -> dict[str, Column]:

@@ -34,11 +34,14 @@ def predict_negative_votes(
     The model sees a post's words, tags, length and type and its author's standing, and no counter
     of the post itself.
     """
-    written = posts.where(is_question() | is_answer()).selectExpr(
-        "id AS post_id", "post_type_id", "creation_date", "owner_user_id", "title", "body", "tags"
-    )
-    voted = with_author(use_all_cores(written), users).join(
-        count_negative_votes(votes), "post_id", "left"
+    written = posts.where(is_question() | is_answer()).withColumnRenamed("id", "post_id")
+    # The texts join in last, so that they are shuffled only once.
+    authors = with_author(written.select("post_id", "owner_user_id"), users)
+    texts = written.select("post_id", "post_type_id", "creation_date", "title", "body", "tags")
+    voted = (
+        use_all_cores(texts)
+        .join(authors, "post_id", "left")
+        .join(count_negative_votes(votes), "post_id", "left")
     )
     numbers = {"question": is_question(), "length": signed_log(F.length("body"))}
     tokens = F.concat(words("title", "body"), F.transform(tag_list(), _as_tag_token))
@@ -83,18 +86,15 @@ def predict_accepted_answers(
 
     An answer is judged by its words, and by its speed, length and author against its rivals'.
     """
-    answers = with_author(
-        posts.where(is_answer()).selectExpr(
-            "id", "parent_id AS question_id", "creation_date", "owner_user_id", "body"
-        ),
-        users,
+    answers = posts.where(is_answer()).selectExpr(
+        "id", "parent_id AS question_id", "creation_date", "owner_user_id", "body"
     )
     questions = posts.where(is_question() & F.isnotnull("creation_date")).selectExpr(
         "id AS question_id", "accepted_answer_id", "creation_date AS asked_at"
     )
-    parents = posts.selectExpr("parent_id AS question_id")
     decided = questions.where(F.isnotnull("accepted_answer_id"))
-    entries = lookup(answers, decided, ["question_id"], sample_from=parents)
+    contenders = lookup(answers, decided, ["question_id"])
+    entries = materialize(with_author(contenders, users, sample_from=answers), "answers")
 
     merits = {
         "wait": signed_log(F.greatest(seconds_between("asked_at", "creation_date"), F.lit(0))),
@@ -117,9 +117,7 @@ def predict_accepted_answers(
         "undated": F.isnull("creation_date"),
         "rivals": F.log("rivals"),
     }
-    contests = materialize(contests, "contests")
-    rivals = lookup(entries, contests, ["question_id"], sample_from=parents)
-    rows = with_features(rivals, numbers, words("body"))
+    rows = with_features(lookup(entries, contests, ["question_id"]), numbers, words("body"))
     is_past = before_year("asked_at", cutoff_year)
     return (
         predict_chance(rows.where(is_past), is_accepted, rows.where(~is_past))

@@ -18,8 +18,10 @@ from threadlens.sources.tables import read_table
 # Each word is treated as if also seen in this many average questions, which tempers rare words.
 _PRIOR_QUESTIONS = 10
 
-# A word speaks for a tag if they meet this many standard deviations more often than by chance.
+# A word speaks for a tag if they meet this many standard deviations more often than by chance,
+# and if it adds at least this much to the tag's chance. With enough data the first alone is no bar.
 _SIGNIFICANCE = 3
+_SMALLEST_WEIGHT = 0.01
 
 
 def learn_tag_model(questions: DataFrame) -> DataFrame:
@@ -49,9 +51,9 @@ def learn_tag_model(questions: DataFrame) -> DataFrame:
     pairs = lookup(lookup(counts, tags, ["tag"]), uses, ["word"], sample_from=counts)
     by_chance = F.col("uses") * F.col("prior")
     excess = F.col("count") - by_chance
-    weights = pairs.where(excess > _SIGNIFICANCE * F.sqrt(by_chance)).select(
-        "word", "tag", "prior", (excess / (F.col("uses") + _PRIOR_QUESTIONS)).alias("weight")
-    )
+    weight = excess / (F.col("uses") + _PRIOR_QUESTIONS)
+    speaks = (excess > _SIGNIFICANCE * F.sqrt(by_chance)) & (weight >= _SMALLEST_WEIGHT)
+    weights = pairs.where(speaks).select("word", "tag", "prior", weight.alias("weight"))
     return materialize(weights.unionByName(tags, allowMissingColumns=True), "tag-model")
 
 

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadlens.functions.dates import time_slot
@@ -12,7 +12,7 @@ from threadlens.operators.ranking import top_rows
 from threadlens.plans.report import DEFAULT_SETTINGS, comment_score_order, rank_commented_questions
 from threadlens.schemas import schema_of
 from threadlens.sources.tables import read_table, read_tables
-from threadlens.streaming.feeds import Feed, first_sightings, replay
+from threadlens.streaming.feeds import Feed, replay, unseen, within_reach
 
 _SCORES = schema_of("comments", "post_id", "id", "score")
 _TIMES = schema_of("comments", "id", "user_id", "creation_date")
@@ -64,8 +64,12 @@ def update_sessions(feed: Feed, gap_seconds: int = 30 * 60) -> DataFrame:
         "user_id long, first_at timestamp_ntz, last_at timestamp_ntz, comments long",
         _net_sessions,
     )
+    counted = feed.table("comments", _TIMES)
+    gap = F.make_dt_interval(secs=F.lit(gap_seconds))
 
-    def store(batch: str, comments: DataFrame) -> None:
+    def store(batch: str, sent: DataFrame) -> None:
+        counted.add(batch, unseen(sent, counted.read(), _TIMES.names))
+        comments = counted.written([batch])
         slots = (
             comments.groupBy("user_id", time_slot("creation_date", gap_seconds).alias("slot"))
             .agg(
@@ -75,13 +79,13 @@ def update_sessions(feed: Feed, gap_seconds: int = 30 * 60) -> DataFrame:
             )
             .drop("slot")
         )
-        active = comments.select("user_id").distinct()
-        earlier = _net_sessions(sessions.written().join(active, "user_id", "semi"))
+        recent = within_reach(sessions.written(), comments, "last_at", F.min("creation_date") - gap)
+        earlier = _net_sessions(recent).join(comments.select("user_id").distinct(), "user_id")
         cancelled = earlier.withColumn("comments", -F.col("comments"))
-        merged = _merge_spans(earlier.unionByName(slots), gap_seconds)
+        merged = _merge_spans(earlier.unionByName(slots), gap)
         sessions.add(batch, _net_sessions(merged.unionByName(cancelled)))
 
-    feed.for_each_batch(first_sightings(feed.read(_TIMES).dropna()), "update", store)
+    feed.for_each_batch(feed.read(_TIMES).dropna(), "append", store)
     return sessions.read()
 
 
@@ -103,12 +107,12 @@ def _best_scores(comments: DataFrame) -> DataFrame:
 
 def _gains(stored: DataFrame, sent: DataFrame) -> DataFrame:
     """Per post, the comments, scored comments and score that ``sent`` adds to ``stored``."""
-    key = ["post_id", "id"]
-    known = stored.join(sent, key, "semi").withColumn("known", F.lit(True))
+    recent = within_reach(stored, sent, "id", F.min("id"))
+    known = recent.join(sent, ["post_id", "id"], "semi").withColumn("known", F.lit(True))
     before, after = F.max(F.when(F.col("known"), F.col("score"))), F.max("score")
     per_comment = (
         known.unionByName(sent.withColumn("known", F.lit(False)))
-        .groupBy(*key)
+        .groupBy("post_id", "id")
         .agg(
             (~F.bool_or("known")).cast("int").alias("comments"),
             (before.isNull() & after.isNotNull()).cast("int").alias("scored"),
@@ -122,13 +126,12 @@ def _net_sessions(rows: DataFrame) -> DataFrame:
     return sum_by(rows, "user_id", "first_at", "last_at").where(F.col("comments") != 0)
 
 
-def _merge_spans(spans: DataFrame, gap_seconds: int) -> DataFrame:
+def _merge_spans(spans: DataFrame, gap: Column) -> DataFrame:
     """Join each user's spans of comments that overlap or lie within the gap of each other."""
     in_time = Window.partitionBy("user_id").orderBy("first_at", "last_at")
     reached = F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    after_break = F.col("first_at") > reached + F.make_dt_interval(secs=F.lit(gap_seconds))
     return (
-        spans.withColumn("after_break", after_break)
+        spans.withColumn("after_break", F.col("first_at") > reached + gap)
         .withColumn("session", F.count_if("after_break").over(in_time))
         .groupBy("user_id", "session")
         .agg(

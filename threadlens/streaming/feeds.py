@@ -1,13 +1,14 @@
 """Running a restartable stream over a folder in which Parquet files arrive."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from threadlens.operators.sizing import estimated_bytes
 from threadlens.session import session_settings
 from threadlens.sources.folders import move_into
 from threadlens.sources.scratch import scratch_folder
@@ -65,41 +66,57 @@ class Feed:
         After a failure the last batch comes again under the same label, which stored tables skip.
         """
 
-        def handle(batch: DataFrame, number: int) -> None:
+        def hand_over(batch: DataFrame, number: int) -> None:
+            store(f"batch-{number}", batch)
+
+        def evaluate_first(batch: DataFrame, number: int) -> None:
             # State is saved only as the batch is evaluated, which a skipped write would never do.
             batch.persist().write.format("noop").mode("append").save()
             try:
-                store(f"batch-{number}", batch)
+                hand_over(batch, number)
             finally:
                 batch.unpersist()
 
-        writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
-        self.drain(writer, small_state=mode == "complete")
+        writer = stream.writeStream.outputMode(mode)
+        handle = hand_over if mode == "append" else evaluate_first
+        self.drain(writer.foreachBatch(handle), small_state=mode == "complete")
+
+
+def within_reach(stored: DataFrame, batch: DataFrame, column: str, lowest: Column) -> DataFrame:
+    """The stored rows whose ``column`` is not below ``lowest``, an aggregate of the batch.
+
+    Ids and dates mostly rise with arrival, so Parquet's statistics let the scan skip nearly all
+    old files. A very late row only widens the scan.
+    """
+    return stored.where(F.col(column) >= batch.agg(lowest).scalar())
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch that first brings it. Write it in update mode.
+def unseen(batch: DataFrame, stored: DataFrame, key: Sequence[str] = ("id",)) -> DataFrame:
+    """The batch's distinct rows whose key, which must include ``id``, is not stored yet.
 
-    ``dropDuplicates`` would send every copy of a row to one task. An aggregation collapses them
-    before the shuffle, and a row is new exactly if all its copies so far bear one batch's time.
+    Without a watermark, ``dropDuplicates`` would hold every id in its state forever and send all
+    copies of a row to one task. Here the copies collapse first and the table itself is the memory.
     """
-    stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    is_new = F.min("_batch_time") == F.max("_batch_time")
-    return stamped.groupBy(*stream.columns).agg(is_new.alias("_new")).where("_new").drop("_new")
+    return batch.distinct().join(within_reach(stored, batch, "id", F.min("id")), [*key], "anti")
 
 
-def replay(rows: DataFrame, update: Callable[[Feed], DataFrame], deliveries: int = 3) -> DataFrame:
+def replay(rows: DataFrame, update: Callable[[Feed], DataFrame], batches: int = 3) -> DataFrame:
     """Feed a stored table through a streaming job and return the job's final result.
 
-    All rows are dealt out over the deliveries regardless of their dates. The job runs after each
-    delivery, stops, and starts again from its saved progress for the next.
+    All rows are dealt out over the batches regardless of their dates. The job takes in the first
+    batch, stops, and starts again from its saved progress once the others have arrived.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "replay")
-    dealt = rows.withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))
-    dealt.write.partitionBy("delivery").parquet(f"{folder}/waiting")
-    feed = Feed(spark, f"{folder}/input", f"{folder}/output")
-    for number in range(deliveries):
-        move_into(spark, f"{folder}/waiting/delivery={number}", feed.input_dir)
+    waiting = f"{folder}/waiting"
+    dealt = rows.withColumn("batch", F.floor(F.rand(seed=0) * batches))
+    dealt.write.partitionBy("batch").parquet(waiting)
+    # A quarter of slack keeps a batch that was dealt a little more than its share in one piece.
+    share = estimated_bytes(spark.read.schema(dealt.schema).parquet(waiting)) / batches
+    batch_bytes = min(int(1.25 * share) + 1, Feed.batch_bytes)
+    feed = Feed(spark, f"{folder}/input", f"{folder}/output", batch_bytes)
+    for arriving in ([0], range(1, batches)):
+        for number in arriving:
+            move_into(spark, f"{waiting}/batch={number}", feed.input_dir)
         result = update(feed)
     return result

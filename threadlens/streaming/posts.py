@@ -57,12 +57,12 @@ def update_view_totals(feed: Feed, posts: DataFrame) -> DataFrame:
     return totals.read().select("owner_user_id", "questions", views.alias("total_views"))
 
 
-def update_quick_answers(feed: Feed, within_seconds: int = 24 * 3600, salts: int = 2) -> DataFrame:
+def update_quick_answers(feed: Feed, within_seconds: int = 24 * 3600, salts: int = 1) -> DataFrame:
     """Take in new posts and store each answer given within ``within_seconds`` of its question.
 
-    Either of the two may arrive first. The join key holds a time slot and a salt besides the
-    question, which spreads a much-answered question over many tasks. A question is kept once per
-    salt in each of the two slots that its quick answers can fall in.
+    Either of the two may arrive first. The join key holds a time slot besides the question, which
+    spreads a much-answered question over many tasks; a question is kept in the two slots that its
+    quick answers can fall in. Raise ``salts`` to split even one slot's answers further.
     """
     posts = feed.read(_POSTS).where(F.isnotnull("creation_date"))
     slot = time_slot("creation_date", within_seconds)

@@ -18,7 +18,7 @@ from threadlens.plans.report import (
 )
 from threadlens.schemas import schema_of
 from threadlens.sources.tables import read_table, read_tables
-from threadlens.streaming.feeds import Feed, first_sightings, replay
+from threadlens.streaming.feeds import Feed, replay, unseen, within_reach
 
 _VOTES = schema_of("votes")
 _VOTE_FACTS = schema_of("votes", "id", "post_id", "vote_type_id", "creation_date")
@@ -54,10 +54,10 @@ def update_vote_tables(feed: Feed) -> DataFrame:
     is_complete = F.isnotnull("post_id") & F.isnotnull("vote_type_id")
 
     def store(batch: str, votes: DataFrame) -> None:
-        tables["clean"].add(batch, votes.where(is_complete))
-        tables["quarantine"].add(batch, votes.where(~is_complete))
+        for name, own in [("clean", is_complete), ("quarantine", ~is_complete)]:
+            tables[name].add(batch, unseen(votes.where(own), tables[name].read()))
 
-    feed.for_each_batch(first_sightings(feed.read(_VOTES)), "update", store)
+    feed.for_each_batch(feed.read(_VOTES), "append", store)
     return stack(
         table.read().withColumn("destination", F.lit(name)) for name, table in tables.items()
     )
@@ -66,14 +66,10 @@ def update_vote_tables(feed: Feed) -> DataFrame:
 def update_bursts(feed: Feed, days: int = 7, threshold: int = 5) -> DataFrame:
     """Take in new votes and store each run of ``days`` with ``threshold`` negative votes on a post.
 
-    A window starts at every midnight. Votes are stored as one count per post and day, and a batch
-    sums again only the windows of its own posts that overlap its own dates.
+    A window starts at every midnight. Each negative vote is stored once, and a batch counts again
+    only the windows of its own posts that reach its own dates.
     """
-    daily = feed.table(
-        "daily_votes",
-        "post_id long, day date, negative_votes long",
-        lambda rows: sum_by(rows, "post_id", "day"),
-    )
+    counted = feed.table("negative_votes", "id long, post_id long, day date")
     bursts = feed.table(
         "bursts",
         "post_id long, window_start date, negative_votes long",
@@ -83,23 +79,20 @@ def update_bursts(feed: Feed, days: int = 7, threshold: int = 5) -> DataFrame:
     )
 
     def store(batch: str, votes: DataFrame) -> None:
-        daily.add(batch, votes.groupBy("post_id", "day").agg(F.count("*").alias("negative_votes")))
-        first, last = votes.agg(F.min("day"), F.max("day")).first()
-        if first is None:
-            return
-        # A window cut off by this range is undercounted, and its stored higher count stands.
-        reach = F.date_sub(F.lit(first), days - 1), F.date_add(F.lit(last), days - 1)
-        near = daily.written().where(F.col("day").between(*reach))
-        starts = F.explode(F.sequence(F.date_sub("day", days - 1), "day")).alias("window_start")
-        spread = near.join(votes.select("post_id").distinct(), "post_id", "semi").select(
-            "post_id", starts, "negative_votes"
+        counted.add(batch, unseen(votes, counted.read()))
+        # A window that starts too early to be recounted in full keeps its stored, higher count.
+        recent = within_reach(counted.read(), votes, "day", F.date_sub(F.min("day"), days - 1))
+        daily = recent.groupBy("post_id", "day").agg(F.count("*").alias("negative_votes"))
+        starts = F.explode(F.array(*(F.date_sub("day", back) for back in range(days))))
+        spread = daily.join(votes.select("post_id").distinct(), "post_id").select(
+            "post_id", starts.alias("window_start"), "negative_votes"
         )
         windows = sum_by(spread, "post_id", "window_start")
         bursts.add(batch, windows.where(F.col("negative_votes") >= threshold))
 
     negative = feed.read(_VOTE_FACTS).where(is_negative())
     dated = negative.select("id", "post_id", F.col("creation_date").cast("date").alias("day"))
-    feed.for_each_batch(first_sightings(dated.dropna()), "update", store)
+    feed.for_each_batch(dated.dropna(), "append", store)
     return bursts.read()
 
 
