@@ -2,7 +2,7 @@ import gzip
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, rows_of
 from threadlens.catalog import find_jobs
 from threadlens.cli import main
 from threadlens.ingest.files import restore_files
@@ -42,6 +42,19 @@ def test_the_report_takes_its_limits_from_the_options(spark, usual_site, tmp_pat
     assert "top_posts_by_period_votes" not in shown
 
 
+def test_an_export_can_be_loaded_published_and_queried(spark, tmp_path):
+    export, loaded, data = (tmp_path / name for name in ("export", "loaded", "data"))
+    export.mkdir()
+    # A made-up file with a repeated id, a missing id and a byte that is not UTF-8.
+    users = b"Id,DisplayName,Reputation,Location\n1,Ann\xff,5,\n2,Bo,1,\n2,Bo,1,\nNA,Cy,1,\n"
+    (export / "Users.csv.gz").write_bytes(gzip.compress(users))
+    main(["load", str(export), str(loaded)])
+    main(["publish", str(loaded), str(data)])
+    cards = find_jobs()["select_by_name"](spark, str(data))
+    assert rows_of(cards) == [(1, "Ann\N{REPLACEMENT CHARACTER}", 5, "")]
+    assert read_table(spark, str(data), "votes").isEmpty()
+
+
 def test_a_stream_runs_on_a_feed_folder(spark, usual_site, tmp_path, capsys):
     feed, output = str(tmp_path / "feed"), str(tmp_path / "out")
     read_table(spark, usual_site, "votes").write.parquet(feed)

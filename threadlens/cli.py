@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from threadlens.catalog import find_jobs
 from threadlens.functions.forum import Periods
 from threadlens.ingest.full_report import overview, run_report
-from threadlens.ingest.loader import load_export
+from threadlens.ingest.loader import LoadedExport, load_export
+from threadlens.ingest.publish import publish_tables
 from threadlens.operators.sql import run_sql
 from threadlens.plans.report import DEFAULT_SETTINGS, ReportSettings
 from threadlens.schemas import SITE_TABLES
@@ -71,6 +72,11 @@ def _load(options: argparse.Namespace) -> None:
     _show(load_export(build_session(), options.export_dir, options.output_dir).summary())
 
 
+def _publish(options: argparse.Namespace) -> None:
+    """Write a loaded export as a new folder of tables, and show the ids left out of it."""
+    _show(publish_tables(LoadedExport(build_session(), options.loaded_dir), options.data_dir))
+
+
 def _report(options: argparse.Namespace) -> None:
     """Load an export and store the five analyses of it."""
     settings = ReportSettings(
@@ -119,6 +125,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command("list", _list)
     command("load", _load, "export_dir", "output_dir")
+    command("publish", _publish, "loaded_dir", "data_dir")
 
     report = command("report", _report, "export_dir", "output_dir")
     report.add_argument("--top-users", type=int, default=DEFAULT_SETTINGS.top_users)

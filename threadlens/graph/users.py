@@ -30,14 +30,15 @@ def interaction_edges(
         return lookup(replies, owners, ["post_id"]).where("src <> dst")
 
     answers = posts.where(is_answer()).selectExpr("parent_id AS post_id", "owner_user_id AS dst")
-    pairs = replies_to(posts.where(is_question()), answers)
+    pairs, authors = replies_to(posts.where(is_question()), answers), posts.select("owner_user_id")
     if comments is not None:
-        remarks = replies_to(posts, comments.selectExpr("post_id", "user_id AS dst", "id"))
-        pairs = pairs.unionByName(remarks.distinct().drop("id"))
-    weighed = pairs.groupBy("src", "dst").agg(F.count("*").alias("weight"))
-    for end, authors in [("src", posts.selectExpr("owner_user_id AS src")), ("dst", pairs)]:
-        weighed = lookup(weighed, users.select("id"), {end: "id"}, "semi", sample_from=authors)
-    return materialize(weighed, "interactions")
+        remarks = comments.selectExpr("post_id", "user_id AS dst", "id")
+        pairs = pairs.unionByName(replies_to(posts, remarks).distinct().drop("id"))
+        authors = authors.union(comments.select("user_id"))
+    edges = pairs.groupBy("src", "dst").agg(F.count("*").alias("weight"))
+    for end in ("src", "dst"):
+        edges = lookup(edges, _nodes(users), {end: "node"}, "semi", sample_from=authors.toDF(end))
+    return materialize(edges, "interactions")
 
 
 def rank_expertise(users: DataFrame, posts: DataFrame) -> DataFrame:

@@ -46,14 +46,17 @@ def list_files(spark: SparkSession, export_dir: str) -> DataFrame:
 
 
 def read_records(spark: SparkSession, files: Sequence[Row]) -> DataFrame:
-    """The records of some listed files, numbered from 0 in each. No file is held in memory."""
+    """The records of some listed files, numbered from 0 in each.
+
+    No file is held in memory. Bytes that are not UTF-8 become the replacement character.
+    """
     paths: dict[str, list[str]] = {}
     for file in files:
         paths.setdefault(file.table_name, []).append(literal_path(file.path))
     with _listing_in_one_wave(spark):
         scans = {table: spark.read.text(own, lineSep="\n") for table, own in paths.items()}
     lines = stack(
-        scan.select(F.lit(table).alias("table_name"), _file_id(), "value")
+        scan.select(F.lit(table).alias("table_name"), _file_id(), F.make_valid_utf8("value"))
         for table, scan in scans.items()
     )
     return lines.mapInArrow(to_records, _RECORDS)

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from threadlens.ingest.files import restore_files
 from threadlens.ingest.loader import LoadedExport, load_export
+from threadlens.ingest.publish import find_bad_ids, sound_tables
 from threadlens.operators.columns import stack
-from threadlens.operators.joins import lookup
 from threadlens.plans.report import DEFAULT_SETTINGS, ReportSettings, run_analyses
-from threadlens.schemas import REQUIRED_COLUMNS
 from threadlens.session import run_together
 from threadlens.sources.scratch import scratch_folder
 from threadlens.sources.stored_table import StoredTable
@@ -21,9 +20,6 @@ from threadlens.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
 
-# The analyses join on these tables' ids and would count a repeated one twice.
-_KEYED_TABLES = ("posts", "users")
-
 # The label and the amount by which the overview shows a row of each analysis.
 _HEADLINES = {
     "posts_per_year": ("year", "total_number"),
@@ -53,12 +49,8 @@ def run_report(
         table.replace(run, rows)
         return table.read()
 
-    tables = {name: loaded.table(name).select(*own) for name, own in REQUIRED_COLUMNS.items()}
-    left_out = store("left_out", stack(_bad_ids(tables[name], name) for name in _KEYED_TABLES))
-    for name in _KEYED_TABLES:
-        own_ids = left_out.where(F.col("table_name") == name).select("id")
-        tables[name] = lookup(tables[name].where(F.isnotnull("id")), own_ids, ["id"], "anti")
-    analyses = run_analyses(tables, settings)
+    left_out = store("left_out", find_bad_ids(loaded))
+    analyses = run_analyses(sound_tables(loaded, left_out), settings)
     *results, _ = run_together(
         spark,
         *(partial(store, name, rows) for name, rows in analyses.items()),
@@ -88,11 +80,6 @@ def full_report_from_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     return overview(run_report(spark, export_dir, scratch_folder(spark, "report")))
 
 
-def _bad_ids(rows: DataFrame, table: str) -> DataFrame:
-    counts = rows.groupBy("id").agg(F.count("*").alias("rows"))
-    return counts.where("id IS NULL OR rows > 1").select(F.lit(table).alias("table_name"), "*")
-
-
 def _log_omissions(loaded: LoadedExport, left_out: DataFrame) -> None:
     omitted = loaded.quarantine().selectExpr("lower(table_name) AS table", "outcome", "1 AS rows")
     omitted = omitted.union(left_out.selectExpr("table_name", "'null or repeated id'", "rows"))

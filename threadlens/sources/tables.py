@@ -1,4 +1,4 @@
-"""Reading the site's Parquet tables."""
+"""Reading and writing the site's Parquet tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,3 +16,8 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
     """Read several tables, in the order given."""
     return [read_table(spark, data_dir, table) for table in tables]
+
+
+def write_table(rows: DataFrame, data_dir: str, table: str) -> None:
+    """Write a table that the data folder does not have yet, with its declared columns."""
+    rows.select(schema_of(table).names).write.parquet(f"{data_dir}/{table}.parquet")
