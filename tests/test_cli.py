@@ -1,4 +1,5 @@
 import gzip
+from pathlib import Path
 
 import pytest
 
@@ -17,6 +18,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert listed["posts_per_year"] == "How many posts each year brought."
 
 
+def test_the_readme_describes_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in find_jobs() if f"[`{name}`]" not in readme] == []
+
+
 def test_a_job_writes_a_new_folder_and_never_overwrites_one(spark, awkward_site, tmp_path):
     command = ["run", "posts_per_year", awkward_site, "--output", str(tmp_path / "out")]
     main(command)

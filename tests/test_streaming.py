@@ -5,12 +5,14 @@ from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.support import bag, rows_of, table
 from threadlens.plans.report import ReportSettings
+from threadlens.session import session_settings
 from threadlens.sources.stored_table import StoredTable
 from threadlens.streaming import comments, posts, votes, yearly
-from threadlens.streaming.feeds import Feed
+from threadlens.streaming.feeds import Feed, replay, within_reach
 
 START = datetime(2020, 3, 1)
 
@@ -62,6 +64,29 @@ def test_a_backlog_is_taken_in_bounded_batches_and_only_once(spark, tmp_path):
     assert len(list((tmp_path / "output" / "posts_per_year").iterdir())) == 3
 
 
+def test_a_replay_brings_every_row_once_in_several_batches_across_a_restart(spark):
+    runs = []
+
+    def update(feed):
+        stored = feed.table("rows", "id long")
+        feed.for_each_batch(feed.read(stored.read().schema), "append", stored.add)
+        runs.append(len(stored.labels()))
+        return stored.read()
+
+    assert bag(replay(spark.range(30_000), update)) == bag(spark.range(30_000))
+    assert runs == [1, 3]
+
+
+def test_old_files_are_skipped_when_checking_a_batch(spark, tmp_path):
+    spark.range(1_000, numPartitions=10).write.parquet(str(tmp_path / "stored"))
+    stored = spark.read.parquet(str(tmp_path / "stored"))
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        recent = within_reach(stored, spark.range(950, 1_200), "id", F.min("id"))
+        assert len(recent.collect()) == 50
+    scan = recent._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.longMetric("numOutputRows").value() == 100
+
+
 def test_a_post_outside_the_ranking_keeps_its_votes_and_can_return(spark, feed):
     titled = table(spark, "posts", "id title", (1, "one"), (2, "two"))
     settings = ReportSettings(top_posts=1)

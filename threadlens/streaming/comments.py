@@ -24,7 +24,8 @@ def update_score_leaders(
     """Take in new comments and store the ``k`` questions whose comments score highest.
 
     A comment counts once, with the best score it was ever sent with. A batch adds to each post's
-    stored totals only what its comments gain over their stored best.
+    stored totals only what its comments gain over their stored best. Unless it holds a negative
+    score no total falls, and the new leaders are among the old ones and the batch's own posts.
     """
     scores = feed.table("best_scores", _SCORES, _best_scores)
     totals = feed.table(
@@ -32,21 +33,24 @@ def update_score_leaders(
         "post_id long, comments long, scored long, score long",
         lambda rows: sum_by(rows, "post_id"),
     )
-    shown = ["post_id", "title", "display_name", "comments", "comments_total_score"]
-
-    def leaders() -> DataFrame:
-        score = F.when(F.col("scored") > 0, F.col("score"))
-        scored = totals.read().withColumn("comments_total_score", score)
-        return rank_commented_questions(scored, posts, users, k).select(shown)
-
-    ranking = feed.table("ranking", leaders().schema)
+    ranking = feed.table(
+        "ranking",
+        "post_id long, title string, display_name string, comments long, comments_total_score long",
+    )
 
     def store(batch: str, comments: DataFrame) -> None:
         sent = _best_scores(comments)
         # The gains are measured against the scores as they were, so they must be stored first.
         totals.add(batch, _gains(scores.written(), sent))
         scores.add(batch, sent)
-        ranking.replace(batch, leaders())
+        contenders, leaders = totals.written(), ranking.read()
+        if comments.where(F.col("score") < 0).isEmpty():
+            moved = comments.select("post_id").union(leaders.select("post_id")).distinct()
+            contenders = contenders.join(moved, "post_id")
+        score = F.when(F.col("scored") > 0, F.col("score"))
+        scored = sum_by(contenders, "post_id").withColumn("comments_total_score", score)
+        best = rank_commented_questions(scored, posts, users, k)
+        ranking.replace(batch, best.select(leaders.columns))
 
     feed.for_each_batch(feed.read(_SCORES).where(F.isnotnull("post_id")), "append", store)
     return top_rows(ranking.read(), comment_score_order(), k)
