@@ -42,10 +42,12 @@ def test_sql_from_a_file_can_be_written_as_csv(spark, awkward_site, tmp_path):
 def test_the_report_takes_its_limits_from_the_options(spark, usual_site, tmp_path, capsys):
     export = restore_files(read_table(spark, usual_site, "dump_records"))
     main(["report", export, str(tmp_path), "--top-users", "2", "--during", "1999", "--after"])
-    shown = capsys.readouterr().out
-    assert shown.count("top_users_by_question_views") == 2
-    assert shown.count("top_questions_by_comment_score") == 10
-    assert "top_posts_by_period_votes" not in shown
+    tables = [table.splitlines() for table in capsys.readouterr().out.strip().split("\n\n")]
+    # A shown table has its name, its header and three rules besides its rows.
+    sizes = {lines[0]: len(lines) - 5 for lines in tables}
+    assert sizes["top_users_by_question_views"] == 2
+    assert sizes["top_questions_by_comment_score"] == 10
+    assert sizes["top_posts_by_period_votes"] == 0
 
 
 def test_an_export_can_be_loaded_published_and_queried(spark, tmp_path):

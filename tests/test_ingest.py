@@ -151,6 +151,7 @@ def test_a_second_report_reuses_the_tables_and_replaces_the_results(spark, expor
     first = run_report(spark, export, output)
     assert bag(first["top_users_by_question_views"]) == bag([(2, "Bo", 9), (1, "Ann\r\nB", 7)])
     assert "leaves out 2 records of posts: null or repeated id" in caplog.text
+    assert "no loadable file of Votes" in caplog.text
     tables = files_in(f"{output}/tables")
     second = run_report(spark, export, output, ReportSettings(top_users=1))
     assert rows_of(second["top_users_by_question_views"]) == [(2, "Bo", 9)]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from threadlens.catalog import find_jobs
 from threadlens.functions.forum import Periods
-from threadlens.ingest.full_report import overview, run_report
+from threadlens.ingest.full_report import report_order, run_report
 from threadlens.ingest.loader import LoadedExport, load_export
 from threadlens.ingest.publish import publish_tables
 from threadlens.operators.sql import run_sql
@@ -86,7 +86,10 @@ def _report(options: argparse.Namespace) -> None:
         vote_types=tuple(options.vote_types),
         periods=Periods(tuple(options.during), tuple(options.after)),
     )
-    _show(overview(run_report(build_session(), options.export_dir, options.output_dir, settings)))
+    results = run_report(build_session(), options.export_dir, options.output_dir, settings)
+    for name, rows in results.items():
+        print(name)
+        _show(rows.orderBy(*report_order(rows.columns)))
 
 
 def _stream(options: argparse.Namespace) -> None:

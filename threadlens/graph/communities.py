@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from threadlens.functions.numbers import arg_max
 from threadlens.graph.edges import both_ways, follow_labels, relabel
-from threadlens.operators.groups import sum_by
+from threadlens.operators.groups import sum_by, with_group_values
 from threadlens.operators.joins import lookup
 from threadlens.sources.scratch import materialize, materialize_and_measure
 
@@ -31,12 +31,13 @@ def find_communities(edges: DataFrame, tolerance: float = 0.005) -> DataFrame:
     graph, found = materialize_and_measure(both_ways(edges), "ties", weight=F.sum("weight"))
     total = float(found["weight"] or 1)
     labels = _merge_partners(graph, total, tolerance)
-    members = materialize(_singletons(graph).drop("label").join(labels, "node"), "members")
-    choices, modularity = _weigh_choices(graph, members, total)
+    strengths = _singletons(graph).select("node", "strength")
+    members = materialize(strengths.join(labels, "node"), "members")
+    choices, modularity = _weigh_choices(graph, _with_volumes(members), total)
     for sweep in count():
         rests = f"pmod(xxhash64(node, {sweep}), {_RESTING_ONE_IN}) = 0"
         moved = choices.selectExpr("node", "strength", f"if({rests}, label, best) AS label")
-        after, reached = _weigh_choices(graph, moved, total)
+        after, reached = _weigh_choices(graph, _with_volumes(moved), total)
         gain = reached - modularity
         if gain > 0:
             choices, modularity = after, reached
@@ -64,24 +65,34 @@ def _merge_partners(graph: DataFrame, total: float, tolerance: float) -> DataFra
 
 
 def _singletons(graph: DataFrame) -> DataFrame:
+    """Every node as a community of its own, whose ``volume`` is just the node's ``strength``."""
     strengths = sum_by(graph.selectExpr("src AS node", "weight AS strength"), "node")
-    return strengths.withColumn("label", F.col("node"))
+    return strengths.selectExpr("*", "node AS label", "strength AS volume")
+
+
+def _with_volumes(members: DataFrame) -> DataFrame:
+    sized = with_group_values(members, ["label"], {"volume": F.sum("strength")})
+    return materialize(sized, "members")
 
 
 def _weigh_choices(graph: DataFrame, members: DataFrame, total: float) -> tuple[DataFrame, float]:
-    """Each member with the ``best`` community to be in, and the modularity as they stand."""
-    neighbours = lookup(graph, members.selectExpr("node", "label AS option"), {"src": "node"})
-    ties = neighbours.selectExpr(
-        "dst AS node", "option", "weight", "if(src = dst, 0, weight) AS pull"
-    ).union(members.selectExpr("node", "label", "0", "0"))
+    """Each member with the ``best`` community to be in, and the modularity as they stand.
+
+    A community's ``pull`` on a node is the weight of the node's ties to its other members.
+    """
+    offers = members.selectExpr("node", "label AS option", "volume")
+    ties = lookup(graph, offers, {"src": "node"}).selectExpr(
+        "dst AS node", "option", "volume", "weight", "if(src = dst, 0, weight) AS pull"
+    )
     options = lookup(
-        sum_by(ties, "node", "option"), members, ["node"], sample_from=graph.selectExpr("dst node")
+        sum_by(ties.union(offers.selectExpr("*", "0", "0")), "node", "option", "volume"),
+        members.drop("volume"),
+        ["node"],
+        sample_from=graph.selectExpr("dst AS node"),
     )
-    volumes = members.selectExpr("label AS option", "strength AS volume")
-    sized = lookup(options, sum_by(volumes, "option"), ["option"], sample_from=volumes)
     by_chance = f"strength / {total}D"
     gain = F.expr(f"pull - {by_chance} * (volume - if(option = label, strength, 0))")
-    choices = sized.groupBy("node", "label", "strength").agg(
+    choices = options.groupBy("node", "label", "strength").agg(
         arg_max("option", by=gain).alias("best"),
         F.expr("sum(if(option = label, weight, 0)) AS inside"),
         F.expr(f"sum(if(option = label, {by_chance} * volume, 0)) AS expected"),

@@ -2,17 +2,19 @@
 
 import logging
 import uuid
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadlens.ingest.files import restore_files
 from threadlens.ingest.loader import LoadedExport, load_export
 from threadlens.ingest.publish import find_bad_ids, sound_tables
+from threadlens.ingest.records import LOADED
 from threadlens.operators.columns import stack
 from threadlens.plans.report import DEFAULT_SETTINGS, ReportSettings, run_analyses
+from threadlens.schemas import SITE_TABLES, export_name
 from threadlens.session import run_together
 from threadlens.sources.scratch import scratch_folder
 from threadlens.sources.stored_table import StoredTable
@@ -29,6 +31,17 @@ _HEADLINES = {
     "top_posts_by_period_votes": ("title", "during_covid_votes"),
 }
 
+# Each analysis has only its own among these columns, so one list of sort keys serves all five.
+_SORT_KEYS = {
+    "year": F.asc_nulls_last,
+    "total_views": F.desc_nulls_last,
+    "comments_total_score": F.desc_nulls_last,
+    "during_covid_votes": F.desc,
+    "votes": F.desc,
+    "id": F.asc,
+    "post_id": F.asc,
+}
+
 
 def run_report(
     spark: SparkSession,
@@ -59,6 +72,11 @@ def run_report(
     return dict(zip(analyses, results))
 
 
+def report_order(columns: Collection[str]) -> list[Column]:
+    """The order in which to present an analysis that has these columns."""
+    return [direction(name) for name, direction in _SORT_KEYS.items() if name in columns]
+
+
 def overview(results: Mapping[str, DataFrame]) -> DataFrame:
     """The five analyses as one list, each row numbered and shown by a label and an amount."""
     rows = stack(
@@ -67,10 +85,8 @@ def overview(results: Mapping[str, DataFrame]) -> DataFrame:
         )
         for name, (label, amount) in _HEADLINES.items()
     )
-    # Within one analysis the other analyses' sort keys are null, so one order serves all five.
-    largest_first = ("total_views", "comments_total_score", "during_covid_votes", "votes")
-    order = [F.asc_nulls_last("year"), *map(F.desc_nulls_last, largest_first), "id", "post_id"]
-    position = F.row_number().over(Window.partitionBy("analysis").orderBy(*order))
+    in_order = Window.partitionBy("analysis").orderBy(*report_order(rows.columns))
+    position = F.row_number().over(in_order)
     return rows.select("analysis", position.alias("position"), "label", "amount")
 
 
@@ -85,3 +101,6 @@ def _log_omissions(loaded: LoadedExport, left_out: DataFrame) -> None:
     omitted = omitted.union(left_out.selectExpr("table_name", "'null or repeated id'", "rows"))
     for table, why, rows in sorted(omitted.groupBy("table", "outcome").sum("rows").collect()):
         logger.info("the report leaves out %d records of %s: %s", rows, table, why)
+    found = loaded.files().where(F.col("status") == LOADED).select("table_name").distinct()
+    for table in sorted({*map(export_name, SITE_TABLES)} - {name for (name,) in found.collect()}):
+        logger.warning("the export has no loadable file of %s", table)
