@@ -1,6 +1,7 @@
 """What lets the jobs scale: the shape of their plans and the balance of their tasks."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from threadlens.catalog import find_jobs
 from threadlens.graph.edges import messenger
 from threadlens.operators.groups import with_group_values
 from threadlens.operators.joins import lookup
+from threadlens.operators.ranking import number_rows
 from threadlens.operators.running import scan_groups
 from threadlens.operators.skew import find_hot_keys
 from threadlens.plans import ordering, report, tags
@@ -70,6 +72,24 @@ def test_messages_from_a_hub_are_spread(spark):
         assert_balanced(send(spark.range(ROWS).toDF("node")))
 
 
+@pytest.mark.parametrize(
+    "operator",
+    [
+        lambda rows: with_group_values(rows, ["key"], {"total": F.sum("id")}),
+        lambda rows: number_rows(rows, ["key", "id"]),
+    ],
+    ids=["salted join", "numbering"],
+)
+def test_losing_all_shuffle_files_halfway_changes_nothing(spark, skewed, operator):
+    result = operator(skewed.repartition(5, "id")).rdd
+    expected = Counter(result.collect())
+    first = spark.sparkContext.runJob(result, list, range(PARTITIONS // 2))
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    rest = spark.sparkContext.runJob(result, list, range(PARTITIONS // 2, PARTITIONS))
+    assert Counter(first + rest) == expected
+
+
 @pytest.mark.parametrize("name", BATCH_JOBS)
 def test_no_batch_job_has_a_cross_join_a_global_window_or_python(spark, awkward_site, name):
     plan = plan_of(BATCH_JOBS[name](spark, awkward_site))
