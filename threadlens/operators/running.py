@@ -36,7 +36,8 @@ def scan_groups(
     is_cut = F.lit(True) if hot is None else hot.includes(keys)
     # One struct serves as window key and join key, so null keys match and the rows move only once.
     pieces = rows.withColumn("_piece", F.struct(*keys, F.when(is_cut, piece).alias("_number")))
-    inside = Window.partitionBy("_piece").orderBy(order)
+    own_piece = Window.partitionBy(*keys, "_piece")
+    inside = own_piece.orderBy(order)
     group = Window.partitionBy(*(F.col("_piece")[key] for key in keys))
     across = group.orderBy(F.col("_piece")["_number"])
     earlier_pieces = across.rowsBetween(Window.unboundedPreceding, -1)
@@ -51,7 +52,7 @@ def scan_groups(
     for name, value in totals.items():
         summary[name] = F.sum(value)
         carried[name] = F.sum(name).over(group)
-        result[name] = F.coalesce(name, F.sum(value).over(Window.partitionBy("_piece")))
+        result[name] = F.coalesce(name, F.sum(value).over(own_piece))
     if next_order:
         summary[next_order] = F.min(order)
         carried[next_order] = F.lead(next_order).over(across)

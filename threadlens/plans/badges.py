@@ -30,14 +30,13 @@ def rank_badges_per_year(badges: DataFrame) -> DataFrame:
             (at_least - F.col("count") + 1).cast("int").alias("place"),
         )
     )
-    after_awards = awards.groupBy((F.col("year") + 1).alias("year")).agg(
-        F.sum("awards").alias("previous_total")
-    )
+    totals = awards.groupBy("year").sum("awards").toDF("previous_year", "previous_total")
+    follows = F.col("year") - 1 == F.col("previous_year")
     year_before = Window.partitionBy("name").orderBy("year").rangeBetween(-1, -1)
     previous_awards = F.coalesce(F.sum("awards").over(year_before), F.lit(0))
     return (
         awards.join(levels, ["year", "awards"])
-        .join(F.broadcast(after_awards), "year", "left")  # one row per calendar year
+        .join(F.broadcast(totals), follows, "left")  # one row per calendar year
         .withColumn("previous_share", previous_awards / F.col("previous_total"))
         .withColumn("year", year_label("year"))
         .select("year", "name", "awards", "share", "place", "previous_share")

@@ -21,6 +21,7 @@ from threadlens.plans.report import (
     count_period_votes,
     total_comment_scores,
 )
+from threadlens.sources.scratch import materialize
 from threadlens.sources.tables import read_table, read_tables
 
 
@@ -56,21 +57,27 @@ def pair_tags(posts: DataFrame) -> DataFrame:
     Pairs are formed inside the row of one question, from its own few tags, and counted before the
     shuffle. Questions are never joined to each other, so a popular tag adds no quadratic work.
     """
-    tagged = posts.where(is_question()).select(F.sort_array(tag_list()).alias("tags"))
-    uses = tagged.select("tags", each_of("tags").alias("place", "tag_a"))
-    later_tags = F.slice("tags", F.col("place") + 2, F.size("tags"))
-    pairs = (
-        uses.select("tag_a", F.explode(later_tags).alias("tag_b"))
+    uses = (
+        posts.where(is_question())
+        .select(F.sort_array(tag_list()).alias("tags"))
+        .select("tags", each_of("tags").alias("place", "tag_a"))
+    )
+    # A tag is paired with itself too, so one scan also counts each tag and each tagged question.
+    onward = F.explode(F.slice("tags", F.col("place") + 1, F.size("tags"))).alias("tag_b")
+    counts = materialize(
+        uses.select("place", "tag_a", onward)
         .groupBy("tag_a", "tag_b")
-        .agg(F.count("*").alias("questions"))
+        .agg(F.count("*").alias("questions"), F.count_if(F.col("place") == 0).alias("as_first")),
+        "tag-pairs",
     )
-    singles = uses.groupBy("tag_a").count()
-    population = tagged.agg(F.count_if(F.size("tags") > 0).cast("double")).scalar()
+    alone = counts.where("tag_a = tag_b")
+    singles, population = alone.select("tag_a", "questions"), alone.agg(F.sum("as_first")).scalar()
     by_chance = F.col("uses_a").cast("double") * F.col("uses_b")
     return (
-        pairs.join(singles.toDF("tag_a", "uses_a"), "tag_a")
+        counts.where("tag_a < tag_b")
+        .join(singles.toDF("tag_a", "uses_a"), "tag_a")
         .join(singles.toDF("tag_b", "uses_b"), "tag_b")
-        .withColumn("lift", F.col("questions") * population / by_chance)
+        .withColumn("lift", F.col("questions").cast("double") * population / by_chance)
         .select("tag_a", "tag_b", "questions", "lift")
     )
 
