@@ -39,6 +39,16 @@ def test_sql_from_a_file_can_be_written_as_csv(spark, awkward_site, tmp_path):
     assert gzip.decompress(written.read_bytes()) == b'"users"\n"30"\n'
 
 
+def test_two_tables_are_compared_only_if_their_columns_allow_it(spark, tmp_path):
+    left, right, output = (str(tmp_path / name) for name in ("left", "right", "out"))
+    spark.range(3).write.parquet(left)
+    spark.range(2).selectExpr("double(id) AS id").write.parquet(right)
+    with pytest.raises(SystemExit, match="id is bigint on the left and double on the right"):
+        main(["diff", left, right])
+    main(["diff", left, right, "--coerce", "--output", output])
+    assert rows_of(spark.read.parquet(output)) == [(2.0, "left", 1)]
+
+
 def test_the_report_takes_its_limits_from_the_options(spark, usual_site, tmp_path, capsys):
     export = restore_files(read_table(spark, usual_site, "dump_records"))
     main(["report", export, str(tmp_path), "--top-users", "2", "--during", "1999", "--after"])

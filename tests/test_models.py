@@ -37,6 +37,9 @@ SELECT q.id, list(a.id) FROM posts q JOIN posts a ON a.parent_id = q.id
 WHERE q.post_type_id = 1 AND a.post_type_id = 2 AND year(q.creation_date) >= 2022
 GROUP BY q.id HAVING count(*) >= 2 AND bool_or(a.id = q.accepted_answer_id)
 """
+QUESTIONS_PER_YEAR_SQL = """
+SELECT strftime(creation_date, '%Y'), count(*), 1 FROM posts WHERE post_type_id = 1 GROUP BY 1
+"""
 DATED_TAGS_SQL = f"""
 SELECT id, tag, year(creation_date) < 2022 FROM ({QUESTION_TAGS_SQL}) JOIN posts USING (id)
 WHERE creation_date IS NOT NULL
@@ -259,13 +262,19 @@ def test_planted_topics_are_found_with_their_shares(spark):
         for (year, name), count in volumes.items()
         for _ in range(count)
     ]
-    posts = table(spark, "posts", "post_type_id creation_date body", *rows, (1, rows[0][1], None))
-    result = topics.follow_topics(posts, topics=2).collect()
+    posts = table(spark, "posts", "post_type_id creation_date body", *rows, (1, None, None))
+    wordless, *result = topics.follow_topics(posts, topics=2).orderBy("year").collect()
+    assert tuple(wordless) == (None, None, None, 1, 1.0)
     assert all(len({word[:3] for word in row.top_words.split()}) == 1 for row in result)
     assert {(int(row.year), row.top_words[:3]): row.questions for row in result} == volumes
-    assert all(row.share == pytest.approx(row.questions / 300, abs=0.1) for row in result)
+    assert all(row.share == row.questions / 300 for row in result)
+
+
+def test_every_question_counts_once_in_its_year(spark, odd_site):
+    years = topics.question_topics(spark, odd_site).groupBy("year").sum("questions", "share")
+    assert bag(years) == bag(duckdb_rows(QUESTIONS_PER_YEAR_SQL, odd_site))
 
 
-def test_topic_shares_add_up_in_every_year(spark, odd_site):
-    shares = topics.question_topics(spark, odd_site).groupBy("year").sum("share")
-    assert all(total == pytest.approx(1) for _, total in rows_of(shares))
+def test_topics_are_the_same_on_a_second_run(spark, usual_site):
+    first, second = (bag(topics.question_topics(spark, usual_site)) for _ in range(2))
+    assert first == second

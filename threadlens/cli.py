@@ -1,4 +1,4 @@
-"""The command line: load an export, run the report, a named job, a stream or SQL."""
+"""The command line: load an export, run the report, a named job, a stream, SQL or a diff."""
 
 import argparse
 import inspect
@@ -13,6 +13,7 @@ from threadlens.functions.forum import Periods
 from threadlens.ingest.full_report import report_order, run_report
 from threadlens.ingest.loader import LoadedExport, load_export
 from threadlens.ingest.publish import publish_tables
+from threadlens.operators.compare import IncomparableColumns, diff_rows
 from threadlens.operators.sql import run_sql
 from threadlens.plans.report import DEFAULT_SETTINGS, ReportSettings
 from threadlens.schemas import SITE_TABLES
@@ -67,6 +68,15 @@ def _sql(options: argparse.Namespace) -> None:
     _deliver(run_sql(Path(options.query_file).read_text(encoding="utf-8"), tables), options)
 
 
+def _diff(options: argparse.Namespace) -> None:
+    """Find the rows that one of two Parquet tables holds more often than the other."""
+    left, right = map(build_session().read.parquet, (options.left, options.right))
+    try:
+        _deliver(diff_rows(left, right, coerce=options.coerce), options)
+    except IncomparableColumns as refusal:
+        raise SystemExit(str(refusal)) from refusal
+
+
 def _load(options: argparse.Namespace) -> None:
     """Load the new files of an export into typed tables."""
     _show(load_export(build_session(), options.export_dir, options.output_dir).summary())
@@ -141,7 +151,9 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, "job", "data_dir")
     sql = command("sql", _sql, "query_file", "data_dir")
     sql.add_argument("--tables", nargs="+", default=SITE_TABLES)
-    for producer in (run, sql):
+    diff = command("diff", _diff, "left", "right")
+    diff.add_argument("--coerce", action="store_true", help="compare numbers of any type by value")
+    for producer in (run, sql, diff):
         producer.add_argument("--output", help="a new folder for the result, instead of showing it")
         producer.add_argument("--format", choices=["parquet", "csv"], default="parquet")
 

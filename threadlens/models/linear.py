@@ -4,20 +4,20 @@ from collections.abc import Mapping
 
 from pyspark.ml import Pipeline, PipelineModel, Predictor
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, VectorAssembler, VectorSizeHint
+from pyspark.ml.feature import VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.functions.numbers import signed_log
+from threadlens.models.vocabulary import learn_vocabulary, token_marker
 from threadlens.operators.joins import lookup
 from threadlens.sources.scratch import materialize_and_measure
 
 AUTHOR_COUNTERS = ("reputation", "views", "up_votes", "down_votes")
 
-# The model has a weight for at most this many tokens, each seen in at least this many examples.
-_VOCABULARY = 2**16
+# A token gets a weight only if this many examples have it.
 _MIN_EXAMPLES = 5
 
 _ITERATIONS = 30
@@ -40,8 +40,7 @@ def author_features() -> dict[str, Column]:
 def with_features(rows: DataFrame, numbers: Mapping[str, Column], tokens: Column) -> DataFrame:
     """Add what a model sees: a vector of ``numbers``, null read as 0, and a list of ``tokens``."""
     filled = [F.coalesce(number.cast("double"), F.lit(0.0)) for number in numbers.values()]
-    # A token that every row has keeps the vocabulary from ever being empty.
-    seen = {"numbers": array_to_vector(F.array(*filled)), "tokens": F.array_append(tokens, "")}
+    seen = {"numbers": array_to_vector(F.array(*filled)), "tokens": tokens}
     sized = VectorSizeHint(inputCol="numbers", size=len(filled), handleInvalid="optimistic")
     return sized.transform(rows.withColumns(seen))
 
@@ -78,14 +77,10 @@ def _fit(
     )
     if not labels["spread"]:
         return None, labels["mean"]
-    counter = CountVectorizer(
-        inputCol="tokens",
-        outputCol="present",
-        vocabSize=_VOCABULARY,
-        minDF=min(_MIN_EXAMPLES, labels["count"]),
-        binary=True,
-    )
+    # MLlib refuses an empty vocabulary, so a token that never occurs stands in for one.
+    vocabulary = learn_vocabulary(examples, _MIN_EXAMPLES, labels["count"]) or [""]
+    marker = token_marker(vocabulary, "present")
     assembler = VectorAssembler(inputCols=["numbers", "present"], outputCol="features")
     penalty = 2 * labels["spread"] / labels["count"] ** 0.5
     learner.setParams(regParam=penalty, elasticNetParam=1.0, maxIter=_ITERATIONS, tol=_TOLERANCE)
-    return Pipeline(stages=[counter, assembler, learner]).fit(examples), labels["mean"]
+    return Pipeline(stages=[marker, assembler, learner]).fit(examples), labels["mean"]

@@ -2,42 +2,70 @@
 
 import numpy as np
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, StopWordsRemover
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from threadlens.functions.base import each_of
 from threadlens.functions.dates import year_text
 from threadlens.functions.forum import is_question
 from threadlens.functions.text import words
+from threadlens.models.vocabulary import learn_vocabulary, token_marker
 from threadlens.operators.sizing import use_all_cores
 from threadlens.sources.scratch import materialize_and_measure
 from threadlens.sources.tables import read_table
 
-_RESULT = "year string, topic int, top_words string, questions long, share double"
-
-_VOCABULARY = 2**16
 _WORDS_SHOWN = 8
 
-# A word in more than this share of the questions says nothing about their subject.
+# A word in more than this share of the questions says nothing about their subject, unless there
+# are so few topics that one alone may cover as many.
 _COMMON_SHARE = 0.15
 
 # The model is updated this many times, from random batches that add up to a few passes.
-_UPDATES = 20
+_UPDATES = 30
 _PASSES = 2
 _SMALLEST_BATCH = 2_000
 
 
 def follow_topics(posts: DataFrame, topics: int = 12) -> DataFrame:
-    """Each topic's ``share`` of each year's questions, and the ``questions`` it leads in.
+    """How many ``questions`` of each year are mainly about each topic, and their ``share``.
 
-    A topic is shown by its ``top_words``. Questions without any telling word are left out, and
-    undated ones count under a null year.
+    A topic is shown by its ``top_words``. Questions without any telling word count under a null
+    topic, and undated ones under a null year.
     """
-    counted, vocabulary, questions = _count_words(posts.where(is_question()), topics)
-    if not vocabulary:
-        return posts.sparkSession.createDataFrame([], _RESULT)
+    worded, questions = _store_words(posts.where(is_question()))
+    vocabulary = learn_vocabulary(worded, 2, questions * max(_COMMON_SHARE, 1.5 / topics))
+    if vocabulary:
+        counted = token_marker(vocabulary, "features").transform(worded)
+        labelled = _label_topics(counted, vocabulary, topics, questions)
+    else:
+        labelled = worded.selectExpr("year", "int(NULL) AS topic", "string(NULL) AS top_words")
+    share = F.col("questions") / F.sum("questions").over(Window.partitionBy("year"))
+    yearly = labelled.groupBy("year", "topic", "top_words").agg(F.count("*").alias("questions"))
+    return yearly.withColumn("share", share)
+
+
+def question_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the site's questions are about, and how that has shifted over the years."""
+    return follow_topics(read_table(spark, data_dir, "posts"))
+
+
+def _store_words(questions: DataFrame) -> tuple[DataFrame, int]:
+    """A written table of each question's ``year`` and ``tokens``, and the number of its rows."""
+    texts = use_all_cores(questions.select("creation_date", "title", "body")).select(
+        year_text("creation_date").alias("year"), words("title", "body").alias("words")
+    )
+    remover = StopWordsRemover(inputCol="words", outputCol="tokens", caseSensitive=True)
+    worded, found = materialize_and_measure(
+        remover.transform(texts).drop("words"), "question-words", questions=F.count("*")
+    )
+    return worded, found["questions"]
+
+
+def _label_topics(
+    counted: DataFrame, vocabulary: list[str], topics: int, questions: int
+) -> DataFrame:
+    """Fit the model and give every question its main ``topic`` with that topic's ``top_words``."""
     # A learned or sparse prior lets one topic swallow the others on texts as short as these.
     model = LDA(
         k=topics,
@@ -48,46 +76,13 @@ def follow_topics(posts: DataFrame, topics: int = 12) -> DataFrame:
         optimizeDocConcentration=False,
         seed=0,
     ).fit(counted)
-    mix = vector_to_array("topicDistribution").alias("mix")
-    yearly = (
+    shown = F.lit(_describe(model.topicsMatrix().toArray(), vocabulary))
+    return (
         model.transform(counted)
-        .select("year", mix)
-        .select("year", F.array_position("mix", F.array_max("mix")) - 1, each_of("mix"))
-        .toDF("year", "leader", "topic", "weight")
-        .where("weight > 0")
-        .groupBy("year", "topic")
-        .agg(F.expr("count_if(topic = leader) AS questions"), F.sum("weight").alias("weight"))
-    )
-    top_words = F.lit(_describe(model.topicsMatrix().toArray(), vocabulary))[F.col("topic")]
-    share = F.col("weight") / F.sum("weight").over(Window.partitionBy("year"))
-    return yearly.select(
-        "year", "topic", top_words.alias("top_words"), "questions", share.alias("share")
-    )
-
-
-def question_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the site's questions are about, and how that has shifted over the years."""
-    return follow_topics(read_table(spark, data_dir, "posts"))
-
-
-def _count_words(questions: DataFrame, topics: int) -> tuple[DataFrame, list[str], int]:
-    """The questions as vectors of their telling words, those words, and how many questions."""
-    texts = use_all_cores(questions.select("creation_date", "title", "body")).select(
-        year_text("creation_date").alias("year"), words("title", "body").alias("all_words")
-    )
-    remover = StopWordsRemover(inputCol="all_words", outputCol="words", caseSensitive=True)
-    worded, found = materialize_and_measure(
-        remover.transform(texts).drop("all_words"), "question-words", questions=F.count("*")
+        .withColumn("mix", vector_to_array("topicDistribution"))
+        .withColumn("topic", F.expr("int(array_position(mix, nullif(array_max(mix), 0))) - 1"))
+        .withColumn("top_words", shown[F.col("topic")])
     )
-    counter = CountVectorizer(
-        inputCol="words",
-        outputCol="features",
-        vocabSize=_VOCABULARY,
-        minDF=2,
-        maxDF=max(found["questions"] * max(_COMMON_SHARE, 1.5 / topics), 2),
-        binary=True,
-    ).fit(worded)
-    return counter.transform(worded), counter.vocabulary, found["questions"]
 
 
 def _describe(weights: np.ndarray, vocabulary: list[str]) -> list[str]:
