@@ -77,11 +77,12 @@ def _label_topics(
         seed=0,
     ).fit(counted)
     shown = F.lit(_describe(model.topicsMatrix().toArray(), vocabulary))
+    largest = F.array_max("mix")
     return (
         model.transform(counted)
         .withColumn("mix", vector_to_array("topicDistribution"))
-        .withColumn("topic", F.expr("int(array_position(mix, nullif(array_max(mix), 0))) - 1"))
-        .withColumn("top_words", shown[F.col("topic")])
+        .withColumn("topic", F.when(largest > 0, F.array_position("mix", largest).cast("int") - 1))
+        .withColumn("top_words", F.get(shown, F.col("topic")))
     )
 
 
