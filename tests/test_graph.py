@@ -11,6 +11,7 @@ from tests import sites
 from tests.support import bag, duckdb_rows, rows_of
 from threadlens.graph import users as jobs
 from threadlens.graph.communities import find_communities
+from threadlens.graph.page_rank import page_rank
 from threadlens.graph.reach import label_components
 from threadlens.plans.report_sql import TOP_USERS_BY_QUESTION_VIEWS_SQL
 
@@ -86,6 +87,17 @@ def test_expertise_is_within_a_thousandth_of_the_fixed_point(spark, site):
     assert dict(ranks) == pytest.approx(dict(zip(neighbours, exact)), rel=0.001)
 
 
+def test_page_rank_keeps_its_tolerance_where_credit_circles_or_travels_far(spark):
+    pairs = [(0, 1), *((n + 1, n) for n in range(30)), *((n, 30) for n in range(31, 200))]
+    handed = np.zeros((200, 200))
+    for giver, taker in pairs:
+        handed[taker, giver] = 1
+    exact = np.linalg.solve(np.eye(200) - 0.85 * handed, np.full(200, 0.15))
+    edges = spark.createDataFrame(pairs, "src long, dst long").selectExpr("*", "1 AS weight")
+    ranks = dict(rows_of(page_rank(spark.range(200).toDF("node"), edges, tolerance=0.01)))
+    assert ranks == pytest.approx(dict(enumerate(exact)), rel=0.01)
+
+
 def test_components(spark, site):
     neighbours, _ = network(site)
     expected = {}

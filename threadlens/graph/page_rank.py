@@ -1,5 +1,7 @@
 """Weighted PageRank with a proven bound on every node's error."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from threadlens.graph.edges import messenger
 from threadlens.operators.groups import with_group_values
 from threadlens.sources.scratch import materialize, materialize_and_measure
 
-_STEPS_PER_WRITE = 7
+_STEPS_PER_WRITE = 8
 
 
 def page_rank(
@@ -17,8 +19,9 @@ def page_rank(
 
     What nodes without outgoing edges hand to everyone only scales all ranks alike, so it is left
     out until the final scaling. Every node starts with 1, and ``fresh`` is what reached it in the
-    last step. Once that is below some fraction of 1 everywhere, all that is still to come is below
-    the same fraction of each node's rank.
+    last step. What is still to come, as a fraction of a node's exact rank, is at most the largest
+    ``fresh``, and also at most the largest ``fresh / rank`` times the number of terms so far. The
+    second bound does not grow with the size of the hubs.
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("damping must be at least 0 and below 1, and tolerance above 0")
@@ -30,12 +33,12 @@ def page_rank(
     own = nodes.selectExpr("node", "1D AS rank", "0D AS fresh")
     sums = [F.sum("rank").alias("rank"), F.sum("fresh").alias("fresh")]
     with messenger(shares) as send:
-        while True:
+        for steps in count(_STEPS_PER_WRITE, _STEPS_PER_WRITE):
             for _ in range(_STEPS_PER_WRITE):
                 received = send(state).selectExpr("dst", "share * rank", "share * fresh")
                 state = own.union(received).groupBy("node").agg(*sums)
-            state, found = materialize_and_measure(
-                state, "ranks", fresh=F.max("fresh"), mean=F.avg("rank")
-            )
-            if (found["fresh"] or 0) <= tolerance / (1 + tolerance):
-                return state.select("node", (F.col("rank") / (found["mean"] or 1)).alias("rank"))
+            error = F.expr(f"least(max(fresh), {steps + 1} * max(fresh / rank))")
+            state, found = materialize_and_measure(state, "ranks", error=error, mean=F.avg("rank"))
+            if (found["error"] or 0) <= tolerance / (1 + tolerance):
+                break
+    return state.select("node", (F.col("rank") / (found["mean"] or 1)).alias("rank"))
