@@ -111,6 +111,7 @@ EXPECTED = {
     quality.broken_reference_audit: quality_sql.BROKEN_REFERENCE_AUDIT_SQL,
     quality.stored_counter_audit: quality_sql.STORED_COUNTER_AUDIT_SQL,
     quality.repeated_rows_audit: quality_sql.REPEATED_ROWS_AUDIT_SQL,
+    quality.ranking_cutoff_ties: quality_sql.RANKING_CUTOFF_TIES_SQL,
     people.user_activity_profile: people_sql.USER_ACTIVITY_PROFILE_SQL,
     people.top_users_per_year: people_sql.TOP_USERS_PER_YEAR_SQL,
     people.view_concentration_per_year: people_sql.VIEW_CONCENTRATION_PER_YEAR_SQL,

@@ -12,9 +12,8 @@ from threadlens.operators.compare import column_problems, count_sides
 from threadlens.operators.sql import run_sql
 from threadlens.plans.report import run_analyses
 from threadlens.plans.report_sql import REPORT_SQL
-from threadlens.schemas import SITE_TABLES
 from threadlens.sources.scratch import materialize_and_measure
-from threadlens.sources.tables import read_table
+from threadlens.sources.tables import read_site
 
 logger = logging.getLogger(__name__)
 
@@ -68,7 +67,7 @@ def check_report(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def report_equivalence_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the SQL and DataFrame forms of each analysis agree; differences are logged."""
-    tables = {name: read_table(spark, data_dir, name) for name in SITE_TABLES}
+    tables = read_site(spark, data_dir)
     failure = F.when(~F.col("equivalent"), F.concat_ws(" differs: ", "analysis", "difference"))
     verdicts, found = materialize_and_measure(
         check_report(tables), "equivalence", failures=F.collect_set(failure)

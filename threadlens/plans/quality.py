@@ -1,6 +1,7 @@
 """Audits of the flaws in the tables that would silently change the report."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +11,9 @@ from threadlens.functions.numbers import or_zero
 from threadlens.operators.columns import stack
 from threadlens.operators.groups import sum_by
 from threadlens.operators.profile import audit_links, profile_columns
-from threadlens.schemas import DOWN_VOTE, REQUIRED_COLUMNS, SITE_TABLES, UP_VOTE
-from threadlens.sources.tables import read_table, read_tables
+from threadlens.plans.report import DEFAULT_SETTINGS, ReportSettings, run_analyses
+from threadlens.schemas import DOWN_VOTE, REQUIRED_COLUMNS, UP_VOTE
+from threadlens.sources.tables import read_site, read_tables
 
 # For each table with an id, the tables and columns that point at it.
 _LINKS = {
@@ -91,14 +93,44 @@ def count_repeats(rows: DataFrame) -> DataFrame:
     )
 
 
+def find_cutoff_ties(
+    tables: Mapping[str, DataFrame], settings: ReportSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """For each ranking, the amount of its last row and of the first row left out.
+
+    Where they are ``tied``, only the id decided, and another system may rightly list another row.
+    """
+    users, questions, posts = settings.top_users, settings.top_questions, settings.top_posts
+    one_more = {"top_users": users + 1, "top_questions": questions + 1, "top_posts": posts + 1}
+    results = run_analyses(tables, replace(settings, **one_more))
+
+    def around_cutoff(analysis: str, k: int, *measures: str) -> DataFrame:
+        ranked = F.sort_array(F.collect_list(F.struct(*measures)), asc=False)
+        last, left_out = F.get(ranked, k - 1), F.get(ranked, k)
+        return results[analysis].agg(
+            F.lit(analysis).alias("analysis"),
+            last[measures[0]].alias("last_amount"),
+            left_out[measures[0]].alias("next_amount"),
+            (last == left_out).eqNullSafe(True).alias("tied"),
+        )
+
+    return stack(
+        [
+            around_cutoff("top_users_by_question_views", users, "total_views"),
+            around_cutoff("top_questions_by_comment_score", questions, "comments_total_score"),
+            around_cutoff("top_posts_by_period_votes", posts, "during_covid_votes", "votes"),
+        ]
+    )
+
+
 def profile_used_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks and repeated values in each of the columns that the report reads."""
-    return profile_report_columns({name: read_table(spark, data_dir, name) for name in SITE_TABLES})
+    return profile_report_columns(read_site(spark, data_dir))
 
 
 def broken_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each inner join between the tables would lose, and why."""
-    return audit_site_links({name: read_table(spark, data_dir, name) for name in SITE_TABLES})
+    return audit_site_links(read_site(spark, data_dir))
 
 
 def stored_counter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,3 +145,8 @@ def repeated_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         count_repeats(rows).select(F.lit(name).alias("table_name"), "*")
         for name, rows in zip(names, read_tables(spark, data_dir, *names))
     )
+
+
+def ranking_cutoff_ties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each of the report's three rankings is cut off in the middle of a tie."""
+    return find_cutoff_ties(read_site(spark, data_dir))

@@ -1,5 +1,6 @@
 """What the jobs in :mod:`threadlens.plans.quality` return, in DuckDB SQL."""
 
+from threadlens.plans.report_sql import PERIOD_VOTE_COUNTS_SQL
 from threadlens.schemas import REQUIRED_COLUMNS
 
 PROFILE_USED_COLUMNS_SQL = "UNION ALL".join(
@@ -64,3 +65,31 @@ REPEATED_ROWS_AUDIT_SQL = "UNION ALL".join(
     """
     for table in ("comments", "votes", "badges")
 )
+
+RANKING_CUTOFF_TIES_SQL = f"""
+WITH rankings(analysis, k) AS (
+    VALUES ('top_users_by_question_views', 10), ('top_questions_by_comment_score', 10),
+           ('top_posts_by_period_votes', 20)
+), asked AS (
+    FROM posts WHERE post_type_id = 1 AND owner_user_id IN (SELECT id FROM users)
+), candidates(analysis, amount, second_amount) AS (
+    SELECT 'top_users_by_question_views', sum(view_count)::BIGINT, 0
+    FROM asked GROUP BY owner_user_id
+    UNION ALL
+    SELECT 'top_questions_by_comment_score', sum(c.score)::BIGINT, 0
+    FROM asked q JOIN comments c ON c.post_id = q.id GROUP BY q.id
+    UNION ALL
+    SELECT 'top_posts_by_period_votes', during_covid_votes, votes
+    FROM ({PERIOD_VOTE_COUNTS_SQL}) JOIN posts ON id = post_id
+    WHERE title <> '' AND during_covid_votes > 0
+), placed AS (
+    SELECT *, row_number() OVER best_first AS position, rank() OVER best_first AS place
+    FROM candidates
+    WINDOW best_first AS (PARTITION BY analysis ORDER BY amount DESC NULLS LAST, second_amount DESC)
+)
+SELECT analysis, max(amount) FILTER (position = k) AS last_amount,
+       max(amount) FILTER (position = k + 1) AS next_amount,
+       count(*) FILTER (position > k AND place <= k) > 0 AS tied
+FROM rankings LEFT JOIN placed USING (analysis)
+GROUP BY analysis
+"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadlens.schemas import schema_of
+from threadlens.schemas import SITE_TABLES, schema_of
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -18,6 +18,11 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
     return [read_table(spark, data_dir, table) for table in tables]
 
 
+def read_site(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Read the five tables of a site, by name."""
+    return {table: read_table(spark, data_dir, table) for table in SITE_TABLES}
+
+
 def write_table(rows: DataFrame, data_dir: str, table: str) -> None:
     """Write a table that the data folder does not have yet, with its declared columns."""
     rows.select(schema_of(table).names).write.parquet(f"{data_dir}/{table}.parquet")
