@@ -36,3 +36,13 @@ def move_into(spark: SparkSession, source: str, folder: str) -> None:
     file_system.mkdirs(target)
     if file_system.exists(path) and not file_system.rename(path, target):
         raise OSError(f"could not move {source} into {folder}")
+
+
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file; it is an error if the path is taken."""
+    file_system, target = _resolve(spark, path)
+    stream = file_system.create(target, False)
+    try:
+        stream.write(bytearray(content))
+    finally:
+        stream.close()
