@@ -1,7 +1,9 @@
 """Finding the keys that hold a large share of a table and salting only those."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import math
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,29 +14,28 @@ from threadlens.session import shuffle_partitions
 
 SALT = "_salt"
 
-# Every key beyond the hundred largest holds under 1% of the rows.
-MAX_HOT_KEYS = 100
 MIN_HOT_ROWS = 10_000
 _SIGHTINGS_OF_A_HOT_KEY = 50
-_MIN_SALTS = 64
+# As parts of one partition's share of the rows: a key that is hot, and the pieces it is cut into.
+_HOT_SHARE = 1 / 4
+_PIECE_SHARE = 1 / 8
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Hashes of the keys to split, and the number of salts to split each of them over.
+    """For each number of salts, the hashes of the keys to split over that many.
 
     Results never depend on which keys are listed, only the balance of the work does.
     """
 
-    hashes: tuple[int, ...] = ()
-    salts: int = 1
+    by_salts: Mapping[int, Sequence[int]] = field(default_factory=dict)
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.by_salts)
 
     def includes(self, keys: Sequence[str]) -> Column:
         """True on the rows whose key is hot."""
-        return F.xxhash64(*keys).isin(*self.hashes) if self else F.lit(False)
+        return _is_among(keys, chain(*self.by_salts.values())) if self else F.lit(False)
 
     def spread(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Give each row of a hot key one of the salts, and every other row salt 0.
@@ -43,26 +44,42 @@ class HotKeys:
         The partition number takes part so that identical rows are spread too.
         """
         plain = [quoted(f.name) for f in rows.schema if isinstance(f.dataType, AtomicType)]
-        salt = F.pmod(F.hash(F.spark_partition_id(), *plain), F.lit(self.salts))
+        salt = F.pmod(F.hash(F.spark_partition_id(), *plain), self._salts(keys))
         return rows.withColumn(SALT, F.when(self.includes(keys), salt).otherwise(0))
 
     def replicate(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Repeat each row of a hot key once per salt, and give every other row salt 0."""
-        last = F.when(self.includes(keys), self.salts - 1).otherwise(0)
-        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
+        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._salts(keys) - 1)))
+
+    def _salts(self, keys: Sequence[str]) -> Column:
+        listed = (F.when(_is_among(keys, hashes), n) for n, hashes in self.by_salts.items())
+        return F.coalesce(*listed, F.lit(1))
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Estimate the largest keys from a sample of the key columns."""
+    """Estimate from a sample which keys would fill a quarter of a partition or more.
+
+    There can be at most four of those per partition. Each gets salts in proportion to its size.
+    """
     fraction = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / MIN_HOT_ROWS)
+    partitions = shuffle_partitions(rows.sparkSession)
+    # The rollup's total comes first, before the keys.
     largest = (
         rows.select(F.xxhash64(*keys).alias("key"))
         .sample(fraction=fraction, seed=0)
-        .groupBy("key")
+        .rollup("key")
         .count()
         .where(F.col("count") >= fraction * MIN_HOT_ROWS)
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
+        .orderBy(F.desc("count"), F.asc_nulls_first("key"))
+        .take(math.ceil(partitions / _HOT_SHARE) + 1)
     )
-    salts = max(shuffle_partitions(rows.sparkSession), _MIN_SALTS)
-    return HotKeys(tuple(row.key for row in largest), salts)
+    by_salts: dict[int, list[int]] = {}
+    for key, count in largest[1:]:
+        if (share := count * partitions / largest[0]["count"]) >= _HOT_SHARE:
+            by_salts.setdefault(2 ** math.ceil(math.log2(share / _PIECE_SHARE)), []).append(key)
+    return HotKeys(by_salts)
+
+
+def _is_among(keys: Sequence[str], hashes: Iterable[int]) -> Column:
+    """Written as SQL, because ``isin`` makes several calls to the JVM for every value."""
+    return F.expr(f"xxhash64({', '.join(map(quoted, keys))}) IN ({', '.join(map(str, hashes))})")
