@@ -83,11 +83,10 @@ def main_text(html: str) -> str:
 
     density = {element: linked[element] / size for element, size in length.items()}
     scores = {e: (earned + _head_start(e)) * (1 - density[e]) for e, earned in points.items()}
-    best = max(scores, key=scores.get)
-    if not scores[best]:
+    winner = max(scores, key=scores.get)
+    if not scores[winner]:
         return ""
-    enough = _SIBLING_SHARE * scores[best]
-    best = _whole_article(best, length)
+    best, enough = _whole_article(winner, length), _SIBLING_SHARE * scores[winner]
 
     def belongs(sibling: Element) -> bool:
         if best.tag in _CONTENT_TAGS:
@@ -101,7 +100,7 @@ def main_text(html: str) -> str:
         is_box = element.tag in ("ol", "ul") or element.tag not in _PROSE_TAGS
         return (is_box or best.parent is None) and density.get(element, 0) > _MOST_LINKS_IN_BOX
 
-    kept = {best, *(e for e in length if e.parent is best.parent and belongs(e))}
+    kept = {winner, best, *(e for e in length if e.parent is best.parent and belongs(e))}
     for element in elements:
         if element.parent in kept and not is_menu(element):
             kept.add(element)
