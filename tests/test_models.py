@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import bag, duckdb_rows, rows_of, table
 from threadlens.models import (
+    linear,
     reception,
     recommendations,
     segments,
@@ -18,6 +19,7 @@ from threadlens.models import (
     tag_volume,
     topics,
 )
+from threadlens.models.vocabulary import learn_vocabulary
 from threadlens.plans.tags_sql import QUESTION_TAGS_SQL
 from threadlens.sources.tables import read_table, read_tables
 
@@ -124,6 +126,31 @@ def test_views_of_newer_questions_do_not_influence_any_prediction(spark, usual_s
     assert dict(rows_of(seen)) == pytest.approx(dict(rows_of(unseen)), rel=1e-9)
 
 
+def test_the_rarest_of_very_many_tokens_can_carry_the_signal(spark):
+    # 70,000 tokens are in 40 rows each and tell nothing. 200 are in 20 rows and tell everything.
+    rows = spark.range(4_000).selectExpr("id", "id % 2 = 0 AS outcome")
+    common = "transform(sequence(1, 700), n -> concat(id div 40, '-', n))"
+    tokens = F.expr(f"array_append({common}, concat('rare', id % 200))")
+    examples = linear.with_features(rows, {"nothing": F.lit(0)}, tokens)
+    scored = linear.predict_chance(examples, F.col("outcome"), examples)
+    assert scored.where("(estimate > 0.5) = outcome").count() > 3_900
+
+
+def test_tokens_beyond_the_width_share_slots_and_none_is_dropped(spark):
+    rows = spark.range(1_000).selectExpr("array(string(id div 2)) AS tokens")
+    vocabulary = learn_vocabulary(rows, 2, 2, width=16)
+    assert len(vocabulary.words) == 16
+    assert {row.marks.numNonzeros() for row in vocabulary.mark(rows, "marks").collect()} == {1}
+
+
+def test_a_fit_that_does_not_converge_is_reported(spark, usual_site, monkeypatch, caplog):
+    reception.question_views_model(spark, usual_site)
+    assert "not converged" not in caplog.text
+    monkeypatch.setattr(linear, "_MOST_ITERATIONS", 2)
+    reception.question_views_model(spark, usual_site)
+    assert "not converged after 2 iterations" in caplog.text
+
+
 def test_models_fall_back_to_the_mean_when_the_past_does_not_vary(spark):
     rows = [(1, 1, datetime(2020, 1, 1), 9), (2, 1, datetime(2022, 1, 1), None)]
     posts = table(spark, "posts", "id post_type_id creation_date view_count", *rows)

@@ -1,8 +1,9 @@
 """Fitting a linear model on numbers and tokens, and applying it, with Spark's MLlib."""
 
-from collections.abc import Mapping
+import logging
+from collections.abc import Callable, Mapping
 
-from pyspark.ml import Pipeline, PipelineModel, Predictor
+from pyspark.ml import Predictor
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -11,17 +12,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.functions.numbers import signed_log
-from threadlens.models.vocabulary import learn_vocabulary, token_marker
+from threadlens.models.vocabulary import HASH_WIDTH, learn_vocabulary
 from threadlens.operators.joins import lookup
 from threadlens.sources.scratch import materialize_and_measure
 
+logger = logging.getLogger(__name__)
+
 AUTHOR_COUNTERS = ("reputation", "views", "up_votes", "down_votes")
 
 # A token gets a weight only if this many examples have it.
 _MIN_EXAMPLES = 5
 
-_ITERATIONS = 30
+# A fit ends when it has converged. The limit only stops one that never does, and is reported.
 _TOLERANCE = 1e-4
+_MOST_ITERATIONS = 1000
 
 
 def with_author(
@@ -45,26 +49,30 @@ def with_features(rows: DataFrame, numbers: Mapping[str, Column], tokens: Column
     return sized.transform(rows.withColumns(seen))
 
 
-def predict_chance(training: DataFrame, outcome: Column, rows: DataFrame) -> DataFrame:
+def predict_chance(
+    training: DataFrame, outcome: Column, rows: DataFrame, hash_width: int = HASH_WIDTH
+) -> DataFrame:
     """Learn when the outcome is true, and add its chance to the rows as ``estimate``."""
-    model, mean = _fit(LogisticRegression(), training, outcome)
+    model, mean = _fit(LogisticRegression(), training, outcome, hash_width)
     if model is None:
         return rows.withColumn("estimate", F.lit(0.5 if mean is None else mean))
-    return model.transform(rows).withColumn("estimate", vector_to_array("probability")[1])
+    return model(rows).withColumn("estimate", vector_to_array("probability")[1])
 
 
-def predict_amount(training: DataFrame, amount: Column, rows: DataFrame) -> DataFrame:
+def predict_amount(
+    training: DataFrame, amount: Column, rows: DataFrame, hash_width: int = HASH_WIDTH
+) -> DataFrame:
     """Learn the amount by least squares, and add its prediction to the rows as ``estimate``."""
-    model, mean = _fit(LinearRegression(solver="l-bfgs"), training, amount)
+    model, mean = _fit(LinearRegression(solver="l-bfgs"), training, amount, hash_width)
     if model is None:
         return rows.withColumn("estimate", F.lit(mean or 0.0))
-    return model.transform(rows).withColumnRenamed("prediction", "estimate")
+    return model(rows).withColumnRenamed("prediction", "estimate")
 
 
 def _fit(
-    learner: Predictor, training: DataFrame, label: Column
-) -> tuple[PipelineModel | None, float | None]:
-    """The fitted model, or none if the labels do not vary, and the mean label.
+    learner: Predictor, training: DataFrame, label: Column, hash_width: int
+) -> tuple[Callable[[DataFrame], DataFrame] | None, float | None]:
+    """A function that applies the fitted model, or none if the labels do not vary, and the mean label.
 
     A lasso penalty keeps only the features that stand two standard errors clear of noise.
     """
@@ -77,10 +85,17 @@ def _fit(
     )
     if not labels["spread"]:
         return None, labels["mean"]
-    # MLlib refuses an empty vocabulary, so a token that never occurs stands in for one.
-    vocabulary = learn_vocabulary(examples, _MIN_EXAMPLES, labels["count"]) or [""]
-    marker = token_marker(vocabulary, "present")
+    vocabulary = learn_vocabulary(examples, _MIN_EXAMPLES, labels["count"], hash_width)
     assembler = VectorAssembler(inputCols=["numbers", "present"], outputCol="features")
+
+    def assembled(rows: DataFrame) -> DataFrame:
+        return assembler.transform(vocabulary.mark(rows, "present"))
+
     penalty = 2 * labels["spread"] / labels["count"] ** 0.5
-    learner.setParams(regParam=penalty, elasticNetParam=1.0, maxIter=_ITERATIONS, tol=_TOLERANCE)
-    return Pipeline(stages=[marker, assembler, learner]).fit(examples), labels["mean"]
+    learner.setParams(
+        regParam=penalty, elasticNetParam=1.0, maxIter=_MOST_ITERATIONS, tol=_TOLERANCE
+    )
+    fitted = learner.fit(assembled(examples))
+    if fitted.summary.totalIterations >= _MOST_ITERATIONS:
+        logger.warning("the model has not converged after %d iterations", _MOST_ITERATIONS)
+    return lambda rows: fitted.transform(assembled(rows)), labels["mean"]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from threadlens.functions.dates import year_text
 from threadlens.functions.forum import is_question
 from threadlens.functions.text import words
-from threadlens.models.vocabulary import learn_vocabulary, token_marker
+from threadlens.models.vocabulary import HASH_WIDTH, learn_vocabulary
 from threadlens.operators.sizing import use_all_cores
 from threadlens.sources.scratch import materialize_and_measure
 from threadlens.sources.tables import read_table
@@ -21,23 +21,21 @@ _WORDS_SHOWN = 8
 # are so few topics that one alone may cover as many.
 _COMMON_SHARE = 0.15
 
-# The model is updated this many times, from random batches that add up to a few passes.
-_UPDATES = 30
-_PASSES = 2
-_SMALLEST_BATCH = 2_000
+# Every update of the model draws on all the questions, however many there are.
+_PASSES = 30
 
 
-def follow_topics(posts: DataFrame, topics: int = 12) -> DataFrame:
+def follow_topics(posts: DataFrame, topics: int = 12, hash_width: int = HASH_WIDTH) -> DataFrame:
     """How many ``questions`` of each year are mainly about each topic, and their ``share``.
 
     A topic is shown by its ``top_words``. Questions without any telling word count under a null
     topic, and undated ones under a null year.
     """
     worded, questions = _store_words(posts.where(is_question()))
-    vocabulary = learn_vocabulary(worded, 2, questions * max(_COMMON_SHARE, 1.5 / topics))
-    if vocabulary:
-        counted = token_marker(vocabulary, "features").transform(worded)
-        labelled = _label_topics(counted, vocabulary, topics, questions)
+    most_questions = questions * max(_COMMON_SHARE, 1.5 / topics)
+    vocabulary = learn_vocabulary(worded, 2, most_questions, hash_width)
+    if vocabulary.words:
+        labelled = _label_topics(vocabulary.mark(worded, "features"), vocabulary.words, topics)
     else:
         labelled = worded.selectExpr("year", "int(NULL) AS topic", "string(NULL) AS top_words")
     share = F.col("questions") / F.sum("questions").over(Window.partitionBy("year"))
@@ -62,15 +60,13 @@ def _store_words(questions: DataFrame) -> tuple[DataFrame, int]:
     return worded, found["questions"]
 
 
-def _label_topics(
-    counted: DataFrame, vocabulary: list[str], topics: int, questions: int
-) -> DataFrame:
+def _label_topics(counted: DataFrame, vocabulary: list[str], topics: int) -> DataFrame:
     """Fit the model and give every question its main ``topic`` with that topic's ``top_words``."""
     # A learned or sparse prior lets one topic swallow the others on texts as short as these.
     model = LDA(
         k=topics,
-        maxIter=_UPDATES,
-        subsamplingRate=min(max(_PASSES / _UPDATES, _SMALLEST_BATCH / questions), 1.0),
+        maxIter=_PASSES,
+        subsamplingRate=1.0,
         learningOffset=1.0,
         docConcentration=[1.0],
         optimizeDocConcentration=False,

@@ -1,24 +1,50 @@
-"""Choosing the tokens that a model has weights for."""
+"""Turning tokens into features without dropping any, however many the data holds.
+
+Every token is hashed to one of a fixed number of slots, which bounds the size of a model. Tokens
+that meet in a slot share a weight.
+"""
+
+from dataclasses import dataclass
 
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# This fixes the size of a model in advance, however many different tokens the data holds.
-VOCABULARY_SIZE = 2**16
+HASH_WIDTH = 2**20
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """The slots in use, each named by the most widespread of its ``words``."""
+
+    words: list[str]
+    width: int
+    marker: CountVectorizerModel
+
+    def mark(self, rows: DataFrame, output: str) -> DataFrame:
+        """Add a vector that marks the slots of a row's ``tokens``."""
+        slots = F.transform("tokens", lambda token: _slot(token, self.width))
+        marked = self.marker.transform(rows.withColumn("_slots", slots))
+        return marked.withColumnRenamed("_marks", output).drop("_slots")
 
 
-def learn_vocabulary(rows: DataFrame, fewest_rows: float, most_rows: float) -> list[str]:
-    """The most widespread ``tokens`` among those found in a number of rows within the bounds.
+def learn_vocabulary(
+    rows: DataFrame, fewest_rows: float, most_rows: float, width: int = HASH_WIDTH
+) -> Vocabulary:
+    """The slots of all ``tokens`` that are found in a number of rows within the bounds.
 
-    ``CountVectorizer`` orders equally common tokens by chance, which changes the model from run to
-    run. Here ties go to the smaller token.
+    At most ``width`` rows are collected, in an order that is the same on every run.
     """
     found = rows.select(F.explode(F.array_distinct("tokens")).alias("token"))
     eligible = found.groupBy("token").count().where(F.col("count").between(fewest_rows, most_rows))
-    return [row.token for row in eligible.orderBy(F.desc("count"), "token").take(VOCABULARY_SIZE)]
+    leader = F.min(F.struct((-F.col("count")).alias("rarity"), "token")).alias("leader")
+    slots = eligible.groupBy(_slot(F.col("token"), width).alias("slot")).agg(leader)
+    in_use = sorted(slots.select("leader.*", "slot").collect())
+    # MLlib refuses an empty vocabulary, so a slot that never occurs stands in for one.
+    names = [row.slot for row in in_use] or [""]
+    marker = CountVectorizerModel.from_vocabulary(names, "_slots", "_marks", binary=True)
+    return Vocabulary([row.token for row in in_use], width, marker)
 
 
-def token_marker(vocabulary: list[str], output: str) -> CountVectorizerModel:
-    """A transformer that adds a vector marking which of the vocabulary is in a row's ``tokens``."""
-    return CountVectorizerModel.from_vocabulary(vocabulary, "tokens", output, binary=True)
+def _slot(token: Column, width: int) -> Column:
+    return F.pmod(F.xxhash64(token), F.lit(width)).cast("string")
