@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from contextlib import contextmanager
 from itertools import combinations
 
 import numpy as np
@@ -9,8 +10,10 @@ import pytest
 
 from tests import sites
 from tests.support import bag, duckdb_rows, rows_of
+from threadlens.graph import reach
 from threadlens.graph import users as jobs
 from threadlens.graph.communities import find_communities
+from threadlens.graph.edges import messenger
 from threadlens.graph.page_rank import page_rank
 from threadlens.graph.reach import label_components
 from threadlens.plans.report_sql import TOP_USERS_BY_QUESTION_VIEWS_SQL
@@ -124,6 +127,21 @@ def test_hops(spark, site):
     assert bag(jobs.hops_from_top_users(spark, site)) == bag(expected)
 
 
+def test_each_node_sends_only_once(spark, monkeypatch):
+    senders = []
+
+    @contextmanager
+    def watched(links):
+        with messenger(links) as send:
+            yield lambda nodes: senders.extend(row.node for row in nodes.collect()) or send(nodes)
+
+    monkeypatch.setattr(reach, "messenger", watched)
+    ring = spark.range(9).selectExpr("id AS src", "(id + 1) % 9 AS dst")
+    found = reach.hops_from(spark.range(1).toDF("node"), ring)
+    assert bag(found) == bag((node, min(node, 9 - node), 0) for node in range(9))
+    assert sorted(senders) == list(range(9))
+
+
 def test_core_numbers(spark, site):
     neighbours, _ = network(site)
     degrees = {user: len(others) for user, others in neighbours.items()}

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from threadlens.graph.edges import messenger, relabel, with_loops
 from threadlens.operators.columns import stack
-from threadlens.operators.sizing import fits_broadcast
 from threadlens.sources.scratch import materialize, materialize_and_measure
 
 _STEPS_PER_WRITE = 4
@@ -16,7 +15,7 @@ def core_numbers(edges: DataFrame) -> DataFrame:
 
     A node starts at its degree and keeps taking the h-index of its neighbours' values, which falls
     to the core number (Lü, Zhou, Zhang and Stanley, 2016). When a step lowers nothing below some
-    floor, no later step will, so the nodes at or under it are settled and leave a large graph.
+    floor, no later step will, so the nodes at or under it are settled and leave the graph.
     """
     links = materialize(with_loops(edges), "links")
     state = links.groupBy(F.col("src").alias("node")).agg((F.count("*") - 1).alias("core"))
@@ -24,7 +23,7 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     while True:
         with messenger(links) as send:
             lowest = floor
-            while lowest is not None and (lowest == floor or fits_broadcast(links)):
+            while lowest == floor:
                 for _ in range(_STEPS_PER_WRITE):
                     state = _h_indexes(send(state), floor)
                 state, found = materialize_and_measure(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.graph.edges import follow_labels, messenger, relabel, with_loops
-from threadlens.sources.scratch import materialize, materialize_and_measure
+from threadlens.sources.scratch import materialize, materialize_and_measure, scratch_folder
 
 _STEPS_PER_WRITE = 5
 
@@ -38,24 +38,20 @@ def label_components(edges: DataFrame) -> DataFrame:
 def hops_from(sources: DataFrame, edges: DataFrame) -> DataFrame:
     """Each reachable ``node``'s fewest ``hops`` to a source, and the lowest ``source`` that near.
 
-    Only the nodes reached in the last step pass anything on, and the search ends when there are
-    none.
+    Each node sends once, in the step after it is reached. Its neighbours lie at most one level
+    back, so only the last two levels are needed to tell which of them are new.
     """
-    links = materialize(with_loops(edges), "links")
-    starts = reached = sources.selectExpr("node", "0 AS hops", "node AS source")
-    nearest = F.min(F.struct("hops", "source")).alias("nearest")
+    spark = edges.sparkSession
+    links = materialize(with_loops(edges).where("src <> dst"), "links")
+    folder = scratch_folder(spark, "hops")
+    level = sources.selectExpr("node", "node AS source")
+    behind = level.limit(0)
     with messenger(links) as send:
-        for step in count(1):
-            reached = (
-                send(reached)
-                .where(f"src = dst OR hops = {step - 1}")
-                .selectExpr("dst AS node", "hops + int(src <> dst) AS hops", "source")
-                .groupBy("node")
-                .agg(nearest)
-                .select("node", "nearest.*")
-            )
-            if step % _STEPS_PER_WRITE == 0:
-                reached, found = materialize_and_measure(reached, "hops", farthest=F.max("hops"))
-                if found["farthest"] != step:
-                    break
-    return starts.union(reached.where("hops > 0"))
+        for hops in count():
+            level.write.parquet(f"{folder}/hops={hops}")
+            frontier = spark.read.schema(level.schema).parquet(f"{folder}/hops={hops}")
+            if frontier.isEmpty():
+                break
+            heard = send(frontier).groupBy("dst").agg(F.min("source")).toDF("node", "source")
+            level, behind = heard.join(frontier.union(behind), "node", "anti"), frontier
+    return spark.read.parquet(folder).selectExpr("node", "int(hops) AS hops", "source")
