@@ -13,9 +13,11 @@ from threadlens.operators.groups import with_group_values
 from threadlens.operators.joins import lookup
 from threadlens.operators.ranking import number_rows
 from threadlens.operators.running import scan_groups
-from threadlens.operators.skew import find_hot_keys
+from threadlens.operators.skew import SALT, find_hot_keys
 from threadlens.plans import ordering, report, tags
 from threadlens.session import session_settings
+from threadlens.streaming import posts
+from threadlens.streaming.feeds import Feed
 
 BATCH_JOBS = {name: job for name, job in find_jobs().items() if ".plans." in job.__module__}
 ROWS, PARTITIONS = 240_000, 16
@@ -57,6 +59,26 @@ def test_a_lookup_spreads_identical_copies(spark):
     assert_balanced(lookup(copies, spark.range(ROWS).toDF("key"), ["key"]))
 
 
+def test_two_hundred_equally_hot_keys_are_all_spread(spark):
+    rows = spark.range(8_000_000).selectExpr("id", "id % 200 AS key")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        salted = find_hot_keys(rows, ["key"]).spread(rows, ["key"])
+    largest = salted.groupBy("key", SALT).count().agg(F.max("count")).first()[0]
+    assert largest < 8_000_000 / 2000 / 4
+
+
+def test_the_answers_of_one_day_to_one_question_are_spread(spark, tmp_path, monkeypatch):
+    feed = Feed(spark, str(tmp_path / "input"), str(tmp_path / "output"))
+    spark.range(2 * ROWS).selectExpr(
+        "id",
+        f"if(id < {ROWS}, 1, 2) AS post_type_id",
+        f"if(id % 3 = 0, 1, id - {ROWS}) AS parent_id",
+        "TIMESTAMP_NTZ '2020-01-01' AS creation_date",
+    ).write.parquet(feed.input_dir)
+    monkeypatch.setattr(posts, "materialize", lambda joined, _: assert_balanced(joined) or joined)
+    assert posts.update_quick_answers(feed).count() == ROWS
+
+
 def test_group_values_spread_a_hot_group(skewed):
     assert_balanced(with_group_values(skewed, ["key"], {"total": F.sum("id")}))
 

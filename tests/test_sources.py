@@ -100,6 +100,16 @@ def test_piled_up_writes_are_combined(spark, tmp_path):
     assert sums.written().count() <= 2
 
 
+def test_compaction_keeps_few_folders_and_rewrites_a_row_only_a_few_times(spark, tmp_path):
+    ordered = StoredTable(spark, str(tmp_path), "id long", max_parts=3, order="id")
+    for number in range(11):
+        ordered.add(str(number), spark.range(number, number + 1))
+    assert bag(ordered.read()) == bag(spark.range(11))
+    assert ordered.labels() == set(map(str, range(11)))
+    assert len({path.rpartition("/")[0] for path in ordered.read().inputFiles()}) == 3
+    assert spark.read.parquet(str(tmp_path), recursiveFileLookup=True).count() == 11 + 2 * 9
+
+
 def test_a_label_cannot_lead_out_of_the_folder(spark, stored):
     with pytest.raises(ValueError, match="label"):
         stored.add("../elsewhere", spark.range(1))

@@ -5,14 +5,12 @@ from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
-from tests.support import bag, rows_of, table
+from tests.support import bag, rows_of, rows_read, table
 from threadlens.plans.report import ReportSettings
-from threadlens.session import session_settings
 from threadlens.sources.stored_table import StoredTable
 from threadlens.streaming import comments, posts, votes, yearly
-from threadlens.streaming.feeds import Feed, replay, within_reach
+from threadlens.streaming.feeds import Feed, replay
 
 START = datetime(2020, 3, 1)
 
@@ -77,14 +75,33 @@ def test_a_replay_brings_every_row_once_in_several_batches_across_a_restart(spar
     assert runs == [1, 3]
 
 
-def test_old_files_are_skipped_when_checking_a_batch(spark, tmp_path):
-    spark.range(1_000, numPartitions=10).write.parquet(str(tmp_path / "stored"))
-    stored = spark.read.parquet(str(tmp_path / "stored"))
-    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        recent = within_reach(stored, spark.range(950, 1_200), "id", F.min("id"))
-        assert len(recent.collect()) == 50
-    scan = recent._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert scan.longMetric("numOutputRows").value() == 100
+@pytest.mark.parametrize(
+    "job", ["vote_tables", "bursts", "sessions", "score_leaders", "view_totals"]
+)
+def test_a_batch_with_a_very_late_row_does_not_read_the_history(spark, feed, job):
+    questions = table(spark, "posts", "id post_type_id owner_user_id", (1, 1, 1))
+    update = {
+        "vote_tables": votes.update_vote_tables,
+        "bursts": votes.update_bursts,
+        "sessions": comments.update_sessions,
+        "score_leaders": partial(
+            comments.update_score_leaders, posts=questions, users=table(spark, "users", "id", (1,))
+        ),
+        "view_totals": partial(posts.update_view_totals, posts=questions),
+    }[job]
+    size, costs = 1_000, []
+    for batch in range(1, 11):
+        ids = spark.range(batch * size, (batch + 1) * size).union(spark.range(batch, batch + 1))
+        moment = "timestampadd(DAY, int(id), TIMESTAMP_NTZ '1990-01-01')"
+        ids.selectExpr(
+            *(f"id AS {name}" for name in ("id", "post_id", "update_id")),
+            *(f"1L AS {name}" for name in ("user_id", "owner_user_id", "score")),
+            *(f"{moment} AS {name}" for name in ("creation_date", "changed_at")),
+            "3 AS vote_type_id",
+            "1 AS post_type_id",
+        ).coalesce(1).write.mode("append").parquet(feed.input_dir)
+        costs.append(rows_read(spark, partial(update, feed)))
+    assert size <= costs[-1] < costs[2] + size / 4
 
 
 def test_a_post_outside_the_ranking_keeps_its_votes_and_can_return(spark, feed):
@@ -150,12 +167,16 @@ def test_views_follow_a_question_to_its_new_owner(spark, feed, failing_table):
     assert rows_of(send((3, 1, days(3), True, 1, 6, 20))) == []
 
 
-def test_an_answer_may_arrive_before_its_question(feed):
+@pytest.mark.parametrize("failing_table", ["questions", "quick_answers", "waiting_answers"])
+def test_an_answer_may_arrive_before_its_question_and_is_kept_only_until_then(feed, failing_table):
     columns = "id post_type_id parent_id creation_date owner_user_id"
-    send = partial(deliver, feed, posts.update_quick_answers, "posts", columns)
+    update = with_one_failure(posts.update_quick_answers, failing_table)
+    send = partial(deliver, feed, update, "posts", columns)
     too_late = days(1) + timedelta(microseconds=1)
     assert rows_of(send((2, 2, 1, days(1), 5), (3, 2, 1, too_late, 5))) == []
     assert rows_of(send((1, 1, None, START, 5))) == [(2, 1, 86_400, True)]
     assert bag(send((4, 2, 1, START, None), (5, 2, 1, minutes(-1), 6))) == bag(
         [(2, 1, 86_400, True), (4, 1, 0, False)]
     )
+    waits = feed.table("waiting_answers", "answer_id long, waits long").read()
+    assert bag(waits) == bag([(2, 1), (3, 1), (2, -1), (3, -1)])

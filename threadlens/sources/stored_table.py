@@ -1,17 +1,18 @@
 """A Parquet output that restartable jobs can add to without overwriting anything."""
 
+import math
 import re
 import uuid
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from threadlens.sources.folders import finished_writes, literal_path
 
-_WHOLE, _ADDED = "whole", "added"
+_WHOLE, _ADDED, _MERGED = "whole", "added", "since"
 
 
 class _Part(NamedTuple):
@@ -22,6 +23,13 @@ class _Part(NamedTuple):
     label: str
     attempt: str
 
+    @property
+    def first(self) -> int:
+        """The number of the earliest write whose place this one takes; its own if it only adds."""
+        if self.kind.startswith(_MERGED):
+            return int(self.kind.removeprefix(_MERGED))
+        return 0 if self.kind == _WHOLE else int(self.number)
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -32,7 +40,10 @@ class StoredTable:
     skipped, so repeating a write changes nothing.
 
     ``combine`` merges rows from different writes, for example by summing counts per key. It is
-    applied on reading, and once ``max_parts`` folders have piled up its result is stored instead.
+    applied on reading, and must give the same result if some writes were combined beforehand.
+    ``order`` names the column by which readers look for rows. A table with either is compacted:
+    ``max_parts`` folders that each stand for about as many writes become one, sorted by that
+    column, so a row is rewritten only once each time the table grows by that factor.
     """
 
     spark: SparkSession
@@ -40,10 +51,11 @@ class StoredTable:
     schema: StructType | str
     combine: Callable[[DataFrame], DataFrame] | None = None
     max_parts: int = 32
+    order: str | None = None
 
     def labels(self) -> set[str]:
         """The labels of all finished writes."""
-        return {part.label for part in self._parts()}
+        return {part.label for part in self._parts() if not part.kind.startswith(_MERGED)}
 
     def read(self) -> DataFrame:
         """The table as it stands now."""
@@ -54,14 +66,12 @@ class StoredTable:
         in_use = _in_use(self._parts())
         return self._scan([part for part in in_use if labels is None or part.label in labels])
 
-    def add(self, label: str, rows: DataFrame) -> None:
-        """Add rows to the table."""
+    def add(self, label: str, rows: DataFrame, apart: Column | None = None) -> None:
+        """Add rows to the table. Rows with different values of ``apart`` go to different files."""
         parts = self._parts()
-        if self.combine and len(in_use := _in_use(parts)) >= self.max_parts:
-            everything = self._scan(in_use).unionByName(rows, allowMissingColumns=True)
-            self._write(parts, _WHOLE, label, self.combine(everything))
-        else:
-            self._write(parts, _ADDED, label, rows)
+        if (self.combine or self.order) and all(part.label != label for part in parts):
+            parts = self._compact(parts)
+        self._write(parts, _ADDED, label, rows, apart)
 
     def replace(self, label: str, rows: DataFrame) -> None:
         """Make these rows the whole table. Readers of the earlier contents are not disturbed."""
@@ -75,20 +85,44 @@ class StoredTable:
 
     def _scan(self, parts: list[_Part]) -> DataFrame:
         paths = [literal_path(self._path(part)) for part in parts]
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def _write(self, parts: list[_Part], kind: str, label: str, rows: DataFrame) -> None:
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _compact(self, parts: list[_Part]) -> list[_Part]:
+        while len(newest := _in_use(parts)[-self.max_parts :]) == self.max_parts:
+            sizes = (int(part.number) - part.first + 1 for part in newest)
+            if len({int(math.log(size, self.max_parts)) for size in sizes}) > 1:
+                break
+            rows = self.combine(self._scan(newest)) if self.combine else self._scan(newest)
+            ordered = rows.orderBy(self.order) if self.order else rows
+            self._write(parts, f"{_MERGED}{newest[0].first}", uuid.uuid4().hex, ordered)
+            parts = self._parts()
+        return parts
+
+    def _write(
+        self,
+        parts: list[_Part],
+        kind: str,
+        label: str,
+        rows: DataFrame,
+        apart: Column | None = None,
+    ) -> None:
         if not re.fullmatch(r"[\w-]+", label, re.ASCII):
             raise ValueError(f"a label may hold only letters, digits, _ and -, not {label!r}")
         if any(part.label == label for part in parts):
             return
         number = int(parts[-1].number) + 1 if parts else 0
         part = _Part(f"{number:010d}", kind, label, uuid.uuid4().hex[:12])
-        marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = rows.write
+        if apart is not None:
+            writer = rows.withColumn("_apart", apart).write.partitionBy("_apart")
+        marked = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         marked.parquet(self._path(part))
 
 
 def _in_use(parts: list[_Part]) -> list[_Part]:
-    """The last write of the whole table and everything added since."""
-    wholes = [index for index, part in enumerate(parts) if part.kind == _WHOLE]
-    return parts[max(wholes, default=0) :]
+    """The writes whose place no later one has taken."""
+    in_use: list[_Part] = []
+    for part in reversed(parts):
+        if not in_use or int(part.number) < in_use[-1].first:
+            in_use.append(part)
+    return in_use[::-1]

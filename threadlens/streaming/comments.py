@@ -1,5 +1,6 @@
 """Jobs on the feed of comments."""
 
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -7,15 +8,18 @@ from pyspark.sql import functions as F
 
 from threadlens.functions.dates import time_slot
 from threadlens.functions.numbers import or_zero
+from threadlens.operators.columns import stack
 from threadlens.operators.groups import sum_by
 from threadlens.operators.ranking import top_rows
 from threadlens.plans.report import DEFAULT_SETTINGS, comment_score_order, rank_commented_questions
 from threadlens.schemas import schema_of
 from threadlens.sources.tables import read_table, read_tables
-from threadlens.streaming.feeds import Feed, replay, unseen, within_reach
+from threadlens.streaming.feeds import Feed, add_unseen, replay
+from threadlens.streaming.reach import find_reach
 
 _SCORES = schema_of("comments", "post_id", "id", "score")
 _TIMES = schema_of("comments", "id", "user_id", "creation_date")
+_DAYS = {"first_day": "first_at", "last_day": "last_at"}
 
 
 def update_score_leaders(
@@ -27,11 +31,12 @@ def update_score_leaders(
     stored totals only what its comments gain over their stored best. Unless it holds a negative
     score no total falls, and the new leaders are among the old ones and the batch's own posts.
     """
-    scores = feed.table("best_scores", _SCORES, _best_scores)
+    scores = feed.table("best_scores", _SCORES, _best_scores, order="id")
     totals = feed.table(
         "post_totals",
         "post_id long, comments long, scored long, score long",
         lambda rows: sum_by(rows, "post_id"),
+        order="post_id",
     )
     ranking = feed.table(
         "ranking",
@@ -40,17 +45,20 @@ def update_score_leaders(
 
     def store(batch: str, comments: DataFrame) -> None:
         sent = _best_scores(comments)
+        ids, post_ids = find_reach(comments, "id"), find_reach(comments, "post_id")
         # The gains are measured against the scores as they were, so they must be stored first.
-        totals.add(batch, _gains(scores.written(), sent))
-        scores.add(batch, sent)
-        contenders, leaders = totals.written(), ranking.read()
+        totals.add(batch, _gains(ids.of(scores.written(), "id"), sent), post_ids.stretch("post_id"))
+        scores.add(batch, sent, ids.stretch("id"))
+        contenders, questions, leaders = totals.written(), posts, ranking.read().limit(0)
         if comments.where(F.col("score") < 0).isEmpty():
-            moved = comments.select("post_id").union(leaders.select("post_id")).distinct()
-            contenders = contenders.join(moved, "post_id")
+            moved = comments.select("post_id").distinct()
+            contenders = post_ids.of(contenders, "post_id").join(moved, "post_id")
+            questions = post_ids.of(posts, "id")
+            leaders = ranking.read().join(moved, "post_id", "anti")
         score = F.when(F.col("scored") > 0, F.col("score"))
         scored = sum_by(contenders, "post_id").withColumn("comments_total_score", score)
-        best = rank_commented_questions(scored, posts, users, k)
-        ranking.replace(batch, best.select(leaders.columns))
+        best = rank_commented_questions(scored, questions, users, k).select(leaders.columns)
+        ranking.replace(batch, top_rows(best.union(leaders), comment_score_order(), k))
 
     feed.for_each_batch(feed.read(_SCORES).where(F.isnotnull("post_id")), "append", store)
     return top_rows(ranking.read(), comment_score_order(), k)
@@ -65,14 +73,16 @@ def update_sessions(feed: Feed, gap_seconds: int = 30 * 60) -> DataFrame:
     """
     sessions = feed.table(
         "sessions",
-        "user_id long, first_at timestamp_ntz, last_at timestamp_ntz, comments long",
+        "user_id long, first_at timestamp_ntz, last_at timestamp_ntz, comments long, "
+        "first_day date, last_day date",
         _net_sessions,
+        order="last_at",
     )
-    counted = feed.table("comments", _TIMES)
+    counted = feed.table("comments", _TIMES, order="id")
     gap = F.make_dt_interval(secs=F.lit(gap_seconds))
 
     def store(batch: str, sent: DataFrame) -> None:
-        counted.add(batch, unseen(sent, counted.read(), _TIMES.names))
+        add_unseen(counted, batch, sent, "user_id", "creation_date")
         comments = counted.written([batch])
         slots = (
             comments.groupBy("user_id", time_slot("creation_date", gap_seconds).alias("slot"))
@@ -83,14 +93,16 @@ def update_sessions(feed: Feed, gap_seconds: int = 30 * 60) -> DataFrame:
             )
             .drop("slot")
         )
-        recent = within_reach(sessions.written(), comments, "last_at", F.min("creation_date") - gap)
+        dated = comments.select(F.col("creation_date").cast("date").alias("day"))
+        days = find_reach(dated, "day", margin=timedelta(seconds=gap_seconds).days + 1)
+        recent = days.of(sessions.written(), *_DAYS)
         earlier = _net_sessions(recent).join(comments.select("user_id").distinct(), "user_id")
         cancelled = earlier.withColumn("comments", -F.col("comments"))
-        merged = _merge_spans(earlier.unionByName(slots), gap)
-        sessions.add(batch, _net_sessions(merged.unionByName(cancelled)))
+        merged = _merge_spans(stack([earlier, slots]), gap)
+        sessions.add(batch, _net_sessions(stack([merged, cancelled])), days.stretch("last_day"))
 
     feed.for_each_batch(feed.read(_TIMES).dropna(), "append", store)
-    return sessions.read()
+    return sessions.read().drop(*_DAYS)
 
 
 def stream_comment_score_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,8 +123,7 @@ def _best_scores(comments: DataFrame) -> DataFrame:
 
 def _gains(stored: DataFrame, sent: DataFrame) -> DataFrame:
     """Per post, the comments, scored comments and score that ``sent`` adds to ``stored``."""
-    recent = within_reach(stored, sent, "id", F.min("id"))
-    known = recent.join(sent, ["post_id", "id"], "semi").withColumn("known", F.lit(True))
+    known = stored.join(sent, ["post_id", "id"], "semi").withColumn("known", F.lit(True))
     before, after = F.max(F.when(F.col("known"), F.col("score"))), F.max("score")
     per_comment = (
         known.unionByName(sent.withColumn("known", F.lit(False)))
@@ -127,7 +138,8 @@ def _gains(stored: DataFrame, sent: DataFrame) -> DataFrame:
 
 
 def _net_sessions(rows: DataFrame) -> DataFrame:
-    return sum_by(rows, "user_id", "first_at", "last_at").where(F.col("comments") != 0)
+    net = sum_by(rows.drop(*_DAYS), "user_id", "first_at", "last_at").where("comments <> 0")
+    return net.withColumns({day: F.col(time).cast("date") for day, time in _DAYS.items()})
 
 
 def _merge_spans(spans: DataFrame, gap: Column) -> DataFrame:

@@ -1,9 +1,9 @@
 """Running a restartable stream over a folder in which Parquet files arrive."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -13,6 +13,7 @@ from threadlens.session import session_settings
 from threadlens.sources.folders import move_into
 from threadlens.sources.scratch import scratch_folder
 from threadlens.sources.stored_table import StoredTable
+from threadlens.streaming.reach import find_reach
 
 # State that grows with the feed goes on disk, not on the heap, unless the session says otherwise.
 _STATE_ON_DISK = {
@@ -42,9 +43,10 @@ class Feed:
         name: str,
         schema: StructType | str,
         combine: Callable[[DataFrame], DataFrame] | None = None,
+        order: str | None = None,
     ) -> StoredTable:
         """One of the job's stored tables."""
-        return StoredTable(self.spark, f"{self.output_dir}/{name}", schema, combine)
+        return StoredTable(self.spark, f"{self.output_dir}/{name}", schema, combine, order=order)
 
     def drain(self, writer: DataStreamWriter, small_state: bool = False) -> None:
         """Continue from the saved progress until everything that has arrived is written."""
@@ -82,22 +84,15 @@ class Feed:
         self.drain(writer.foreachBatch(handle), small_state=mode == "complete")
 
 
-def within_reach(stored: DataFrame, batch: DataFrame, column: str, lowest: Column) -> DataFrame:
-    """The stored rows whose ``column`` is not below ``lowest``, an aggregate of the batch.
-
-    Ids and dates mostly rise with arrival, so Parquet's statistics let the scan skip nearly all
-    old files. A very late row only widens the scan.
-    """
-    return stored.where(F.col(column) >= batch.agg(lowest).scalar())
-
-
-def unseen(batch: DataFrame, stored: DataFrame, key: Sequence[str] = ("id",)) -> DataFrame:
-    """The batch's distinct rows whose key, which must include ``id``, is not stored yet.
+def add_unseen(table: StoredTable, label: str, batch: DataFrame, *also_key: str) -> None:
+    """Store the batch's distinct rows whose key, ``id`` and any other columns named, is new.
 
     Without a watermark, ``dropDuplicates`` would hold every id in its state forever and send all
     copies of a row to one task. Here the copies collapse first and the table itself is the memory.
     """
-    return batch.distinct().join(within_reach(stored, batch, "id", F.min("id")), [*key], "anti")
+    reach = find_reach(batch, "id")
+    unseen = batch.distinct().join(reach.of(table.written(), "id"), ["id", *also_key], "anti")
+    table.add(label, unseen, reach.stretch("id"))
 
 
 def replay(rows: DataFrame, update: Callable[[Feed], DataFrame], batches: int = 3) -> DataFrame:

@@ -5,15 +5,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.functions.dates import seconds_between, time_slot
+from threadlens.functions.dates import seconds_between
 from threadlens.functions.forum import is_answer, is_question
 from threadlens.functions.numbers import or_zero
 from threadlens.ingest.changes import is_live, latest_updates, recency
 from threadlens.operators.columns import stack
 from threadlens.operators.groups import sum_by
+from threadlens.operators.joins import lookup
 from threadlens.schemas import schema_of
+from threadlens.sources.scratch import materialize
 from threadlens.sources.tables import read_table, read_tables
 from threadlens.streaming.feeds import Feed, replay
+from threadlens.streaming.reach import find_reach
 
 _COUNTED = ("post_type_id", "owner_user_id", "view_count")
 _UPDATES = schema_of("post_updates", "post_id", "changed_at", "update_id", "is_deleted", *_COUNTED)
@@ -26,18 +29,19 @@ def update_view_totals(feed: Feed, posts: DataFrame) -> DataFrame:
     For each post in a batch, its earlier state is taken off its owner's totals and its newest state
     is added to its new owner's. A stale or repeated update cancels out.
     """
-    states = feed.table("post_states", _UPDATES, latest_updates)
+    states = feed.table("post_states", _UPDATES, latest_updates, order="post_id")
     totals = feed.table(
         "view_totals",
         "owner_user_id long, questions long, viewed long, views long",
-        lambda rows: sum_by(rows, "owner_user_id").where(F.col("questions") > 0),
+        lambda rows: sum_by(rows, "owner_user_id").where("questions | viewed | views <> 0"),
     )
     exported = posts.selectExpr("id AS post_id", "false AS is_deleted", *_COUNTED)
     totals.add("export", _signed_totals(exported.withColumn("sign", F.lit(1))))
 
     def store(batch: str, updates: DataFrame) -> None:
-        sent = latest_updates(updates)
-        known = stack([states.written(), exported]).join(sent, "post_id", "semi")
+        sent, reach = latest_updates(updates), find_reach(updates, "post_id")
+        nearby = reach.of(stack([states.written(), exported]), "post_id")
+        known = nearby.join(sent, "post_id", "semi")
         before = F.max_by(
             F.struct(F.lit(-1).alias("sign"), "is_deleted", *_COUNTED),
             F.when(F.col("known"), recency()),
@@ -50,50 +54,61 @@ def update_view_totals(feed: Feed, posts: DataFrame) -> DataFrame:
         )
         # The change is measured against the states as they were, so it must be stored first.
         totals.add(batch, _signed_totals(changes.select(F.inline("states"))))
-        states.add(batch, sent)
+        states.add(batch, sent, reach.stretch("post_id"))
 
     feed.for_each_batch(feed.read(_UPDATES), "append", store)
     views = F.when(F.col("viewed") > 0, F.col("views"))
     return totals.read().select("owner_user_id", "questions", views.alias("total_views"))
 
 
-def update_quick_answers(feed: Feed, within_seconds: int = 24 * 3600, salts: int = 1) -> DataFrame:
+def update_quick_answers(feed: Feed, within_seconds: int = 24 * 3600) -> DataFrame:
     """Take in new posts and store each answer given within ``within_seconds`` of its question.
 
-    Either of the two may arrive first. The join key holds a time slot besides the question, which
-    spreads a much-answered question over many tasks; a question is kept in the two slots that its
-    quick answers can fall in. Raise ``salts`` to split even one slot's answers further.
+    Either of the two may arrive first. Questions are kept, but an answer only while it is waiting
+    for its question. A question that draws many answers is salted by the join.
     """
-    posts = feed.read(_POSTS).where(F.isnotnull("creation_date"))
-    slot = time_slot("creation_date", within_seconds)
-    questions = (
-        posts.where(is_question())
-        .select(
-            F.col("id").alias("question_id"),
-            F.explode(F.array(slot, slot + 1)).alias("slot"),
-            F.col("creation_date").alias("asked_at"),
-            F.col("owner_user_id").alias("asker"),
-        )
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    answer = ["answer_id", "question_id", "answered_at", "answerer"]
+    questions = feed.table(
+        "questions", "question_id long, asked_at timestamp_ntz, asker long", order="question_id"
+    )
+    waiting = feed.table(
+        "waiting_answers",
+        "answer_id long, question_id long, answered_at timestamp_ntz, answerer long, waits long",
+        lambda rows: sum_by(rows, *answer).where("waits <> 0"),
+        order="question_id",
     )
-    salt = F.pmod(F.hash("id"), F.lit(salts))
-    answers = posts.where(is_answer()).withColumns(
-        {"question_id": F.col("parent_id"), "slot": slot, "salt": salt}
+    pairs = feed.table(
+        "quick_answers",
+        "answer_id long, question_id long, wait_seconds long, self_answer boolean",
+        order="answer_id",
     )
     deadline = F.col("asked_at") + F.make_dt_interval(secs=F.lit(within_seconds))
-    pairs = (
-        answers.join(questions, ["question_id", "slot", "salt"])
-        .where(F.col("creation_date").between(F.col("asked_at"), deadline))
-        .select(
-            F.col("id").alias("answer_id"),
+
+    def store(batch: str, posts: DataFrame) -> None:
+        reach = find_reach(posts, "question_id")
+        apart = reach.stretch("question_id")
+        facts = ["question_id", "creation_date", "owner_user_id"]
+        asked = posts.where(is_question()).select(facts).toDF("question_id", "asked_at", "asker")
+        questions.add(batch, asked, apart)
+        arrived = posts.where(is_answer()).select("id", *facts, F.lit(0)).toDF(*answer, "waits")
+        answers = arrived.union(reach.of(waiting.read(), "question_id"))
+        known = reach.of(questions.read(), "question_id")
+        met = materialize(lookup(answers, known, ["question_id"], "left"), "answers")
+        quick = met.where(F.col("answered_at").between(F.col("asked_at"), deadline)).select(
+            "answer_id",
             "question_id",
-            seconds_between("asked_at", "creation_date").alias("wait_seconds"),
-            (F.col("owner_user_id") == F.col("asker")).eqNullSafe(True).alias("self_answer"),
+            seconds_between("asked_at", "answered_at").alias("wait_seconds"),
+            (F.col("answerer") == F.col("asker")).eqNullSafe(True).alias("self_answer"),
         )
-    )
-    folder = f"{feed.output_dir}/quick_answers"
-    feed.drain(pairs.writeStream.format("parquet").option("path", folder))
-    return feed.spark.read.schema(pairs.schema).parquet(folder)
+        # The pairs come from the waiting answers as they were, so they must be stored first.
+        pairs.add(batch, quick)
+        change = F.isnull("asked_at").cast("long") - F.col("waits")
+        waiting.add(batch, met.select(*answer, change.alias("waits")).where("waits <> 0"), apart)
+
+    thread = F.when(is_question(), F.col("id")).when(is_answer(), F.col("parent_id"))
+    threaded = feed.read(_POSTS).withColumn("question_id", thread)
+    feed.for_each_batch(threaded.dropna(subset=["question_id", "creation_date"]), "append", store)
+    return pairs.read()
 
 
 def stream_user_view_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,8 @@ from threadlens.plans.report import (
 )
 from threadlens.schemas import schema_of
 from threadlens.sources.tables import read_table, read_tables
-from threadlens.streaming.feeds import Feed, replay, unseen, within_reach
+from threadlens.streaming.feeds import Feed, add_unseen, replay
+from threadlens.streaming.reach import find_reach
 
 _VOTES = schema_of("votes")
 _VOTE_FACTS = schema_of("votes", "id", "post_id", "vote_type_id", "creation_date")
@@ -50,12 +51,12 @@ def update_vote_tables(feed: Feed) -> DataFrame:
 
     Returns the votes of both tables with their ``destination``.
     """
-    tables = {name: feed.table(name, _VOTES) for name in ("clean", "quarantine")}
+    tables = {name: feed.table(name, _VOTES, order="id") for name in ("clean", "quarantine")}
     is_complete = F.isnotnull("post_id") & F.isnotnull("vote_type_id")
 
     def store(batch: str, votes: DataFrame) -> None:
         for name, own in [("clean", is_complete), ("quarantine", ~is_complete)]:
-            tables[name].add(batch, unseen(votes.where(own), tables[name].read()))
+            add_unseen(tables[name], batch, votes.where(own))
 
     feed.for_each_batch(feed.read(_VOTES), "append", store)
     return stack(
@@ -69,7 +70,7 @@ def update_bursts(feed: Feed, days: int = 7, threshold: int = 5) -> DataFrame:
     A window starts at every midnight. Each negative vote is stored once, and a batch counts again
     only the windows of its own posts that reach its own dates.
     """
-    counted = feed.table("negative_votes", "id long, post_id long, day date")
+    counted = feed.table("negative_votes", "id long, post_id long, day date", order="id")
     bursts = feed.table(
         "bursts",
         "post_id long, window_start date, negative_votes long",
@@ -79,9 +80,9 @@ def update_bursts(feed: Feed, days: int = 7, threshold: int = 5) -> DataFrame:
     )
 
     def store(batch: str, votes: DataFrame) -> None:
-        counted.add(batch, unseen(votes, counted.read()))
-        # A window that starts too early to be recounted in full keeps its stored, higher count.
-        recent = within_reach(counted.read(), votes, "day", F.date_sub(F.min("day"), days - 1))
+        add_unseen(counted, batch, votes)
+        # A window that is only partly within reach keeps its stored, higher count.
+        recent = find_reach(votes, "day", days - 1).of(counted.read(), "day")
         daily = recent.groupBy("post_id", "day").agg(F.count("*").alias("negative_votes"))
         starts = F.explode(F.array(*(F.date_sub("day", back) for back in range(days))))
         spread = daily.join(votes.select("post_id").distinct(), "post_id").select(
