@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import bag, rows_of
+from tests.support import bag, plan_of, rows_of
 from threadlens.operators import columns, compare, groups, ranking, tallies
 from threadlens.operators.joins import lookup, suffix_clashes
 from threadlens.operators.running import scan_groups
@@ -157,12 +157,24 @@ def test_rules_equal_their_definitions(skewed, values):
     assert bag(reduced) == bag(expected)
 
 
-def test_a_rule_may_be_written_in_pandas(skewed):
+def test_plain_rules_get_every_value_and_built_in_ones_take_one_shuffle(spark):
+    @F.pandas_udf("long")
+    def product(values: pd.Series) -> int:
+        return values.prod()
+
+    rows = spark.createDataFrame([(None, 5), (None, 5), (None, 2), (None, None)], "k long, v long")
+    built_in = {"sum": F.sum, "max": F.max, "n": F.count, "range": lambda v: F.max(v) - F.min(v)}
+    assert plan_of(tallies.reduce_groups(rows, ["k"], "v", built_in)).count("Exchange") == 1
+    mixed = {"h": tallies.h_index, "product": product, **built_in}
+    assert rows_of(tallies.reduce_groups(rows, ["k"], "v", mixed)) == [(None, 2, 50, 12, 5, 3, 3)]
+
+
+def test_a_tally_rule_may_be_written_in_pandas(skewed):
     @F.pandas_udf("double")
     def mean(value: pd.Series, rows: pd.Series) -> float:
         return (value * rows).sum() / rows.sum()
 
-    rules = {"mean": lambda tally: mean(tally.value, tally.rows)}
+    rules = {"mean": tallies.TallyRule(lambda tally: mean(tally.value, tally.rows))}
     expected = skewed.groupBy("key").agg(F.avg("value").alias("mean")).where("mean IS NOT NULL")
     assert bag(tallies.reduce_groups(skewed, ["key"], "value", rules)) == bag(expected)
 

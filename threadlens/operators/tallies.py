@@ -1,17 +1,21 @@
 """Reducing groups with a caller's rules, including rules that need the values in order.
 
-An h-index, an exact median or a Gini coefficient is usually computed by collecting a group's values
-into one list. Here a group is instead tallied into its distinct values, each knowing how much lies
-below it, and a rule is an ordinary Spark aggregate over those tallies. Groups of any size work.
+A plain rule, such as ``F.sum`` or a grouped pandas aggregate, gets a column of the group's values.
+
+An h-index, an exact median or a Gini coefficient is usually computed by collecting those into one
+list. For a :class:`TallyRule` a group is instead tallied into its distinct values, each knowing how
+much lies below it, and the rule is a Spark aggregate over the tallies. Groups of any size work.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, fields
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadlens.operators.columns import named
 from threadlens.operators.running import scan_groups
 from threadlens.operators.skew import HotKeys
 
@@ -41,7 +45,18 @@ class Tally:
         return self.group_sum - self.sum_below - self.value * self.rows
 
 
-Rule = Callable[[Tally], Column]
+class TallyRule:
+    """Marks a function as a rule that aggregates a group's tallies instead of its values."""
+
+    def __init__(self, aggregate: Callable[[Tally], Column]):
+        self._aggregate = aggregate
+        self.__doc__ = aggregate.__doc__
+
+    def __call__(self, tally: Tally) -> Column:
+        return self._aggregate(tally)
+
+
+Rule = Callable[[Column], Column] | TallyRule
 
 
 def reduce_groups(
@@ -52,18 +67,45 @@ def reduce_groups(
     piece_width: float = 65_536,
     hot: HotKeys | None = None,
 ) -> DataFrame:
-    """One row per group, with each rule applied to the group's non-null numbers in ``column``.
+    """One row per group, with each rule applied to the group's non-null values in ``column``.
+
+    Built-in aggregates take one scan and one shuffle together. A pandas aggregate gets a whole
+    group in one task, so it suits only groups that fit there.
 
-    No task orders more than the distinct values within ``piece_width`` of each other. The default
-    suits whole numbers; choose a narrower one for fractions. Given ``hot``, only those groups are
-    cut into such pieces.
+    For tally rules, which need numbers, no task orders more than the distinct values within
+    ``piece_width`` of each other. The default suits whole numbers; choose a narrower one for
+    fractions. Given ``hot``, only those groups are cut into such pieces.
     """
+    present = rows.where(F.col(column).isNotNull())
+    # Spark cannot run pandas aggregates in one step with any others.
+    built_in, in_pandas, over_tallies = {}, {}, {}
+    for name, rule in rules.items():
+        if isinstance(rule, TallyRule):
+            over_tallies[name] = rule
+        else:
+            (in_pandas if hasattr(rule, "evalType") else built_in)[name] = rule(F.col(column))
+    results = [present.groupBy(*keys).agg(*named(some)) for some in (built_in, in_pandas) if some]
+    if over_tallies:
+        results.append(_reduce_tallies(present, keys, column, over_tallies, piece_width, hot))
+
+    def beside(left: DataFrame, right: DataFrame) -> DataFrame:
+        theirs = {key: f"_their_{key}" for key in keys}
+        same = [F.col(key).eqNullSafe(F.col(other)) for key, other in theirs.items()]
+        return left.join(right.withColumnsRenamed(theirs), same or None).drop(*theirs.values())
+
+    return reduce(beside, results).select(*keys, *rules)
+
+
+def _reduce_tallies(
+    rows: DataFrame,
+    keys: Sequence[str],
+    column: str,
+    rules: Mapping[str, TallyRule],
+    piece_width: float,
+    hot: HotKeys | None,
+) -> DataFrame:
     value, count = F.col("_value"), F.col("_rows")
-    distinct = (
-        rows.where(F.col(column).isNotNull())
-        .groupBy(*keys, F.col(column).alias("_value"))
-        .agg(F.count("*").alias("_rows"))
-    )
+    distinct = rows.groupBy(*keys, F.col(column).alias("_value")).agg(F.count("*").alias("_rows"))
     tallies = scan_groups(
         distinct,
         keys,
@@ -77,22 +119,26 @@ def reduce_groups(
     return tallies.groupBy(*keys).agg(*(rule(tally).alias(name) for name, rule in rules.items()))
 
 
+@TallyRule
 def size(tally: Tally) -> Column:
     """Rule: the number of values."""
     return F.sum(tally.rows)
 
 
+@TallyRule
 def total(tally: Tally) -> Column:
     """Rule: the sum of the values."""
     return F.sum(tally.value * tally.rows)
 
 
+@TallyRule
 def h_index(tally: Tally) -> Column:
     """Rule: the largest ``h`` such that ``h`` values are at least ``h``."""
     reached = F.least(F.floor(tally.value), tally.group_rows - tally.rows_below)
     return F.greatest(F.max(reached), F.lit(0))
 
 
+@TallyRule
 def gini(tally: Tally) -> Column:
     """Rule: the Gini coefficient of positive whole numbers, 0 when all are equal.
 
@@ -103,9 +149,10 @@ def gini(tally: Tally) -> Column:
     return differences.cast("double") / (size(tally).cast("double") * total(tally))
 
 
-def quantile(fraction: Fraction) -> Rule:
+def quantile(fraction: Fraction) -> TallyRule:
     """Rule: of ``n`` ascending values, the one at position ``fraction * n`` rounded up."""
 
+    @TallyRule
     def rule(tally: Tally) -> Column:
         reached = (tally.rows_below + tally.rows) * fraction.denominator
         return F.min(F.when(reached >= tally.group_rows * fraction.numerator, tally.value))
@@ -113,9 +160,10 @@ def quantile(fraction: Fraction) -> Rule:
     return rule
 
 
-def share_of_largest(count: int) -> Rule:
+def share_of_largest(count: int) -> TallyRule:
     """Rule: the part of the sum that the ``count`` largest values hold."""
 
+    @TallyRule
     def rule(tally: Tally) -> Column:
         taken = F.greatest(F.least(tally.rows, count - tally.rows_above), F.lit(0))
         return F.try_divide(F.sum(tally.value * taken), total(tally))
@@ -123,6 +171,7 @@ def share_of_largest(count: int) -> Rule:
     return rule
 
 
+@TallyRule
 def fewest_for_half(tally: Tally) -> Column:
     """Rule: the fewest positive whole numbers that together reach half of the sum."""
     half = tally.group_sum - F.shiftright(tally.group_sum, 1)

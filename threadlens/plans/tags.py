@@ -1,9 +1,13 @@
 """Analyses of the subjects that questions are tagged with."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping, Sequence
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.functions.base import each_of
+from threadlens.functions.dates import year_text
 from threadlens.functions.forum import (
     PANDEMIC,
     PERIOD_NAMES,
@@ -14,7 +18,9 @@ from threadlens.functions.forum import (
 )
 from threadlens.functions.numbers import add_columns, or_zero
 from threadlens.operators.groups import pivot_counts, sum_by
+from threadlens.operators.joins import lookup
 from threadlens.operators.ranking import top_per_group
+from threadlens.operators.tallies import Rule, quantile, reduce_groups
 from threadlens.plans.report import (
     PERIOD_COLUMNS,
     comment_score_order,
@@ -108,6 +114,23 @@ def total_negative_votes_by_tag(posts: DataFrame, votes: DataFrame) -> DataFrame
     return sum_by(tagged, "tag")
 
 
+def find_view_outliers(
+    posts: DataFrame, keys: Sequence[str], measures: Mapping[str, Rule], fence: Column
+) -> DataFrame:
+    """The questions whose views exceed a ``fence`` that is worked out from their group's measures.
+
+    A dated question with a view count belongs to one group for each ``tag``; ``keys`` may name
+    that, its ``year`` or any other of its columns. Each measure gets a group's view counts.
+    """
+    viewed = posts.where(is_question()).dropna(subset=["creation_date", "view_count"])
+    questions = viewed.withColumns({"year": year_text("creation_date"), "post_id": F.col("id")})
+    if "tag" in keys:
+        questions = questions.withColumn("tag", F.explode(tag_list()))
+    views = questions.select(*keys, "post_id", "view_count")
+    usual = materialize(reduce_groups(views, keys, "view_count", measures), "usual-views")
+    return lookup(views, usual, keys, match_nulls=True).where(F.col("view_count") > fence)
+
+
 def top_questions_per_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tag's ten questions with the best-scored comments."""
     return rank_questions_per_tag(*read_tables(spark, data_dir, "posts", "comments"))
@@ -131,3 +154,16 @@ def unanswered_questions_per_tag(spark: SparkSession, data_dir: str) -> DataFram
 def period_votes_per_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which subjects drew the negative votes of each pandemic period."""
     return total_negative_votes_by_tag(*read_tables(spark, data_dir, "posts", "votes"))
+
+
+def question_view_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The questions more than three interquartile ranges above the views of their tag and year."""
+    measures = {
+        "questions": F.count,
+        "lower_quartile": quantile(Fraction(1, 4)),
+        "upper_quartile": quantile(Fraction(3, 4)),
+    }
+    upper = F.col("upper_quartile").cast("decimal(20, 0)")
+    fence = upper + 3 * (upper - F.col("lower_quartile"))
+    posts = read_table(spark, data_dir, "posts")
+    return find_view_outliers(posts, ["tag", "year"], measures, fence)

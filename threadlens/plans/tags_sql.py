@@ -72,3 +72,19 @@ SELECT tag,
 FROM ({QUESTION_TAGS_SQL}) JOIN ({PERIOD_VOTE_COUNTS_SQL}) ON post_id = id
 GROUP BY tag
 """
+
+QUESTION_VIEW_OUTLIERS_SQL = f"""
+WITH ranked AS (
+    SELECT tag, strftime(creation_date, '%Y') AS year, id AS post_id, view_count,
+           count(*) OVER (PARTITION BY tag, year) AS questions,
+           row_number() OVER (PARTITION BY tag, year ORDER BY view_count) AS place
+    FROM ({QUESTION_TAGS_SQL}) JOIN posts USING (id)
+    WHERE creation_date IS NOT NULL AND view_count IS NOT NULL
+)
+SELECT * EXCLUDE (place),
+       max(view_count) FILTER (place = ceil(questions / 4)) OVER own AS lower_quartile,
+       max(view_count) FILTER (place = ceil(3 * questions / 4)) OVER own AS upper_quartile
+FROM ranked
+WINDOW own AS (PARTITION BY tag, year)
+QUALIFY view_count > upper_quartile + 3 * (upper_quartile::HUGEINT - lower_quartile)
+"""
