@@ -1,6 +1,7 @@
 """The five analyses on a site small enough to work out by hand."""
 
 from datetime import datetime
+from functools import partial
 
 import pytest
 
@@ -8,7 +9,10 @@ from tests import sites
 from tests.support import bag, duckdb_rows, rows_of, table
 from threadlens.functions.forum import Periods
 from threadlens.plans import equivalence, report
+from threadlens.plans.deliveries import run_supported_analyses
 from threadlens.plans.report_sql import REPORT_SQL
+from threadlens.schemas import MissingColumns
+from threadlens.sources.tables import read_table
 
 at = datetime.fromisoformat
 
@@ -132,6 +136,32 @@ def test_settings_change_limits_vote_types_and_periods(tables, as_if_large):
     assert rows_of(results["top_users_by_question_views"]) == [(1, "Ann", 100)]
     assert rows_of(results["top_questions_by_comment_score"].select("post_id")) == [(14,), (10,)]
     assert rows_of(results["top_posts_by_period_votes"]) == [("Visa", "2018-12-31", 10, 0, 3, 0, 3)]
+    verdicts = equivalence.check_report(tables, settings, results)
+    assert rows_of(verdicts.select("equivalent")) == [(True,)] * 5
+
+
+def test_an_absent_column_stops_only_the_analyses_that_need_it(spark, tables, tmp_path):
+    site = str(tmp_path)
+    delivery = tables | {"posts": tables["posts"].drop("view_count", "body")}
+    for name in ("posts", "users"):
+        delivery[name].write.parquet(f"{site}/{name}.parquet")
+    assert report.posts_per_year(spark, site).count() == 6
+    for refused in (report.top_users_by_question_views, partial(read_table, table="posts")):
+        with pytest.raises(MissingColumns, match="missing columns: posts.view_count$"):
+            refused(spark, site)
+    assert "body" not in read_table(spark, site, "posts", needed=["id"]).columns
+
+    del delivery["comments"]
+    outcomes = run_supported_analyses(delivery, str(tmp_path / "out"))
+    lacking = "comments.post_id,comments.score,posts.view_count"
+    assert rows_of(outcomes) == [
+        ("posts_per_year", "done", "", 6),
+        ("top_users_by_question_views", "refused", "posts.view_count", None),
+        ("top_badge_per_year", "done", "", 4),
+        ("top_questions_by_comment_score", "refused", lacking, None),
+        ("top_posts_by_period_votes", "done", "", 3),
+    ]
+    assert len(list((tmp_path / "out").iterdir())) == 3
 
 
 def test_a_year_cannot_be_in_two_periods():
@@ -149,7 +179,8 @@ def test_sql_and_dataframe_forms_are_equivalent(spark, tmp_path, seed):
 
 def test_a_form_that_differs_is_reported_and_described(spark, awkward_site, monkeypatch, caplog):
     wrong = f"SELECT * FROM ({REPORT_SQL['posts_per_year']}) WHERE year IS NOT NULL"
-    monkeypatch.setitem(REPORT_SQL, "posts_per_year", wrong)
+    altered = REPORT_SQL | {"posts_per_year": wrong}
+    monkeypatch.setattr(equivalence, "analyses_sql", lambda _: altered)
     verdicts = equivalence.report_equivalence_check(spark, awkward_site).where("NOT equivalent")
     differing = verdicts.select("analysis", "only_expected", "only_actual")
     assert rows_of(differing) == [("posts_per_year", 0, 1)]

@@ -10,8 +10,8 @@ from threadlens.functions.numbers import or_zero
 from threadlens.operators.columns import stack
 from threadlens.operators.compare import column_problems, count_sides
 from threadlens.operators.sql import run_sql
-from threadlens.plans.report import run_analyses
-from threadlens.plans.report_sql import REPORT_SQL
+from threadlens.plans.report import DEFAULT_SETTINGS, ReportSettings, as_published, run_analyses
+from threadlens.plans.report_sql import analyses_sql
 from threadlens.sources.scratch import materialize_and_measure
 from threadlens.sources.tables import read_site
 
@@ -51,17 +51,21 @@ def compare_results(expected: DataFrame, actual: DataFrame, coerce: bool = False
     )
 
 
-def check_report(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Run both forms of every analysis on the tables and give one verdict per ``analysis``."""
-    actual = run_analyses(tables)
-    # The post id only breaks ties in this ranking and is not part of the published result.
-    ranking = "top_questions_by_comment_score"
-    actual[ranking] = actual[ranking].drop("post_id")
+def check_report(
+    tables: Mapping[str, DataFrame],
+    settings: ReportSettings = DEFAULT_SETTINGS,
+    results: Mapping[str, DataFrame] | None = None,
+) -> DataFrame:
+    """One verdict per ``analysis``: its SQL form on the tables against the ``results`` of a run.
+
+    Without results, the DataFrame forms are run for the purpose.
+    """
+    results = results or run_analyses(tables, settings)
     return stack(
-        compare_results(run_sql(text, tables), actual[name], name in _COMPARED_BY_VALUE).select(
-            F.lit(name).alias("analysis"), "*"
-        )
-        for name, text in REPORT_SQL.items()
+        compare_results(
+            run_sql(text, tables), as_published(name, results[name]), name in _COMPARED_BY_VALUE
+        ).select(F.lit(name).alias("analysis"), "*")
+        for name, text in analyses_sql(settings).items()
     )
 
 

@@ -11,7 +11,7 @@ from threadlens.functions.numbers import or_zero
 from threadlens.operators.columns import stack
 from threadlens.operators.groups import sum_by
 from threadlens.operators.profile import audit_links, profile_columns
-from threadlens.plans.report import DEFAULT_SETTINGS, ReportSettings, run_analyses
+from threadlens.plans.report import DEFAULT_SETTINGS, ReportSettings, run_analyses, run_analysis
 from threadlens.schemas import DOWN_VOTE, REQUIRED_COLUMNS, UP_VOTE
 from threadlens.sources.tables import read_site, read_tables
 
@@ -81,15 +81,36 @@ def find_stale_counters(posts: DataFrame, comments: DataFrame, votes: DataFrame)
     )
 
 
-def count_repeats(rows: DataFrame) -> DataFrame:
-    """One row: a table's rows, its ``exact_copies``, and the ids that come in several versions."""
-    versions = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    ids = versions.groupBy("id").agg(F.sum("copies").alias("rows"), F.count("*").alias("versions"))
-    return ids.agg(
-        or_zero(F.sum("rows")).alias("total_rows"),
-        F.count("*").alias("distinct_ids"),
-        or_zero(F.sum(F.col("rows") - F.col("versions"))).alias("exact_copies"),
-        F.count_if(F.col("versions") > 1).alias("conflicting_ids"),
+def measure_repeats(
+    tables: Mapping[str, DataFrame], settings: ReportSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Each ``analysis`` that counts repeated rows, ``as_reported`` and ``without_repeats``.
+
+    The ``subject`` of a row is a post's id, or a year and its top badge. Without repeats a vote or
+    award counts once per id, and a comment once per id and post, with its best score. An amount is
+    null if the subject is in only the other version of the analysis.
+    """
+    once = {
+        "badges": tables["badges"].select("id", *REQUIRED_COLUMNS["badges"]).distinct(),
+        "votes": tables["votes"].select("id", *REQUIRED_COLUMNS["votes"]).distinct(),
+        "comments": tables["comments"].groupBy("id", "post_id").agg(F.max("score").alias("score")),
+    }
+
+    def compared(name: str, subject: str, amount: str) -> DataFrame:
+        reported, corrected = (
+            run_analysis(name, given, settings).selectExpr(
+                f"string({subject}) AS subject", f"double({amount}) AS {version}"
+            )
+            for version, given in [("as_reported", tables), ("without_repeats", {**tables, **once})]
+        )
+        return reported.join(corrected, "subject", "full").selectExpr(f"'{name}' AS analysis", "*")
+
+    return stack(
+        [
+            compared("top_badge_per_year", "concat_ws(' ', year, name)", "max_percentage"),
+            compared("top_questions_by_comment_score", "post_id", "comments_total_score"),
+            compared("top_posts_by_period_votes", "post_id", "during_covid_votes"),
+        ]
     )
 
 
@@ -140,11 +161,7 @@ def stored_counter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far repeated comments, votes and awards inflate the report, which counts every row."""
-    names = ("comments", "votes", "badges")
-    return stack(
-        count_repeats(rows).select(F.lit(name).alias("table_name"), "*")
-        for name, rows in zip(names, read_tables(spark, data_dir, *names))
-    )
+    return measure_repeats(read_site(spark, data_dir))
 
 
 def ranking_cutoff_ties(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the jobs in :mod:`threadlens.plans.quality` return, in DuckDB SQL."""
 
-from threadlens.plans.report_sql import PERIOD_VOTE_COUNTS_SQL
+from threadlens.plans.report_sql import PERIOD_VOTE_COUNTS_SQL, REPORT_SQL
 from threadlens.schemas import REQUIRED_COLUMNS
 
 PROFILE_USED_COLUMNS_SQL = "UNION ALL".join(
@@ -54,17 +54,31 @@ SELECT * FROM (
 WHERE stored_value IS DISTINCT FROM actual_value
 """
 
-REPEATED_ROWS_AUDIT_SQL = "UNION ALL".join(
-    f"""
-    SELECT '{table}' AS table_name, count(*) AS total_rows, count(DISTINCT id) AS distinct_ids,
-           count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS exact_copies,
-           (SELECT count(*) FROM (
-               SELECT id FROM (SELECT DISTINCT * FROM {table}) GROUP BY id HAVING count(*) > 1
-           )) AS conflicting_ids
-    FROM {table}
-    """
-    for table in ("comments", "votes", "badges")
+_COUNTED_AMOUNTS = f"""
+SELECT 'top_badge_per_year' AS analysis, concat_ws(' ', year, name) AS subject,
+       max_percentage AS amount
+FROM ({REPORT_SQL["top_badge_per_year"]})
+UNION ALL (
+    SELECT 'top_questions_by_comment_score', p.id::TEXT, sum(c.score)::DOUBLE
+    FROM posts p JOIN users u ON u.id = p.owner_user_id JOIN comments c ON c.post_id = p.id
+    WHERE p.post_type_id = 1
+    GROUP BY p.id ORDER BY 3 DESC NULLS LAST, p.id LIMIT 10
 )
+UNION ALL
+SELECT 'top_posts_by_period_votes', post_id::TEXT, during_covid_votes
+FROM ({REPORT_SQL["top_posts_by_period_votes"]})
+"""
+
+REPEATED_ROWS_AUDIT_SQL = f"""
+WITH each_award AS (SELECT DISTINCT * FROM badges),
+each_vote AS (SELECT DISTINCT * FROM votes),
+each_comment AS (SELECT post_id, max(score) AS score FROM comments GROUP BY id, post_id)
+SELECT analysis, subject, a.amount AS as_reported, b.amount AS without_repeats
+FROM ({_COUNTED_AMOUNTS}) a FULL JOIN (
+    WITH badges AS (FROM each_award), votes AS (FROM each_vote), comments AS (FROM each_comment)
+    {_COUNTED_AMOUNTS}
+) b USING (analysis, subject)
+"""
 
 RANKING_CUTOFF_TIES_SQL = f"""
 WITH rankings(analysis, k) AS (

@@ -15,12 +15,30 @@ from threadlens.functions.forum import PANDEMIC, PERIOD_NAMES, Periods, is_negat
 from threadlens.functions.numbers import add_columns, arg_max
 from threadlens.operators.groups import pivot_counts
 from threadlens.operators.ranking import top_per_group, top_rows
-from threadlens.operators.sizing import fits_broadcast
-from threadlens.schemas import NEGATIVE_VOTE_TYPES
-from threadlens.sources.tables import read_table, read_tables
+from threadlens.schemas import NEGATIVE_VOTE_TYPES, MissingColumns
+from threadlens.sources.tables import read_table
 
 PERIOD_COLUMNS = {f"{period}_covid_votes": period for period in PERIOD_NAMES}
 
+# For each analysis, the columns that it reads from each table.
+NEEDED_COLUMNS = {
+    "posts_per_year": {"posts": ["creation_date"]},
+    "top_users_by_question_views": {
+        "posts": ["post_type_id", "owner_user_id", "view_count"],
+        "users": ["id", "display_name"],
+    },
+    "top_badge_per_year": {"badges": ["name", "date"]},
+    "top_questions_by_comment_score": {
+        "comments": ["post_id", "score"],
+        "posts": ["id", "post_type_id", "owner_user_id", "title", "comment_count", "view_count"],
+        "users": ["id", "display_name", "reputation", "location"],
+    },
+    "top_posts_by_period_votes": {
+        "posts": ["id", "title", "creation_date"],
+        "votes": ["post_id", "vote_type_id", "creation_date"],
+    },
+}
+
 
 @dataclass(frozen=True)
 class ReportSettings:
@@ -105,8 +123,6 @@ def rank_commented_questions(
     authors = users.select(
         F.col("id").alias("owner_user_id"), "display_name", "reputation", "location"
     )
-    if fits_broadcast(authors):
-        return top_rows(questions.join(totals, "post_id").join(authors, "owner_user_id"), order, k)
     # Rank on ids alone and fetch the texts of just the k winners. Only an author's own k best can
     # win, so not even the most prolific one sends more than that to the join with the users.
     owned = questions.select("post_id", "owner_user_id").join(totals, "post_id")
@@ -173,47 +189,77 @@ def rank_posts_by_period_votes(
     return rank_voted_posts(count_period_votes(votes, vote_types, periods), posts, k)
 
 
-def run_analyses(
-    tables: Mapping[str, DataFrame], settings: ReportSettings = DEFAULT_SETTINGS
-) -> dict[str, DataFrame]:
-    """All five analyses of a site's tables, by name."""
-    posts, users = tables["posts"], tables["users"]
-    return {
-        "posts_per_year": count_posts_per_year(posts),
-        "top_users_by_question_views": rank_users_by_question_views(
+def absent_columns(analysis: str, tables: Mapping[str, DataFrame]) -> list[str]:
+    """The columns that an analysis needs and the tables lack, as table.column and sorted."""
+    return sorted(
+        f"{table}.{column}"
+        for table, columns in NEEDED_COLUMNS[analysis].items()
+        for column in columns
+        if table not in tables or column not in tables[table].columns
+    )
+
+
+def run_analysis(
+    name: str, tables: Mapping[str, DataFrame], settings: ReportSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """One analysis of a site's tables. It is an error if they lack a column that it needs."""
+    if absent := absent_columns(name, tables):
+        raise MissingColumns(absent)
+    posts, users = tables.get("posts"), tables.get("users")
+    analyses = {
+        "posts_per_year": lambda: count_posts_per_year(posts),
+        "top_users_by_question_views": lambda: rank_users_by_question_views(
             users, posts, settings.top_users
         ),
-        "top_badge_per_year": pick_top_badges(count_awards(tables["badges"])),
-        "top_questions_by_comment_score": rank_questions_by_comment_score(
+        "top_badge_per_year": lambda: pick_top_badges(count_awards(tables["badges"])),
+        "top_questions_by_comment_score": lambda: rank_questions_by_comment_score(
             tables["comments"], posts, users, settings.top_questions
         ),
-        "top_posts_by_period_votes": rank_posts_by_period_votes(
+        "top_posts_by_period_votes": lambda: rank_posts_by_period_votes(
             posts, tables["votes"], settings.top_posts, settings.vote_types, settings.periods
         ),
     }
+    return analyses[name]()
+
+
+def run_analyses(
+    tables: Mapping[str, DataFrame], settings: ReportSettings = DEFAULT_SETTINGS
+) -> dict[str, DataFrame]:
+    """All five analyses of a site's tables, by name."""
+    return {name: run_analysis(name, tables, settings) for name in NEEDED_COLUMNS}
+
+
+def as_published(name: str, result: DataFrame) -> DataFrame:
+    """An analysis without the post id, where that only serves to break ties."""
+    return result.drop("post_id") if name == "top_questions_by_comment_score" else result
 
 
 def posts_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many posts each year brought."""
-    return count_posts_per_year(read_table(spark, data_dir, "posts"))
+    return _run_on_folder(spark, data_dir, "posts_per_year")
 
 
 def top_users_by_question_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten users whose questions were viewed most."""
-    return rank_users_by_question_views(*read_tables(spark, data_dir, "users", "posts"))
+    return _run_on_folder(spark, data_dir, "top_users_by_question_views")
 
 
 def top_badge_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's most awarded badge, with its fraction of that year's awards."""
-    return pick_top_badges(count_awards(read_table(spark, data_dir, "badges")))
+    return _run_on_folder(spark, data_dir, "top_badge_per_year")
 
 
 def top_questions_by_comment_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten questions with the best-scored comments, with their authors."""
-    tables = read_tables(spark, data_dir, "comments", "posts", "users")
-    return rank_questions_by_comment_score(*tables).drop("post_id")
+    return _run_on_folder(spark, data_dir, "top_questions_by_comment_score")
 
 
 def top_posts_by_period_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty titled posts that drew the most negative votes during the pandemic."""
-    return rank_posts_by_period_votes(*read_tables(spark, data_dir, "posts", "votes"))
+    return _run_on_folder(spark, data_dir, "top_posts_by_period_votes")
+
+
+def _run_on_folder(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    needed = NEEDED_COLUMNS[name]
+    tables = {table: read_table(spark, data_dir, table, needed[table]) for table in needed}
+    return as_published(name, run_analysis(name, tables))

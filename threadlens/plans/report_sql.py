@@ -1,12 +1,16 @@
 """The five analyses of the report as SQL that runs unchanged in Spark and in DuckDB."""
 
+from collections.abc import Iterable
+
+from threadlens.plans.report import DEFAULT_SETTINGS, ReportSettings
+
 POSTS_PER_YEAR_SQL = """
 SELECT substr(CAST(creation_date AS STRING), 1, 4) AS year, count(*) AS total_number
 FROM posts
 GROUP BY 1
 """
 
-TOP_USERS_BY_QUESTION_VIEWS_SQL = """
+_TOP_USERS = """
 WITH viewed AS (
     SELECT owner_user_id, CAST(sum(view_count) AS BIGINT) AS total_views
     FROM posts
@@ -16,7 +20,7 @@ WITH viewed AS (
 SELECT u.id, u.display_name, v.total_views
 FROM viewed v JOIN users u ON u.id = v.owner_user_id
 ORDER BY v.total_views DESC NULLS LAST, u.id
-LIMIT 10
+LIMIT {top_users}
 """
 
 TOP_BADGE_PER_YEAR_SQL = """
@@ -34,7 +38,7 @@ WITH awarded AS (
 SELECT year, name, share AS max_percentage FROM placed WHERE place = 1
 """
 
-TOP_QUESTIONS_BY_COMMENT_SCORE_SQL = """
+_TOP_QUESTIONS = """
 WITH scored AS (
     SELECT post_id, CAST(sum(score) AS BIGINT) AS total FROM comments GROUP BY 1
 ), placed AS (
@@ -47,36 +51,61 @@ WITH scored AS (
 SELECT p.title, p.comment_count, p.view_count, p.total AS comments_total_score,
        u.display_name, u.reputation, u.location
 FROM placed p JOIN users u ON u.id = p.owner_user_id
-WHERE p.place_with_owner <= 10
+WHERE p.place_with_owner <= {top_questions}
 ORDER BY p.total DESC NULLS LAST, p.id
-LIMIT 10
+LIMIT {top_questions}
 """
 
-PERIOD_VOTE_COUNTS_SQL = """
+_PERIOD_VOTE_COUNTS = """
 SELECT post_id,
-       count(*) FILTER (WHERE (year(creation_date) BETWEEN 2019 AND 2022) IS NOT TRUE)
+       count(*) FILTER (WHERE (year(creation_date) IN ({during_or_after})) IS NOT TRUE)
            AS before_covid_votes,
-       count(*) FILTER (WHERE year(creation_date) BETWEEN 2019 AND 2021) AS during_covid_votes,
-       count(*) FILTER (WHERE year(creation_date) = 2022) AS after_covid_votes,
+       count(*) FILTER (WHERE year(creation_date) IN ({during})) AS during_covid_votes,
+       count(*) FILTER (WHERE year(creation_date) IN ({after})) AS after_covid_votes,
        count(*) AS votes
 FROM votes
-WHERE vote_type_id IN (3, 4, 12) AND post_id IS NOT NULL
+WHERE vote_type_id IN ({vote_types}) AND post_id IS NOT NULL
 GROUP BY post_id
 """
 
-TOP_POSTS_BY_PERIOD_VOTES_SQL = f"""
-WITH counted AS ({PERIOD_VOTE_COUNTS_SQL})
+_TOP_POSTS = f"""
+WITH counted AS ({_PERIOD_VOTE_COUNTS})
 SELECT p.title, substr(CAST(p.creation_date AS STRING), 1, 10) AS date, c.*
 FROM counted c JOIN posts p ON p.id = c.post_id
 WHERE length(p.title) > 0 AND c.during_covid_votes > 0
 ORDER BY c.during_covid_votes DESC, c.votes DESC, c.post_id
-LIMIT 20
+LIMIT {{top_posts}}
 """
 
-REPORT_SQL = {
-    "posts_per_year": POSTS_PER_YEAR_SQL,
-    "top_users_by_question_views": TOP_USERS_BY_QUESTION_VIEWS_SQL,
-    "top_badge_per_year": TOP_BADGE_PER_YEAR_SQL,
-    "top_questions_by_comment_score": TOP_QUESTIONS_BY_COMMENT_SCORE_SQL,
-    "top_posts_by_period_votes": TOP_POSTS_BY_PERIOD_VOTES_SQL,
-}
+
+def analyses_sql(settings: ReportSettings) -> dict[str, str]:
+    """The text of each analysis under some settings."""
+    return {
+        "posts_per_year": POSTS_PER_YEAR_SQL,
+        "top_users_by_question_views": _filled(_TOP_USERS, settings),
+        "top_badge_per_year": TOP_BADGE_PER_YEAR_SQL,
+        "top_questions_by_comment_score": _filled(_TOP_QUESTIONS, settings),
+        "top_posts_by_period_votes": _filled(_TOP_POSTS, settings),
+    }
+
+
+def _filled(template: str, settings: ReportSettings) -> str:
+    def listed(numbers: Iterable[int]) -> str:
+        return ", ".join(f"{number:d}" for number in numbers) or "NULL"
+
+    return template.format(
+        top_users=int(settings.top_users),
+        top_questions=int(settings.top_questions),
+        top_posts=int(settings.top_posts),
+        vote_types=listed(settings.vote_types),
+        during=listed(settings.periods.during),
+        after=listed(settings.periods.after),
+        during_or_after=listed([*settings.periods.during, *settings.periods.after]),
+    )
+
+
+REPORT_SQL = analyses_sql(DEFAULT_SETTINGS)
+TOP_USERS_BY_QUESTION_VIEWS_SQL = REPORT_SQL["top_users_by_question_views"]
+TOP_QUESTIONS_BY_COMMENT_SCORE_SQL = REPORT_SQL["top_questions_by_comment_score"]
+TOP_POSTS_BY_PERIOD_VOTES_SQL = REPORT_SQL["top_posts_by_period_votes"]
+PERIOD_VOTE_COUNTS_SQL = _filled(_PERIOD_VOTE_COUNTS, DEFAULT_SETTINGS)

@@ -1,5 +1,7 @@
 """Declared schemas of the site's tables and the meaning of their type codes."""
 
+from collections.abc import Iterable
+
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -142,6 +144,13 @@ REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
 SITE_TABLES = tuple(REQUIRED_COLUMNS)
 
 
+class MissingColumns(ValueError):
+    """Tables lack columns that a job needs, each named as table.column."""
+
+    def __init__(self, columns: Iterable[str]):
+        super().__init__(f"missing columns: {', '.join(sorted(columns))}")
+
+
 def schema_of(table: str, *columns: str) -> StructType:
     """The declared schema of a table, or of the named columns of it."""
     types = _COLUMNS[table]

@@ -2,7 +2,7 @@
 
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -46,3 +46,18 @@ def write_file(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(bytearray(content))
     finally:
         stream.close()
+
+
+def columns_on_file(scan: DataFrame) -> set[str] | None:
+    """The lower-case columns of a Parquet scan's first file, or None if it has no files.
+
+    Schema inference reads the same footer, but starts a job for it.
+    """
+    spark, files = scan.sparkSession, scan._jdf.inputFiles()
+    if not len(files):
+        return None
+    jvm, settings = spark._jvm, spark._jsparkSession.sessionState().newHadoopConf()
+    path = getattr(jvm, "org.apache.hadoop.fs.Path")(getattr(jvm, "java.net.URI")(files[0]))
+    footer = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader").readFooter(settings, path)
+    described = footer.getFileMetaData().getSchema().getColumns().toString()
+    return set(re.findall(r"\[(\w+)[],]", described.lower()))

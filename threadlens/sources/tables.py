@@ -1,16 +1,29 @@
 """Reading and writing the site's Parquet tables."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
-from threadlens.schemas import SITE_TABLES, schema_of
+from threadlens.schemas import REQUIRED_COLUMNS, SITE_TABLES, MissingColumns, schema_of
+from threadlens.sources.folders import columns_on_file
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read ``<data_dir>/<table>.parquet``, a file or a folder, with the table's declared schema.
+def read_table(
+    spark: SparkSession, data_dir: str, table: str, needed: Collection[str] | None = None
+) -> DataFrame:
+    """Read ``<data_dir>/<table>.parquet``, a file or a folder, with the table's declared types.
 
-    Columns are found by name. Extra ones are ignored and absent ones read as null.
+    Columns are found by name and extra ones are ignored. An absent column is never read as null:
+    it is an error if it is ``needed``, as by default the report's are, and is otherwise left out.
     """
-    return spark.read.schema(schema_of(table)).parquet(f"{data_dir}/{table}.parquet")
+    schema = schema_of(table)
+    rows = spark.read.schema(schema).parquet(f"{data_dir}/{table}.parquet")
+    present = columns_on_file(rows)
+    absent = set() if present is None else set(schema.names) - present
+    needed = REQUIRED_COLUMNS.get(table, ()) if needed is None else needed
+    if lacking := absent.intersection(needed):
+        raise MissingColumns(f"{table}.{name}" for name in lacking)
+    return rows.drop(*absent) if absent else rows
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
