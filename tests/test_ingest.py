@@ -3,22 +3,23 @@
 import csv
 import gzip
 import io
+import random
 from datetime import datetime
-from itertools import permutations
+from itertools import permutations, product
 from pathlib import Path
 
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
 
-from tests.support import assert_matches_sql, bag, rows_of, table
-from threadlens.ingest import loader
+from tests import sites
+from tests.support import assert_matches_sql, bag, plan_of, rows_of, table
+from threadlens.functions.forum import Periods
+from threadlens.ingest import audits, lines, loader
 from threadlens.ingest.changes import PeriodVoteStore, PostStore
-from threadlens.ingest.export_sql import LOAD_DUMP_SQL
-from threadlens.ingest.files import restore_files
-from threadlens.ingest.full_report import run_report
-from threadlens.ingest.lines import join_lines
+from threadlens.ingest.export_sql import LOAD_DUMP_SQL, REPLAY_QUARANTINE_SQL
+from threadlens.ingest.files import list_files, read_records, restore_files, restored_file_id
+from threadlens.ingest.full_report import ReportMismatch, run_report
 from threadlens.ingest.loader import LoadedExport, load_export
+from threadlens.plans import report
 from threadlens.plans.report import ReportSettings
 from threadlens.sources.tables import read_table
 
@@ -58,6 +59,12 @@ def files_in(folder):
     return sorted(Path(folder).rglob("*"))
 
 
+def write_then_fail(_, *writes):
+    for write in writes:
+        write()
+    raise ConnectionError("stopped before the batch was recorded")
+
+
 def assert_fully_loaded(loaded):
     assert bag(loaded.summary()) == bag(
         [
@@ -70,19 +77,45 @@ def assert_fully_loaded(loaded):
     )
 
 
-@given(st.lists(st.lists(st.text('a,"\n\r'), min_size=1)))
-def test_lines_are_joined_back_into_the_records_they_came_from(rows):
-    records = []
-    for row in rows:
-        csv.writer(buffer := io.StringIO()).writerow(row)
-        records.append(buffer.getvalue().removesuffix("\r\n"))
-    lines = "".join(f"{record}\n" for record in records).split("\n")[:-1]
-    assert list(join_lines(lines)) == records
+def joined(spark, files):
+    """The records of files that are given as lists of lines."""
+    rows = [("Posts", n, *line) for n, file in enumerate(files) for line in enumerate(file, 7)]
+    frame = spark.createDataFrame(rows, "table_name string, file_id long, line long, text string")
+    records = [[] for _ in files]
+    for row in lines.join_lines(frame).orderBy("record_id").collect():
+        records[row.file_id].append(row.csv_text)
+    return records
+
+
+def test_lines_are_joined_back_into_the_records_they_came_from(spark, as_if_large):
+    rng = random.Random(0)
+    values = ["".join(parts) for size in range(5) for parts in product('a,"\n\r', repeat=size)]
+
+    def record():
+        csv.writer(buffer := io.StringIO()).writerow(rng.choices(values, k=rng.randint(1, 3)))
+        return buffer.getvalue().removesuffix("\r\n")
+
+    files = [[record() for _ in range(6)] for _ in range(1500)]
+    texts = ("".join(text + rng.choice(["\n", "\r\n"]) for text in file) for file in files)
+    assert joined(spark, [text.split("\n")[:-1] for text in texts]) == files
+
+
+def test_a_stray_quote_costs_only_its_own_line(spark):
+    files = [['1,"x', "2,y", '3,"a', 'b"'], ['1,"x', '2,"y"', '3"'], ['"', '"', '"'], ['a"', 'b"']]
+    assert joined(spark, files) == [['1,"x', "2,y", '3,"a\nb"'], files[1], ['"\n"', '"'], files[3]]
+
+
+def test_a_record_of_very_many_lines_stays_whole(spark):
+    long = ['1,"opens', *["2,inside"] * 50_000, 'closes"']
+    assert joined(spark, [[*long, "3,next"]]) == [["\n".join(long), "3,next"]]
 
 
-def test_a_stray_quote_costs_only_its_own_line():
-    assert list(join_lines(['1,"x', "2,y", '3,"a', 'b"'])) == ['1,"x', "2,y", '3,"a\nb"']
-    assert list(join_lines(['1,"x', "2,y", '3"'], longest=6)) == ['1,"x', "2,y", '3"']
+def test_records_are_read_without_python(spark, export, monkeypatch):
+    monkeypatch.setattr(lines, "materialize", lambda rows, _: rows)
+    monkeypatch.setattr("threadlens.ingest.files.materialize", lambda rows, _: rows)
+    plan = plan_of(read_records(spark, list_files(spark, export).collect()))
+    assert "FileScan text" in plan
+    assert not any(node in plan for node in ("Python", "Arrow", "Pandas"))
 
 
 def test_every_record_lands_in_its_table_or_the_quarantine(spark, export, output):
@@ -118,11 +151,6 @@ def test_a_restart_does_not_open_finished_files(spark, export, output):
 
 
 def test_rows_of_an_unfinished_batch_never_count(spark, export, output, monkeypatch):
-    def write_then_fail(_, *writes):
-        for write in writes:
-            write()
-        raise ConnectionError("stopped before the batch was recorded")
-
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(loader, "run_together", write_then_fail)
         load_export(spark, export, output)
@@ -141,9 +169,41 @@ def test_restored_files_hold_the_records_in_order(spark):
 def test_large_files_are_restored_in_parts_that_load_the_same(spark, awkward_site, tmp_path):
     archive = read_table(spark, awkward_site, "dump_records")
     export = restore_files(archive, str(tmp_path / "export"), records_per_part=50)
-    assert list(Path(export).glob("*/file=*.5"))
+    sizes = [
+        len(list(csv.reader(gzip.open(path, "rt", newline=""))))
+        for path in Path(export).glob("table_name=Votes/file=*/*.gz")
+    ]
+    assert max(sizes) <= 100 and sum(sizes) > 700
     loaded = load_export(spark, export, str(tmp_path / "output"))
     assert_matches_sql(loaded.summary(), LOAD_DUMP_SQL, awkward_site)
+    columns = ["table_name", "file_id", "record_number", "csv_text"]
+    refused = loaded.quarantine().withColumn("file_id", restored_file_id()).select(columns)
+    expected = f"SELECT {', '.join(columns)} FROM ({REPLAY_QUARANTINE_SQL})"
+    assert_matches_sql(refused, expected, awkward_site)
+
+
+def test_the_header_check_and_the_load_agree_and_refused_text_is_unchanged(spark, tmp_path):
+    texts = ["\ufeffPostId,Score", '1,"x\ny', '1,"x\\ny', '?"41"', "\ufeff1,2"]
+    file = {"table_name": "Comments", "file_id": 1}
+    records = [file | {"record_id": n, "csv_text": text} for n, text in enumerate(texts)]
+    site = sites.write_site(tmp_path, dump_records=records)
+    assert audits.check_dump_headers(spark, site).first().missing_columns == "PostId"
+    assert bag(loader.replay_quarantine(spark, site)) == bag(
+        ("Comments", 1, n, texts[n], "missing_column", False) for n in range(1, 5)
+    )
+
+
+def test_a_stopped_or_repeated_recovery_moves_each_record_once(spark, export, output, monkeypatch):
+    loaded = load_export(spark, export, output)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(loader, "run_together", write_then_fail)
+        loaded.recover_short_records()
+    assert_fully_loaded(loaded)
+    for _ in range(2):
+        loaded.recover_short_records()
+        short = loaded.table("posts").where("id = 14").select("title", "post_type_id")
+        assert rows_of(short) == [("short", None)]
+        assert bag(loaded.quarantine().select("record_number")) == bag([(2,), (1,)])
 
 
 def test_a_second_report_reuses_the_tables_and_replaces_the_results(spark, export, output, caplog):
@@ -156,7 +216,23 @@ def test_a_second_report_reuses_the_tables_and_replaces_the_results(spark, expor
     second = run_report(spark, export, output, ReportSettings(top_users=1))
     assert rows_of(second["top_users_by_question_views"]) == [(2, "Bo", 9)]
     assert files_in(f"{output}/tables") == tables
-    assert {path.name for path in Path(output).iterdir()} == {*second, "tables", "left_out"}
+    folders = {path.name for path in Path(output).iterdir()}
+    assert folders == {*second, "tables", "left_out", "history"}
+    for name, result in second.items():
+        published = spark.read.parquet(f"{output}/{name}")
+        expected = report.as_published(name, result)
+        assert (published.dtypes, bag(published)) == (expected.dtypes, bag(expected))
+    assert "post_id" not in spark.read.parquet(f"{output}/top_questions_by_comment_score").columns
+
+
+def test_a_report_that_fails_its_check_replaces_nothing(spark, export, output, monkeypatch):
+    settings = ReportSettings(top_users=1, periods=Periods(during=(2020,), after=()))
+    run_report(spark, export, output, settings, check=True)
+    rank = report.rank_users_by_question_views
+    monkeypatch.setattr(report, "rank_users_by_question_views", lambda *given: rank(*given[:2]))
+    with pytest.raises(ReportMismatch, match='question_views differs: only actual: {"id":1'):
+        run_report(spark, export, output, settings, check=True)
+    assert rows_of(spark.read.parquet(f"{output}/top_users_by_question_views")) == [(2, "Bo", 9)]
 
 
 @pytest.mark.parametrize("order", list(permutations(range(3))), ids=str)

@@ -124,6 +124,7 @@ EXPECTED = {
     tags.tag_pairs: tags_sql.TAG_PAIRS_SQL,
     tags.unanswered_questions_per_tag: tags_sql.UNANSWERED_QUESTIONS_PER_TAG_SQL,
     tags.period_votes_per_tag: tags_sql.PERIOD_VOTES_PER_TAG_SQL,
+    tags.question_view_outliers: tags_sql.QUESTION_VIEW_OUTLIERS_SQL,
     badges.badge_shares_per_year: badges_sql.BADGE_SHARES_PER_YEAR_SQL,
     badges.badge_activity_effect: badges_sql.BADGE_ACTIVITY_EFFECT_SQL,
     trends.monthly_site_activity: trends_sql.MONTHLY_SITE_ACTIVITY_SQL,
@@ -136,6 +137,8 @@ EXPECTED = {
     changes.post_version_history: changes_sql.POST_VERSION_HISTORY_SQL,
     changes.refresh_period_votes: report_sql.PERIOD_VOTE_COUNTS_SQL,
     full_report.full_report_from_dump: export_sql.FULL_REPORT_FROM_DUMP_SQL,
+    full_report.checked_report_from_dump: export_sql.CHECKED_REPORT_FROM_DUMP_SQL,
+    loader.replay_quarantine: export_sql.REPLAY_QUARANTINE_SQL,
     loader.load_dump: export_sql.LOAD_DUMP_SQL,
     loader.load_posts_from_dump: export_sql.LOAD_POSTS_FROM_DUMP_SQL,
     loader.resume_dump_load: export_sql.RESUME_DUMP_LOAD_SQL,

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from threadlens.catalog import find_jobs
 from threadlens.functions.forum import Periods
-from threadlens.ingest.full_report import report_order, run_report
+from threadlens.ingest.full_report import ReportMismatch, report_order, run_report
 from threadlens.ingest.loader import LoadedExport, load_export
 from threadlens.ingest.publish import publish_tables
 from threadlens.operators.compare import IncomparableColumns, diff_rows
@@ -82,6 +82,13 @@ def _load(options: argparse.Namespace) -> None:
     _show(load_export(build_session(), options.export_dir, options.output_dir).summary())
 
 
+def _recover(options: argparse.Namespace) -> None:
+    """Move the quarantined records that only lack trailing fields to their tables."""
+    loaded = LoadedExport(build_session(), options.loaded_dir)
+    loaded.recover_short_records()
+    _show(loaded.summary())
+
+
 def _publish(options: argparse.Namespace) -> None:
     """Write a loaded export as a new folder of tables, and show the ids left out of it."""
     _show(publish_tables(LoadedExport(build_session(), options.loaded_dir), options.data_dir))
@@ -96,7 +103,11 @@ def _report(options: argparse.Namespace) -> None:
         vote_types=tuple(options.vote_types),
         periods=Periods(tuple(options.during), tuple(options.after)),
     )
-    results = run_report(build_session(), options.export_dir, options.output_dir, settings)
+    folders = options.export_dir, options.output_dir
+    try:
+        results = run_report(build_session(), *folders, settings, options.check)
+    except ReportMismatch as difference:
+        raise SystemExit(str(difference)) from difference
     for name, rows in results.items():
         print(name)
         _show(rows.orderBy(*report_order(rows.columns)))
@@ -138,6 +149,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command("list", _list)
     command("load", _load, "export_dir", "output_dir")
+    command("recover", _recover, "loaded_dir")
     command("publish", _publish, "loaded_dir", "data_dir")
 
     report = command("report", _report, "export_dir", "output_dir")
@@ -147,6 +159,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--vote-types", type=int, nargs="+", default=DEFAULT_SETTINGS.vote_types)
     report.add_argument("--during", type=int, nargs="+", default=DEFAULT_SETTINGS.periods.during)
     report.add_argument("--after", type=int, nargs="*", default=DEFAULT_SETTINGS.periods.after)
+    report.add_argument("--check", action="store_true", help="confirm with SQL before publishing")
 
     run = command("run", _run, "job", "data_dir")
     sql = command("sql", _sql, "query_file", "data_dir")

@@ -16,7 +16,7 @@ MISSING = "NA"
 # Possessive quantifiers keep the JVM's matcher from recursing, however long the field.
 _QUOTED = '(?:"[^"]*+")++'
 _FIELD = rf'(?:{_QUOTED}|[^",\r\n]*+)'
-RECORD_PATTERN = f"{_FIELD}(?:,{_FIELD})*+"
+_RECORD = f"{_FIELD}(?:,{_FIELD})*+"
 
 _WHOLE_NUMBER = r"-?[0-9]+"
 _DECIMAL_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
@@ -45,7 +45,7 @@ def _matches(text: ColumnOrName, pattern: str) -> Column:
 
 def is_valid_record(record: ColumnOrName) -> Column:
     """True if the text is exactly one well-formed record."""
-    return _matches(record, RECORD_PATTERN)
+    return _matches(record, _RECORD)
 
 
 def raw_fields(record: ColumnOrName) -> Column:
@@ -53,11 +53,6 @@ def raw_fields(record: ColumnOrName) -> Column:
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_QUOTED}|[^,]*+),"), 1)
 
 
-def quote(text: ColumnOrName) -> Column:
-    """A text as one quoted field."""
-    return F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-
-
 def unquote(field: Column) -> Column:
     """The text that a raw field stands for."""
     inner = F.substring(field, 2, F.length(field) - 2)

@@ -1,6 +1,8 @@
 """What the jobs on the archived export return, in DuckDB SQL, without any files in between."""
 
-from threadlens.plans.report_sql import REPORT_SQL
+from threadlens.ingest.full_report import LONG_REPORT
+from threadlens.plans.report import DEFAULT_SETTINGS, ReportSettings
+from threadlens.plans.report_sql import analyses_sql
 from threadlens.schemas import REQUIRED_COLUMNS, export_name, schema_of
 
 _FIELD = r'("(?:[^"]|"")*"|[^",\r\n]*)'
@@ -15,7 +17,7 @@ _REQUIRED = ", ".join(
 _PARSED = f"""
 WITH required(table_name, column_name, kind) AS (VALUES {_REQUIRED}),
 split AS (
-    SELECT table_name, file_id, record_id,
+    SELECT table_name, file_id, record_id, csv_text,
            record_id = min(record_id) OVER (PARTITION BY table_name, file_id) AS is_header,
            CASE WHEN regexp_full_match(csv_text, '{_FIELD}(,{_FIELD})*')
                 THEN [if(f LIKE '"%', replace(f[2:-2], '""', '"'), f)
@@ -75,6 +77,18 @@ WHERE h.known
 GROUP BY ALL
 """
 
+REPLAY_QUARANTINE_SQL = f"""
+{_PARSED}
+SELECT table_name, file_id,
+       row_number() OVER (PARTITION BY table_name, file_id ORDER BY record_id) AS record_number,
+       csv_text, outcome AS reason,
+       outcome = 'malformed' AND csv_text <> '' AND len(fields) BETWEEN 1 AND len(names)
+           AS recovered
+FROM records
+WHERE known
+QUALIFY outcome <> 'loaded'
+"""
+
 CHECK_DUMP_HEADERS_SQL = f"""
 {_PARSED}
 SELECT table_name, file_id, len(h.names)::INT AS column_count, h.missing_columns,
@@ -127,7 +141,10 @@ GROUP BY 1, 2, 3, 4
 
 _UNIQUE_ID = "WHERE id IS NOT NULL QUALIFY count(*) OVER (PARTITION BY id) = 1"
 
-FULL_REPORT_FROM_DUMP_SQL = f"""
+
+def _overview(settings: ReportSettings) -> str:
+    analyses = analyses_sql(settings)
+    return f"""
 {_PARSED},
 posts AS (FROM ({_typed("posts")}) {_UNIQUE_ID}),
 users AS (FROM ({_typed("users")}) {_UNIQUE_ID}),
@@ -136,27 +153,36 @@ comments AS ({_typed("comments")}),
 votes AS ({_typed("votes")})
 SELECT 'posts_per_year' AS analysis,
        (row_number() OVER (ORDER BY year NULLS LAST))::INT AS position,
-       year AS label, total_number::DOUBLE AS amount
-FROM ({REPORT_SQL["posts_per_year"]})
+       year AS label, total_number::DOUBLE AS amount,
+       NULL::BIGINT AS before_votes, NULL::BIGINT AS after_votes
+FROM ({analyses["posts_per_year"]})
 UNION ALL
 SELECT 'top_users_by_question_views',
        (row_number() OVER (ORDER BY total_views DESC NULLS LAST, id))::INT,
-       display_name, total_views
-FROM ({REPORT_SQL["top_users_by_question_views"]})
+       display_name, total_views, NULL, NULL
+FROM ({analyses["top_users_by_question_views"]})
 UNION ALL
-SELECT 'top_badge_per_year', (row_number() OVER (ORDER BY year))::INT, name, max_percentage
-FROM ({REPORT_SQL["top_badge_per_year"]})
+SELECT 'top_badge_per_year', (row_number() OVER (ORDER BY year))::INT,
+       name, max_percentage, NULL, NULL
+FROM ({analyses["top_badge_per_year"]})
 UNION ALL
 SELECT 'top_questions_by_comment_score',
        (row_number() OVER (ORDER BY sum(c.score) DESC NULLS LAST, p.id))::INT AS position,
-       p.title, sum(c.score)
+       p.title, sum(c.score), NULL, NULL
 FROM posts p JOIN users u ON u.id = p.owner_user_id JOIN comments c ON c.post_id = p.id
 WHERE p.post_type_id = 1
 GROUP BY p.id, p.title
-QUALIFY position <= 10
+QUALIFY position <= {settings.top_questions}
 UNION ALL
 SELECT 'top_posts_by_period_votes',
        (row_number() OVER (ORDER BY during_covid_votes DESC, votes DESC, post_id))::INT,
-       title, during_covid_votes
-FROM ({REPORT_SQL["top_posts_by_period_votes"]})
+       title, during_covid_votes, before_covid_votes, after_covid_votes
+FROM ({analyses["top_posts_by_period_votes"]})
 """
+
+
+FULL_REPORT_FROM_DUMP_SQL = f"""
+SELECT analysis, position, label, amount FROM ({_overview(DEFAULT_SETTINGS)})
+"""
+
+CHECKED_REPORT_FROM_DUMP_SQL = f"SELECT *, true AS equivalent FROM ({_overview(LONG_REPORT)})"

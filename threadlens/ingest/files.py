@@ -7,20 +7,22 @@ or ``Posts/2023/07.csv.gz``. Each file has a header of its own.
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from threadlens.functions.csv_text import is_valid_record, quote
-from threadlens.ingest.lines import to_records
+from threadlens.functions.csv_text import is_valid_record
+from threadlens.ingest.lines import join_lines
 from threadlens.ingest.records import FILE_KEY, of_site_tables
 from threadlens.operators.columns import stack
 from threadlens.operators.joins import lookup
 from threadlens.schemas import SITE_TABLES, export_name
 from threadlens.session import session_settings
 from threadlens.sources.folders import folder_depth, literal_path
-from threadlens.sources.scratch import scratch_folder
+from threadlens.sources.scratch import materialize, scratch_folder
 
-_RECORDS = "table_name string, file_id long, record_id long, csv_text string"
+# A restored file's folder names its archived file, and how many data records of that come earlier.
+_RESTORED = r"^table_name=\w+/file=(-?[0-9]+)\.([0-9]+)/"
+_BYTE_ORDER_MARK = "\ufeff"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -46,20 +48,23 @@ def list_files(spark: SparkSession, export_dir: str) -> DataFrame:
 
 
 def read_records(spark: SparkSession, files: Sequence[Row]) -> DataFrame:
-    """The records of some listed files, numbered from 0 in each.
+    """The records of some listed files, as :func:`~threadlens.ingest.lines.join_lines` gives.
 
-    No file is held in memory. Bytes that are not UTF-8 become the replacement character.
+    No file is held in memory, and each is unzipped once. A byte-order mark at its very start only
+    names the encoding. Bytes that are not UTF-8 become the replacement character.
     """
     paths: dict[str, list[str]] = {}
     for file in files:
         paths.setdefault(file.table_name, []).append(literal_path(file.path))
     with _listing_in_one_wave(spark):
         scans = {table: spark.read.text(own, lineSep="\n") for table, own in paths.items()}
+    # A gzipped file is never split, so its lines get consecutive numbers.
+    line = F.monotonically_increasing_id().alias("line"), F.make_valid_utf8("value").alias("text")
     lines = stack(
-        scan.select(F.lit(table).alias("table_name"), _file_id(), F.make_valid_utf8("value"))
+        scan.select(F.lit(table).alias("table_name"), _file_id(), *line)
         for table, scan in scans.items()
     )
-    return lines.mapInArrow(to_records, _RECORDS)
+    return join_lines(materialize(lines, "export-lines"))
 
 
 def restore_files(
@@ -67,26 +72,28 @@ def restore_files(
 ) -> str:
     """Write archived records back out as a new folder of gzipped CSV files and return its path.
 
-    One task writes a gzipped file and one task reads it, so a file of more than
-    ``records_per_part`` records becomes several parts that each repeat its header.
+    One task writes a gzipped file and one task reads it, so a large file becomes consecutive parts
+    of fewer than twice ``records_per_part`` records, which each repeat its header. An invalid
+    record is written in hexadecimal, so that it can neither fall apart nor run into the next.
     """
     export_dir = export_dir or scratch_folder(records.sparkSession, "export")
-    records = of_site_tables(records)
-    files = records.groupBy(*FILE_KEY).agg(
-        F.min("record_id").alias("header_id"),
-        F.ceil(F.count("*") / records_per_part).alias("parts"),
-    )
-    parts = F.when(
-        F.col("record_id") == F.col("header_id"), F.sequence(F.lit(0), F.col("parts") - 1)
-    ).otherwise(F.array(F.pmod(F.xxhash64("record_id"), "parts")))
-    place = ["table_name", "file"]
+    stretch = F.expr(f"record_id div {records_per_part}")
+    records = of_site_tables(records).withColumn("stretch", stretch)
+    parts = materialize(_plan_parts(records, records_per_part), "export-parts")
+    placed = lookup(records, parts.drop("header"), [*FILE_KEY, "stretch"])
+    # Readers drop a byte-order mark, so a header that itself starts with one needs another.
+    header = F.regexp_replace("header", f"^{_BYTE_ORDER_MARK}", 2 * _BYTE_ORDER_MARK)
+    headers = parts.select(*FILE_KEY, "earlier", "header_id", header).distinct()
+    text, place = F.col("csv_text"), ["table_name", "file"]
+    escaped = F.concat(F.lit('?"'), F.hex(text), F.lit('"'))
     (
-        lookup(records, files, FILE_KEY)
-        .withColumn("part", F.explode(parts))
-        .withColumn("file", F.concat_ws(".", "file_id", "part"))
+        placed.where("record_id <> header_id")
+        .select(*FILE_KEY, "earlier", "record_id", "csv_text")
+        .union(headers)
+        .withColumn("file", F.concat_ws(".", "file_id", "earlier"))
         .repartition(*place)
         .sortWithinPartitions(*place, "record_id")
-        .select(*place, _as_one_record(F.col("csv_text")))
+        .select(*place, F.when(is_valid_record(text), text).otherwise(escaped))
         .write.partitionBy(*place)
         .option("maxRecordsPerFile", 0)
         .text(export_dir, compression="gzip", lineSep="\n")
@@ -94,9 +101,37 @@ def restore_files(
     return export_dir
 
 
-def restored_file_id(source_file: str = "source_file") -> Column:
-    """The archive's ``file_id`` of a file that :func:`restore_files` wrote."""
-    return F.regexp_extract(source_file, r"/file=(-?[0-9]+)\.", 1).cast("long")
+def restored_file_id() -> Column:
+    """The archive's ``file_id`` of a ``source_file`` that :func:`restore_files` wrote, or null."""
+    return F.regexp_extract("source_file", _RESTORED, 1).try_cast("long")
+
+
+def earlier_records() -> Column:
+    """How many data records of its archived file precede a ``source_file``; 0 for a whole file."""
+    return F.coalesce(F.regexp_extract("source_file", _RESTORED, 2).try_cast("long"), F.lit(0))
+
+
+def original_text(text: Column) -> Column:
+    """A record of a ``source_file``, with any escape by :func:`restore_files` undone."""
+    was_escaped = restored_file_id().isNotNull() & text.startswith('?"')
+    return F.when(was_escaped, F.unhex(F.btrim(text, F.lit('?"'))).cast("string")).otherwise(text)
+
+
+def _plan_parts(records: DataFrame, records_per_part: int) -> DataFrame:
+    """For each ``stretch`` of a file's ids, its header and its part's ``earlier`` records."""
+    stretches = records.groupBy(*FILE_KEY, "stretch").agg(
+        F.count("*").alias("records"), F.min(F.struct("record_id", "csv_text")).alias("first")
+    )
+    so_far = Window.partitionBy(*FILE_KEY).orderBy("stretch")
+    before = F.greatest(F.sum("records").over(so_far) - F.col("records") - 1, F.lit(0))
+    part = Window.partitionBy(*FILE_KEY, F.expr(f"before div {records_per_part}"))
+    return stretches.withColumns({"before": before, "first": F.min("first").over(so_far)}).select(
+        *FILE_KEY,
+        "stretch",
+        F.min("before").over(part).alias("earlier"),
+        F.col("first.record_id").alias("header_id"),
+        F.col("first.csv_text").alias("header"),
+    )
 
 
 def _listing_in_one_wave(spark: SparkSession) -> AbstractContextManager:
@@ -107,12 +142,3 @@ def _listing_in_one_wave(spark: SparkSession) -> AbstractContextManager:
 
 def _file_id() -> Column:
     return F.xxhash64("_metadata.file_path").alias("file_id")
-
-
-def _as_one_record(text: Column) -> Column:
-    """Put an invalid record on one line, quoted behind a ``?``.
-
-    It stays invalid, but can neither fall apart nor run into the next record.
-    """
-    one_line = F.replace(quote(text), F.lit("\n"), F.lit("\\n"))
-    return F.when(is_valid_record(text), text).otherwise(F.concat(F.lit("?"), one_line))

@@ -8,20 +8,31 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from threadlens.functions.forum import Periods
 from threadlens.ingest.files import restore_files
 from threadlens.ingest.loader import LoadedExport, load_export
 from threadlens.ingest.publish import find_bad_ids, sound_tables
 from threadlens.ingest.records import LOADED
 from threadlens.operators.columns import stack
-from threadlens.plans.report import DEFAULT_SETTINGS, ReportSettings, run_analyses
-from threadlens.schemas import SITE_TABLES, export_name
+from threadlens.plans.equivalence import check_report
+from threadlens.plans.report import DEFAULT_SETTINGS, ReportSettings, as_published, run_analyses
+from threadlens.schemas import DOWN_VOTE, SITE_TABLES, SPAM_VOTE, export_name
 from threadlens.session import run_together
-from threadlens.sources.scratch import scratch_folder
-from threadlens.sources.stored_table import StoredTable
+from threadlens.sources.folders import move_into
+from threadlens.sources.scratch import materialize, scratch_folder
 from threadlens.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
 
+# Longer rankings of down and spam votes, with the pandemic's two full years and the two after them.
+LONG_REPORT = ReportSettings(
+    top_users=50,
+    top_questions=50,
+    top_posts=50,
+    vote_types=(DOWN_VOTE, SPAM_VOTE),
+    periods=Periods(during=(2020, 2021), after=(2022, 2023)),
+)
+
 # The label and the amount by which the overview shows a row of each analysis.
 _HEADLINES = {
     "posts_per_year": ("year", "total_number"),
@@ -43,33 +54,44 @@ _SORT_KEYS = {
 }
 
 
+class ReportMismatch(RuntimeError):
+    """The two forms of an analysis gave different results."""
+
+
 def run_report(
     spark: SparkSession,
     export_dir: str,
     output_dir: str,
     settings: ReportSettings = DEFAULT_SETTINGS,
+    check: bool = False,
 ) -> dict[str, DataFrame]:
-    """Load an export, store the five analyses of it, and return them by name.
+    """Load an export, publish the five analyses of it, and return them by name.
 
-    ``output_dir`` gets ``tables``, which later runs reuse, and one folder per analysis, which they
-    replace. Posts and users whose id is null or repeated are left out and listed in ``left_out``.
+    ``output_dir`` gets ``tables``, which later runs reuse, and a plain Parquet folder per analysis,
+    which they replace; the replaced ones stay under ``history``. Posts and users whose id is null
+    or repeated are left out and listed in ``left_out``. With ``check``, these very results are
+    first compared with their SQL forms, and a difference ends the run with nothing replaced.
     """
     loaded = load_export(spark, export_dir, f"{output_dir}/tables")
-    run = uuid.uuid4().hex
-
-    def store(name: str, rows: DataFrame) -> DataFrame:
-        table = StoredTable(spark, f"{output_dir}/{name}", rows.schema)
-        table.replace(run, rows)
-        return table.read()
-
-    left_out = store("left_out", find_bad_ids(loaded))
-    analyses = run_analyses(sound_tables(loaded, left_out), settings)
-    *results, _ = run_together(
+    left_out = materialize(find_bad_ids(loaded), "left-out")
+    tables = sound_tables(loaded, left_out)
+    analyses = run_analyses(tables, settings)
+    *computed, _ = run_together(
         spark,
-        *(partial(store, name, rows) for name, rows in analyses.items()),
+        *(partial(materialize, rows, name) for name, rows in analyses.items()),
         partial(_log_omissions, loaded, left_out),
     )
-    return dict(zip(analyses, results))
+    results = dict(zip(analyses, computed))
+    verdicts = check_report(tables, settings, results).collect() if check else []
+    if failed := [verdict for verdict in verdicts if not verdict.equivalent]:
+        raise ReportMismatch("\n".join(f"{v.analysis} differs: {v.difference}" for v in failed))
+    # An analysis has a row per year or at most its limit of rows, so one ordered file holds it.
+    shown = {
+        name: as_published(name, rows.coalesce(1).sortWithinPartitions(*report_order(rows.columns)))
+        for name, rows in results.items()
+    }
+    _publish(spark, shown | {"left_out": left_out}, output_dir)
+    return results
 
 
 def report_order(columns: Collection[str]) -> list[Column]:
@@ -77,7 +99,7 @@ def report_order(columns: Collection[str]) -> list[Column]:
     return [direction(name) for name, direction in _SORT_KEYS.items() if name in columns]
 
 
-def overview(results: Mapping[str, DataFrame]) -> DataFrame:
+def overview(results: Mapping[str, DataFrame], *more: Column) -> DataFrame:
     """The five analyses as one list, each row numbered and shown by a label and an amount."""
     rows = stack(
         results[name].selectExpr(
@@ -87,7 +109,7 @@ def overview(results: Mapping[str, DataFrame]) -> DataFrame:
     )
     in_order = Window.partitionBy("analysis").orderBy(*report_order(rows.columns))
     position = F.row_number().over(in_order)
-    return rows.select("analysis", position.alias("position"), "label", "amount")
+    return rows.select("analysis", position.alias("position"), "label", "amount", *more)
 
 
 def full_report_from_dump(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +118,29 @@ def full_report_from_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     return overview(run_report(spark, export_dir, scratch_folder(spark, "report")))
 
 
+def checked_report_from_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A longer report on the archived export, published only once its SQL form has confirmed it."""
+    export_dir = restore_files(read_table(spark, data_dir, "dump_records"))
+    output_dir = scratch_folder(spark, "report")
+    return overview(
+        run_report(spark, export_dir, output_dir, LONG_REPORT, check=True),
+        F.col("before_covid_votes").alias("before_votes"),
+        F.col("after_covid_votes").alias("after_votes"),
+        # A run in which the forms differ has failed before this point.
+        F.lit(True).alias("equivalent"),
+    )
+
+
+def _publish(spark: SparkSession, results: Mapping[str, DataFrame], output_dir: str) -> None:
+    """Write all results aside, then swap each with its predecessor, which is kept."""
+    run = f"{output_dir}/history/{uuid.uuid4().hex}"
+    writes = (partial(rows.write.parquet, f"{run}/new/{name}") for name, rows in results.items())
+    run_together(spark, *writes)
+    for name in results:
+        move_into(spark, f"{output_dir}/{name}", f"{run}/replaced")
+        move_into(spark, f"{run}/new/{name}", output_dir)
+
+
 def _log_omissions(loaded: LoadedExport, left_out: DataFrame) -> None:
     omitted = loaded.quarantine().selectExpr("lower(table_name) AS table", "outcome", "1 AS rows")
     omitted = omitted.union(left_out.selectExpr("table_name", "'null or repeated id'", "rows"))

@@ -1,76 +1,63 @@
-"""Joining the lines of an export file back into records.
+"""Joining the lines of export files back into records, with built-in functions only.
 
-Whether a line starts a record depends on the lines before it, so this one step runs in Python,
-inside the task that unzips the file. Everything after it is done by Spark expressions.
+A line with an odd number of quotes opens a quoted field and the next such line closes it. If the
+two do not enclose a valid record, the first quote was stray and its line stands alone, so that one
+bad record cannot swallow the good ones after it. Whether they do can be told from each line by
+itself, so only a few flags per line are ever ordered, and only the lines of a record are gathered.
 """
 
-import re
-import sys
-from collections.abc import Iterable, Iterator
-from itertools import groupby, islice
-from operator import itemgetter
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-import pyarrow as pa
-from pyspark import cloudpickle
+from threadlens.functions.csv_text import is_valid_record
+from threadlens.ingest.records import FILE_KEY
+from threadlens.sources.scratch import materialize
 
-from threadlens.functions.csv_text import RECORD_PATTERN
 
-# The code travels with the job, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+def join_lines(lines: DataFrame) -> DataFrame:
+    """The records in some files' ``text`` lines, which may end in a carriage return.
 
-# A quote that is still open after this much text is taken to be a stray one.
-LONGEST_RECORD = 256 * 1024 * 1024
-
-_VALID_RECORD = re.compile(RECORD_PATTERN)
-_RECORDS_PER_BATCH = 5_000
-
-
-def join_lines(lines: Iterable[str], longest: int = LONGEST_RECORD) -> Iterator[str]:
-    """The records in one file's lines, which may end in a carriage return.
-
-    A line with an odd number of quotes opens a quoted field and the next such line closes it. If
-    the two do not enclose a valid record, the first quote was stray: the lines pass one by one, so
-    that a single bad record cannot swallow the good ones after it.
+    ``line`` numbers each file's lines without gaps. A record gets that of its first line as its
+    ``record_id`` and says how many ``lines`` it has, of which there may be any number.
     """
-    held: list[str] = []
-    size = 0
-    for line in lines:
-        odd = line.count('"') % 2
-        if not (held or odd):
-            yield line.removesuffix("\r")
-            continue
-        if held and odd:
-            record = "\n".join([*held, line]).removesuffix("\r")
-            if _VALID_RECORD.fullmatch(record):
-                yield record
-                held, size = [], 0
-                continue
-            yield from _one_by_one(held)
-            held, size = [], 0
-        held.append(line)
-        size += len(line) + 1
-        if size > longest:
-            yield from _one_by_one(held)
-            held, size = [], 0
-    yield from _one_by_one(held)
-
-
-def to_records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn (table_name, file_id, line) rows in file order into numbered records."""
-    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
-    for (table_name, file_id), lines in groupby(rows, key=itemgetter(0, 1)):
-        records, done = join_lines(map(itemgetter(2), lines)), 0
-        while texts := list(islice(records, _RECORDS_PER_BATCH)):
-            yield pa.record_batch(
-                {
-                    "table_name": pa.repeat(table_name, len(texts)),
-                    "file_id": pa.repeat(file_id, len(texts)),
-                    "record_id": pa.array(range(done, done + len(texts))),
-                    "csv_text": pa.array(texts),
-                }
-            )
-            done += len(texts)
-
-
-def _one_by_one(lines: list[str]) -> Iterator[str]:
-    return (line.removesuffix("\r") for line in lines)
+    numbers = F.explode(F.sequence("record_id", "last_line")).alias("line")
+    spans = _multi_line_records(lines).select(*FILE_KEY, "record_id", numbers)
+    members, place = materialize(spans, "joined-lines"), [*FILE_KEY, "line"]
+    in_order = F.sort_array(F.collect_list(F.struct("line", "text")))
+    joined = (
+        lines.join(members, place)
+        .groupBy(*FILE_KEY, "record_id")
+        .agg(F.array_join(in_order.text, "\n").alias("text"), F.count("*").alias("lines"))
+    )
+    alone = lines.join(members, place, "anti").select(*place, "text", F.lit(1))
+    text = F.col("text")
+    unended = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return joined.union(alone).withColumn("csv_text", unended).drop("text")
+
+
+def _multi_line_records(lines: DataFrame) -> DataFrame:
+    """The ``record_id`` and ``last_line`` of every record that has several lines."""
+    text, quote = F.col("text"), F.lit('"')
+    is_odd = (F.octet_length(text) - F.octet_length(F.replace(text, quote))) % 2 == 1
+
+    def is_valid(*parts: Column) -> Column:
+        return is_valid_record(F.concat(*parts))
+
+    # Any other line can lie inside a quoted field, and is no obstacle between two of these.
+    marks = lines.where(text.contains(quote) & (is_odd | ~is_valid(quote, text, quote))).select(
+        *FILE_KEY,
+        F.col("line").alias("last_line"),
+        (is_odd & is_valid(text, quote)).alias("opens"),
+        (is_odd & is_valid(quote, F.regexp_replace(text, r"\r\z", ""))).alias("closes"),
+    )
+    so_far = Window.partitionBy(*FILE_KEY).orderBy("last_line")
+    linked = marks.withColumns(
+        {
+            "mark": F.row_number().over(so_far),
+            "record_id": F.lag("last_line").over(so_far),
+            "fits": F.col("closes") & F.lag("opens", default=False).over(so_far),
+        }
+    )
+    # A line that closes one record cannot open the next, so every second fit in a row counts.
+    fits_in_a_row = F.col("mark") - F.max(F.when(~F.col("fits"), F.col("mark"))).over(so_far)
+    return linked.withColumn("ends_record", fits_in_a_row % 2 == 1).where("ends_record")

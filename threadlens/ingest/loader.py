@@ -1,24 +1,32 @@
 """Loading an export folder into typed tables, taking every file exactly once."""
 
-import math
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.ingest.files import list_files, read_records, restore_files, restored_file_id
+from threadlens.ingest.files import (
+    earlier_records,
+    list_files,
+    original_text,
+    read_records,
+    restore_files,
+    restored_file_id,
+)
 from threadlens.ingest.records import (
     FILE_KEY,
     LOADED,
+    MALFORMED,
     classify,
     describe_headers,
     split_records,
     typed_rows,
 )
 from threadlens.operators.columns import stack
+from threadlens.operators.running import scan_groups
 from threadlens.schemas import REQUIRED_COLUMNS, SITE_TABLES, export_name, schema_of
 from threadlens.session import run_together
 from threadlens.sources.scratch import materialize, scratch_folder
@@ -28,8 +36,10 @@ from threadlens.sources.tables import read_table
 _MANIFEST = "table_name string, source_file string, status string, missing_columns string"
 _QUARANTINE = (
     "table_name string, source_file string, record_number long, outcome string, reason string, "
-    "csv_text string"
+    "csv_text string, column_count int, positions array<long>"
 )
+_PLACE = ["source_file", "record_number"]
+_LINES_PER_PIECE = 2**20
 
 
 class LoadedExport:
@@ -43,6 +53,8 @@ class LoadedExport:
         self._spark = spark
         self._manifest = StoredTable(spark, f"{folder}/files", _MANIFEST)
         self._quarantine = StoredTable(spark, f"{folder}/quarantine", _QUARANTINE)
+        places = "source_file string, record_number long"
+        self._recovered = StoredTable(spark, f"{folder}/recovered", places)
         self._tables = {}
         for name in SITE_TABLES:
             schema = schema_of(name).add("source_file", "string")
@@ -56,9 +68,18 @@ class LoadedExport:
         """A typed table, each row with its ``source_file``."""
         return self._tables[name].written(self._manifest.labels())
 
+    def refusals(self) -> DataFrame:
+        """Every record that a load set aside, and whether it has been ``recovered`` since."""
+        finished = self._manifest.labels()
+        recovered = self._recovered.written(finished).withColumn("recovered", F.lit(True))
+        return self._quarantine.written(finished).join(recovered, _PLACE, "left").fillna(False)
+
     def quarantine(self) -> DataFrame:
-        """The records that were set aside, each with its ``reason`` and its text."""
-        return self._quarantine.written(self._manifest.labels())
+        """The records that are still set aside, each with its ``reason`` and its original text.
+
+        ``record_number`` is a record's place among the data records of its file, from 1.
+        """
+        return self.refusals().where("NOT recovered").drop("recovered")
 
     def outcomes(self) -> DataFrame:
         """The ``table_name``, ``source_file`` and ``outcome`` of every stored record."""
@@ -76,27 +97,57 @@ class LoadedExport:
 
     def add_files(self, files: Sequence[Row]) -> None:
         """Load one batch of listed files."""
-        # Unzipped once into Parquet, even a single huge file is typed by many tasks.
         split = materialize(split_records(read_records(self._spark, files)), "export-records")
         listed = self._spark.createDataFrame(pa.Table.from_pylist([f.asDict() for f in files]))
-        first_records = listed.drop("path").join(split.where("record_id = 0"), [*FILE_KEY], "left")
-        headers = materialize(describe_headers(first_records), "export-headers")
+        # One row for each file of the batch.
+        starts = F.broadcast(split.groupBy(*FILE_KEY).agg(F.min("record_id").alias("record_id")))
+        first_records = split.join(starts, [*FILE_KEY, "record_id"])
+        described = describe_headers(listed.drop("path").join(first_records, [*FILE_KEY], "left"))
+        headers = materialize(described.withColumnRenamed("lines", "header_lines"), "headers")
         classified = classify(split, headers)
-        batch = uuid.uuid4().hex
+        status = F.when(F.col("missing_columns") == "", LOADED).otherwise("refused").alias("status")
+        self._commit(
+            classified,
+            {file.table_name for file in files},
+            (self._quarantine, _refused_records(classified)),
+            headers.select("table_name", "source_file", status, "missing_columns"),
+        )
+
+    def recover_short_records(self) -> None:
+        """Move the quarantined records that only lack trailing fields to their typed tables.
+
+        The absent fields count as blank. Only the quarantine is read, and like a batch of files the
+        move counts once it is complete, so it can be stopped and repeated.
+        """
+        malformed = self.quarantine().where(f"outcome = '{MALFORMED}' AND csv_text <> ''")
+        lacking = F.col("column_count") - F.size("fields")
+        short = split_records(malformed).where(F.col("valid") & (lacking > 0))
+        filled = F.concat("fields", F.array_repeat(F.lit(""), lacking))
+        mended = short.withColumns({"fields": filled, "outcome": F.lit(LOADED)})
+        whole = materialize(mended, "recovered-records")
+        if tables := {name for (name,) in whole.select("table_name").distinct().collect()}:
+            moved = self._recovered, whole.select(_PLACE)
+            self._commit(whole, tables, moved, self.files().limit(0))
+
+    def _commit(
+        self,
+        classified: DataFrame,
+        tables: Collection[str],
+        note: tuple[StoredTable, DataFrame],
+        finished_files: DataFrame,
+    ) -> None:
+        """Write a batch's typed rows and what it notes in another table, then let them count."""
+        batch, (ledger, entries) = uuid.uuid4().hex, note
 
         def store_table(name: str) -> None:
             self._tables[name].add(batch, typed_rows(classified, name, "source_file"))
 
-        present = {file.table_name for file in files}
         run_together(
             self._spark,
-            partial(self._quarantine.add, batch, _refused_records(classified)),
-            *(partial(store_table, name) for name in SITE_TABLES if export_name(name) in present),
-        )
-        status = F.when(F.col("missing_columns") == "", LOADED).otherwise("refused").alias("status")
-        self._manifest.add(
-            batch, headers.select("table_name", "source_file", status, "missing_columns")
+            partial(ledger.add, batch, entries),
+            *(partial(store_table, name) for name in SITE_TABLES if export_name(name) in tables),
         )
+        self._manifest.add(batch, finished_files)
 
 
 def load_export(
@@ -111,16 +162,11 @@ def load_export(
     ``stop_after`` ends this run after that many files and leaves the rest to the next one.
     """
     loaded = LoadedExport(spark, output_dir)
-    files = list_files(spark, export_dir)
-    allowance = math.inf if stop_after is None else stop_after
-    while wanted := min(files_per_batch, allowance):
-        waiting = files.join(loaded.files(), "source_file", "anti")
-        batch = waiting.orderBy("source_file").take(wanted)
-        if batch:
-            loaded.add_files(batch)
-        if len(batch) < wanted:
-            break
-        allowance -= len(batch)
+    waiting = list_files(spark, export_dir).join(loaded.files(), "source_file", "anti")
+    # One row per file, as in the listing that Spark itself keeps for the scan.
+    files = waiting.toArrow().sort_by("source_file")[:stop_after]
+    for start in range(0, len(files), files_per_batch):
+        loaded.add_files([Row(**file) for file in files.slice(start, files_per_batch).to_pylist()])
     return loaded
 
 
@@ -155,6 +201,21 @@ def resume_dump_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the archived export, recover its short records, and account for every refused one."""
+    export_dir = restore_files(read_table(spark, data_dir, "dump_records"))
+    loaded = load_export(spark, export_dir, scratch_folder(spark, "loaded"))
+    loaded.recover_short_records()
+    return loaded.refusals().select(
+        "table_name",
+        restored_file_id().alias("file_id"),
+        "record_number",
+        "csv_text",
+        F.col("outcome").alias("reason"),
+        "recovered",
+    )
+
+
 def _refused_records(classified: DataFrame) -> DataFrame:
     miscount = F.format_string("%d fields under a header of %d", F.size("fields"), "column_count")
     reason = (
@@ -162,11 +223,20 @@ def _refused_records(classified: DataFrame) -> DataFrame:
         .when(F.col("valid"), miscount)
         .otherwise("invalid CSV")
     )
-    return classified.where(F.col("outcome") != LOADED).select(
+    text = original_text(F.array_join("fields", ",")).alias("csv_text")
+    refusal = F.struct("outcome", reason.alias("reason"), text, "column_count", "positions")
+    is_refused = F.col("outcome") != LOADED
+    # A record's number is that of its line, less the further lines of the records before it.
+    notable = classified.where(is_refused | (F.col("lines") > 1)).select(
         "table_name",
         "source_file",
-        F.col("record_id").alias("record_number"),
-        "outcome",
-        reason.alias("reason"),
-        F.array_join("fields", ",").alias("csv_text"),
+        F.expr("record_id - header_id - header_lines + 1 AS line"),
+        "lines",
+        F.when(is_refused, refusal).alias("refusal"),
+    )
+    piece, further = F.floor(F.col("line") / _LINES_PER_PIECE), {"further": F.col("lines") - 1}
+    counted = scan_groups(notable, ["source_file"], "line", piece, sums_before=further)
+    number = earlier_records() + F.col("line") - F.col("further")
+    return counted.where(F.isnotnull("refusal")).select(
+        "table_name", "source_file", number.alias("record_number"), "refusal.*"
     )
