@@ -41,7 +41,7 @@ def in_stream_order(pieces, sequence_length):
 def test_remembering_words_changes_no_id(name):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     encoder = Encoder(Path(tokenizer_file(name)).read_text("utf-8"))
-    pieces = [*"   \n\t\xa0 \x85\x1cé🙂1.'s", "the", "'ll", "<|endoftext|>"]
+    pieces = [*"   \n\t\xa0 \x85\x1cé🙂1.,!'s", "the", "'ll", "<|endoftext|>"]
 
     @given(st.lists(st.lists(st.sampled_from(pieces)).map("".join), min_size=1, max_size=4))
     @settings(deadline=None, max_examples=300)

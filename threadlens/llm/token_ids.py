@@ -12,6 +12,9 @@ from threadlens.llm.arrays import as_binary, flat_bytes
 
 ID_BYTES = 4
 
+_STOPS = "\n!,.:;?"
+_IS_STOP = np.isin(np.arange(256), list(_STOPS.encode()))
+_IS_LETTER = np.array([bytes([code]).isalpha() for code in range(256)])
 _REMEMBERED_BYTES = 160 * 2**20
 _ENTRY_BYTES = 130
 _ENCODED_AT_ONCE = 256
@@ -20,14 +23,14 @@ _ENCODED_AT_ONCE = 256
 class Encoder:
     """Encodes texts as the tokenizer does without added special tokens.
 
-    A byte-level tokenizer never merges across the space that begins a word. Texts are cut there,
-    and a worker remembers the ids of the pieces, up to 160 MB of them. Any other tokenizer is given
-    whole texts.
+    A byte-level tokenizer never merges across the edges of a word. Texts are cut there, and a
+    worker remembers the ids of the pieces, up to 160 MB of them. Any other tokenizer is given whole
+    texts.
     """
 
     def __init__(self, definition: str) -> None:
         self._definition = definition
-        self._splits_words = _splits_at_spaces(json.loads(definition))
+        self._splits_words = _splits_at_words(json.loads(definition))
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
 
@@ -37,12 +40,7 @@ class Encoder:
             ids, offsets = flat_bytes(pa.array(self._ids_of(texts.to_pylist()), pa.large_binary()))
             return ids.view("<u4"), offsets // ID_BYTES
         data, offsets = flat_bytes(texts)
-        # Beside a visible ASCII character, a space is surely at an end of its run of white space.
-        is_visible = (data > 0x20) & (data < 0x7F)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-2] = (data[1:-1] == 0x20) & (is_visible[:-2] | is_visible[2:])
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = _word_edges(data, offsets)
         pieces = as_binary(data, cuts).dictionary_encode()
         of_piece = pa.array(self._recall(pieces.dictionary), pa.large_binary())
         ids, ids_of = flat_bytes(of_piece.take(pieces.indices))
@@ -76,11 +74,23 @@ class Encoder:
         ]
 
 
-def _splits_at_spaces(definition: dict) -> bool:
-    """True if nothing in the tokenizer can reach across the start of a word."""
+def _word_edges(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Places where the tokenizer's own pattern splits, whatever lies further to either side."""
+    is_visible = (data > 0x20) & (data < 0x7F)
+    is_edge = np.zeros(len(data) + 1, bool)
+    # Beside a visible ASCII character, a space is surely at an end of its run of white space.
+    is_edge[1:-2] = (data[1:-1] == 0x20) & (is_visible[:-2] | is_visible[2:])
+    is_edge[2:-1] |= (data[1:-1] == 0x0A) & is_visible[:-2] & is_visible[2:]
+    is_edge[1:-1] |= _IS_LETTER[data[:-1]] & _IS_STOP[data[1:]]
+    is_edge[offsets] = True
+    return np.flatnonzero(is_edge)
+
+
+def _splits_at_words(definition: dict) -> bool:
+    """True if nothing in the tokenizer can reach across the edge of a word."""
     splitter = definition.get("pre_tokenizer") or {}
     reaches_across = any(
-        " " in token["content"] or token["lstrip"] or token["rstrip"]
+        set(token["content"]) & set(" " + _STOPS) or token["lstrip"] or token["rstrip"]
         for token in definition.get("added_tokens") or []
     )
     return (
