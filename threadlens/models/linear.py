@@ -72,7 +72,7 @@ def predict_amount(
 def _fit(
     learner: Predictor, training: DataFrame, label: Column, hash_width: int
 ) -> tuple[Callable[[DataFrame], DataFrame] | None, float | None]:
-    """A function that applies the fitted model, or none if the labels do not vary, and the mean label.
+    """The fitted model as a function, or none if the labels do not vary, and the mean label.
 
     A lasso penalty keeps only the features that stand two standard errors clear of noise.
     """
