@@ -22,6 +22,7 @@ from threadlens.llm.shingles import list_values, ordered_sets
 from threadlens.llm.signatures import prefix_signatures
 from threadlens.llm.tasks import map_groups, map_texts, split_groups, stored
 from threadlens.operators.joins import lookup
+from threadlens.operators.ranking import first_per_group
 
 _COHORT = ["pivot", "is_close"]
 _TILE = [*_COHORT, "tile"]
@@ -68,6 +69,23 @@ def near_duplicate_groups(
     return labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
+def one_of_each_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that have the least id of their group.
+
+    Of rows that repeat that id, the one with the first text stays; of rows without, one per text.
+    """
+    copies = stored(groups.where("doc_id <> component_id").select("doc_id"), "near-copies")
+    rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
+    repeated = stored(rows.groupBy("doc_id").count().where("count > 1"), "repeated-ids")
+    single, several = (
+        lookup(rows, repeated, ["doc_id"], how, match_nulls=True) for how in ("anti", "semi")
+    )
+    told_apart = several.withColumn("text", F.when(F.isnull("doc_id"), F.col("row.text")))
+    firsts = first_per_group(told_apart, ["doc_id", "text"], ["row.text"]).drop("text")
+    kept = lookup(single.union(firsts), copies, ["doc_id"], "anti", sample_from=rows)
+    return kept.select("row.*")
+
+
 def _distinct_sets(sets: DataFrame, threshold: Fraction, class_limits: np.ndarray) -> DataFrame:
     """One row per distinct set, under its least ``doc_id``, with its signatures and their rooms."""
     alike = ["n_shingles", "typicality", "shingles", "frequencies"]

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from threadlens.llm.arrays import flat_bytes, rows_as_lists, unfold
 from threadlens.llm.byte_gru import PADDING, ByteGru, cut_windows
-from threadlens.llm.tasks import map_texts, whole_text
+from threadlens.llm.tasks import map_texts, texts_to_score
 from threadlens.llm.training import descend, sample_excerpts
-from threadlens.operators.sizing import use_all_cores
 
 UNDETERMINED = "und"
 
@@ -81,22 +80,23 @@ def fit_language_model(
     return LanguageModel(tuple(languages), network)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, with_rows: bool = False) -> DataFrame:
     """The language of the whole ``text`` of each row, without a shuffle.
 
     Returns one row per input row, repeated or not: ``doc_id``, ``lang_pred``, its probability as
     ``score``, and ``probabilities`` by language. A tie goes to the first language by name. A text
-    that is null or has no letter is ``und``, with score 0 and null probabilities.
+    that is null or has no letter is ``und``, with score 0 and null probabilities. ``with_rows``
+    carries each input ``row`` along as a struct, so that a filter needs no join.
     """
-    texts = use_all_cores(docs.select(F.col("doc_id").cast("long"), whole_text()))
+    texts = texts_to_score(docs, with_rows)
     marked = texts.withColumn("has_letter", F.col("text").rlike(r"\p{L}"))
-    schema = "doc_id long, has_letter boolean, shares array<double>"
+    schema = f"{marked.drop('text').schema.toDDL()}, shares array<double>"
     pooled = map_texts(marked, partial(_pool_batch, model), schema)
     names, best = F.lit(list(model.languages)), F.array_max("shares")
     winner = F.element_at(names, F.array_position("shares", best).cast("int"))
     has_letter = F.col("has_letter")
     return pooled.select(
-        "doc_id",
+        *texts.drop("text").columns,
         F.when(has_letter, winner).otherwise(UNDETERMINED).alias("lang_pred"),
         F.when(has_letter & (winner != UNDETERMINED), best).otherwise(0.0).alias("score"),
         F.when(has_letter, F.map_from_arrays(names, "shares")).alias("probabilities"),

@@ -87,11 +87,16 @@ def mix_sources(
 
 
 def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
-    """The mixed corpus: each row of ``docs`` as many times as the mix takes its ``doc_id``."""
+    """The mixed corpus: each row of ``docs`` as many times as the mix takes its ``doc_id``.
+
+    The rows are dealt out by a hash, so that sources alternate and copies lie far apart.
+    """
     counts = mix.groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
     rows = docs.select("doc_id", F.struct("*").alias("row"))
     chosen = lookup(rows, stored(counts, "copies"), ["doc_id"], match_nulls=True)
-    return chosen.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    copies = chosen.withColumn("epoch", F.explode(F.sequence(F.lit(1), "copies")))
+    place = F.xxhash64("doc_id", "epoch")
+    return copies.repartition(place).sortWithinPartitions(place).select("row.*")
 
 
 def _targets(docs: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> DataFrame:

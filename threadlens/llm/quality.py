@@ -10,13 +10,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from threadlens.llm.arrays import as_lists, flat_bytes, run_offsets, sigmoid, unfold
 from threadlens.llm.line_features import FEATURE_COUNT, describe_lines
-from threadlens.llm.tasks import map_texts, whole_text
+from threadlens.llm.tasks import map_texts, texts_to_score
 from threadlens.llm.training import binary_labels, descend, sample_excerpts
-from threadlens.operators.sizing import use_all_cores
 
 _EXCERPT_CHARACTERS = 2000
 _PRIOR_VARIANCE = 1.5
@@ -103,15 +101,16 @@ def fit_quality_model(
     return QualityModel(weights, transitions)
 
 
-def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
+def score_quality(docs: DataFrame, model: QualityModel, with_rows: bool = False) -> DataFrame:
     """The quality of the whole ``text`` of each row, without a shuffle.
 
     Returns one row per input row, repeated or not: ``doc_id``, ``score`` and ``line_scores``, the
     chance that each line which is not blank is good. The score is their mean, weighted by the
-    lines' bytes. A null, empty or blank text has no lines and scores 0.
+    lines' bytes. A null, empty or blank text has no lines and scores 0. ``with_rows`` carries each
+    input ``row`` along as a struct, so that a filter needs no join.
     """
-    texts = use_all_cores(docs.select(F.col("doc_id").cast("long"), whole_text()))
-    schema = "doc_id long, score double, line_scores array<float>"
+    texts = texts_to_score(docs, with_rows)
+    schema = f"{texts.drop('text').schema.toDDL()}, score double, line_scores array<float>"
     return map_texts(texts, partial(_score_batch, model), schema)
 
 
@@ -130,13 +129,9 @@ def _score_batch(model: QualityModel, batch: pa.RecordBatch) -> pa.RecordBatch:
     good_bytes = np.bincount(lines.text, good * lines.length, len(batch))
     all_bytes = np.bincount(lines.text, lines.length, len(batch))
     lines_of = np.searchsorted(lines.text, np.arange(len(batch) + 1))
-    return pa.record_batch(
-        {
-            "doc_id": batch["doc_id"],
-            "score": good_bytes / np.maximum(all_bytes, 1),
-            "line_scores": as_lists(good.astype(np.float32), lines_of),
-        }
-    )
+    scores = pa.array(good_bytes / np.maximum(all_bytes, 1))
+    scored = batch.drop_columns("text").append_column("score", scores)
+    return scored.append_column("line_scores", as_lists(good.astype(np.float32), lines_of))
 
 
 def _passed_on(odds: np.ndarray, transitions: np.ndarray) -> np.ndarray:

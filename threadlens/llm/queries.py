@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from threadlens.llm.chat import rotate_perspectives
 from threadlens.llm.grid_join import near_duplicate_vectors
 from threadlens.llm.jaccard import near_duplicate_groups
-from threadlens.llm.language import fit_language_model, identify_languages
+from threadlens.llm.language import LanguageModel, fit_language_model, identify_languages
 from threadlens.llm.main_text import extract_main_text
 from threadlens.llm.mixing import measure_documents, mix_sources, repeating_weights
 from threadlens.llm.neighbours import build_index, nearest_neighbours
 from threadlens.llm.packing import pack_documents
-from threadlens.llm.quality import fit_quality_model, score_quality
+from threadlens.llm.quality import QualityModel, fit_quality_model, score_quality
 from threadlens.llm.toxicity import score_toxicity
 
 TOXIC_FROM = 0.5
@@ -39,7 +39,9 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, learned with a quarter of them held out."""
-    return judge_languages(read_corpus_table(spark, data_dir, "documents"))
+    docs = read_corpus_table(spark, data_dir, "documents")
+    found = identify_languages(docs, learn_languages(docs))
+    return found.select("doc_id", _in_fold(2, of=4).alias("held_out"), "lang_pred", "score")
 
 
 def dialogue_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +57,8 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How good each document is, learned with a quarter of the labels held out."""
     docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
-    return judge_quality(docs, labels)
+    scores = score_quality(docs, learn_quality(docs, labels))
+    return _with_decision(scores, _in_fold(2, of=4), GOOD_FROM)
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,18 +89,15 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_with_checksums(read_corpus_table(spark, data_dir, "documents")).drop("ids")
 
 
-def judge_languages(docs: DataFrame) -> DataFrame:
-    """Learn the languages from three quarters of the documents and name that of every one."""
-    held_out = _in_fold(2, of=4)
-    found = identify_languages(docs, fit_language_model(docs.where(~held_out)))
-    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+def learn_languages(docs: DataFrame) -> LanguageModel:
+    """Learn from the three quarters of the documents that are not held out."""
+    return fit_language_model(docs.where(~_in_fold(2, of=4)))
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Learn ``quality`` from three quarters of the labels and score every document."""
-    held_out = _in_fold(2, of=4)
-    known = labels.where(~held_out).selectExpr("doc_id", "quality AS label")
-    return _with_decision(score_quality(docs, fit_quality_model(docs, known)), held_out, GOOD_FROM)
+def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Learn ``quality`` from the three quarters of the labels that are not held out."""
+    known = labels.where(~_in_fold(2, of=4)).selectExpr("doc_id", "quality AS label")
+    return fit_quality_model(docs, known)
 
 
 def plan_mix(docs: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 import threadlens
 from threadlens.llm.arrays import runs
 from threadlens.operators.joins import lookup
+from threadlens.operators.sizing import use_all_cores
 from threadlens.session import session_settings
 from threadlens.sources.folders import write_file
 from threadlens.sources.scratch import materialize, scratch_folder
@@ -47,6 +48,12 @@ def whole_text(name: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit(""))).alias(name)
 
 
+def texts_to_score(docs: DataFrame, with_rows: bool = False) -> DataFrame:
+    """``doc_id`` and whole ``text``, and if wanted all the columns as one struct, ``row``."""
+    carried = [F.struct("*").alias("row")] if with_rows else []
+    return use_all_cores(docs.select(F.col("doc_id").cast("long"), whole_text(), *carried))
+
+
 def in_slices(batches: Iterable[pa.RecordBatch], text: str = "text") -> Batches:
     """Cut batches into slices of about ``SLICE_BYTES`` of text. A longer text stays whole."""
     for batch in batches:

@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from threadlens.llm.arrays import sigmoid
 from threadlens.llm.kneser_ney import CONTEXT_MASK, log_ratio_terms, spell, split_words
-from threadlens.llm.tasks import map_batches, map_texts, stored, whole_text
+from threadlens.llm.tasks import map_batches, map_texts, stored, texts_to_score
 from threadlens.llm.training import binary_labels, labelled_texts
 from threadlens.operators.joins import lookup
-from threadlens.operators.sizing import use_all_cores
 
 # Log-ratios per byte count in proportion up to about this size, and by their logarithm beyond it.
 _RATIO_SCALE = 0.01
@@ -51,7 +50,7 @@ def mean_log_ratios(docs: DataFrame, terms: DataFrame, max_broadcast_terms: int)
     A model of up to ``max_broadcast_terms`` terms, 16 bytes each, goes to the texts. A larger one
     is joined with their words. The results are the same.
     """
-    texts = use_all_cores(docs.select(F.col("doc_id").cast("long"), whole_text()))
+    texts = texts_to_score(docs)
     if terms.count() > max_broadcast_terms:
         return _ratios_by_join(texts, terms)
     table = terms.toArrow()

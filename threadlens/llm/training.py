@@ -44,10 +44,10 @@ def sample_excerpts(docs: DataFrame, labels: DataFrame, size: int, characters: i
     named = labels.select(F.col("doc_id").cast("long"), "label").dropna()
     counts = stored(named.groupBy("label").count(), "label-counts")
     draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 1)
-    by_turn = lookup(named, counts, ["label"]).orderBy(
-        draw.cast("double") * F.col("count"), "doc_id", "label"
-    )
-    chosen = stored(by_turn.limit(size), "sample")
+    # About the row's place among those of its label, so few rows have to be ranked.
+    turn = draw / 2.0**63 * F.col("count")
+    early = lookup(named, counts, ["label"]).where(turn <= size)
+    chosen = stored(early.orderBy(turn, "doc_id", "label").limit(size), "sample")
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(chosen), "doc_id")
     start = draw % F.greatest(F.length("text") - characters + 1, F.lit(1)) + 1
     excerpts = texts.withColumn("text", F.substring("text", start.cast("int"), characters))
