@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all
-that the one before it kept. All but the last return the columns that they were given. A filter
-decides by ``doc_id``, so rows that share an id, or have none, stay or go together.
+that the one before it kept. All but the last return the columns that they were given. The filters judge
+each row by its text alone, repeated rows then count as duplicates, and no documents give no pieces.
 """
 
 from collections.abc import Callable
@@ -11,34 +11,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.llm import queries
-from threadlens.llm.jaccard import near_duplicate_groups
+from threadlens.llm.jaccard import near_duplicate_groups, one_of_each_group
+from threadlens.llm.language import identify_languages
 from threadlens.llm.mixing import repeat_documents
+from threadlens.llm.quality import score_quality
 from threadlens.llm.tasks import stored
-from threadlens.operators.joins import lookup
-from threadlens.operators.ranking import first_per_group
 
 LEAST_LANGUAGE_SCORE = 0.4
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier trained on the folder's labels rejects, or are empty."""
-    scores = queries.judge_quality(docs, queries.read_corpus_table(spark, sf_dir, "labels"))
-    return _without(docs, scores.where("predicted = 0"))
+    model = queries.learn_quality(docs, queries.read_corpus_table(spark, sf_dir, "labels"))
+    scored = score_quality(docs, model, with_rows=True)
+    return scored.where(F.col("score") >= queries.GOOD_FROM).select("row.*")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents without a letter, and those in which no learned language stands out."""
-    scores = queries.judge_languages(docs)
-    return _without(docs, scores.where(F.col("score") < LEAST_LANGUAGE_SCORE))
+    scored = identify_languages(docs, queries.learn_languages(docs), with_rows=True)
+    return scored.where(F.col("score") >= LEAST_LANGUAGE_SCORE).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near duplicates, its least id; without id, one per text."""
-    groups = near_duplicate_groups(docs)
-    originals = _without(docs, groups.where("doc_id <> component_id"))
-    unnamed_text = F.when(F.col("doc_id").isNull(), F.col("text")).alias("unnamed_text")
-    rows = originals.select("doc_id", unnamed_text, F.struct("*").alias("row"))
-    return first_per_group(rows, ["doc_id", "unnamed_text"], ["row.text"]).select("row.*")
+    return one_of_each_group(docs, near_duplicate_groups(docs))
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,9 +63,3 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
-
-
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
-    ids = stored(rejected.select("doc_id"), "rejected")
-    return lookup(rows, ids, ["doc_id"], "anti", match_nulls=True).select("row.*")
