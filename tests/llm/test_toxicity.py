@@ -58,7 +58,9 @@ def test_log_ratios_match_the_textbook_by_broadcast_and_by_join(spark):
     expected = [*(textbook_log_ratio(examples, text) for text in texts), None]
     for max_broadcast_terms in (10**6, 0):
         found = mean_log_ratios(documents(spark, [*texts, "?!"]), terms, max_broadcast_terms)
-        assert [ratio for _, ratio in sorted(rows_of(found))] == pytest.approx(expected)
+        _, ratios, lengths = zip(*sorted(rows_of(found)))
+        assert list(ratios) == pytest.approx(expected)
+        assert lengths[1:] == (21, 14, 15, 3, 3, None)
 
 
 def test_held_out_documents_are_told_apart(spark, test_data):

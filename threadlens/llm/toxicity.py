@@ -33,19 +33,18 @@ def score_toxicity(
     ``labels`` has ``doc_id`` and a ``label``, 1 for toxic and 0 for ordinary; nulls and unknown ids
     are ignored. Returns one row per input row, repeated or not: ``doc_id``, ``log_ratio`` (toxic
     minus ordinary log-likelihood, per byte) and ``score``, the probability of label 1 that a
-    logistic curve through the labelled documents gives that ratio. A null or wordless text has
-    ratio 0 and score 0, and without a toxic example every text scores 0.
+    logistic curve through the labelled documents gives that ratio in a text of that length. A null
+    or wordless text has ratio 0 and score 0, and without a toxic example every text scores 0.
     """
     labels = binary_labels(labels)
     terms = log_ratio_terms(labelled_texts(docs, labels), discount, min_contrast, min_evidence)
     ratios = stored(mean_log_ratios(docs, terms, max_broadcast_terms), "toxicity")
-    signal = F.asinh(F.col("log_ratio") / _RATIO_SCALE)
-    score = _calibrated(signal, ratios.dropna().join(labels, "doc_id"))
-    return ratios.withColumn("score", score).fillna(0.0, ["log_ratio", "score"])
+    score = _calibrated(ratios.dropna().join(labels, "doc_id")).alias("score")
+    return ratios.select("doc_id", "log_ratio", score).fillna(0.0, ["log_ratio", "score"])
 
 
 def mean_log_ratios(docs: DataFrame, terms: DataFrame, max_broadcast_terms: int) -> DataFrame:
-    """Each row's ``doc_id`` and length-normalised ``log_ratio``, null if it has no word.
+    """Each row's ``doc_id``, ``log_ratio`` per symbol and ``length``; both null without words.
 
     A model of up to ``max_broadcast_terms`` terms, 16 bytes each, goes to the texts. A larger one
     is joined with their words. The results are the same.
@@ -56,7 +55,7 @@ def mean_log_ratios(docs: DataFrame, terms: DataFrame, max_broadcast_terms: int)
     table = terms.toArrow()
     model = pd.Series(table["term"].to_numpy(), table["key"].to_numpy())
     work = partial(_ratios_in_task, docs.sparkSession.sparkContext.broadcast(model))
-    return map_texts(texts, work, "doc_id long, log_ratio double")
+    return map_texts(texts, work, "doc_id long, log_ratio double, length double")
 
 
 def _ratios_in_task(model: Broadcast, batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -67,8 +66,9 @@ def _ratios_in_task(model: Broadcast, batch: pa.RecordBatch) -> pa.RecordBatch:
     of_word = np.bincount(word, terms[find(grams)] + terms[find(grams & CONTEXT_MASK)])
     totals = np.bincount(text, of_word[used], len(batch))
     lengths = np.bincount(text, np.bincount(word)[used], len(batch))
-    ratios = pa.array(totals / np.maximum(lengths, 1), mask=lengths == 0)
-    return pa.record_batch({"doc_id": batch["doc_id"], "log_ratio": ratios})
+    found = {"log_ratio": totals / np.maximum(lengths, 1), "length": lengths}
+    columns = {name: pa.array(found[name], pa.float64(), mask=lengths == 0) for name in found}
+    return pa.record_batch({"doc_id": batch["doc_id"], **columns})
 
 
 def _ratios_by_join(texts: DataFrame, terms: DataFrame) -> DataFrame:
@@ -76,10 +76,13 @@ def _ratios_by_join(texts: DataFrame, terms: DataFrame) -> DataFrame:
     uses = stored(map_texts(named, _list_words, "digest binary, word binary"), "word-uses")
     keys = map_batches(uses.select("word").distinct(), _list_keys, "word binary, key long")
     of_word = lookup(stored(keys, "word-keys"), terms, ["key"]).groupBy("word").sum("term")
-    ratio = F.sum(F.coalesce("sum(term)", F.lit(0.0))) / F.sum(F.length("word") + 1)
-    scored = lookup(uses, of_word, ["word"], "left")
-    of_text = scored.groupBy("digest").agg(ratio.alias("log_ratio"))
-    return lookup(named.drop("text"), of_text, ["digest"], "left").drop("digest")
+    symbols = F.sum(F.length("word") + 1).alias("symbols")
+    ratio = (F.sum(F.coalesce("sum(term)", F.lit(0.0))) / symbols).alias("log_ratio")
+    of_text = lookup(uses, of_word, ["word"], "left").groupBy("digest").agg(ratio, symbols)
+    # The sums run over all copies of a text.
+    counted = of_text.join(named.groupBy("digest").count(), "digest")
+    scored = lookup(named.drop("text"), counted, ["digest"], "left")
+    return scored.selectExpr("doc_id", "log_ratio", "symbols / count AS length")
 
 
 def _list_words(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -93,28 +96,32 @@ def _list_keys(batch: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({"word": batch["word"].take(np.tile(word, 2)), "key": keys})
 
 
-def _calibrated(signal: Column, labelled: DataFrame) -> Column:
-    """A logistic curve in the signal, fitted by Newton's method to a histogram of all the rows.
+def _calibrated(labelled: DataFrame) -> Column:
+    """A logistic curve, fitted by Newton's method to a histogram of all the rows.
 
-    The signal is a logarithm of a logarithm, so hundredths of it make at most a few thousand bins.
+    Its inputs are the ratio and how far chance moves that in so short a text. Both are logarithms
+    with a narrow range, which bounds the histogram.
     """
-    bins = labelled.groupBy(F.round(signal, 2)).agg(F.sum("label"), F.count("*")).collect()
-    values, toxic, totals = np.array(sorted(bins), float).reshape(-1, 3).T
+    signal = F.asinh(F.col("log_ratio") / _RATIO_SCALE)
+    noise = F.asinh(1 / (_RATIO_SCALE * F.sqrt("length")))
+    cells = labelled.groupBy(F.round(signal, 2), F.round(noise, 1))
+    bins = cells.agg(F.sum("label"), F.count("*")).collect()
+    *values, toxic, totals = np.array(sorted(bins), float).reshape(-1, 4).T
     if not toxic.any():
         return F.lit(0.0)
-    inputs, weights = np.stack([np.ones_like(values), values]), np.zeros(2)
+    inputs, weights = np.stack([np.ones_like(toxic), *values]), np.zeros(3)
 
     def loss(candidate: np.ndarray) -> float:
         odds = candidate @ inputs
         return totals @ np.logaddexp(0, odds) - toxic @ odds + _RIDGE / 2 * candidate @ candidate
 
-    step = np.ones(2)
+    step = np.ones(3)
     while np.abs(step).max() > 1e-6:
         chance = sigmoid(weights @ inputs)
-        curvature = (inputs * totals * chance * (1 - chance)) @ inputs.T + _RIDGE * np.eye(2)
+        curvature = (inputs * totals * chance * (1 - chance)) @ inputs.T + _RIDGE * np.eye(3)
         step = np.linalg.solve(curvature, inputs @ (totals * chance - toxic) + _RIDGE * weights)
         while loss(weights - step) > loss(weights):
             step /= 2
         weights -= step
-    intercept, slope = weights.tolist()
-    return 1 / (1 + F.exp(-(intercept + slope * signal)))
+    intercept, slope, caution = weights.tolist()
+    return 1 / (1 + F.exp(-(intercept + slope * signal + caution * noise)))
