@@ -25,12 +25,18 @@ Batches = Iterator[pa.RecordBatch]
 
 SLICE_BYTES = 4 * 2**20
 _ROW_BYTES = 64
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def supply_library(spark: SparkSession) -> None:
-    """Put this library on the executors' Python path, once per application."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Put this library on the executors' Python path, and keep the batches sent to it small.
+
+    Unless the session has a limit of its own, Spark buffers several copies of 64 MB for each task.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, SLICE_BYTES * 3 // 4)
     if spark.sparkContext in _supplied:
         return
     package, archive = Path(threadlens.__file__).parent, io.BytesIO()
@@ -64,7 +70,7 @@ def in_slices(batches: Iterable[pa.RecordBatch], text: str = "text") -> Batches:
 
 def map_partitions(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Turn the batches of each partition into other batches."""
-    supply_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(work, schema)
 
 
@@ -89,7 +95,7 @@ def map_groups(
     rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """Turn each group into a table. The caller sees to it that every group fits in a task."""
-    supply_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.groupBy(*keys).applyInArrow(lambda table: work(table), schema)
 
 

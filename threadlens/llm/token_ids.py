@@ -1,11 +1,12 @@
 """Token ids of texts from a ``tokenizers`` file, encoding each distinct word only once."""
 
 import json
+import struct
 from functools import cached_property
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from threadlens.llm.arrays import as_binary, flat_bytes
@@ -15,35 +16,33 @@ ID_BYTES = 4
 _STOPS = "\n!,.:;?"
 _IS_STOP = np.isin(np.arange(256), list(_STOPS.encode()))
 _IS_LETTER = np.array([bytes([code]).isalpha() for code in range(256)])
-_REMEMBERED_BYTES = 160 * 2**20
-_ENTRY_BYTES = 130
+_REMEMBERED_BYTES = 64 * 2**20
 _ENCODED_AT_ONCE = 256
+_ENCODED = pa.schema({"piece": pa.binary(), "ids": pa.large_binary()})
 
 
 class Encoder:
     """Encodes texts as the tokenizer does without added special tokens.
 
     A byte-level tokenizer never merges across the edges of a word. Texts are cut there, and a
-    worker remembers the ids of the pieces, up to 160 MB of them. Any other tokenizer is given whole
+    worker remembers the ids of the pieces, up to 64 MB of them. Any other tokenizer is given whole
     texts.
     """
 
     def __init__(self, definition: str) -> None:
         self._definition = definition
         self._splits_words = _splits_at_words(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._known: list[pa.RecordBatch] = []
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts that are not null, end to end, and the offsets that divide them."""
         if not self._splits_words:
-            ids, offsets = flat_bytes(pa.array(self._ids_of(texts.to_pylist()), pa.large_binary()))
+            ids, offsets = flat_bytes(self._ids_of(texts))
             return ids.view("<u4"), offsets // ID_BYTES
         data, offsets = flat_bytes(texts)
         cuts = _word_edges(data, offsets)
         pieces = as_binary(data, cuts).dictionary_encode()
-        of_piece = pa.array(self._recall(pieces.dictionary), pa.large_binary())
-        ids, ids_of = flat_bytes(of_piece.take(pieces.indices))
+        ids, ids_of = flat_bytes(self._recall(pieces.dictionary).take(pieces.indices))
         return ids.view("<u4"), ids_of[np.searchsorted(cuts, offsets)] // ID_BYTES
 
     @cached_property
@@ -53,25 +52,26 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
-    def _recall(self, distinct: pa.Array) -> list[bytes]:
-        if self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        pieces = distinct.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._known.get, pieces))
-        new = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(new, self._ids_of([pieces[place].decode() for place in new])):
-            found[place] = self._known[pieces[place]] = ids
-            self._known_bytes += len(pieces[place]) + len(ids) + _ENTRY_BYTES
-        return found
-
-    def _ids_of(self, texts: list[str]) -> list[bytes]:
-        encode = self._tokenizer.encode_batch_fast
-        bounds = pairwise([*range(0, len(texts), _ENCODED_AT_ONCE), len(texts)])
-        return [
-            np.array(encoding.ids, "<u4").tobytes()
-            for start, end in bounds
-            for encoding in encode(texts[start:end], add_special_tokens=False)
-        ]
+    def _recall(self, pieces: pa.Array) -> pa.Array:
+        """The ids of distinct pieces, of which only those not seen before are encoded."""
+        # The earliest batches hold the commonest words, so the latest give way.
+        while sum(batch.nbytes for batch in self._known) > _REMEMBERED_BYTES:
+            self._known.pop()
+        known = pa.Table.from_batches(self._known, _ENCODED)
+        seen = known.filter(pc.is_in(known["piece"], pieces))
+        new = pieces.filter(pc.invert(pc.is_in(pieces, seen["piece"].combine_chunks())))
+        self._known.append(pa.record_batch([new, self._ids_of(new)], _ENCODED))
+        found = pa.concat_batches([*seen.to_batches(), self._known[-1]])
+        return found["ids"].take(pc.index_in(pieces, found["piece"]))
+
+    def _ids_of(self, texts: pa.Array) -> pa.Array:
+        encode, strings = self._tokenizer.encode_batch_fast, texts.cast(pa.large_string())
+        packed = []
+        for start in range(0, len(texts), _ENCODED_AT_ONCE):
+            some = strings.slice(start, _ENCODED_AT_ONCE).to_numpy(zero_copy_only=False).tolist()
+            for encoding in encode(some, add_special_tokens=False):
+                packed.append(struct.pack(f"<{len(encoding)}I", *encoding.ids))
+        return pa.array(packed, pa.large_binary())
 
 
 def _word_edges(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
