@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from threadlens.functions.numbers import signed_log
 from threadlens.models.vocabulary import HASH_WIDTH, learn_vocabulary
 from threadlens.operators.joins import lookup
-from threadlens.sources.scratch import materialize_and_measure
+from threadlens.sources.scratch import materialize, materialize_and_measure
 
 logger = logging.getLogger(__name__)
 
@@ -95,7 +95,9 @@ def _fit(
     learner.setParams(
         regParam=penalty, elasticNetParam=1.0, maxIter=_MOST_ITERATIONS, tol=_TOLERANCE
     )
-    fitted = learner.fit(assembled(examples))
+    # Stored bare, the vectors spare every task of every iteration a copy of the vocabulary.
+    bare = assembled(examples).select("features", "label").withMetadata("features", {})
+    fitted = learner.fit(materialize(bare, "features"))
     if fitted.summary.totalIterations >= _MOST_ITERATIONS:
         logger.warning("the model has not converged after %d iterations", _MOST_ITERATIONS)
     return lambda rows: fitted.transform(assembled(rows)), labels["mean"]
