@@ -34,8 +34,11 @@ STORY = f"<p>{ONE}</p><p>{TWO}</p>"
         f"<title>{OTHER}</title><script>'<p>{OTHER}'</script><!-- {OTHER} --><div>{STORY}",
         f"<head><style>p{{}}</style><body><div>{STORY}<p hidden>x<p style='display: none'>y</div>",
         f"<div class=cookie-notice>{OTHER}</div>{'<div>' * 5000}{STORY}",
+        f"<div class=content-with-sidebar><div>{STORY}</div><div class=sidebar>{OTHER}</div></div>",
+        f"<article class='post has-comments'>{STORY}</article><div class=comments>{OTHER}</div>",
+        f"<form><div class=story>{STORY}</div><div class=footer>{OTHER}</div></form>",
     ],
-    ids=range(12),
+    ids=range(15),
 )
 def test_the_story_is_found_in_any_layout(page):
     assert main_text(page) == f"{ONE} {TWO}"

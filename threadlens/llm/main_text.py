@@ -25,7 +25,8 @@ _FURNITURE_NAMES = frozenset(
     navbar navigation newsletter notice pager pagination popup promo related replies reply share
     sharing sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
-_CONTENT_NAMES = frozenset("article body content entry main post story text".split())
+_STORY_NAMES = frozenset({"article", "main", "story"})
+_CONTENT_NAMES = _STORY_NAMES | {"body", "content", "entry", "post", "text"}
 _CONTENT_TAGS = frozenset({"article", "main"})
 # Blocks that are part of a flow of text. Their points go to the container around them.
 _PROSE_TAGS = HEADINGS | frozenset(
@@ -109,7 +110,7 @@ def main_text(html: str) -> str:
 
 def _furniture(elements: list[Element]) -> set[Element]:
     """The elements whose text never counts. A wrapper of the article is spared its name."""
-    in_article, wrappers = set(), set()
+    in_article, wrappers, around_story = set(), set(), set()
     for element in elements:
         if element.tag == "article" or element.parent in in_article:
             in_article.add(element)
@@ -117,6 +118,10 @@ def _furniture(elements: list[Element]) -> set[Element]:
         is_title = element.tag == "h1" and element in in_article
         if is_title or element in wrappers or element.tag in ("html", "body", "main"):
             wrappers.update((element, element.parent))
+        if element in around_story or element.tag == "article" or element.names & _STORY_NAMES:
+            around_story.add(element.parent)
+    # Some sites put the whole page in one form.
+    wrappers.update(element for element in around_story - {None} if element.tag == "form")
     dropped = set()
     for element in elements:
         is_unread = element.is_hidden or element.tag in _UNREAD_TAGS or element.parent in dropped

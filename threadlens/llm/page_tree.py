@@ -25,6 +25,8 @@ _ENDS = {
     "a": ({"a"}, set()),
 }
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Such a name tells what an element has or is about, not what it is.
+_DESCRIPTION = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -115,7 +117,7 @@ class _Reader(HTMLParser):
 
 def _describe(element: Element, attributes: dict[str, str | None]) -> None:
     named = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-    element.names = frozenset(word.lower() for word in _NAME_WORD.findall(named))
+    element.names = frozenset(map(str.lower, _NAME_WORD.findall(_DESCRIPTION.sub("", named))))
     element.in_link |= element.tag == "a" and "href" in attributes
     element.is_hidden = (
         "hidden" in attributes
