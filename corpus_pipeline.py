@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all
-that the one before it kept. All but the last return the columns that they were given. The filters judge
-each row by its text alone, repeated rows then count as duplicates, and no documents give no pieces.
+that the one before it kept. All but the last return the columns that they were given. The filters
+judge each row by its whole text alone, repeated rows then count as duplicates, and no documents
+give no pieces.
 """
 
 from collections.abc import Callable
