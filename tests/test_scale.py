@@ -16,6 +16,7 @@ from threadlens.operators.running import scan_groups
 from threadlens.operators.skew import SALT, find_hot_keys
 from threadlens.plans import ordering, report, tags
 from threadlens.session import session_settings
+from threadlens.sources.tables import read_tables
 from threadlens.streaming import posts
 from threadlens.streaming.feeds import Feed
 
@@ -141,6 +142,16 @@ def test_filters_reach_the_scans(spark, usual_site):
         assert pushed in plan_of(job(spark, usual_site))
 
 
+def test_commented_questions_are_ranked_without_texts_and_fetched_by_id(spark, usual_site):
+    comments, *tables = read_tables(spark, usual_site, "comments", "posts", "users")
+    plan = plan_of(report.pick_commented_questions(report.total_comment_scores(comments), *tables))
+    assert "TakeOrderedAndProject" in plan and not re.search(":string|rangepartitioning", plan)
+    assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan)
+    fetch = plan_of(report.top_questions_by_comment_score(spark, usual_site))
+    assert fetch.count("FileScan") == fetch.count("In(id, [") == 2
+    assert "hashpartitioning" not in fetch
+
+
 def test_the_top_badge_takes_one_scan_and_no_join_or_window(spark, usual_site):
     plan = plan_of(report.top_badge_per_year(spark, usual_site))
     assert plan.count("FileScan") == 1 and not re.search("Join|Window", plan)

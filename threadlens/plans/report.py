@@ -112,24 +112,40 @@ def comment_score_order() -> list[Column]:
     return [F.desc_nulls_last("comments_total_score"), F.asc("post_id")]
 
 
-def rank_commented_questions(
+def pick_commented_questions(
     totals: DataFrame, posts: DataFrame, users: DataFrame, k: int = DEFAULT_SETTINGS.top_questions
 ) -> DataFrame:
-    """Of per-post ``totals``, the ``k`` best questions with a known author, with their details."""
+    """The ``totals`` and ``owner_user_id`` of the ``k`` best questions with a known author.
+
+    No text is read. Only an author's own ``k`` best can win, so not even the most prolific one
+    sends more than that to the join with the users.
+    """
     order = comment_score_order()
-    questions = posts.where(is_question()).select(
-        F.col("id").alias("post_id"), "owner_user_id", "title", "comment_count", "view_count"
+    questions = posts.where(is_question()).selectExpr("id AS post_id", "owner_user_id")
+    shortlist = top_per_group(questions.join(totals, "post_id"), ["owner_user_id"], order, k)
+    known = shortlist.join(users.selectExpr("id AS owner_user_id"), "owner_user_id", "semi")
+    return top_rows(known.drop("position"), order, k)
+
+
+def rank_commented_questions(
+    totals: DataFrame, posts: DataFrame, users: DataFrame, k: int = DEFAULT_SETTINGS.top_questions
+) -> DataFrame:
+    """Of per-post ``totals``, the ``k`` best questions with a known author, with their details.
+
+    The ``k`` winners are found at once. Their ids then reach the scans as filters, so titles and
+    names are read only from the row groups that may hold a winner.
+    """
+    best = pick_commented_questions(totals, posts, users, k).toArrow()
+    post_ids, owners = (best[name].to_pylist() for name in ("post_id", "owner_user_id"))
+    questions = posts.where(is_question() & F.col("id").isin(post_ids)).selectExpr(
+        "id AS post_id", "owner_user_id", "title", "comment_count", "view_count"
     )
-    authors = users.select(
-        F.col("id").alias("owner_user_id"), "display_name", "reputation", "location"
+    authors = users.where(F.col("id").isin(owners)).selectExpr(
+        "id AS owner_user_id", "display_name", "reputation", "location"
     )
-    # Rank on ids alone and fetch the texts of just the k winners. Only an author's own k best can
-    # win, so not even the most prolific one sends more than that to the join with the users.
-    owned = questions.select("post_id", "owner_user_id").join(totals, "post_id")
-    shortlist = top_per_group(owned, ["owner_user_id"], order, k)
-    best = top_rows(shortlist.join(authors, "owner_user_id", "semi"), order, k)
-    winners = questions.join(F.broadcast(best.select(totals.columns)), "post_id")
-    return top_rows(authors.join(F.broadcast(winners), "owner_user_id"), order, k)
+    winners = posts.sparkSession.createDataFrame(best.drop_columns("owner_user_id"))
+    scored = questions.join(F.broadcast(winners), "post_id")
+    return top_rows(scored.join(F.broadcast(authors), "owner_user_id"), comment_score_order(), k)
 
 
 def rank_questions_by_comment_score(
