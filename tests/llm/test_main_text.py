@@ -44,6 +44,49 @@ def test_the_story_is_found_in_any_layout(page):
     assert main_text(page) == f"{ONE} {TWO}"
 
 
+TITLE = "<h1>The ferry</h1>"
+REMARKS = f"<p>{OTHER}</p>" * 6
+TITLED_PAGES = {
+    "names run together": f"""<div id=topnav>{OTHER}</div><div>{TITLE}{STORY}</div>
+        <ol class=commentlist><li>{REMARKS}</ol><div id=sitefooter>{OTHER}</div>
+        <div class=cookiebar>{OTHER}</div><div class=adbox>{OTHER}</div>""",
+    "a name that only sounds like furniture": f"<div class=commentary>{TITLE}{STORY}</div>",
+    "a long discussion": f"<div>{TITLE}{STORY}</div><div id=discussion>{REMARKS}</div>",
+    "unnamed comments as articles": f"""<article>{TITLE}{STORY}</article>
+        <section><article>{REMARKS}</article><article>{REMARKS}</article></section>""",
+    "comments nested in the article": f"""<article>{TITLE}{STORY}
+        <section><article>{REMARKS}</article></section></article>""",
+    "unnamed comments under their heading": f"""<main><div class=a1>{TITLE}{STORY}</div>
+        <div class=b2><h3>6 Comments</h3>{REMARKS}</div></main>""",
+    "an unnamed notice": f"<div class=x1>{OTHER}</div><div class=x2>{TITLE}{STORY}</div>",
+    "the site's own heading": f"<h1>Island news</h1><article>{TITLE}{STORY}</article>",
+    "a title in the post's header": f"""<header><h1>Island news</h1></header>
+        <div class=post><header>{TITLE}</header><div>{STORY}</div></div>""",
+    "a title in a box of its own": f"<div><div class=k1>{TITLE}</div><div class=k2>{STORY}</div>",
+    "a wrapper named after its sidebar": f"""<div class=sidebar-right>
+        <div class=content>{TITLE}{STORY}</div><div class=sidebar>{OTHER}</div></div>""",
+    "a story split by an advert": f"""<div class=k>{TITLE}<p>{ONE}</div>
+        <div class=z><a href=/buy>{OTHER}</a></div><div class=k><p>{TWO}</div>""",
+}
+
+
+@pytest.mark.parametrize("layout", TITLED_PAGES)
+def test_the_titled_story_is_told_from_what_surrounds_it(layout):
+    assert main_text(TITLED_PAGES[layout]) == f"The ferry {ONE} {TWO}"
+
+
+def test_sections_that_only_resemble_furniture_stay():
+    page = f"<article>{TITLE}<section id=discussion><h2>Comments on fares</h2>{STORY}</article>"
+    assert main_text(page) == f"The ferry Comments on fares {ONE} {TWO}"
+    chapters = f"<div class=k><h1>I</h1><p>{ONE}</div><div class=k><h1>II</h1>{STORY}</div>"
+    assert main_text(chapters) == f"I {ONE} II {ONE} {TWO}"
+
+
+def test_a_linked_cell_stays_in_its_table():
+    page = f"<article>{STORY}<table><tr><td><a href=/n>North</a><td>Twice a day</table></article>"
+    assert main_text(page) == f"{ONE} {TWO} North Twice a day"
+
+
 def test_short_blocks_inline_markup_and_references():
     page = """<article><h1>Caf&eacute;  &amp; bar</h1><p>un<b>believ</b>able&#33;<br>Yes&nbsp;
         <p><a href="/">A link</a><ul><li>a<li>&lt;b&gt;</ul></article>"""

@@ -8,30 +8,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadlens.llm.furniture import PAGE_TAGS, around, find_furniture
 from threadlens.llm.page_tree import HEADINGS, Element, Run, read_page
 from threadlens.llm.tasks import map_texts, whole_text
 from threadlens.operators.sizing import use_all_cores
 
-# Elements that show no prose, and elements that surround an article without being part of it.
-_UNREAD_TAGS = frozenset(
-    """audio button canvas head iframe noscript object script select style svg template textarea
-    title video""".split()
-)
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-# Words by which authors commonly name the furniture of a page, and its content.
-_FURNITURE_NAMES = frozenset(
-    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies footer header masthead menu modal nav
-    navbar navigation newsletter notice pager pagination popup promo related replies reply share
-    sharing sidebar social sponsor sponsored subscribe toolbar widget""".split()
-)
-_STORY_NAMES = frozenset({"article", "main", "story"})
-_CONTENT_NAMES = _STORY_NAMES | {"body", "content", "entry", "post", "text"}
+# Words by which authors commonly name the content of a page.
+_CONTENT_NAMES = frozenset("article body content entry main post story text".split())
 _CONTENT_TAGS = frozenset({"article", "main"})
 # Blocks that are part of a flow of text. Their points go to the container around them.
 _PROSE_TAGS = HEADINGS | frozenset(
     "address blockquote caption dd dl dt figcaption figure hgroup li ol p pre ul".split()
 )
+_ROW_TAGS = frozenset({"td", "th", "tr"})
 _COMMAS = ",،、，"
 _SHARE_BY_DISTANCE = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _CONTENT_TAG_POINTS, _CONTENT_NAME_POINTS = 25, 5
@@ -67,7 +56,7 @@ def main_text(html: str) -> str:
     share that falls with their distance, and each keeps the part of it that its text is not links.
     """
     elements, runs = read_page(html)
-    paragraphs = _paragraphs(runs, _furniture(elements))
+    paragraphs = _paragraphs(runs, find_furniture(elements, runs))
     if not paragraphs:
         return ""
     length, linked, points = Counter(), Counter(), Counter()
@@ -88,16 +77,26 @@ def main_text(html: str) -> str:
     if not scores[winner]:
         return ""
     best, enough = _whole_article(winner, length), _SIBLING_SHARE * scores[winner]
+    titled = around(block for block, *_ in paragraphs if block.tag == "h1")
+    earlier = set(elements[: elements.index(best)])
 
     def belongs(sibling: Element) -> bool:
+        """A story starts at its title, which may stand in a box of its own before the text."""
+        is_alike = (sibling.tag, sibling.classes) == (best.tag, best.classes)
+        if sibling in earlier and best in titled and not (is_alike and sibling in titled):
+            return False
+        if sibling in earlier and sibling in titled and best.parent.tag not in PAGE_TAGS:
+            return density[sibling] < _MOST_LINKS_IN_PROSE
         if best.tag in _CONTENT_TAGS:
             return sibling.tag in (best.tag, "h1") and density[sibling] < _MOST_LINKS_IN_PROSE
-        if sibling.tag in _PROSE_TAGS or (best.names and sibling.names == best.names):
+        if sibling.tag in _PROSE_TAGS or (best.classes and is_alike):
             return density[sibling] < _MOST_LINKS_IN_PROSE
         return scores.get(sibling, 0) >= enough
 
     def is_menu(element: Element) -> bool:
         """A lone link inside an article is part of its text; a box or list of links is not."""
+        if element.tag in _ROW_TAGS and best.tag in _CONTENT_TAGS:
+            return False
         is_box = element.tag in ("ol", "ul") or element.tag not in _PROSE_TAGS
         return (is_box or best.parent is None) and density.get(element, 0) > _MOST_LINKS_IN_BOX
 
@@ -108,29 +107,6 @@ def main_text(html: str) -> str:
     return " ".join(paragraph.text for paragraph in paragraphs if paragraph.block in kept)
 
 
-def _furniture(elements: list[Element]) -> set[Element]:
-    """The elements whose text never counts. A wrapper of the article is spared its name."""
-    in_article, wrappers, around_story = set(), set(), set()
-    for element in elements:
-        if element.tag == "article" or element.parent in in_article:
-            in_article.add(element)
-    for element in reversed(elements):
-        is_title = element.tag == "h1" and element in in_article
-        if is_title or element in wrappers or element.tag in ("html", "body", "main"):
-            wrappers.update((element, element.parent))
-        if element in around_story or element.tag == "article" or element.names & _STORY_NAMES:
-            around_story.add(element.parent)
-    # Some sites put the whole page in one form.
-    wrappers.update(element for element in around_story - {None} if element.tag == "form")
-    dropped = set()
-    for element in elements:
-        is_unread = element.is_hidden or element.tag in _UNREAD_TAGS or element.parent in dropped
-        is_around = element.tag in _FURNITURE_TAGS or element.names & _FURNITURE_NAMES
-        if is_unread or (is_around and element not in wrappers):
-            dropped.add(element)
-    return dropped
-
-
 def _paragraphs(runs: list[Run], dropped: set[Element]) -> list[_Paragraph]:
     paragraphs = []
     shown = (run for run in runs if run.element not in dropped)

@@ -37,6 +37,7 @@ class Element:
     tag: str
     parent: "Element | None" = None
     names: frozenset[str] = frozenset()
+    classes: str = ""
     is_hidden: bool = False
     in_link: bool = False
     enclosing_block: "Element | None" = None
@@ -118,6 +119,7 @@ class _Reader(HTMLParser):
 def _describe(element: Element, attributes: dict[str, str | None]) -> None:
     named = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
     element.names = frozenset(map(str.lower, _NAME_WORD.findall(_DESCRIPTION.sub("", named))))
+    element.classes = attributes.get("class") or ""
     element.in_link |= element.tag == "a" and "href" in attributes
     element.is_hidden = (
         "hidden" in attributes
