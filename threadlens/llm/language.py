@@ -19,7 +19,6 @@ _WINDOW_BYTES = 256
 _WINDOWS_AT_ONCE = 1024
 _TRAINING_BYTES = 48
 _TRAINING_WINDOWS = 64
-_EXCERPT_CHARACTERS = 512
 # ASCII letters and the bytes of all other scripts vote; digits, spaces and punctuation do not.
 _VOTES = np.array([code > 0x7F or chr(code).isalpha() for code in range(PADDING)] + [0], np.float32)
 
@@ -49,16 +48,21 @@ class LanguageModel:
 
 
 def fit_language_model(
-    docs: DataFrame, sample_size: int = 8000, hidden: int | None = None, steps: int = 250
+    docs: DataFrame,
+    sample_size: int = 8000,
+    hidden: int | None = None,
+    steps: int = 250,
+    excerpt_characters: int = 512,
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of at most ``sample_size`` documents.
 
-    The sample holds about as many 512-character excerpts of each language. Rows with a null
-    ``doc_id`` or ``lang``, or without text, teach nothing; a model without any example answers
-    ``und``. ``hidden`` is the size of each direction's state, by default two per language.
+    The sample holds about as many documents of each language, and ``excerpt_characters`` from a
+    random place in each. Rows with a null ``doc_id`` or ``lang``, or without text, teach nothing; a
+    model without any example answers ``und``. ``hidden`` is the size of each direction's state, by
+    default two per language.
     """
     labels = docs.select("doc_id", F.col("lang").cast("string").alias("label"))
-    sample = sample_excerpts(docs, labels, sample_size, _EXCERPT_CHARACTERS)
+    sample = sample_excerpts(docs, labels, sample_size, excerpt_characters)
     generator = np.random.default_rng(0)
     if not len(sample):
         return LanguageModel((UNDETERMINED,), ByteGru.random(1, 1, generator))

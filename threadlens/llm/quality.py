@@ -16,7 +16,6 @@ from threadlens.llm.line_features import FEATURE_COUNT, describe_lines
 from threadlens.llm.tasks import map_texts, texts_to_score
 from threadlens.llm.training import binary_labels, descend, sample_excerpts
 
-_EXCERPT_CHARACTERS = 2000
 _PRIOR_VARIANCE = 1.5
 _SPLICE_EVERY = 32
 
@@ -68,15 +67,19 @@ class QualityModel:
 
 
 def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, sample_size: int = 6000, steps: int = 250
+    docs: DataFrame,
+    labels: DataFrame,
+    sample_size: int = 6000,
+    steps: int = 250,
+    excerpt_characters: int = 2000,
 ) -> QualityModel:
-    """Learn by maximum likelihood from at most ``sample_size`` excerpts of 2,000 characters.
+    """Learn by maximum likelihood from at most ``sample_size`` excerpts of ``excerpt_characters``.
 
     ``docs`` has ``doc_id`` and ``text``; ``labels`` has ``doc_id`` and a ``label``, 1 for good and
     0 for bad, which every line of the document inherits. Some excerpts are chained to the next,
     so that the field also sees quality change between lines. Without examples every line is even.
     """
-    sample = sample_excerpts(docs, binary_labels(labels), sample_size, _EXCERPT_CHARACTERS)
+    sample = sample_excerpts(docs, binary_labels(labels), sample_size, excerpt_characters)
     lines = describe_lines(*flat_bytes(sample["text"]))
     weights, transitions = np.zeros(3 * FEATURE_COUNT + 2, np.float32), np.zeros((2, 2))
     if not len(lines.text):
