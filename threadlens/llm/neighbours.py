@@ -2,7 +2,8 @@
 
 Neither the queries nor the vectors are broadcast. Lists are cut into shards and the queries that
 probe a list into parties, and a task scans one shard for one party. Lists are probed in waves, the
-most promising first, so that each wave starts from the k-th best score of the earlier ones.
+most promising first, so that each wave starts from the k-th best score of the earlier ones. Vectors
+travel as they were given and the task rotates them, which costs less than sending both forms.
 """
 
 import logging
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.llm.arrays import as_lists, offsets_of, rows_as_lists
+from threadlens.llm.arrays import as_lists, offsets_of
 from threadlens.llm.dimension_scan import Matches, Vectors, scan
 from threadlens.llm.tasks import Batches, map_partitions, stored
 from threadlens.llm.vectors import as_matrix, one_vector_per_id, unit_rows, usual_length
@@ -33,7 +34,7 @@ _WAVE_GROWTH = 8
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Every usable vector with its rotation and its list; the lists' centres and sizes."""
+    """Every usable vector with its list; a random rotation; the lists' centres and sizes."""
 
     rows: DataFrame
     rotation: np.ndarray
@@ -61,11 +62,10 @@ def build_index(
 
     def place(batches: Batches) -> Batches:
         for batch in _in_small_batches(batches):
-            matrix = as_matrix(batch["vector"])
-            rotated = batch.append_column("rotated", rows_as_lists(matrix @ rotation))
-            yield rotated.append_column("list", pa.array((matrix @ centres.T).argmax(axis=1)))
+            nearest = (as_matrix(batch["vector"]) @ centres.T).argmax(axis=1)
+            yield batch.append_column("list", pa.array(nearest))
 
-    schema = f"{vectors.schema.toDDL()}, rotated array<double>, list long"
+    schema = f"{vectors.schema.toDDL()}, list long"
     rows = stored(map_partitions(vectors, place, schema), "vector-index")
     return VectorIndex(rows, rotation, centres, _rows_per_list(rows, len(centres)))
 
@@ -93,13 +93,14 @@ def nearest_neighbours(
     usable = one_vector_per_id(queries).where(F.array_size("vector") == len(index.rotation))
     usable = stored(usable, "queries")
     probes = _probes_needed(index, usable, k, recall, trial_queries)
-    route = partial(_route, index.rotation, index.centres, index.sizes, probes, k)
-    schema = f"{usable.schema.toDDL()}, rotated array<double>, lists array<long>"
+    route = partial(_route, index.centres, index.sizes, probes, k)
+    schema = f"{usable.schema.toDDL()}, lists array<long>"
     routed = stored(map_partitions(usable, route, schema), "routes")
     longest = routed.agg(F.max(F.size("lists"))).first()[0] or 1
+    rotation = index.rotation
 
     def work(asking: pa.Table, listed: pa.Table) -> pa.Table:
-        return _scan_shard(asking, listed, k, block_columns, margin)
+        return _scan_shard(asking, listed, rotation, k, block_columns, margin)
 
     best = routed.sparkSession.createDataFrame([], f"{_MATCHES}, rank int").limit(0)
     done = 0
@@ -167,12 +168,7 @@ def _probing_order(queries: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def _route(
-    rotation: np.ndarray,
-    centres: np.ndarray,
-    sizes: np.ndarray,
-    probes: int,
-    k: int,
-    batches: Batches,
+    centres: np.ndarray, sizes: np.ndarray, probes: int, k: int, batches: Batches
 ) -> Batches:
     """Give each query its lists, and more of them if those hold too few vectors."""
     for batch in _in_small_batches(batches):
@@ -181,8 +177,7 @@ def _route(
         held_before = np.cumsum(sizes[order], axis=1) - sizes[order]
         wanted = ((np.arange(len(sizes)) < probes) | (held_before <= k)) & (sizes[order] > 0)
         lists = as_lists(order[wanted], offsets_of(wanted.sum(axis=1)))
-        rotated = batch.append_column("rotated", rows_as_lists(matrix @ rotation))
-        yield rotated.append_column("lists", lists)
+        yield batch.append_column("lists", lists)
 
 
 def _rows_per_list(rows: DataFrame, lists: int) -> np.ndarray:
@@ -205,14 +200,11 @@ def _dealt(
 
 
 def _scan_shard(
-    asking: pa.Table, listed: pa.Table, k: int, columns: int, margin: float
+    asking: pa.Table, listed: pa.Table, rotation: np.ndarray, k: int, columns: int, margin: float
 ) -> pa.Table:
     found = [_as_rows(np.zeros(0, np.int64), Matches())]
     if len(asking) and len(listed):
-        queries, candidates = (
-            Vectors(side["vec_id"].to_numpy(), *map(as_matrix, (side["vector"], side["rotated"])))
-            for side in (asking, listed)
-        )
+        queries, candidates = _rotated(asking, rotation), _rotated(listed, rotation)
         floors = asking["floor"].fill_null(-math.inf).to_numpy()
         for start in range(0, len(asking), _QUERIES_AT_ONCE):
             some = slice(start, start + _QUERIES_AT_ONCE)
@@ -221,6 +213,11 @@ def _scan_shard(
     return pa.Table.from_batches(found)
 
 
+def _rotated(rows: pa.Table, rotation: np.ndarray) -> Vectors:
+    matrix = as_matrix(rows["vector"])
+    return Vectors(rows["vec_id"].to_numpy(), matrix, matrix @ rotation)
+
+
 def _as_rows(query_ids: np.ndarray, matches: Matches) -> pa.RecordBatch:
     columns = [query_ids[matches.query], matches.vec_id, matches.score]
     return pa.record_batch(columns, ["query_id", "vec_id", "score"])
