@@ -2,6 +2,7 @@
 
 import html
 import re
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -82,6 +83,36 @@ def test_sections_that_only_resemble_furniture_stay():
     assert main_text(chapters) == f"I {ONE} II {ONE} {TWO}"
 
 
+def test_anchored_headings_and_highlighted_code_stay():
+    page = f"""<article><h2 id=the-menu>The menu</h2>{STORY}<h3 id=ad-1>Buy a boat</h3>
+        <pre>fare = 2 <span class=hljs-comment># each way</span></pre><span class=ad>Buy</span>
+        <h2 id=comments>3 Comments</h2></article>"""
+    assert main_text(page) == f"The menu {ONE} {TWO} fare = 2 # each way"
+
+
+@pytest.mark.parametrize(
+    ("end", "text"),
+    [("<a href='/x", ""), ("<!-- a <b>note", ""), ("</p", ""), ("1 <", " 1 <"), ("R&D", " R&D")],
+)
+def test_a_page_that_is_cut_off_shows_no_markup(end, text):
+    assert main_text(f"<article>{STORY}<p>{end}") == f"{ONE} {TWO}{text}"
+
+
+DEEP_PAGES = {
+    "quotations": lambda depth: "<blockquote>word " * depth,
+    "lists": lambda depth: "<ul><li>word " * depth,
+    "cells in unclosed tags": lambda depth: f"<td><table>{'<b>' * depth}{'<td>word</td>' * depth}",
+    "unfinished tags": lambda depth: "word " * depth + "<a " * depth,
+}
+
+
+@pytest.mark.parametrize("layout", DEEP_PAGES)
+def test_time_does_not_grow_with_the_square_of_the_depth(layout):
+    start = time.process_time()
+    assert main_text(DEEP_PAGES[layout](30_000)) == " ".join(["word"] * 30_000)
+    assert time.process_time() - start < 15
+
+
 def test_a_linked_cell_stays_in_its_table():
     page = f"<article>{STORY}<table><tr><td><a href=/n>North</a><td>Twice a day</table></article>"
     assert main_text(page) == f"{ONE} {TWO} North Twice a day"

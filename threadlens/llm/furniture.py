@@ -40,6 +40,7 @@ _ANNOUNCEMENT = re.compile(
 def find_furniture(elements: list[Element], runs: list[Run]) -> set[Element]:
     """The elements whose text never counts. A wrapper of the story is spared its name."""
     named = {element for element in elements if _is_named_as_furniture(element)}
+    named -= {run.element for run in runs if run.element in named and _is_anchored_heading(run)}
     in_header = _within(elements, lambda e: e in named and _is_header(e))
     in_story = _within(elements, lambda e: _is_story(e) and e.parent not in in_header)
     named.update(e for e in elements if e.names & _BESIDE_STORY_NAMES and e not in in_story)
@@ -84,6 +85,14 @@ def _is_named_as_furniture(element: Element) -> bool:
     )
 
 
+def _is_anchored_heading(run: Run) -> bool:
+    """A heading's id often just repeats its words, so that links can point at it."""
+    heading = run.element
+    if heading.tag not in HEADINGS or heading.classes or _ANNOUNCEMENT.fullmatch(run.text):
+        return False
+    return heading.names <= set(re.findall("[a-z]+", run.text.lower()))
+
+
 def _is_header(element: Element) -> bool:
     return element.tag == "header" or "header" in element.names
 

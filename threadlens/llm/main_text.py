@@ -60,11 +60,12 @@ def main_text(html: str) -> str:
     if not paragraphs:
         return ""
     length, linked, points = Counter(), Counter(), Counter()
+    containers = _containers(elements)
     for block, text, in_links in paragraphs:
         length[block] += len(text)
         linked[block] += in_links
         earned = 1 + sum(map(text.count, _COMMAS)) + min(len(text) / 100, 3)
-        for container, share in zip(_containers(block), _SHARE_BY_DISTANCE):
+        for container, share in zip(containers[block], _SHARE_BY_DISTANCE):
             points[container] += earned * share
     for element in reversed(elements[1:]):
         if element in length:
@@ -119,13 +120,13 @@ def _paragraphs(runs: list[Run], dropped: set[Element]) -> list[_Paragraph]:
     return paragraphs
 
 
-def _containers(block: Element) -> list[Element]:
-    """The nearest blocks around a paragraph that are more than a flow of text."""
-    found, element = [], block
-    while element and len(found) < len(_SHARE_BY_DISTANCE):
-        if element.tag not in _PROSE_TAGS:
-            found.append(element)
-        element = element.parent and element.parent.block
+def _containers(elements: list[Element]) -> dict[Element, tuple[Element, ...]]:
+    """For each element, the nearest blocks from it outwards that are more than a flow of text."""
+    found = {}
+    for element in elements:
+        outer = found.get(element.parent, ())
+        is_container = element.block is element and element.tag not in _PROSE_TAGS
+        found[element] = (element, *outer)[: len(_SHARE_BY_DISTANCE)] if is_container else outer
     return found
 
 

@@ -1,7 +1,8 @@
 """A forgiving reading of HTML as a tree of elements and the runs of text inside them."""
 
 import re
-from collections import Counter
+from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -13,6 +14,7 @@ _BLOCKS = HEADINGS | frozenset(
     figcaption figure footer form header hgroup hr html legend li main menu nav ol p pre section
     summary table tbody td tfoot th thead tr ul""".split()
 )
+_CODE = frozenset({"code", "pre"})
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # An element whose end tag is optional: the tags that it ends, and those that shield them from it.
 _ENDS = {
@@ -57,11 +59,14 @@ class Run(NamedTuple):
 
 
 def read_page(html: str) -> tuple[list[Element], list[Run]]:
-    """The elements, each after its parent and the root first, and the runs in page order."""
+    """The elements, each after its parent and the root first, and the runs in page order.
+
+    As in a browser, a tag or comment that the page's end cuts off is not text.
+    """
     reader = _Reader()
-    # The standard parser refuses some marked sections, which browsers treat as comments.
-    reader.feed(html.replace("<![", "<! ["))
-    reader.close()
+    # The standard parser refuses some marked sections, which browsers treat as comments. The space
+    # makes it give up the last text, whereas closing it would turn unfinished markup into text.
+    reader.feed(html.replace("<![", "<! [") + " ")
     return reader.elements, reader.runs
 
 
@@ -71,7 +76,7 @@ class _Reader(HTMLParser):
         self.elements = [Element("html")]
         self.runs: list[Run] = []
         self._open = [self.elements[0]]
-        self._open_tags: Counter[str] = Counter()
+        self._depths: defaultdict[str, list[int]] = defaultdict(list)
         self._paragraph = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -89,9 +94,12 @@ class _Reader(HTMLParser):
         element.enclosing_block = None if tag in _BLOCKS else parent.block
         if attrs:
             _describe(element, dict(attrs))
+            # In a listing, a class such as "comment" names a kind of token.
+            if tag not in _BLOCKS and (tag in _CODE or self._innermost(_CODE)):
+                element.names = frozenset()
         self.elements.append(element)
+        self._depths[tag].append(len(self._open))
         self._open.append(element)
-        self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         self._paragraph += tag in _BLOCKS
@@ -101,17 +109,17 @@ class _Reader(HTMLParser):
     def handle_data(self, data: str) -> None:
         self.runs.append(Run(self._open[-1], self._paragraph, data))
 
-    def _end(self, tags: set[str] | frozenset[str], shields: set[str] = frozenset()) -> None:
+    def _innermost(self, tags: Iterable[str]) -> int:
+        """The depth of the innermost open element with one of the tags; 0 if there is none."""
+        return max([depths[-1] for tag in tags if (depths := self._depths[tag])], default=0)
+
+    def _end(self, tags: Iterable[str], shields: Iterable[str] = ()) -> None:
         """End the innermost open element with one of the tags, and everything inside it."""
-        if not any(self._open_tags[tag] for tag in tags):
+        depth = self._innermost(tags)
+        if not depth or (shields and depth < self._innermost(shields)):
             return
-        depth = len(self._open) - 1
-        while self._open[depth].tag not in tags:
-            if self._open[depth].tag in shields:
-                return
-            depth -= 1
         for element in self._open[depth:]:
-            self._open_tags[element.tag] -= 1
+            self._depths[element.tag].pop()
             self._paragraph += element.tag in _BLOCKS
         del self._open[depth:]
 
