@@ -33,6 +33,30 @@ def test_forward_backward_matches_the_sum_over_all_labellings():
     assert expected_counts == pytest.approx(counts / total)
 
 
+@pytest.mark.parametrize("lines", [0, 1, 2, 1023, 5001])
+def test_long_chains_with_extreme_odds_match_the_line_by_line_recursion(lines):
+    generator = np.random.default_rng(lines)
+    numbers = np.sort(generator.integers(3, size=lines))
+    odds = generator.normal(size=lines) * generator.choice([1, 5, 1000], lines)
+    transitions = np.array([[4.0, -5.0], [-3.0, 6.0]])
+    forward, backward = np.outer(odds, [0, 1]), np.outer(odds, [0, 1])
+    followers = [line for line in range(1, lines) if numbers[line] == numbers[line - 1]]
+    for line in followers:
+        forward[line] += np.logaddexp.reduce(forward[line - 1] + transitions.T, axis=1)
+    for line in reversed(followers):
+        backward[line - 1] += np.logaddexp.reduce(backward[line] + transitions, axis=1)
+    expected = np.exp(-np.logaddexp(0, (forward + backward) @ [1, -1] + odds))
+    assert Chains(numbers).marginals(odds, transitions)[0] == pytest.approx(expected, abs=1e-7)
+
+
+def test_odds_are_the_weighted_features_of_a_line_and_its_neighbours():
+    generator = np.random.default_rng(12)
+    chains, features = Chains(np.array([0, 0, 0, 1, 2, 2])), generator.normal(size=(6, 4))
+    weights = generator.normal(size=14)
+    expected = chains.with_neighbours(features) @ weights
+    assert chains.odds(features, weights) == pytest.approx(expected)
+
+
 def test_neighbours_stay_inside_their_document():
     seen = Chains(np.array([0, 0, 0, 1])).with_neighbours(np.array([[1], [2], [3], [4]]))
     assert seen.tolist() == [[1, 1, 2, 1, 1], [2, 1, 3, 0, 1], [3, 2, 3, 0, 1], [4, 4, 4, 1, 1]]

@@ -54,10 +54,10 @@ def describe_lines(data: np.ndarray, offsets: np.ndarray) -> Lines:
 
     kinds = np.append(_KIND_OF_BYTE[data], np.uint8(0))
     bounds = np.column_stack([starts, ends]).ravel()
-    shares = [
-        np.add.reduceat(kinds == kind, bounds, dtype=np.int32)[::2] / length
-        for kind in range(_KIND_COUNT)
-    ]
+    columns = np.empty((FEATURE_COUNT, len(text)), np.float32)
+    for kind in range(_KIND_COUNT):
+        counts = np.add.reduceat(kinds == kind, bounds, dtype=np.int32)[::2]
+        columns[kind] = np.sqrt(counts / length)
 
     def per_word(values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, first_words, dtype=np.int64) / word_counts
@@ -68,15 +68,14 @@ def describe_lines(data: np.ndarray, offsets: np.ndarray) -> Lines:
     last, second_last = _shifted(words, 1), _shifted(words, 2)
     triples = pd.Series((second_last * GOLDEN_RATIO + last) * GOLDEN_RATIO + words)
     marks = words == last, words == second_last, triples.duplicated().to_numpy(), word_lengths == 1
-    shares += map(per_word, marks)
-    columns = [
-        *np.sqrt(shares),
+    columns[_KIND_COUNT:] = [
+        *(np.sqrt(per_word(mark)) for mark in marks),
         per_word(np.minimum(word_lengths, _LONG_WORD_BYTES)) / _LONG_WORD_BYTES,
         np.log(np.minimum(length, _LONG_LINE_BYTES)) / np.log(_LONG_LINE_BYTES),
         kinds[starts] == _UPPER,
         kinds[ends - 1] == _FULL_STOP,
     ]
-    return Lines(text, length, np.column_stack(columns).astype(np.float32))
+    return Lines(text, length, columns.T)
 
 
 def _shifted(values: np.ndarray, places: int) -> np.ndarray:

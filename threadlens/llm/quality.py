@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from threadlens.llm.arrays import as_lists, flat_bytes, run_offsets, sigmoid, unfold
+from threadlens.llm.arrays import as_lists, flat_bytes, sigmoid
 from threadlens.llm.line_features import FEATURE_COUNT, describe_lines
 from threadlens.llm.tasks import map_texts, texts_to_score
 from threadlens.llm.training import binary_labels, descend, sample_excerpts
@@ -24,38 +24,39 @@ class Chains:
     """Lines laid end to end, where each run of equal numbers is one chain."""
 
     def __init__(self, numbers: np.ndarray) -> None:
-        _, place = unfold(np.diff(run_offsets(numbers)))
-        by_place = np.argsort(place, kind="stable")
-        self.followers = np.flatnonzero(place)
-        self.steps = np.split(by_place, run_offsets(place[by_place])[1:-1])[1:]
+        self.followers = np.flatnonzero(numbers[1:] == numbers[:-1]) + 1
+        self._before, self._after = np.arange(len(numbers)), np.arange(len(numbers))
+        self._before[self.followers] -= 1
+        self._after[self.followers - 1] += 1
+        self._is_first = self._before == np.arange(len(numbers))
 
     def with_neighbours(self, features: np.ndarray) -> np.ndarray:
         """Each line's features beside its neighbours', whether it is the first, and a constant.
 
         The line at either end stands in for the neighbour that it lacks.
         """
-        before, after = np.arange(len(features)), np.arange(len(features))
-        before[self.followers] -= 1
-        after[self.followers - 1] += 1
-        marks = np.ones((len(features), 2), features.dtype)
-        marks[self.followers, 0] = 0
-        return np.hstack([features, features[before], features[after], marks])
+        marks = np.column_stack([self._is_first, np.ones(len(features), features.dtype)])
+        return np.hstack([features, features[self._before], features[self._after], marks])
+
+    def odds(self, features: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The weighted sums of :meth:`with_neighbours`, without building that wide matrix."""
+        own, before, after = weights[:-2].reshape(3, -1) @ features.T
+        marks = weights[-2] * self._is_first + weights[-1]
+        return own + before[self._before] + after[self._after] + marks
 
     def marginals(self, odds: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Forward-backward: each line's chance of being good, and the expected transition counts.
 
-        With two labels a message is one number, the log-odds of good. All chains advance together.
+        All chains are run as one, with a step between them that forgets everything.
         """
-        forward, backward = odds.astype(np.float64), odds.astype(np.float64)
-        for lines in self.steps:
-            forward[lines] += _passed_on(forward[lines - 1], transitions)
-        for lines in reversed(self.steps):
-            backward[lines - 1] += _passed_on(backward[lines], transitions.T)
-        pairs = np.repeat(transitions[:, :, None], len(self.followers), axis=2)
-        pairs[1, :] += forward[self.followers - 1]
-        pairs[:, 1] += backward[self.followers]
-        pairs = np.exp(pairs - pairs.max(axis=(0, 1)))
-        return sigmoid(forward + backward - odds), (pairs / pairs.sum(axis=(0, 1))).sum(axis=2)
+        good = sigmoid(odds.astype(np.float64))
+        own, step = np.stack([1 - good, good]), np.exp(transitions - transitions.max())[:, :, None]
+        forward = own * _messages(own[:, None] * np.where(np.roll(self._is_first, -1), 1, step))
+        steps_back = own[:, None] * np.where(self._is_first, 1, step.swapaxes(0, 1))
+        backward = _messages(steps_back[..., ::-1])[:, ::-1]
+        pairs = forward[:, None, :-1] * step * (own * backward)[:, 1:]
+        both = forward * backward
+        return both[1] / both.sum(axis=0), pairs @ (~self._is_first[1:] / pairs.sum(axis=(0, 1)))
 
 
 @dataclass(frozen=True)
@@ -127,8 +128,7 @@ def _odds_lost_in_sampling(sample: pa.Table) -> float:
 def _score_batch(model: QualityModel, batch: pa.RecordBatch) -> pa.RecordBatch:
     lines = describe_lines(*flat_bytes(batch["text"]))
     chains = Chains(lines.text)
-    odds = chains.with_neighbours(lines.features) @ model.weights
-    good, _ = chains.marginals(odds, model.transitions)
+    good, _ = chains.marginals(chains.odds(lines.features, model.weights), model.transitions)
     good_bytes = np.bincount(lines.text, good * lines.length, len(batch))
     all_bytes = np.bincount(lines.text, lines.length, len(batch))
     lines_of = np.searchsorted(lines.text, np.arange(len(batch) + 1))
@@ -137,7 +137,18 @@ def _score_batch(model: QualityModel, batch: pa.RecordBatch) -> pa.RecordBatch:
     return scored.append_column("line_scores", as_lists(good.astype(np.float32), lines_of))
 
 
-def _passed_on(odds: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """What a line with these log-odds tells its neighbour, given transitions from it to that."""
-    to_good = np.logaddexp(transitions[0, 1], odds + transitions[1, 1])
-    return to_good - np.logaddexp(transitions[0, 0], odds + transitions[1, 0])
+def _messages(steps: np.ndarray) -> np.ndarray:
+    """The chances of each line's labels given the lines before it, indexed by label and line.
+
+    ``steps[a, b, i]`` weighs label ``a`` of line ``i`` followed by label ``b``. Multiplying the
+    steps in pairs halves the chain, so a million lines take twenty passes and not a million.
+    """
+    heard = np.full(steps.shape[1:], 0.5)
+    if steps.shape[2] > 1:
+        firsts, seconds = steps[..., :-1:2], steps[..., 1::2]
+        paired = steps[..., ::2].copy()
+        paired[..., : seconds.shape[2]] = firsts[:, :1] * seconds[0] + firsts[:, 1:] * seconds[1]
+        heard[:, ::2] = _messages(paired / paired.sum(axis=(0, 1)))
+        passed = (heard[:, None, :-1:2] * firsts).sum(axis=0)
+        heard[:, 1::2] = passed / passed.sum(axis=0)
+    return heard
