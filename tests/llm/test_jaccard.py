@@ -101,6 +101,25 @@ def test_rare_tokens_are_indexed_alone_and_frequent_ones_only_together():
         assert not set(together) & set(tokens)
 
 
+@given(st.lists(st.sets(st.integers(0, 11), max_size=7), min_size=2, max_size=14), st.data())
+@settings(deadline=None, max_examples=300)
+def test_a_tile_connects_exactly_its_similar_hosts_and_visitors(changes, data):
+    sets = [set(range(8)) ^ changed for changed in changes]
+    # A set's size also counts the shingles that no other has, which are not listed.
+    sizes = [len(shingles) + data.draw(st.integers(0, 1)) for shingles in sets]
+    ids, hosts = range(len(sets)), data.draw(st.integers(1, len(sets) - 1))
+    columns = [ids, sizes, [n < hosts for n in ids], list(map(list, sets))]
+    tile = pa.table(columns, ["doc_id", "n_shingles", "is_host", "shingles"])
+    forest = jaccard._verify(Fraction(3, 4), tile[::-1]).to_pydict()
+    similar = [
+        (a, b)
+        for a in ids[:hosts]
+        for b in ids[hosts:]
+        if 7 * len(sets[a] & sets[b]) >= 3 * (sizes[a] + sizes[b])
+    ]
+    assert least_in_reach(ids, zip(forest["src"], forest["dst"])) == least_in_reach(ids, similar)
+
+
 def test_the_documents_table_matches_brute_force(spark, test_data):
     folder = str(test_data / "sf0.001")
     rows = rows_of(queries.read_corpus_table(spark, folder, "documents").select("doc_id", "text"))

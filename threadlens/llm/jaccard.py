@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.llm.arrays import as_lists, flat_bytes, offsets_of
+from threadlens.llm.arrays import as_lists, flat_bytes, offsets_of, unfold
 from threadlens.llm.components import find_roots, smallest_reachable
 from threadlens.llm.shingles import list_values, ordered_sets
 from threadlens.llm.signatures import prefix_signatures
@@ -178,25 +178,50 @@ def _visits(sets: DataFrame, residents: DataFrame) -> DataFrame:
 
 
 def _verify(threshold: Fraction, tile: pa.Table) -> pa.Table:
-    """Count what each visitor shares with each host, and link the similar ones in a forest."""
+    """Count what each visitor shares with each host, and link the similar ones in a forest.
+
+    Two sets differ wherever just one of them departs from the tile's majority. An index of the
+    hosts' departures thus gives exact overlaps without reading what nearly all sets agree on.
+    """
     tile = tile.sort_by([("is_host", "descending")])
     hosts = np.count_nonzero(tile["is_host"].to_numpy())
     ids, sizes = tile["doc_id"].to_numpy(), tile["n_shingles"].to_numpy()
-    shingles, offsets = list_values(tile["shingles"])
-    numbers, vocabulary = pd.factorize(shingles)
-    is_held = np.zeros(len(vocabulary), np.int32)
+    shingles, shingles_of = list_values(tile["shingles"])
+    owners, departures = _departures(shingles, shingles_of)
+    offsets = offsets_of(np.bincount(owners, minlength=len(tile)))
+    surplus = np.diff(shingles_of) - np.diff(offsets)
+    listed = departures[: offsets[hosts]]
+    postings = owners[np.argsort(listed)]
+    postings_of = offsets_of(np.bincount(listed, minlength=departures.max(initial=0) + 1))
     partners = []
     for visitor in range(hosts, len(tile)):
-        own = numbers[offsets[visitor] : offsets[visitor + 1]]
-        is_held[own] = 1
-        overlaps = np.add.reduceat(is_held[numbers[: offsets[hosts]]], offsets[:hosts])
-        is_held[own] = 0
+        own = departures[offsets[visitor] : offsets[visitor + 1]]
+        which, place = unfold(postings_of[own + 1] - postings_of[own])
+        alike = np.bincount(postings[postings_of[own][which] + place], minlength=hosts)
+        overlaps = (surplus[:hosts] + surplus[visitor]) // 2 + alike
         partners.append(_is_similar(overlaps, sizes[:hosts] + sizes[visitor], threshold))
     visitor, host = np.nonzero(partners)
     roots = ids[find_roots(len(tile), visitor + hosts, host)]
     return pa.table({"src": ids, "dst": roots}).filter(ids != roots)
 
 
+def _departures(shingles: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Set by set, the numbered shingles that it has and most lack, or that it lacks and most have.
+
+    Returns the set and the shingle of each. There are never more of them than shingles were given.
+    """
+    sets = len(offsets) - 1
+    numbers, owners = pd.factorize(shingles)[0], np.repeat(np.arange(sets), np.diff(offsets))
+    is_usual = 2 * np.bincount(numbers) > sets
+    usual, conforms = np.flatnonzero(is_usual), is_usual[numbers]
+    lacks = np.ones((sets, len(usual)), bool)
+    lacks[owners[conforms], np.cumsum(is_usual)[numbers[conforms]] - 1] = False
+    lacking, lacked = np.nonzero(lacks)
+    found = np.concatenate([(owners << 32 | numbers)[~conforms], lacking << 32 | usual[lacked]])
+    found.sort()
+    return found >> 32, found & 0xFFFFFFFF
+
+
 def _is_similar(
     overlap: Column | np.ndarray, both_sizes: Column | np.ndarray, threshold: Fraction
 ) -> Column | np.ndarray:
