@@ -29,6 +29,19 @@ def finished_writes(spark: SparkSession, folder: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in found)
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder, and any that lead to it."""
+    file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
+
+
+def mount_point(spark: SparkSession, path: str) -> str | None:
+    """The path as the operating system knows it, or None if only Hadoop can reach it."""
+    file_system, resolved = _resolve(spark, path)
+    address = file_system.makeQualified(resolved).toUri()
+    return address.getPath() if address.getScheme() == "file" else None
+
+
 def move_into(spark: SparkSession, source: str, folder: str) -> None:
     """Create a folder if need be and move ``source`` into it, if there is such a path."""
     file_system, target = _resolve(spark, folder)
