@@ -1,25 +1,20 @@
 """Running numpy code in Spark's tasks, and keeping what it makes in the shared folder."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from pathlib import Path
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import threadlens
 from threadlens.llm.arrays import runs
 from threadlens.operators.joins import lookup
 from threadlens.operators.sizing import use_all_cores
 from threadlens.session import session_settings
-from threadlens.sources.folders import write_file
+from threadlens.sources.folders import make_folder, mount_point
 from threadlens.sources.scratch import materialize, scratch_folder
+from threadlens.workers import ship_library
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -27,7 +22,6 @@ SLICE_BYTES = 4 * 2**20
 _ROW_BYTES = 64
 _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-_supplied: WeakSet[SparkContext] = WeakSet()
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -37,16 +31,14 @@ def prepare_workers(spark: SparkSession) -> None:
     """
     if spark.conf.get(_BATCH_LIMIT, None) is None:
         spark.conf.set(_BATCH_LIMIT, SLICE_BYTES * 3 // 4)
-    if spark.sparkContext in _supplied:
-        return
-    package, archive = Path(threadlens.__file__).parent, io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as zipped:
-        for source in package.rglob("*.py"):
-            zipped.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    path = f"{scratch_folder(spark, 'library')}.zip"
-    write_file(spark, path, archive.getvalue())
-    spark.sparkContext.addPyFile(path)
-    _supplied.add(spark.sparkContext)
+    ship_library(spark)
+
+
+def mounted_scratch_folder(spark: SparkSession) -> str | None:
+    """A new folder in the shared one, as tasks can open it; None if that is not mounted."""
+    folder = scratch_folder(spark, "spill")
+    make_folder(spark, folder)
+    return mount_point(spark, folder)
 
 
 def whole_text(name: str = "text") -> Column:
