@@ -18,6 +18,9 @@ _JOBS = {
     "chat": queries.dialogue_perspectives,
     "mix": queries.source_mix,
     "pack": queries.packed_pieces,
+    "repeats": queries.texts_without_repeats,
+    "spellings": queries.spelling_variants,
+    "manifest": queries.document_manifest,
 }
 
 

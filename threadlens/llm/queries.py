@@ -10,10 +10,13 @@ from threadlens.llm.grid_join import near_duplicate_vectors
 from threadlens.llm.jaccard import near_duplicate_groups
 from threadlens.llm.language import LanguageModel, fit_language_model, identify_languages
 from threadlens.llm.main_text import extract_main_text
+from threadlens.llm.manifest import build_manifest
 from threadlens.llm.mixing import measure_documents, mix_sources, repeating_weights
 from threadlens.llm.neighbours import build_index, nearest_neighbours
 from threadlens.llm.packing import pack_documents
 from threadlens.llm.quality import QualityModel, fit_quality_model, score_quality
+from threadlens.llm.repeats import remove_repeats
+from threadlens.llm.spelling import find_spellings, group_variants
 from threadlens.llm.toxicity import score_toxicity
 
 TOXIC_FROM = 0.5
@@ -89,6 +92,33 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_with_checksums(read_corpus_table(spark, data_dir, "documents")).drop("ids")
 
 
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the strings of 200 bytes that occur twice."""
+    return remove_repeats(read_corpus_table(spark, data_dir, "documents"))
+
+
+def removed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document loses to repeated strings, with a checksum of what is left."""
+    removed = F.aggregate("spans", F.lit(0), lambda total, span: total + span.end - span.start)
+    return texts_without_repeats(spark, data_dir).select(
+        "doc_id",
+        "n_bytes",
+        removed.cast("long").alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each word of the documents with the commonest spelling that single edits lead to."""
+    return group_variants(find_spellings(read_corpus_table(spark, data_dir, "documents")))
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Merkle root of the documents, and each one's proof that it is among them."""
+    return build_manifest(read_corpus_table(spark, data_dir, "documents"))
+
+
 def learn_languages(docs: DataFrame) -> LanguageModel:
     """Learn from the three quarters of the documents that are not held out."""
     return fit_language_model(docs.where(~_in_fold(2, of=4)))
