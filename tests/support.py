@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from collections.abc import Callable
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -54,14 +55,43 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
-    """How many rows the stages of some work read from files."""
-    context = spark.sparkContext._jsc.sc()
-    first = context.dagScheduler().nextStageId()
-    work()
-    context.listenerBus().waitUntilEmpty()
-    stages = range(first, context.dagScheduler().nextStageId())
-    return sum(context.statusStore().lastStageAttempt(n).inputRecords() for n in stages)
+class Stage(NamedTuple):
+    """What the tasks of one stage did together."""
+
+    tasks: int
+    rows_read: int
+    rows_shuffled: int
+    bytes_shuffled: int
+
+
+def stages_of(spark: SparkSession, work: Callable[[], object]) -> list[Stage]:
+    """The stages that some work ran.
+
+    The session's own status store forgets stages once it is full, so the work gets a new one.
+    """
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    settings = context.getConf()
+    for kind in ("Jobs", "Stages"):
+        settings.set(f"spark.ui.retained{kind}", str(2**30))
+    stores = getattr(jvm, "org.apache.spark.status.AppStatusStore")
+    store = stores.createLiveStore(settings, jvm.scala.Option.empty())
+    context.listenerBus().waitUntilEmpty(60_000)
+    first, listener = context.dagScheduler().nextStageId(), store.listener().get()
+    context.addSparkListener(listener)
+    try:
+        work()
+        context.listenerBus().waitUntilEmpty(60_000)
+    finally:
+        context.removeSparkListener(listener)
+    return [
+        Stage(s.numCompleteTasks(), s.inputRecords(), s.shuffleWriteRecords(), s.shuffleWriteBytes())
+        for s in map(store.lastStageAttempt, range(first, context.dagScheduler().nextStageId()))
+    ]
+
+
+def cost_of(spark: SparkSession, work: Callable[[], object]) -> Stage:
+    """The sums over all stages of some work."""
+    return Stage(*map(sum, zip(Stage(0, 0, 0, 0), *stages_of(spark, work))))
 
 
 def _tuples(result: pa.Table) -> list[tuple]:
