@@ -30,8 +30,8 @@ def lookup(
     """
     if how not in _KINDS:
         raise ValueError(f"how must be one of {', '.join(_KINDS)}, not {how!r}")
-    pairs = dict(on) if isinstance(on, Mapping) else {key: key for key in on}
-    _require_equal_types(rows, table, pairs)
+    pairs = key_pairs(on)
+    require_equal_types(rows, table, pairs)
     sampled = rows if sample_from is None else sample_from
     if not fits_broadcast(table) and (hot := find_hot_keys(sampled, list(pairs))):
         rows, table = hot.spread(rows, list(pairs)), hot.replicate(table, list(pairs.values()))
@@ -55,7 +55,12 @@ def suffix_clashes(tables: Mapping[str, DataFrame], keep: Sequence[str] = ()) ->
     ]
 
 
-def _require_equal_types(rows: DataFrame, table: DataFrame, pairs: Mapping[str, str]) -> None:
+def key_pairs(on: Sequence[str] | Mapping[str, str]) -> dict[str, str]:
+    """The name of each key on the other side, by its name on this one."""
+    return dict(on) if isinstance(on, Mapping) else {key: key for key in on}
+
+
+def require_equal_types(rows: DataFrame, table: DataFrame, pairs: Mapping[str, str]) -> None:
     """Equal values of different types hash differently, so their salts would not meet."""
     require_columns(rows, pairs)
     require_columns(table, pairs.values())

@@ -17,8 +17,8 @@ SALT = "_salt"
 MIN_HOT_ROWS = 10_000
 _SIGHTINGS_OF_A_HOT_KEY = 50
 # As parts of one partition's share of the rows: a key that is hot, and the pieces it is cut into.
-_HOT_SHARE = 1 / 4
-_PIECE_SHARE = 1 / 8
+HOT_SHARE = 1 / 4
+PIECE_SHARE = 1 / 8
 
 
 @dataclass(frozen=True)
@@ -35,16 +35,11 @@ class HotKeys:
 
     def includes(self, keys: Sequence[str]) -> Column:
         """True on the rows whose key is hot."""
-        return _is_among(keys, chain(*self.by_salts.values())) if self else F.lit(False)
+        return is_among(keys, chain(*self.by_salts.values())) if self else F.lit(False)
 
     def spread(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Give each row of a hot key one of the salts, and every other row salt 0.
-
-        The salt is a hash and not a random number, so a retried task sends its rows the same way.
-        The partition number takes part so that identical rows are spread too.
-        """
-        plain = [quoted(f.name) for f in rows.schema if isinstance(f.dataType, AtomicType)]
-        salt = F.pmod(F.hash(F.spark_partition_id(), *plain), self._salts(keys))
+        """Give each row of a hot key one of the salts, and every other row salt 0."""
+        salt = F.pmod(row_hash(rows), self._salts(keys))
         return rows.withColumn(SALT, F.when(self.includes(keys), salt).otherwise(0))
 
     def replicate(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -52,17 +47,18 @@ class HotKeys:
         return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._salts(keys) - 1)))
 
     def _salts(self, keys: Sequence[str]) -> Column:
-        listed = (F.when(_is_among(keys, hashes), n) for n, hashes in self.by_salts.items())
+        listed = (F.when(is_among(keys, hashes), n) for n, hashes in self.by_salts.items())
         return F.coalesce(*listed, F.lit(1))
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], partitions: int | None = None) -> HotKeys:
     """Estimate from a sample which keys would fill a quarter of a partition or more.
 
     There can be at most four of those per partition. Each gets salts in proportion to its size.
+    By default there are as many ``partitions`` as the session's shuffles have.
     """
-    fraction = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / MIN_HOT_ROWS)
-    partitions = shuffle_partitions(rows.sparkSession)
+    fraction = sample_fraction()
+    partitions = partitions or shuffle_partitions(rows.sparkSession)
     # The rollup's total comes first, before the keys.
     largest = (
         rows.select(F.xxhash64(*keys).alias("key"))
@@ -71,15 +67,31 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         .count()
         .where(F.col("count") >= fraction * MIN_HOT_ROWS)
         .orderBy(F.desc("count"), F.asc_nulls_first("key"))
-        .take(math.ceil(partitions / _HOT_SHARE) + 1)
+        .take(math.ceil(partitions / HOT_SHARE) + 1)
     )
     by_salts: dict[int, list[int]] = {}
     for key, count in largest[1:]:
-        if (share := count * partitions / largest[0]["count"]) >= _HOT_SHARE:
-            by_salts.setdefault(2 ** math.ceil(math.log2(share / _PIECE_SHARE)), []).append(key)
+        if (share := count * partitions / largest[0]["count"]) >= HOT_SHARE:
+            by_salts.setdefault(2 ** math.ceil(math.log2(share / PIECE_SHARE)), []).append(key)
     return HotKeys(by_salts)
 
 
-def _is_among(keys: Sequence[str], hashes: Iterable[int]) -> Column:
-    """Written as SQL, because ``isin`` makes several calls to the JVM for every value."""
+def sample_fraction() -> float:
+    """The part of the rows in which even the smallest hot key is seen often enough."""
+    return min(1.0, _SIGHTINGS_OF_A_HOT_KEY / MIN_HOT_ROWS)
+
+
+def row_hash(rows: DataFrame) -> Column:
+    """A number by which to spread rows.
+
+    It is a hash and not a random number, so a retried task sends its rows the same way. The
+    partition number takes part so that identical rows are spread too.
+    """
+    plain = [quoted(f.name) for f in rows.schema if isinstance(f.dataType, AtomicType)]
+    return F.hash(F.spark_partition_id(), *plain)
+
+
+def is_among(keys: Sequence[str], hashes: Iterable[int]) -> Column:
+    """True on the rows whose key has one of these hashes."""
+    # Written as SQL, because isin makes several calls to the JVM for every value.
     return F.expr(f"xxhash64({', '.join(map(quoted, keys))}) IN ({', '.join(map(str, hashes))})")

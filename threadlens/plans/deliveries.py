@@ -1,9 +1,9 @@
 """Running as much of the report as a delivery of tables with absent columns can support."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.operators.columns import stack
@@ -15,8 +15,45 @@ from threadlens.plans.report import (
     as_published,
     run_analysis,
 )
+from threadlens.schemas import SITE_TABLES, schema_of
 from threadlens.session import run_together
 from threadlens.sources.folders import literal_path
+from threadlens.sources.footers import group_files
+from threadlens.sources.tables import read_site, scan_table
+
+_GAPS = (
+    "table_name string, column_name string, files long, rows long, example_file string, "
+    "refused_analyses string"
+)
+
+
+def find_column_gaps(
+    spark: SparkSession, delivery_dir: str, tables: Sequence[str] = SITE_TABLES
+) -> DataFrame:
+    """Each declared column that some of a delivery's files lack, from the footers of them all.
+
+    Says how many ``files`` and ``rows`` those are, names an ``example_file``, and lists the
+    ``refused_analyses`` that need the column, joined by commas.
+    """
+    gaps = []
+    for table in tables:
+        groups = group_files(scan_table(spark, delivery_dir, table))
+        for column in schema_of(table).names:
+            if lacking := [group for group in groups if column not in group.columns]:
+                _, files, rows, examples = zip(*lacking)
+                refused = [n for n, read in NEEDED_COLUMNS.items() if column in read.get(table, ())]
+                gaps.append((table, column, sum(files), sum(rows), examples[0], ",".join(refused)))
+    return spark.createDataFrame(gaps, _GAPS)
+
+
+def report_on_delivery(
+    spark: SparkSession,
+    delivery_dir: str,
+    output_dir: str,
+    settings: ReportSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """:func:`run_supported_analyses` on a data folder. What any one file lacks counts as absent."""
+    return run_supported_analyses(read_site(spark, delivery_dir, needed=()), output_dir, settings)
 
 
 def run_supported_analyses(

@@ -5,15 +5,19 @@ from pyspark.sql import functions as F
 
 from threadlens.functions.dates import in_years
 from threadlens.functions.forum import PANDEMIC, is_answer, is_question
+from threadlens.operators.colocated import with_key_values
 from threadlens.operators.groups import with_group_values
 from threadlens.operators.ranking import first_per_group, number_rows, top_rows
-from threadlens.sources.tables import read_table
+from threadlens.sources.tables import read_buckets, read_table
 
 
 def window_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every comment with the total score of all comments on its post."""
-    comments = read_table(spark, data_dir, "comments").select("id", "post_id", "score")
-    return with_group_values(comments, ["post_id"], {"comments_total_score": F.sum("score")})
+    shown, total = ["id", "post_id", "score"], {"comments_total_score": F.sum("score")}
+    if bucketed := read_buckets(spark, data_dir, "comments", "post_id"):
+        return with_key_values(bucketed.transform(lambda rows: rows.select(shown)), total)
+    comments = read_table(spark, data_dir, "comments").select(shown)
+    return with_group_values(comments, ["post_id"], total)
 
 
 def window_max_where(spark: SparkSession, data_dir: str) -> DataFrame:

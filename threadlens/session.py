@@ -15,6 +15,8 @@ _DEFAULTS = {
     # Loops and streams run the same stages again and again. These let them keep the compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Buckets are written as one sorted file each, which spares their readers the sort too.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
 }
 
 

@@ -1,6 +1,7 @@
 """Working with folders on whichever file system a path names."""
 
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +30,18 @@ def finished_writes(spark: SparkSession, folder: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in found)
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """The path from the root of its file system, with that system's name."""
+    file_system, resolved = _resolve(spark, path)
+    return file_system.makeQualified(resolved).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """True if there is such a file or folder."""
+    file_system, resolved = _resolve(spark, path)
+    return file_system.exists(resolved)
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder, and any that lead to it."""
     file_system, path = _resolve(spark, folder)
@@ -47,7 +60,8 @@ def move_into(spark: SparkSession, source: str, folder: str) -> None:
     file_system, target = _resolve(spark, folder)
     _, path = _resolve(spark, source)
     file_system.mkdirs(target)
-    if file_system.exists(path) and not file_system.rename(path, target):
+    _, moved = _resolve(spark, f"{folder}/{path.getName()}")
+    if file_system.exists(path) and not file_system.rename(path, moved):
         raise OSError(f"could not move {source} into {folder}")
 
 
@@ -61,16 +75,25 @@ def write_file(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
-def columns_on_file(scan: DataFrame) -> set[str] | None:
-    """The lower-case columns of a Parquet scan's first file, or None if it has no files.
-
-    Schema inference reads the same footer, but starts a job for it.
-    """
-    spark, files = scan.sparkSession, scan._jdf.inputFiles()
-    if not len(files):
+def read_file(spark: SparkSession, path: str) -> bytes | None:
+    """The content of a small file, or None if there is none."""
+    file_system, source = _resolve(spark, path)
+    if not file_system.exists(source):
         return None
-    jvm, settings = spark._jvm, spark._jsparkSession.sessionState().newHadoopConf()
-    path = getattr(jvm, "org.apache.hadoop.fs.Path")(getattr(jvm, "java.net.URI")(files[0]))
-    footer = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader").readFooter(settings, path)
-    described = footer.getFileMetaData().getSchema().getColumns().toString()
-    return set(re.findall(r"\[(\w+)[],]", described.lower()))
+    stream = file_system.open(source)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def files_of(scan: DataFrame) -> list[str]:
+    """The addresses of a scan's files, in one call to the JVM instead of one for each."""
+    arrays = getattr(scan.sparkSession._jvm, "scala.Predef")
+    listed = arrays.genericWrapArray(scan._jdf.inputFiles()).mkString("\n")
+    return listed.split("\n") if listed else []
+
+
+def path_of(address: str) -> str:
+    """The path that a file's address stands for, always spelled the same way."""
+    return unquote(address.replace(":///", ":/", 1))

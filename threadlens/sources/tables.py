@@ -1,11 +1,22 @@
 """Reading and writing the site's Parquet tables."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from threadlens.schemas import REQUIRED_COLUMNS, SITE_TABLES, MissingColumns, schema_of
-from threadlens.sources.folders import columns_on_file
+from threadlens.sources.buckets import BucketedTable, read_bucketed
+from threadlens.sources.footers import FileGroup, group_files
+
+
+def table_path(data_dir: str, table: str) -> str:
+    """Where a data folder keeps a table, as a file or a folder."""
+    return f"{data_dir}/{table}.parquet"
+
+
+def scan_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A table under its declared schema, unchecked: what a file lacks would be read as null."""
+    return spark.read.schema(schema_of(table)).parquet(table_path(data_dir, table))
 
 
 def read_table(
@@ -13,17 +24,18 @@ def read_table(
 ) -> DataFrame:
     """Read ``<data_dir>/<table>.parquet``, a file or a folder, with the table's declared types.
 
-    Columns are found by name and extra ones are ignored. An absent column is never read as null:
-    it is an error if it is ``needed``, as by default the report's are, and is otherwise left out.
+    Columns are found by name and extra ones are ignored. A column that even one file lacks is never
+    read as null: it is an error if it is ``needed``, as by default the report's are, and is
+    otherwise left out.
     """
-    schema = schema_of(table)
-    rows = spark.read.schema(schema).parquet(f"{data_dir}/{table}.parquet")
-    present = columns_on_file(rows)
-    absent = set() if present is None else set(schema.names) - present
+    rows = scan_table(spark, data_dir, table)
+    groups = group_files(rows)
+    declared = schema_of(table).names
+    present = [name for name in declared if all(name in group.columns for group in groups)]
     needed = REQUIRED_COLUMNS.get(table, ()) if needed is None else needed
-    if lacking := absent.intersection(needed):
-        raise MissingColumns(f"{table}.{name}" for name in lacking)
-    return rows.drop(*absent) if absent else rows
+    if lacking := [name for name in needed if name not in present]:
+        raise MissingColumns(f"{table}.{name}{_where_absent(name, groups)}" for name in lacking)
+    return rows if rows.columns == present else rows.select(present)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
@@ -31,11 +43,32 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
     return [read_table(spark, data_dir, table) for table in tables]
 
 
-def read_site(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Read the five tables of a site, by name."""
-    return {table: read_table(spark, data_dir, table) for table in SITE_TABLES}
+def read_site(
+    spark: SparkSession, data_dir: str, needed: Collection[str] | None = None
+) -> dict[str, DataFrame]:
+    """Read the five tables of a site, by name. With no column ``needed``, none is refused."""
+    return {table: read_table(spark, data_dir, table, needed) for table in SITE_TABLES}
+
+
+def read_whole_site(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Like :func:`read_site`, for jobs that need every declared column."""
+    return {name: read_table(spark, folder, name, schema_of(name).names) for name in SITE_TABLES}
+
+
+def read_buckets(spark: SparkSession, data_dir: str, table: str, key: str) -> BucketedTable | None:
+    """A table with its buckets, if the folder stores it bucketed by this key."""
+    found = read_bucketed(spark, table_path(data_dir, table))
+    return found if found and found.key == key else None
 
 
 def write_table(rows: DataFrame, data_dir: str, table: str) -> None:
     """Write a table that the data folder does not have yet, with its declared columns."""
-    rows.select(schema_of(table).names).write.parquet(f"{data_dir}/{table}.parquet")
+    rows.select(schema_of(table).names).write.parquet(table_path(data_dir, table))
+
+
+def _where_absent(column: str, groups: Sequence[FileGroup]) -> str:
+    lacking = [group for group in groups if column not in group.columns]
+    if len(lacking) in (0, len(groups)):
+        return ""
+    some, total = (sum(group.files for group in chosen) for chosen in (lacking, groups))
+    return f" (absent from {some} of {total} files, such as {lacking[0].example})"
