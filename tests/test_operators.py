@@ -153,7 +153,10 @@ def test_rules_equal_their_definitions(skewed, values):
                 sum(a - b for a, b in combinations(own, 2)) / (size * total),
             )
         )
-    reduced = tallies.reduce_groups(skewed, ["key"], "value", rules, piece_width=4)
+    unknown = skewed.sparkSession.sql("SELECT 0L, 99L, NULL")
+    all_null = {99, *(key for _, key, _ in values)} - {key for key, *_ in expected}
+    expected += [(key, 0, None, 0, None, None, 0, None) for key in all_null]
+    reduced = tallies.reduce_groups(skewed.union(unknown), ["key"], "value", rules, piece_width=4)
     assert bag(reduced) == bag(expected)
 
 
@@ -175,7 +178,7 @@ def test_a_tally_rule_may_be_written_in_pandas(skewed):
         return (value * rows).sum() / rows.sum()
 
     rules = {"mean": tallies.TallyRule(lambda tally: mean(tally.value, tally.rows))}
-    expected = skewed.groupBy("key").agg(F.avg("value").alias("mean")).where("mean IS NOT NULL")
+    expected = skewed.groupBy("key").agg(F.avg("value").alias("mean"))
     assert bag(tallies.reduce_groups(skewed, ["key"], "value", rules)) == bag(expected)
 
 

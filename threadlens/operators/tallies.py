@@ -1,6 +1,7 @@
 """Reducing groups with a caller's rules, including rules that need the values in order.
 
-A plain rule, such as ``F.sum`` or a grouped pandas aggregate, gets a column of the group's values.
+A Spark rule, such as ``F.sum`` or a grouped pandas aggregate, gets a column of the group's values.
+Rules in ordinary Python are described in :mod:`threadlens.operators.reducers`.
 
 An h-index, an exact median or a Gini coefficient is usually computed by collecting those into one
 list. For a :class:`TallyRule` a group is instead tallied into its distinct values, each knowing how
@@ -11,11 +12,13 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, fields
 from fractions import Fraction
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.operators.columns import named
+from threadlens.operators.reducers import Combiner, PlainRule, apply_combiners, apply_plain_rules
 from threadlens.operators.running import scan_groups
 from threadlens.operators.skew import HotKeys
 
@@ -56,7 +59,7 @@ class TallyRule:
         return self._aggregate(tally)
 
 
-Rule = Callable[[Column], Column] | TallyRule
+Rule = Callable[[Column], Column] | TallyRule | Combiner | PlainRule | Callable[[Sequence], Any]
 
 
 def reduce_groups(
@@ -66,36 +69,67 @@ def reduce_groups(
     rules: Mapping[str, Rule],
     piece_width: float = 65_536,
     hot: HotKeys | None = None,
+    keep_nulls: bool = False,
 ) -> DataFrame:
     """One row per group, with each rule applied to the group's non-null values in ``column``.
 
-    Built-in aggregates take one scan and one shuffle together. A pandas aggregate gets a whole
-    group in one task, so it suits only groups that fit there.
+    A group without any is kept too; a rule that is not defined for no values gives null. With
+    ``keep_nulls``, rules in Python or pandas get the nulls as well.
+
+    A function that makes a column of a column is a Spark rule, and all of those take one scan and
+    one shuffle together. Any other is a plain function of the values. Wrap it in ``PlainRule`` if
+    it would pass for the first kind, as ``lambda values: values[0]`` does. A pandas aggregate gets
+    a whole group in one task and a plain function its distinct values; a ``Combiner`` needs neither.
 
     For tally rules, which need numbers, no task orders more than the distinct values within
     ``piece_width`` of each other. The default suits whole numbers; choose a narrower one for
     fractions. Given ``hot``, only those groups are cut into such pieces.
     """
-    present = rows.where(F.col(column).isNotNull())
-    # Spark cannot run pandas aggregates in one step with any others.
-    built_in, in_pandas, over_tallies = {}, {}, {}
+    built_in, in_pandas, over_tallies, combiners, plain = {}, {}, {}, {}, {}
     for name, rule in rules.items():
         if isinstance(rule, TallyRule):
             over_tallies[name] = rule
+        elif isinstance(rule, Combiner):
+            combiners[name] = rule
+        elif isinstance(rule, PlainRule):
+            plain[name] = rule
+        elif (aggregate := _as_aggregate(rule, column)) is None:
+            plain[name] = PlainRule(rule)
         else:
-            (in_pandas if hasattr(rule, "evalType") else built_in)[name] = rule(F.col(column))
-    results = [present.groupBy(*keys).agg(*named(some)) for some in (built_in, in_pandas) if some]
+            (in_pandas if hasattr(rule, "evalType") else built_in)[name] = aggregate
+
+    results = []
     if over_tallies:
-        results.append(_reduce_tallies(present, keys, column, over_tallies, piece_width, hot))
+        results.append(_reduce_tallies(rows, keys, column, over_tallies, piece_width, hot))
+    if combiners:
+        results.append(apply_combiners(rows, keys, column, combiners, keep_nulls))
+    if plain:
+        results.append(apply_plain_rules(rows, keys, column, plain, keep_nulls))
+    if built_in or not results:
+        results.append(rows.groupBy(*keys).agg(F.count("*").alias("_rows"), *named(built_in)))
+    if in_pandas:
+        # Spark cannot run pandas aggregates in one step with any others.
+        given = rows if keep_nulls else rows.where(F.col(column).isNotNull())
+        results.append(given.groupBy(*keys).agg(*named(in_pandas)))
 
     def beside(left: DataFrame, right: DataFrame) -> DataFrame:
         theirs = {key: f"_their_{key}" for key in keys}
         same = [F.col(key).eqNullSafe(F.col(other)) for key, other in theirs.items()]
-        return left.join(right.withColumnsRenamed(theirs), same or None).drop(*theirs.values())
+        joined = left.join(right.withColumnsRenamed(theirs), same or F.lit(True), "left")
+        return joined.drop(*theirs.values())
 
     return reduce(beside, results).select(*keys, *rules)
 
 
+def _as_aggregate(rule: Rule, column: str) -> Column | None:
+    """What a function makes of a column, or None if it wants the values themselves."""
+    try:
+        aggregate = rule(F.col(column))
+    except (TypeError, ValueError, AttributeError):
+        return None
+    return aggregate if isinstance(aggregate, Column) else None
+
+
 def _reduce_tallies(
     rows: DataFrame,
     keys: Sequence[str],
@@ -105,7 +139,8 @@ def _reduce_tallies(
     hot: HotKeys | None,
 ) -> DataFrame:
     value, count = F.col("_value"), F.col("_rows")
-    distinct = rows.groupBy(*keys, F.col(column).alias("_value")).agg(F.count("*").alias("_rows"))
+    known = F.count(column).alias("_rows")
+    distinct = rows.groupBy(*keys, F.col(column).alias("_value")).agg(known)
     tallies = scan_groups(
         distinct,
         keys,
@@ -115,6 +150,8 @@ def _reduce_tallies(
         totals={"_group_rows": count, "_group_sum": value * count},
         hot=hot,
     )
+    # The nulls are a tally of no rows, which stands in only for a group that has no other.
+    tallies = tallies.where("_rows > 0 OR _group_rows = 0")
     tally = Tally(*(F.col(f"_{field.name}") for field in fields(Tally)))
     return tallies.groupBy(*keys).agg(*(rule(tally).alias(name) for name, rule in rules.items()))
 

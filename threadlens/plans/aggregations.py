@@ -110,7 +110,8 @@ def join_back_on_max(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aggregate_custom(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each author's total score and h-index, from rules handed to ``reduce_groups``."""
-    posts = read_table(spark, data_dir, "posts").where(F.col("owner_user_id").isNotNull())
+    posts = read_table(spark, data_dir, "posts")
+    posts = posts.where(F.isnotnull("owner_user_id") & F.isnotnull("score"))
     rules = {"score_total": tallies.total, "h_index": tallies.h_index}
     keys = ["owner_user_id"]
     return tallies.reduce_groups(posts, keys, "score", rules, hot=find_hot_keys(posts, keys))
