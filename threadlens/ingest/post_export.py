@@ -1,10 +1,10 @@
-"""Exporting the posts as gzipped CSV and reading them back."""
+"""Exporting the posts as CSV and reading them back."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadlens.operators.sizing import use_all_cores
+from threadlens.operators.sizing import estimated_bytes, use_all_cores
 from threadlens.schemas import schema_of
-from threadlens.sources.csv_files import read_csv, write_csv
+from threadlens.sources.csv_files import SPLIT_BYTES, read_csv, write_csv
 from threadlens.sources.scratch import scratch_folder
 from threadlens.sources.tables import read_table
 
@@ -15,6 +15,7 @@ SELECT id, post_type_id, creation_date, view_count, nullif(body, 'NA') AS body,
 FROM posts
 """
 
+_SMALLEST_SPLIT_BYTES = 4096
 _READ_BACK = schema_of(
     "posts",
     "id",
@@ -33,3 +34,12 @@ def scan_csv_gz(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "posts-csv")
     write_csv(use_all_cores(read_table(spark, data_dir, "posts")), folder)
     return read_csv(spark, folder, _READ_BACK)
+
+
+def scan_large_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all posts as plain CSV files of any size, then read each back with many tasks."""
+    posts, folder = read_table(spark, data_dir, "posts"), scratch_folder(spark, "posts-csv")
+    write_csv(posts, folder, records_per_file=0, gzipped=False)
+    per_core = estimated_bytes(posts) // spark.sparkContext.defaultParallelism
+    split_bytes = min(max(per_core, _SMALLEST_SPLIT_BYTES), SPLIT_BYTES)
+    return read_csv(spark, folder, _READ_BACK, split_bytes)

@@ -1,4 +1,4 @@
-"""Gzipped CSV files with a header, written and read with Spark's own CSV source.
+"""CSV files with a header, gzipped or plain.
 
 This suits files that share one header. Exports whose files differ or hold broken records go
 through :mod:`threadlens.ingest.loader`, which sets bad input aside instead of failing.
@@ -12,6 +12,9 @@ from threadlens.functions.base import quoted
 from threadlens.functions.csv_text import MISSING, fitting_type, is_missing, read_value
 from threadlens.functions.dates import iso_text
 from threadlens.operators.columns import require_columns
+from threadlens.session import session_settings
+from threadlens.sources.csv_splits import read_in_splits
+from threadlens.sources.folders import files_of, literal_path, path_of
 
 _DIALECT = {
     "header": True,
@@ -19,27 +22,40 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_COMPRESSED = (".gz", ".gzip", ".bz2", ".deflate", ".lz4", ".snappy", ".zst", ".zstd")
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+SPLIT_BYTES = 128 * 2**20
 
 
-def write_csv(rows: DataFrame, folder: str, records_per_file: int = 1_000_000) -> None:
-    """Write a new folder of gzipped CSV files, with null as ``NA`` and times as ISO text.
+def write_csv(
+    rows: DataFrame, folder: str, records_per_file: int = 1_000_000, gzipped: bool = True
+) -> None:
+    """Write a new folder of CSV files, with null as ``NA`` and times as ISO text.
 
     A gzipped file is read by a single task, so no file gets more than ``records_per_file`` rows.
+    Plain files need no such limit, which 0 lifts.
     """
     spelled = rows.select(*(_spelled(field).alias(field.name) for field in rows.schema))
-    spelled.write.options(**_DIALECT, maxRecordsPerFile=records_per_file).csv(
-        folder, compression="gzip", quoteAll=True, nullValue=MISSING, lineSep="\n"
-    )
+    writer = spelled.write.options(**_DIALECT, maxRecordsPerFile=records_per_file)
+    compression = "gzip" if gzipped else "none"
+    writer.csv(folder, compression=compression, quoteAll=True, nullValue=MISSING, lineSep="\n")
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    split_bytes: int = SPLIT_BYTES,
+) -> DataFrame:
     """Read CSV files, gzipped or not, keeping empty text apart from missing values.
 
     With a ``schema`` its columns are found by header name, an absent one is an error and an
     unreadable value becomes null. Without one, each column's type is inferred from all its values.
     A file whose header disagrees with the others fails the read instead of being misread.
+
+    A plain file of more than ``split_bytes`` is read by many tasks, with the same rows as by one.
     """
-    raw = spark.read.options(**_DIALECT).csv(path, multiLine=True, enforceSchema=False)
+    raw = _read_texts(spark, path, split_bytes)
     # Spark turns a blank into null; in this dialect only NA means that.
     texts = {name: F.coalesce(quoted(name), F.lit("")) for name in raw.columns}
     if schema is not None:
@@ -49,6 +65,27 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     return raw.select(*(_inferred(text, types[name]).alias(name) for name, text in texts.items()))
 
 
+def _read_texts(spark: SparkSession, path: str, split_bytes: int) -> DataFrame:
+    """Every field as text. Spark's own reader takes the files that are not split."""
+    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False)
+    whole = reader.csv(path)
+    files = files_of(whole)
+    if all(file.endswith(_COMPRESSED) for file in files):
+        return whole
+    listing = spark.read.format("binaryFile").load(path)
+    sizeable = listing.where(F.col("length") > split_bytes).select("_metadata.file_path").collect()
+    large = [file for (file,) in sizeable if not file.endswith(_COMPRESSED)]
+    if not large:
+        return whole
+    with session_settings(spark, {_SPLIT_SETTING: str(split_bytes)}):
+        split, unsplit = read_in_splits(spark, large, whole.columns)
+    if others := set(map(path_of, files)) - set(map(path_of, large)) | set(map(path_of, unsplit)):
+        if len(others) == len(files):
+            return whole
+        return split.union(reader.csv(sorted(map(literal_path, others)), whole.schema))
+    return split
+
+
 def _spelled(field: StructField) -> Column:
     value = F.col(quoted(field.name))
     if isinstance(field.dataType, TimestampNTZType):
