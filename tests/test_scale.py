@@ -116,7 +116,9 @@ def test_losing_all_shuffle_files_halfway_changes_nothing(spark, skewed, operato
 @pytest.mark.parametrize("name", BATCH_JOBS)
 def test_no_batch_job_has_a_cross_join_a_global_window_or_python(spark, awkward_site, name):
     plan = plan_of(BATCH_JOBS[name](spark, awkward_site))
-    assert not re.search("CartesianProduct|NestedLoop|EvalPython|InPandas|InArrow", plan)
+    assert not re.search("CartesianProduct|NestedLoop|EvalPython|InPandas", plan)
+    # This one exists to run its caller's Python functions.
+    assert ("InArrow" in plan) == (name == "post_vote_half_life")
     assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan)
 
 
@@ -135,11 +137,10 @@ def test_rankings_neither_sort_everything_nor_read_long_texts(spark, usual_site,
 
 
 def test_filters_reach_the_scans(spark, usual_site):
-    for job, pushed in [
-        (report.top_users_by_question_views, "EqualTo(post_type_id,1)"),
-        (report.top_posts_by_period_votes, "In(vote_type_id"),
-    ]:
-        assert pushed in plan_of(job(spark, usual_site))
+    askers = report.top_users_by_question_views(spark, usual_site)
+    assert "EqualTo(post_type_id,1)" in plan_of(askers)
+    (votes,) = read_tables(spark, usual_site, "votes")
+    assert "In(vote_type_id" in plan_of(report.count_period_votes(votes))
 
 
 def test_commented_questions_are_ranked_without_texts_and_fetched_by_id(spark, usual_site):

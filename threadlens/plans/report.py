@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 from threadlens.functions.dates import day_text, year_label
 from threadlens.functions.forum import PANDEMIC, PERIOD_NAMES, Periods, is_negative, is_question
 from threadlens.functions.numbers import add_columns, arg_max
+from threadlens.operators.bloom import can_hold, selective_lookup
 from threadlens.operators.groups import pivot_counts
 from threadlens.operators.ranking import top_per_group, top_rows
+from threadlens.operators.sizing import fits_broadcast
 from threadlens.schemas import NEGATIVE_VOTE_TYPES, MissingColumns
+from threadlens.sources.scratch import materialize
 from threadlens.sources.tables import read_table
 
 PERIOD_COLUMNS = {f"{period}_covid_votes": period for period in PERIOD_NAMES}
@@ -184,11 +187,23 @@ def period_vote_order() -> list[Column]:
 def rank_voted_posts(
     counts: DataFrame, posts: DataFrame, k: int = DEFAULT_SETTINGS.top_posts
 ) -> DataFrame:
-    """From :func:`count_period_votes`, the ``k`` titled posts most voted on during the period."""
+    """From :func:`count_period_votes`, the ``k`` titled posts most voted on during the period.
+
+    Beyond the broadcast limit, a Bloom filter of the posts with such a vote keeps the other titles
+    out of the shuffle. If those posts are too many for a filter, they are ranked by id first.
+    """
     titled = posts.where(F.col("title") != "").select(
         "title", "creation_date", F.col("id").alias("post_id")
     )
-    candidates = titled.join(counts.where(F.col("during_covid_votes") > 0), "post_id")
+    voted = counts.where(F.col("during_covid_votes") > 0)
+    if counts.isStreaming or fits_broadcast(titled) or fits_broadcast(voted):
+        candidates = titled.join(voted, "post_id")
+    else:
+        voted = materialize(voted, "voted-posts")
+        if not can_hold(voted.count()):
+            with_title = voted.join(titled.select("post_id"), "post_id", "semi")
+            voted = materialize(top_rows(with_title, period_vote_order(), k), "most-voted-posts")
+        candidates = selective_lookup(titled, voted, ["post_id"])
     return top_rows(candidates, period_vote_order(), k).select(
         "title", day_text("creation_date").alias("date"), *counts.columns
     )
