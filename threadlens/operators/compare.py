@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType, NumericType
 
 from threadlens.functions.base import quoted
 from threadlens.functions.numbers import nan_as_null, or_zero
+from threadlens.operators.fingerprints import hash_buckets, set_equal_buckets_aside
+from threadlens.operators.sizing import fits_broadcast
 
 
 class IncomparableColumns(ValueError):
@@ -56,11 +58,7 @@ def count_sides(left: DataFrame, right: DataFrame, coerce: bool = False) -> Data
 
     One aggregation over both tables: copies collapse before the shuffle and null equals null.
     """
-    left, right = align(left, right, coerce)
-    both = left.withColumn("_left", F.lit(True)).union(right.withColumn("_left", F.lit(False)))
-    return both.groupBy(*map(quoted, left.columns)).agg(
-        F.count_if("_left").alias("left_rows"), F.count_if(~F.col("_left")).alias("right_rows")
-    )
+    return _count_aligned(*align(left, right, coerce))
 
 
 def diff_rows(
@@ -68,11 +66,21 @@ def diff_rows(
     right: DataFrame,
     sides: tuple[str, str] = ("left", "right"),
     coerce: bool = False,
+    bucket: Column | None = None,
 ) -> DataFrame:
-    """The rows that one ``side`` holds more often than the other, and by what ``surplus``."""
+    """The rows that one ``side`` holds more often than the other, and by what ``surplus``.
+
+    Tables beyond the broadcast limit are first compared by the fingerprints of their buckets, and
+    only the rows of differing buckets are shuffled. That reads both twice. By default the ``bucket``
+    is a hash of the row; see :mod:`threadlens.operators.fingerprints` for others.
+    """
+    left, right = align(left, right, coerce)
+    if not (fits_broadcast(left) and fits_broadcast(right)):
+        bucket = hash_buckets(left) if bucket is None else bucket
+        left, right = set_equal_buckets_aside(left, right, bucket)
     lead = F.col("left_rows") - F.col("right_rows")
     return (
-        count_sides(left, right, coerce)
+        _count_aligned(left, right)
         .where(lead != 0)
         .select(
             *map(quoted, left.columns),
@@ -121,6 +129,13 @@ def diff_by_key(original: DataFrame, copy: DataFrame, key: str) -> DataFrame:
     )
 
 
+def _count_aligned(left: DataFrame, right: DataFrame) -> DataFrame:
+    both = left.withColumn("_left", F.lit(True)).union(right.withColumn("_left", F.lit(False)))
+    return both.groupBy(*map(quoted, left.columns)).agg(
+        F.count_if("_left").alias("left_rows"), F.count_if(~F.col("_left")).alias("right_rows")
+    )
+
+
 def _types(rows: DataFrame) -> dict[str, DataType]:
     return {field.name: field.dataType for field in rows.schema}
 

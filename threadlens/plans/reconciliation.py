@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadlens.operators.compare import diff_by_key, diff_rows
+from threadlens.operators.compare import align, diff_by_key, diff_rows
+from threadlens.operators.fingerprints import differing_buckets, range_buckets
 from threadlens.sources.tables import read_tables
 
 _SIDES = ("posts", "posts_mirror")
@@ -10,17 +11,20 @@ _SIDES = ("posts", "posts_mirror")
 # The mirror keeps these columns in their original types and the counters as doubles.
 _SAME_TYPED = ("id", "post_type_id", "creation_date", "owner_user_id", "title")
 _COUNTERS = ("comment_count", "view_count", "score")
+# Both tables are stored about in the order of their ids, so short ranges of those make the buckets.
+_IDS_PER_BUCKET = 16
 
 
 def table_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the posts or their mirror hold more often, leaving the counters aside."""
-    return diff_rows(*_read_sides(spark, data_dir, *_SAME_TYPED), sides=_SIDES)
+    sides = _read_sides(spark, data_dir, *_SAME_TYPED)
+    return diff_rows(*sides, sides=_SIDES, bucket=range_buckets("id", _IDS_PER_BUCKET))
 
 
 def table_diff_coerced(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the posts or their mirror hold more often, comparing counters by value."""
     sides = _read_sides(spark, data_dir, *_SAME_TYPED, *_COUNTERS)
-    return diff_rows(*sides, sides=_SIDES, coerce=True)
+    return diff_rows(*sides, sides=_SIDES, coerce=True, bucket=range_buckets("id", _IDS_PER_BUCKET))
 
 
 def table_diff_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,5 +33,12 @@ def table_diff_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return diff_by_key(*sides, key="id").withColumnRenamed("copy_rows", "mirror_rows")
 
 
+def mirror_ranges_to_resend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranges of sixteen ids in which the mirror is wrong, found from fingerprints alone."""
+    sides = align(*_read_sides(spark, data_dir, *_SAME_TYPED, *_COUNTERS), coerce=True)
+    ranges = differing_buckets(*sides, range_buckets("id", _IDS_PER_BUCKET))
+    return ranges.toDF("first_id", "post_rows", "mirror_rows")
+
+
 def _read_sides(spark: SparkSession, data_dir: str, *columns: str) -> list[DataFrame]:
     return [table.select(*columns) for table in read_tables(spark, data_dir, *_SIDES)]

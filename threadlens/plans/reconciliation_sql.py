@@ -54,3 +54,17 @@ SELECT id,
 FROM paired
 WHERE status IS NOT NULL
 """
+
+MIRROR_RANGES_TO_RESEND_SQL = f"""
+WITH wrong AS (
+    SELECT DISTINCT id & -16 AS first_id FROM ({TABLE_DIFF_COERCED_SQL})
+), sides AS (
+    SELECT id & -16 AS first_id, true AS is_post FROM posts
+    UNION ALL
+    SELECT id & -16, false FROM posts_mirror
+)
+SELECT wrong.first_id, count(*) FILTER (is_post) AS post_rows,
+       count(*) FILTER (NOT is_post) AS mirror_rows
+FROM wrong JOIN sides ON sides.first_id IS NOT DISTINCT FROM wrong.first_id
+GROUP BY ALL
+"""
