@@ -4,9 +4,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.functions.forum import is_answer, is_negative, is_question
+from threadlens.operators.balanced_join import balanced_join
+from threadlens.operators.colocated import are_colocated, lookup_in_buckets
 from threadlens.operators.joins import lookup, suffix_clashes
 from threadlens.plans.report import total_comment_scores
-from threadlens.sources.tables import read_tables
+from threadlens.sources.buckets import BucketedTable
+from threadlens.sources.tables import read_buckets, read_table, read_tables
+
+_THREAD_COLUMNS = {
+    "comments": ["id", "post_id", "score", "creation_date"],
+    "posts": ["id", "owner_user_id", "score", "creation_date"],
+    "users": ["id", "creation_date", "display_name"],
+}
+_ATTACHED_COLUMNS = [
+    "id_comments",
+    "post_id",
+    "owner_user_id",
+    "score_comments",
+    "score_posts",
+    "creation_date_comments",
+    "creation_date_posts",
+    "creation_date_users",
+    "display_name",
+]
 
 
 def count_negative_votes(votes: DataFrame) -> DataFrame:
@@ -32,26 +52,45 @@ def attach_authors(posts: DataFrame, users: DataFrame, how: str) -> DataFrame:
 
 def attach_posts_and_authors(comments: DataFrame, posts: DataFrame, users: DataFrame) -> DataFrame:
     """Each comment with its post and that post's owner. Shared names carry their table's name."""
-    comments, posts, users = suffix_clashes(
-        {
-            "comments": comments.select("id", "post_id", "score", "creation_date"),
-            "posts": posts.select("id", "owner_user_id", "score", "creation_date"),
-            "users": users.select("id", "creation_date", "display_name"),
-        }
-    )
+    comments, posts, users = _told_apart(comments, posts, users)
     # Owners are attached to the posts first, so the larger comments table moves only once.
     authored = lookup(posts, users, {"owner_user_id": "id_users"})
-    return lookup(comments, authored, {"post_id": "id_posts"}).select(
-        "id_comments",
-        "post_id",
-        "owner_user_id",
-        "score_comments",
-        "score_posts",
-        "creation_date_comments",
-        "creation_date_posts",
-        "creation_date_users",
-        "display_name",
+    return lookup(comments, authored, {"post_id": "id_posts"}).select(_ATTACHED_COLUMNS)
+
+
+def attach_posts_in_buckets(
+    comments: BucketedTable, posts: BucketedTable, users: DataFrame
+) -> DataFrame:
+    """The same for comments that are stored with their posts, and meet them without a shuffle."""
+    *named, users = _told_apart(comments.bucketed, posts.bucketed, users)
+    comment_names, post_names = (rows.columns for rows in named)
+    comments = comments.transform(
+        lambda rows: rows.select(_THREAD_COLUMNS["comments"]).toDF(*comment_names)
     )
+    posts = posts.transform(
+        lambda rows: rows.select(_THREAD_COLUMNS["posts"]).toDF(*post_names), "id_posts"
+    )
+    on_posts = lookup_in_buckets(comments, posts)
+    return lookup(on_posts, users, {"owner_user_id": "id_users"}).select(_ATTACHED_COLUMNS)
+
+
+def pair_users_and_posts(users: DataFrame, posts: DataFrame) -> DataFrame:
+    """Each post beside its owner, and once each the users and posts that have no partner."""
+    accounts = users.selectExpr("id AS user_id", "display_name", "true AS has_account")
+    written = posts.selectExpr("owner_user_id", "id AS post_id", "post_type_id")
+    paired = balanced_join(accounts, written, {"user_id": "owner_user_id"}, "full")
+    return paired.fillna({"has_account": False})
+
+
+def pair_comments_and_negative_votes(comments: DataFrame, votes: DataFrame, how: str) -> DataFrame:
+    """Each comment with each negative vote that its post drew on the same day.
+
+    A post in a dispute has many of both, so its pairs are spread over a grid of tasks.
+    """
+    day = "date(creation_date) AS day"
+    remarks = comments.selectExpr("post_id", day, "id AS comment_id", "user_id", "score")
+    against = votes.where(is_negative()).selectExpr("post_id", day, "id AS vote_id", "vote_type_id")
+    return balanced_join(remarks, against, ["post_id", "day"], how)
 
 
 def join_inner(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,4 +126,25 @@ def join_full(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_multiway(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every comment with its post and the author of that post."""
+    comments = read_buckets(spark, data_dir, "comments", "post_id")
+    posts = comments and read_buckets(spark, data_dir, "posts", "id")
+    if are_colocated(comments, posts):
+        return attach_posts_in_buckets(comments, posts, read_table(spark, data_dir, "users"))
     return attach_posts_and_authors(*read_tables(spark, data_dir, "comments", "posts", "users"))
+
+
+def users_beside_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every post with its author, keeping users who never posted and posts that nobody owns."""
+    return pair_users_and_posts(*read_tables(spark, data_dir, "users", "posts"))
+
+
+def comments_behind_negative_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every negative vote with the comments of that day that may explain it, if there are any."""
+    tables = read_tables(spark, data_dir, "comments", "votes")
+    return pair_comments_and_negative_votes(*tables, how="right")
+
+
+def _told_apart(*tables: DataFrame) -> list[DataFrame]:
+    """The comments, posts and users with the columns that are shown, under distinct names."""
+    shown = zip(_THREAD_COLUMNS.items(), tables)
+    return suffix_clashes({name: rows.select(columns) for (name, columns), rows in shown})

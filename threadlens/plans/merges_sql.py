@@ -36,3 +36,17 @@ FROM comments c
 JOIN posts p ON p.id = c.post_id
 JOIN users u ON u.id = p.owner_user_id
 """
+
+USERS_BESIDE_POSTS_SQL = """
+SELECT coalesce(u.id, p.owner_user_id) AS user_id, u.display_name, u.id IS NOT NULL AS has_account,
+       p.id AS post_id, p.post_type_id
+FROM users u FULL JOIN posts p ON p.owner_user_id = u.id
+"""
+
+COMMENTS_BEHIND_NEGATIVE_VOTES_SQL = """
+SELECT v.post_id, v.creation_date::DATE AS day, c.id AS comment_id, c.user_id, c.score,
+       v.id AS vote_id, v.vote_type_id
+FROM votes v
+LEFT JOIN comments c ON c.post_id = v.post_id AND c.creation_date::DATE = v.creation_date::DATE
+WHERE v.vote_type_id IN (3, 4, 12)
+"""
