@@ -7,10 +7,14 @@ from threadlens.ingest import (
     audits,
     changes,
     changes_sql,
+    cleaning,
+    copies_sql,
     export_sql,
     full_report,
+    layout,
     loader,
     post_export,
+    subjects,
 )
 from threadlens.plans import (
     ad_hoc,
@@ -42,6 +46,7 @@ from threadlens.plans import (
     threads_sql,
     trends,
     trends_sql,
+    vote_ages,
 )
 from threadlens.streaming import comments, final_results_sql, posts, votes, yearly
 
@@ -84,6 +89,8 @@ EXPECTED = {
     merges.join_using: merges_sql.JOIN_USING_SQL,
     merges.join_full: merges_sql.JOIN_FULL_SQL,
     merges.join_multiway: merges_sql.JOIN_MULTIWAY_SQL,
+    merges.users_beside_posts: merges_sql.USERS_BESIDE_POSTS_SQL,
+    merges.comments_behind_negative_votes: merges_sql.COMMENTS_BEHIND_NEGATIVE_VOTES_SQL,
     aggregations.count_by_expression: aggregations_sql.COUNT_BY_EXPRESSION_SQL,
     aggregations.count_by_keys: aggregations_sql.COUNT_BY_KEYS_SQL,
     aggregations.reaggregate: aggregations_sql.REAGGREGATE_SQL,
@@ -107,6 +114,7 @@ EXPECTED = {
     reconciliation.table_diff: reconciliation_sql.TABLE_DIFF_SQL,
     reconciliation.table_diff_coerced: reconciliation_sql.TABLE_DIFF_COERCED_SQL,
     reconciliation.table_diff_by_key: reconciliation_sql.TABLE_DIFF_BY_KEY_SQL,
+    reconciliation.mirror_ranges_to_resend: reconciliation_sql.MIRROR_RANGES_TO_RESEND_SQL,
     quality.profile_used_columns: quality_sql.PROFILE_USED_COLUMNS_SQL,
     quality.broken_reference_audit: quality_sql.BROKEN_REFERENCE_AUDIT_SQL,
     quality.stored_counter_audit: quality_sql.STORED_COUNTER_AUDIT_SQL,
@@ -130,6 +138,7 @@ EXPECTED = {
     trends.monthly_site_activity: trends_sql.MONTHLY_SITE_ACTIVITY_SQL,
     trends.vote_rollup: trends_sql.VOTE_ROLLUP_SQL,
     trends.post_score_history: trends_sql.POST_SCORE_HISTORY_SQL,
+    vote_ages.post_vote_half_life: vote_ages.POST_VOTE_HALF_LIFE_SQL,
     audits.check_dump_headers: export_sql.CHECK_DUMP_HEADERS_SQL,
     audits.infer_dump_schema: export_sql.INFER_DUMP_SCHEMA_SQL,
     audits.dump_unreadable_values: export_sql.DUMP_UNREADABLE_VALUES_SQL,
@@ -143,6 +152,11 @@ EXPECTED = {
     loader.load_posts_from_dump: export_sql.LOAD_POSTS_FROM_DUMP_SQL,
     loader.resume_dump_load: export_sql.RESUME_DUMP_LOAD_SQL,
     post_export.scan_csv_gz: post_export.SCAN_CSV_GZ_SQL,
+    post_export.scan_large_csv: post_export.SCAN_CSV_GZ_SQL,
+    layout.window_sum_in_buckets: ordering_sql.WINDOW_SUM_SQL,
+    layout.join_multiway_in_buckets: merges_sql.JOIN_MULTIWAY_SQL,
+    cleaning.clean_site_tables: copies_sql.CLEAN_SITE_TABLES_SQL,
+    subjects.export_subject_dump: copies_sql.EXPORT_SUBJECT_DUMP_SQL,
     comments.stream_comment_score_leaders: final_results_sql.STREAM_COMMENT_SCORE_LEADERS_SQL,
     comments.stream_comment_sessions: final_results_sql.STREAM_COMMENT_SESSIONS_SQL,
     posts.stream_user_view_totals: final_results_sql.STREAM_USER_VIEW_TOTALS_SQL,

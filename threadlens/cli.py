@@ -1,4 +1,4 @@
-"""The command line: load an export, run the report, a named job, a stream, SQL or a diff."""
+"""The command line: load, clean and export tables; run the report, a job, a stream or SQL."""
 
 import argparse
 import inspect
@@ -10,11 +10,15 @@ from pyspark.sql import DataFrame
 
 from threadlens.catalog import find_jobs
 from threadlens.functions.forum import Periods
+from threadlens.ingest.cleaning import clean_site
 from threadlens.ingest.full_report import ReportMismatch, report_order, run_report
+from threadlens.ingest.layout import bucket_site
 from threadlens.ingest.loader import LoadedExport, load_export
 from threadlens.ingest.publish import publish_tables
+from threadlens.ingest.subjects import export_subjects
 from threadlens.operators.compare import IncomparableColumns, diff_rows
 from threadlens.operators.sql import run_sql
+from threadlens.plans.deliveries import find_column_gaps, report_on_delivery
 from threadlens.plans.report import DEFAULT_SETTINGS, ReportSettings
 from threadlens.schemas import SITE_TABLES
 from threadlens.session import build_session
@@ -94,6 +98,32 @@ def _publish(options: argparse.Namespace) -> None:
     _show(publish_tables(LoadedExport(build_session(), options.loaded_dir), options.data_dir))
 
 
+def _inspect(options: argparse.Namespace) -> None:
+    """Show the columns that any file of a folder's tables lacks, and run the analyses that can."""
+    spark = build_session()
+    _show(find_column_gaps(spark, options.data_dir))
+    if options.report:
+        _show(report_on_delivery(spark, options.data_dir, options.report))
+
+
+def _clean(options: argparse.Namespace) -> None:
+    """Publish a copy of a folder's tables with unique ids and no broken references."""
+    account = clean_site(build_session(), options.data_dir, options.output_dir).account()
+    _show(account.groupBy("table_name", "outcome").count().orderBy("table_name", "outcome"))
+
+
+def _export(options: argparse.Namespace) -> None:
+    """Write everything that belongs to the questions with some tags as an export."""
+    counts = export_subjects(build_session(), options.tags, options.data_dir, options.export_dir)
+    for table, records in counts.items():
+        print(f"{table:12}{records}")
+
+
+def _bucket(options: argparse.Namespace) -> None:
+    """Copy a folder's tables to a new one, in sorted buckets of their posts or users."""
+    bucket_site(build_session(), options.data_dir, options.output_dir, options.buckets)
+
+
 def _report(options: argparse.Namespace) -> None:
     """Load an export and store the five analyses of it."""
     settings = ReportSettings(
@@ -151,6 +181,10 @@ def _parser() -> argparse.ArgumentParser:
     command("load", _load, "export_dir", "output_dir")
     command("recover", _recover, "loaded_dir")
     command("publish", _publish, "loaded_dir", "data_dir")
+    command("inspect", _inspect, "data_dir").add_argument("--report", help="a new folder for them")
+    command("clean", _clean, "data_dir", "output_dir")
+    command("export", _export, "data_dir", "export_dir").add_argument("tags", nargs="+")
+    command("bucket", _bucket, "data_dir", "output_dir").add_argument("--buckets", type=int)
 
     report = command("report", _report, "export_dir", "output_dir")
     report.add_argument("--top-users", type=int, default=DEFAULT_SETTINGS.top_users)

@@ -1,7 +1,6 @@
 """The whole report: from an export's gzipped CSV files to the five stored analyses."""
 
 import logging
-import uuid
 from collections.abc import Collection, Mapping
 from functools import partial
 
@@ -18,7 +17,7 @@ from threadlens.plans.equivalence import check_report
 from threadlens.plans.report import DEFAULT_SETTINGS, ReportSettings, as_published, run_analyses
 from threadlens.schemas import DOWN_VOTE, SITE_TABLES, SPAM_VOTE, export_name
 from threadlens.session import run_together
-from threadlens.sources.folders import move_into
+from threadlens.sources.publishing import replacing
 from threadlens.sources.scratch import materialize, scratch_folder
 from threadlens.sources.tables import read_table
 
@@ -133,12 +132,9 @@ def checked_report_from_dump(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _publish(spark: SparkSession, results: Mapping[str, DataFrame], output_dir: str) -> None:
     """Write all results aside, then swap each with its predecessor, which is kept."""
-    run = f"{output_dir}/history/{uuid.uuid4().hex}"
-    writes = (partial(rows.write.parquet, f"{run}/new/{name}") for name, rows in results.items())
-    run_together(spark, *writes)
-    for name in results:
-        move_into(spark, f"{output_dir}/{name}", f"{run}/replaced")
-        move_into(spark, f"{run}/new/{name}", output_dir)
+    with replacing(spark, output_dir, results, f"{output_dir}/history") as staged:
+        writes = (partial(rows.write.parquet, f"{staged}/{name}") for name, rows in results.items())
+        run_together(spark, *writes)
 
 
 def _log_omissions(loaded: LoadedExport, left_out: DataFrame) -> None:
