@@ -6,7 +6,7 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import bag, rows_of, rows_read, table
+from tests.support import bag, cost_of, rows_of, table
 from threadlens.plans.report import ReportSettings
 from threadlens.sources.stored_table import StoredTable
 from threadlens.streaming import comments, posts, votes, yearly
@@ -45,9 +45,10 @@ def with_one_failure(update, after_writing):
             if self.folder.endswith(after_writing) and label.startswith("batch"):
                 raise ConnectionError("made-up failure")
 
-        with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
+        with pytest.MonkeyPatch.context() as patch:
             patch.setattr(StoredTable, "add", add_then_fail)
-            update(feed)
+            with pytest.raises(StreamingQueryException, match="made-up failure"):
+                update(feed)
         return update(feed)
 
     return run
@@ -75,11 +76,24 @@ def test_a_replay_brings_every_row_once_in_several_batches_across_a_restart(spar
     assert runs == [1, 3]
 
 
+def keep_unseen_by_join(feed):
+    """A job that does read its history, to show that the measure notices."""
+    seen = feed.table("seen", "id long")
+
+    def store(batch, rows):
+        seen.add(batch, rows.join(seen.read(), "id", "anti"))
+
+    feed.for_each_batch(feed.read(seen.read().schema), "append", store)
+
+
 @pytest.mark.parametrize(
-    "job", ["vote_tables", "bursts", "sessions", "score_leaders", "view_totals"]
+    "job",
+    ["vote_tables", "bursts", "sessions", "score_leaders", "view_totals", "answers", "by_join"],
 )
-def test_a_batch_with_a_very_late_row_does_not_read_the_history(spark, feed, job):
-    questions = table(spark, "posts", "id post_type_id owner_user_id", (1, 1, 1))
+def test_a_batch_with_keys_all_over_the_history_does_not_read_it(spark, feed, job):
+    size = 1_000
+    questions = spark.range(10 * size).selectExpr("*", "1 post_type_id", "1L owner_user_id")
+    questions = questions.unionByName(table(spark, "posts", "id"), allowMissingColumns=True)
     update = {
         "vote_tables": votes.update_vote_tables,
         "bursts": votes.update_bursts,
@@ -88,20 +102,41 @@ def test_a_batch_with_a_very_late_row_does_not_read_the_history(spark, feed, job
             comments.update_score_leaders, posts=questions, users=table(spark, "users", "id", (1,))
         ),
         "view_totals": partial(posts.update_view_totals, posts=questions),
+        "answers": posts.update_quick_answers,
+        "by_join": keep_unseen_by_join,
     }[job]
-    size, costs = 1_000, []
-    for batch in range(1, 11):
-        ids = spark.range(batch * size, (batch + 1) * size).union(spark.range(batch, batch + 1))
+
+    def cost_of_delivering(first, end):
+        """New ids, and as one in fifty of a batch, old ones that come with a negative score."""
+        ids = spark.range(first, end).union(spark.range(0, first, first * 50 // size + 1))
         moment = "timestampadd(DAY, int(id), TIMESTAMP_NTZ '1990-01-01')"
         ids.selectExpr(
-            *(f"id AS {name}" for name in ("id", "post_id", "update_id")),
-            *(f"1L AS {name}" for name in ("user_id", "owner_user_id", "score")),
+            f"if(id < {first} AND id % 2 = 1, -id, id) AS id",
+            *(f"id AS {name}" for name in ("post_id", "parent_id")),
+            *(f"1L AS {name}" for name in ("user_id", "owner_user_id")),
             *(f"{moment} AS {name}" for name in ("creation_date", "changed_at")),
+            f"{end}L AS update_id",
+            f"if(id < {first}, -1L, 1L) AS score",
+            f"if(id < {first}, 2, 1) AS post_type_id",
             "3 AS vote_type_id",
-            "1 AS post_type_id",
         ).coalesce(1).write.mode("append").parquet(feed.input_dir)
-        costs.append(rows_read(spark, partial(update, feed)))
-    assert size <= costs[-1] < costs[2] + size / 4
+        return cost_of(spark, partial(update, feed)).rows_read
+
+    edges = [0, 2 * size, 3 * size, 9 * size, 10 * size]
+    _, third, _, tenth = map(cost_of_delivering, edges, edges[1:])
+    assert (size <= tenth < third + size / 4) == (job != "by_join")
+
+
+def test_the_copies_and_versions_of_a_hot_key_are_thinned_before_the_shuffle(spark, feed):
+    size = 60_000
+    sent = ["7L AS id", "7L AS post_id", "1 AS post_type_id", "1L AS owner_user_id"]
+    hot = spark.range(size).selectExpr("id AS update_id", "id AS view_count", *sent)
+    hot.write.parquet(feed.input_dir)
+    view_totals = partial(posts.update_view_totals, posts=table(spark, "posts", "id"))
+    for name, update in [("votes", votes.update_vote_tables), ("views", view_totals)]:
+        own = Feed(spark, feed.input_dir, f"{feed.output_dir}/{name}")
+        assert cost_of(spark, partial(update, own)).rows_shuffled < size / 1000
+    assert rows_of(view_totals(own)) == [(1, 1, size - 1)]
 
 
 def test_a_post_outside_the_ranking_keeps_its_votes_and_can_return(spark, feed):
@@ -124,16 +159,15 @@ def test_each_vote_is_stored_once_across_repeats_and_failures(feed, failing_tabl
 
 
 def test_a_late_vote_completes_a_burst_and_a_repeated_one_does_not(feed):
-    update = with_one_failure(partial(votes.update_bursts, threshold=3), "negative_votes")
+    update = with_one_failure(partial(votes.update_bursts, threshold=3), "bursts")
     send = partial(deliver, feed, update, "votes", "id post_id vote_type_id creation_date")
     assert rows_of(send((1, 7, 3, days(0)), (2, 7, 3, days(6)), (2, 7, 3, days(6)))) == []
     assert rows_of(send((1, 7, 3, days(0)), (3, 7, 4, days(2)))) == [(7, date(2020, 3, 1), 3)]
     assert rows_of(send((4, 7, 3, days(9)))) == [(7, date(2020, 3, 1), 3)]
 
 
-@pytest.mark.parametrize("failing_table", ["comments", "sessions"])
-def test_a_late_comment_joins_two_sessions(feed, failing_table):
-    update = with_one_failure(comments.update_sessions, failing_table)
+def test_a_late_comment_joins_two_sessions(feed):
+    update = with_one_failure(comments.update_sessions, "sessions")
     send = partial(deliver, feed, update, "comments", "id user_id creation_date")
     assert send((1, 7, minutes(0)), (2, 7, minutes(60)), (3, 7, minutes(91))).count() == 3
     assert bag(send((4, 7, minutes(30)), (2, 7, minutes(60)))) == bag(
@@ -144,22 +178,21 @@ def test_a_late_comment_joins_two_sessions(feed, failing_table):
     )
 
 
-@pytest.mark.parametrize("failing_table", ["post_totals", "best_scores"])
-def test_leaders_follow_raised_scores_and_falling_totals(spark, feed, failing_table):
+@pytest.mark.parametrize("reserve", [0, 5])
+def test_leaders_follow_raised_scores_and_falling_totals(spark, feed, reserve):
     questions = table(spark, "posts", "id post_type_id owner_user_id", (1, 1, 5), (2, 1, 5))
     users = table(spark, "users", "id", (5,))
-    job = partial(comments.update_score_leaders, posts=questions, users=users, k=1)
-    update = with_one_failure(job, failing_table)
+    job = partial(comments.update_score_leaders, posts=questions, users=users, k=1, reserve=reserve)
+    update = with_one_failure(job, "post_totals")
     send = partial(deliver, feed, update, "comments", "post_id id score")
     assert rows_of(send((1, 1, 3), (2, 2, None))) == [(1, None, None, 1, 3)]
     assert rows_of(send((1, 1, 2), (2, 2, 4))) == [(2, None, None, 1, 4)]
     assert rows_of(send((2, 3, -2))) == [(1, None, None, 1, 3)]
 
 
-@pytest.mark.parametrize("failing_table", ["view_totals", "post_states"])
-def test_views_follow_a_question_to_its_new_owner(spark, feed, failing_table):
+def test_views_follow_a_question_to_its_new_owner(spark, feed):
     exported = table(spark, "posts", "id post_type_id owner_user_id view_count", (1, 1, 5, 10))
-    update = with_one_failure(partial(posts.update_view_totals, posts=exported), failing_table)
+    update = with_one_failure(partial(posts.update_view_totals, posts=exported), "view_totals")
     columns = "update_id post_id changed_at is_deleted post_type_id owner_user_id view_count"
     send = partial(deliver, feed, update, "post_updates", columns)
     assert rows_of(send((1, 1, days(2), None, 1, 6, None))) == [(6, 1, None)]
@@ -167,7 +200,7 @@ def test_views_follow_a_question_to_its_new_owner(spark, feed, failing_table):
     assert rows_of(send((3, 1, days(3), True, 1, 6, 20))) == []
 
 
-@pytest.mark.parametrize("failing_table", ["questions", "quick_answers", "waiting_answers"])
+@pytest.mark.parametrize("failing_table", ["quick_answers", "waiting_answers"])
 def test_an_answer_may_arrive_before_its_question_and_is_kept_only_until_then(feed, failing_table):
     columns = "id post_type_id parent_id creation_date owner_user_id"
     update = with_one_failure(posts.update_quick_answers, failing_table)

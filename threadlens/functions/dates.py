@@ -71,3 +71,9 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 def time_slot(time: ColumnOrName, seconds: int) -> Column:
     """The number of the fixed-length slot that a time falls in, counted from the year 1."""
     return F.floor(seconds_between(year_start(1), time) / seconds)
+
+
+def microseconds(time: ColumnOrName) -> Column:
+    """A time as a whole number that sorts like it."""
+    seconds = (as_column(time) - year_start(1970)).cast("decimal(19, 6)")
+    return (seconds * 1_000_000).cast("long")

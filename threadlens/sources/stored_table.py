@@ -7,7 +7,7 @@ from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from threadlens.sources.folders import finished_writes, literal_path
@@ -66,12 +66,16 @@ class StoredTable:
         in_use = _in_use(self._parts())
         return self._scan([part for part in in_use if labels is None or part.label in labels])
 
-    def add(self, label: str, rows: DataFrame, apart: Column | None = None) -> None:
-        """Add rows to the table. Rows with different values of ``apart`` go to different files."""
+    def folder_of(self, label: str) -> str:
+        """The folder of one finished write."""
+        return next(self._path(part) for part in self._parts() if part.label == label)
+
+    def add(self, label: str, rows: DataFrame) -> None:
+        """Add rows to the table."""
         parts = self._parts()
         if (self.combine or self.order) and all(part.label != label for part in parts):
             parts = self._compact(parts)
-        self._write(parts, _ADDED, label, rows, apart)
+        self._write(parts, _ADDED, label, rows)
 
     def replace(self, label: str, rows: DataFrame) -> None:
         """Make these rows the whole table. Readers of the earlier contents are not disturbed."""
@@ -98,24 +102,14 @@ class StoredTable:
             parts = self._parts()
         return parts
 
-    def _write(
-        self,
-        parts: list[_Part],
-        kind: str,
-        label: str,
-        rows: DataFrame,
-        apart: Column | None = None,
-    ) -> None:
+    def _write(self, parts: list[_Part], kind: str, label: str, rows: DataFrame) -> None:
         if not re.fullmatch(r"[\w-]+", label, re.ASCII):
             raise ValueError(f"a label may hold only letters, digits, _ and -, not {label!r}")
         if any(part.label == label for part in parts):
             return
         number = int(parts[-1].number) + 1 if parts else 0
         part = _Part(f"{number:010d}", kind, label, uuid.uuid4().hex[:12])
-        writer = rows.write
-        if apart is not None:
-            writer = rows.withColumn("_apart", apart).write.partitionBy("_apart")
-        marked = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         marked.parquet(self._path(part))
 
 

@@ -1,108 +1,100 @@
 """Jobs on the feed of comments."""
 
-from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadlens.functions.dates import time_slot
-from threadlens.functions.numbers import or_zero
-from threadlens.operators.columns import stack
-from threadlens.operators.groups import sum_by
-from threadlens.operators.ranking import top_rows
+from threadlens.operators.ranking import first_per_group, top_rows
 from threadlens.plans.report import DEFAULT_SETTINGS, comment_score_order, rank_commented_questions
 from threadlens.schemas import schema_of
 from threadlens.sources.tables import read_table, read_tables
-from threadlens.streaming.feeds import Feed, add_unseen, replay
+from threadlens.streaming.feeds import Feed, replay
 from threadlens.streaming.reach import find_reach
+from threadlens.streaming.state import first_sightings, track_versions
 
 _SCORES = schema_of("comments", "post_id", "id", "score")
 _TIMES = schema_of("comments", "id", "user_id", "creation_date")
-_DAYS = {"first_day": "first_at", "last_day": "last_at"}
+_RANKING = (
+    "post_id long, title string, display_name string, comments long, comments_total_score long, "
+    "is_cut boolean"
+)
 
 
 def update_score_leaders(
-    feed: Feed, posts: DataFrame, users: DataFrame, k: int = DEFAULT_SETTINGS.top_questions
+    feed: Feed,
+    posts: DataFrame,
+    users: DataFrame,
+    k: int = DEFAULT_SETTINGS.top_questions,
+    reserve: int = 200,
 ) -> DataFrame:
     """Take in new comments and store the ``k`` questions whose comments score highest.
 
-    A comment counts once, with the best score it was ever sent with. A batch adds to each post's
-    stored totals only what its comments gain over their stored best. Unless it holds a negative
-    score no total falls, and the new leaders are among the old ones and the batch's own posts.
+    A comment counts once, with the best score it was ever sent with. A ``reserve`` of runners-up is
+    stored behind the leaders, and only a post that reaches the last of them is looked up. All
+    totals are ranked again only when negative scores have used up the reserve.
     """
-    scores = feed.table("best_scores", _SCORES, _best_scores, order="id")
-    totals = feed.table(
-        "post_totals",
-        "post_id long, comments long, scored long, score long",
-        lambda rows: sum_by(rows, "post_id"),
-        order="post_id",
-    )
-    ranking = feed.table(
-        "ranking",
-        "post_id long, title string, display_name string, comments long, comments_total_score long",
+    sent = feed.read(_SCORES).where(F.isnotnull("post_id"))
+    sign, score = F.col("sign"), F.col("score")
+    is_scored = F.sum(F.when(score.isNotNull(), sign)) > 0
+    running = (
+        track_versions(sent, ["id", "post_id"], [score])
+        .groupBy("post_id")
+        .agg(
+            F.sum(sign).alias("comments"),
+            F.when(is_scored, F.sum(sign * score)).alias("comments_total_score"),
+            F.count("*").alias("changes"),
+        )
     )
-
-    def store(batch: str, comments: DataFrame) -> None:
-        sent = _best_scores(comments)
-        ids, post_ids = find_reach(comments, "id"), find_reach(comments, "post_id")
-        # The gains are measured against the scores as they were, so they must be stored first.
-        totals.add(batch, _gains(ids.of(scores.written(), "id"), sent), post_ids.stretch("post_id"))
-        scores.add(batch, sent, ids.stretch("id"))
-        contenders, questions, leaders = totals.written(), posts, ranking.read().limit(0)
-        if comments.where(F.col("score") < 0).isEmpty():
-            moved = comments.select("post_id").distinct()
-            contenders = post_ids.of(contenders, "post_id").join(moved, "post_id")
-            questions = post_ids.of(posts, "id")
-            leaders = ranking.read().join(moved, "post_id", "anti")
-        score = F.when(F.col("scored") > 0, F.col("score"))
-        scored = sum_by(contenders, "post_id").withColumn("comments_total_score", score)
-        best = rank_commented_questions(scored, questions, users, k).select(leaders.columns)
-        ranking.replace(batch, top_rows(best.union(leaders), comment_score_order(), k))
-
-    feed.for_each_batch(feed.read(_SCORES).where(F.isnotnull("post_id")), "append", store)
-    return top_rows(ranking.read(), comment_score_order(), k)
+    newest = partial(first_per_group, keys=["post_id"], order=[F.desc("changes")])
+    totals = feed.table("post_totals", running.schema, newest)
+    # The list holds every question down to its last row, and if it is not cut, all there are.
+    ranking = feed.table("ranking", _RANKING)
+    order, length = comment_score_order(), k + reserve
+
+    def store(batch: str, changed: DataFrame) -> None:
+        totals.add(batch, changed)
+        stored = ranking.read()
+        listed = stored.drop("is_cut")
+        cut = top_rows(stored.where("is_cut"), order, length).collect()
+        risen = changed.where(_reaches(cut[-1])) if cut else changed
+        questions = find_reach(risen, "post_id").of(posts, "id")
+        entering = rank_commented_questions(risen, questions, users, length).select(listed.columns)
+        moved = changed.join(F.broadcast(listed), "post_id", "semi")
+        leaders = entering.union(listed.join(F.broadcast(moved), "post_id", "anti"))
+        best = top_rows(leaders, order, length).toArrow()
+        if cut and len(best) < k:
+            leaders = rank_commented_questions(totals.read(), posts, users, length)
+            best, cut = leaders.select(listed.columns).toArrow(), []
+        rows = feed.spark.createDataFrame(best, listed.schema)
+        ranking.replace(batch, rows.withColumn("is_cut", F.lit(bool(cut) or len(best) == length)))
+
+    feed.for_each_batch(running, "update", store)
+    return top_rows(ranking.read().drop("is_cut"), order, k)
 
 
 def update_sessions(feed: Feed, gap_seconds: int = 30 * 60) -> DataFrame:
     """Take in new comments and store each user's runs of comments at most ``gap_seconds`` apart.
 
     Comments within one slot of that length always share a session, so they are merged first, and
-    even the busiest user brings no more than one row per slot. A session that a late comment
-    extends or bridges is cancelled by a negative count and stored again.
+    even the busiest user brings no more than one row per slot. A batch stores its own sessions; the
+    table joins those that touch, as a late comment can make them, when it is read or compacted.
     """
-    sessions = feed.table(
-        "sessions",
-        "user_id long, first_at timestamp_ntz, last_at timestamp_ntz, comments long, "
-        "first_day date, last_day date",
-        _net_sessions,
-        order="last_at",
-    )
-    counted = feed.table("comments", _TIMES, order="id")
-    gap = F.make_dt_interval(secs=F.lit(gap_seconds))
-
-    def store(batch: str, sent: DataFrame) -> None:
-        add_unseen(counted, batch, sent, "user_id", "creation_date")
-        comments = counted.written([batch])
-        slots = (
-            comments.groupBy("user_id", time_slot("creation_date", gap_seconds).alias("slot"))
-            .agg(
-                F.min("creation_date").alias("first_at"),
-                F.max("creation_date").alias("last_at"),
-                F.count("*").alias("comments"),
-            )
-            .drop("slot")
+    merge = partial(_merge_spans, gap=F.make_dt_interval(secs=F.lit(gap_seconds)))
+    columns = "user_id long, first_at timestamp_ntz, last_at timestamp_ntz, comments long"
+    sessions = feed.table("sessions", columns, merge)
+
+    def store(batch: str, comments: DataFrame) -> None:
+        slots = comments.groupBy("user_id", time_slot("creation_date", gap_seconds)).agg(
+            F.min("creation_date").alias("first_at"),
+            F.max("creation_date").alias("last_at"),
+            F.count("*").alias("comments"),
         )
-        dated = comments.select(F.col("creation_date").cast("date").alias("day"))
-        days = find_reach(dated, "day", margin=timedelta(seconds=gap_seconds).days + 1)
-        recent = days.of(sessions.written(), *_DAYS)
-        earlier = _net_sessions(recent).join(comments.select("user_id").distinct(), "user_id")
-        cancelled = earlier.withColumn("comments", -F.col("comments"))
-        merged = _merge_spans(stack([earlier, slots]), gap)
-        sessions.add(batch, _net_sessions(stack([merged, cancelled])), days.stretch("last_day"))
+        sessions.add(batch, merge(slots))
 
-    feed.for_each_batch(feed.read(_TIMES).dropna(), "append", store)
-    return sessions.read().drop(*_DAYS)
+    feed.for_each_batch(first_sightings(feed.read(_TIMES).dropna(), _TIMES.names), "append", store)
+    return sessions.read()
 
 
 def stream_comment_score_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,29 +109,11 @@ def stream_comment_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(read_table(spark, data_dir, "comments").select(_TIMES.names), update_sessions)
 
 
-def _best_scores(comments: DataFrame) -> DataFrame:
-    return comments.groupBy("post_id", "id").agg(F.max("score").alias("score"))
-
-
-def _gains(stored: DataFrame, sent: DataFrame) -> DataFrame:
-    """Per post, the comments, scored comments and score that ``sent`` adds to ``stored``."""
-    known = stored.join(sent, ["post_id", "id"], "semi").withColumn("known", F.lit(True))
-    before, after = F.max(F.when(F.col("known"), F.col("score"))), F.max("score")
-    per_comment = (
-        known.unionByName(sent.withColumn("known", F.lit(False)))
-        .groupBy("post_id", "id")
-        .agg(
-            (~F.bool_or("known")).cast("int").alias("comments"),
-            (before.isNull() & after.isNotNull()).cast("int").alias("scored"),
-            (or_zero(after) - or_zero(before)).alias("score"),
-        )
-    )
-    return sum_by(per_comment.drop("id"), "post_id")
-
-
-def _net_sessions(rows: DataFrame) -> DataFrame:
-    net = sum_by(rows.drop(*_DAYS), "user_id", "first_at", "last_at").where("comments <> 0")
-    return net.withColumns({day: F.col(time).cast("date") for day, time in _DAYS.items()})
+def _reaches(last: Row) -> Column:
+    """True on the totals that rank no lower than this row."""
+    total, floor = F.col("comments_total_score"), last.comments_total_score
+    is_higher = total.isNotNull() if floor is None else total > floor
+    return is_higher | (total.eqNullSafe(floor) & (F.col("post_id") <= last.post_id))
 
 
 def _merge_spans(spans: DataFrame, gap: Column) -> DataFrame:

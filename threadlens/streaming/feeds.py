@@ -10,10 +10,9 @@ from pyspark.sql.types import StructType
 
 from threadlens.operators.sizing import estimated_bytes
 from threadlens.session import session_settings
-from threadlens.sources.folders import move_into
+from threadlens.sources.folders import literal_path, move_into
 from threadlens.sources.scratch import scratch_folder
 from threadlens.sources.stored_table import StoredTable
-from threadlens.streaming.reach import find_reach
 
 # State that grows with the feed goes on disk, not on the heap, unless the session says otherwise.
 _STATE_ON_DISK = {
@@ -22,6 +21,8 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Spark refuses some chains of stateful steps for fear that a watermark drops rows. None is set.
+_CHAINED_STATE = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
 
 
 @dataclass(frozen=True)
@@ -35,8 +36,13 @@ class Feed:
 
     def read(self, schema: StructType) -> DataFrame:
         """The arriving rows as a stream, in batches of about ``batch_bytes`` at most."""
-        reader = self.spark.readStream.schema(schema).option("maxBytesPerTrigger", self.batch_bytes)
-        return reader.parquet(self.input_dir, recursiveFileLookup=True)
+        return self._stream(self.input_dir, schema)
+
+    def read_once(self, name: str, rows: DataFrame) -> DataFrame:
+        """Standing rows as a stream that brings them once, as they were on the job's first run."""
+        copy = self.table(name, rows.schema)
+        copy.add(name, rows)
+        return self._stream(literal_path(copy.folder_of(name)), rows.schema)
 
     def table(
         self,
@@ -53,7 +59,7 @@ class Feed:
         writer = writer.option("checkpointLocation", f"{self.output_dir}/progress")
         defaults = {} if small_state else _STATE_ON_DISK
         settings = {key: self.spark.conf.get(key, None) or value for key, value in defaults.items()}
-        with session_settings(self.spark, settings):
+        with session_settings(self.spark, settings | _CHAINED_STATE):
             query = writer.trigger(availableNow=True).start()
         try:
             query.awaitTermination()
@@ -69,30 +75,19 @@ class Feed:
         """
 
         def hand_over(batch: DataFrame, number: int) -> None:
-            store(f"batch-{number}", batch)
-
-        def evaluate_first(batch: DataFrame, number: int) -> None:
             # State is saved only as the batch is evaluated, which a skipped write would never do.
             batch.persist().write.format("noop").mode("append").save()
             try:
-                hand_over(batch, number)
+                store(f"batch-{number}", batch)
             finally:
                 batch.unpersist()
 
-        writer = stream.writeStream.outputMode(mode)
-        handle = hand_over if mode == "append" else evaluate_first
-        self.drain(writer.foreachBatch(handle), small_state=mode == "complete")
-
+        writer = stream.writeStream.outputMode(mode).foreachBatch(hand_over)
+        self.drain(writer, small_state=mode == "complete")
 
-def add_unseen(table: StoredTable, label: str, batch: DataFrame, *also_key: str) -> None:
-    """Store the batch's distinct rows whose key, ``id`` and any other columns named, is new.
-
-    Without a watermark, ``dropDuplicates`` would hold every id in its state forever and send all
-    copies of a row to one task. Here the copies collapse first and the table itself is the memory.
-    """
-    reach = find_reach(batch, "id")
-    unseen = batch.distinct().join(reach.of(table.written(), "id"), ["id", *also_key], "anti")
-    table.add(label, unseen, reach.stretch("id"))
+    def _stream(self, folder: str, schema: StructType) -> DataFrame:
+        reader = self.spark.readStream.schema(schema).option("maxBytesPerTrigger", self.batch_bytes)
+        return reader.parquet(folder, recursiveFileLookup=True)
 
 
 def replay(rows: DataFrame, update: Callable[[Feed], DataFrame], batches: int = 3) -> DataFrame:

@@ -5,10 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.functions.dates import seconds_between
+from threadlens.functions.dates import microseconds, seconds_between
 from threadlens.functions.forum import is_answer, is_question
 from threadlens.functions.numbers import or_zero
-from threadlens.ingest.changes import is_live, latest_updates, recency
+from threadlens.ingest.changes import is_live
 from threadlens.operators.columns import stack
 from threadlens.operators.groups import sum_by
 from threadlens.operators.joins import lookup
@@ -17,6 +17,7 @@ from threadlens.sources.scratch import materialize
 from threadlens.sources.tables import read_table, read_tables
 from threadlens.streaming.feeds import Feed, replay
 from threadlens.streaming.reach import find_reach
+from threadlens.streaming.state import track_versions
 
 _COUNTED = ("post_type_id", "owner_user_id", "view_count")
 _UPDATES = schema_of("post_updates", "post_id", "changed_at", "update_id", "is_deleted", *_COUNTED)
@@ -26,37 +27,23 @@ _POSTS = schema_of("posts", "id", "post_type_id", "creation_date", "owner_user_i
 def update_view_totals(feed: Feed, posts: DataFrame) -> DataFrame:
     """Take in changes to the exported ``posts`` and store every owner's questions and views.
 
-    For each post in a batch, its earlier state is taken off its owner's totals and its newest state
-    is added to its new owner's. A stale or repeated update cancels out.
+    The exported questions enter the stream as their own oldest versions. A newer version takes the
+    one before it off its owner's totals, and is added to its new owner's.
     """
-    states = feed.table("post_states", _UPDATES, latest_updates, order="post_id")
     totals = feed.table(
         "view_totals",
         "owner_user_id long, questions long, viewed long, views long",
         lambda rows: sum_by(rows, "owner_user_id").where("questions | viewed | views <> 0"),
     )
-    exported = posts.selectExpr("id AS post_id", "false AS is_deleted", *_COUNTED)
-    totals.add("export", _signed_totals(exported.withColumn("sign", F.lit(1))))
-
-    def store(batch: str, updates: DataFrame) -> None:
-        sent, reach = latest_updates(updates), find_reach(updates, "post_id")
-        nearby = reach.of(stack([states.written(), exported]), "post_id")
-        known = nearby.join(sent, "post_id", "semi")
-        before = F.max_by(
-            F.struct(F.lit(-1).alias("sign"), "is_deleted", *_COUNTED),
-            F.when(F.col("known"), recency()),
-        )
-        after = F.max_by(F.struct(F.lit(1).alias("sign"), "is_deleted", *_COUNTED), recency())
-        changes = (
-            stack([known.withColumn("known", F.lit(True)), sent])
-            .groupBy("post_id")
-            .agg(F.array(before, after).alias("states"))
-        )
-        # The change is measured against the states as they were, so it must be stored first.
-        totals.add(batch, _signed_totals(changes.select(F.inline("states"))))
-        states.add(batch, sent, reach.stretch("post_id"))
+    exported = posts.where(is_question()).selectExpr("id AS post_id", *_COUNTED)
+    versions = stack([feed.read(_UPDATES), feed.read_once("exported", exported)])
+    timed = versions.withColumn("changed_at", microseconds("changed_at"))
+    changes = track_versions(timed, ["post_id"], [F.col("changed_at"), F.col("update_id")])
+
+    def store(batch: str, signed: DataFrame) -> None:
+        totals.add(batch, _signed_totals(signed))
 
-    feed.for_each_batch(feed.read(_UPDATES), "append", store)
+    feed.for_each_batch(changes, "append", store)
     views = F.when(F.col("viewed") > 0, F.col("views"))
     return totals.read().select("owner_user_id", "questions", views.alias("total_views"))
 
@@ -64,13 +51,11 @@ def update_view_totals(feed: Feed, posts: DataFrame) -> DataFrame:
 def update_quick_answers(feed: Feed, within_seconds: int = 24 * 3600) -> DataFrame:
     """Take in new posts and store each answer given within ``within_seconds`` of its question.
 
-    Either of the two may arrive first. Questions are kept, but an answer only while it is waiting
-    for its question. A question that draws many answers is salted by the join.
+    Either of the two may arrive first. The stream remembers each question and hands it to the
+    batches that mention it, where a question with many answers is salted by the join. An answer is
+    stored only while it waits for its question, and read only by the batch that brings that.
     """
     answer = ["answer_id", "question_id", "answered_at", "answerer"]
-    questions = feed.table(
-        "questions", "question_id long, asked_at timestamp_ntz, asker long", order="question_id"
-    )
     waiting = feed.table(
         "waiting_answers",
         "answer_id long, question_id long, answered_at timestamp_ntz, answerer long, waits long",
@@ -84,16 +69,14 @@ def update_quick_answers(feed: Feed, within_seconds: int = 24 * 3600) -> DataFra
     )
     deadline = F.col("asked_at") + F.make_dt_interval(secs=F.lit(within_seconds))
 
-    def store(batch: str, posts: DataFrame) -> None:
-        reach = find_reach(posts, "question_id")
-        apart = reach.stretch("question_id")
-        facts = ["question_id", "creation_date", "owner_user_id"]
-        asked = posts.where(is_question()).select(facts).toDF("question_id", "asked_at", "asker")
-        questions.add(batch, asked, apart)
-        arrived = posts.where(is_answer()).select("id", *facts, F.lit(0)).toDF(*answer, "waits")
-        answers = arrived.union(reach.of(waiting.read(), "question_id"))
-        known = reach.of(questions.read(), "question_id")
-        met = materialize(lookup(answers, known, ["question_id"], "left"), "answers")
+    def store(batch: str, rows: DataFrame) -> None:
+        known = rows.where(F.isnotnull("asked_at")).select("question_id", "asked_at", "asker")
+        is_awaited = F.bool_or(is_question()) & (F.max("answers") > F.count_if(is_answer()))
+        awaited = rows.groupBy("question_id").agg(is_awaited.alias("awaited")).where("awaited")
+        facts = ["id", "question_id", "creation_date", "owner_user_id"]
+        arrived = rows.where(is_answer()).select(*facts, F.lit(0)).toDF(*answer, "waits")
+        earlier = find_reach(awaited, "question_id").of(waiting.read(), "question_id")
+        met = materialize(lookup(arrived.union(earlier), known, ["question_id"], "left"), "answers")
         quick = met.where(F.col("answered_at").between(F.col("asked_at"), deadline)).select(
             "answer_id",
             "question_id",
@@ -103,11 +86,17 @@ def update_quick_answers(feed: Feed, within_seconds: int = 24 * 3600) -> DataFra
         # The pairs come from the waiting answers as they were, so they must be stored first.
         pairs.add(batch, quick)
         change = F.isnull("asked_at").cast("long") - F.col("waits")
-        waiting.add(batch, met.select(*answer, change.alias("waits")).where("waits <> 0"), apart)
+        waiting.add(batch, met.select(*answer, change.alias("waits")).where("waits <> 0"))
 
     thread = F.when(is_question(), F.col("id")).when(is_answer(), F.col("parent_id"))
     threaded = feed.read(_POSTS).withColumn("question_id", thread)
-    feed.for_each_batch(threaded.dropna(subset=["question_id", "creation_date"]), "append", store)
+    dated = threaded.dropna(subset=["question_id", "creation_date"])
+    threads = dated.groupBy("question_id").agg(
+        F.max(F.when(is_question(), F.col("creation_date"))).alias("asked_at"),
+        F.max(F.when(is_question(), F.col("owner_user_id"))).alias("asker"),
+        F.count_if(is_answer()).alias("answers"),
+    )
+    feed.for_each_batch(stack([dated, threads]), "update", store)
     return pairs.read()
 
 

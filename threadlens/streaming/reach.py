@@ -1,51 +1,39 @@
-"""Reading only the part of a stream's stored history that a batch can concern."""
+"""Reading only the part of a stored table that some ids can concern."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Keys are told apart at this fraction of their whole span, which also bounds the stretches.
+# Ids are told apart at this fraction of their whole span, which also bounds the stretches.
 _RESOLUTION = 128
-# Spark does not push filters on zoneless times down to Parquet, so those are looked up by day.
-_AS_NUMBER = {"bigint": "double({})", "date": "double(unix_date({}))"}
 
 
 @dataclass(frozen=True)
 class Reach:
-    """The stretches of ids or days that a batch touches, as pairs of SQL literals.
+    """The stretches in which some ids lie, each from its first to its last.
 
-    Keys mostly rise with arrival, so a batch is one recent stretch and a short one for each very
-    late row. Its rows are stored in a file per stretch, and later scans skip by Parquet's
-    statistics every file that lies between their own stretches.
+    Parquet's statistics let a scan skip what lies between them, and without ids nothing is read.
     """
 
-    stretches: Sequence[tuple[str, str]]
+    stretches: Sequence[tuple[int, int]]
 
-    def of(self, stored: DataFrame, first: str, last: str | None = None) -> DataFrame:
-        """The stored rows whose key, or whose span from ``first`` to ``last``, is within reach."""
-        tests = (f"{last or first} >= {low} AND {first} <= {high}" for low, high in self.stretches)
+    def of(self, stored: DataFrame, key: str) -> DataFrame:
+        """The stored rows whose key is within reach."""
+        tests = (f"{key} >= {low} AND {key} <= {high}" for low, high in self.stretches)
         return stored.where(" OR ".join(tests) or "false")
 
-    def stretch(self, key: str) -> Column:
-        """The number of the stretch that a key belongs to."""
-        return F.expr(" + ".join(["0", *(f"int({key} >= {low})" for low, _ in self.stretches[1:])]))
-
-
-def find_reach(batch: DataFrame, key: str, margin: int = 0) -> Reach:
-    """The stretches that hold everything within ``margin`` of the batch's non-null keys."""
-    kind = dict(batch.dtypes)[key]
-    number = F.expr(_AS_NUMBER[kind].format(key))
-    step = (batch.agg(F.max(number) - F.min(number)).first()[0] or 0) / _RESOLUTION + 1
-    cells = (
-        batch.where(F.isnotnull(key))
-        .groupBy(F.floor(number / step))
-        .agg((F.min(key) - margin).cast("string"), (F.max(key) + margin).cast("string"))
-    )
+
+def find_reach(rows: DataFrame, key: str) -> Reach:
+    """The stretches that hold the rows' non-null ids."""
+    number = F.col(key).cast("double")
+    if (span := rows.agg(F.max(number) - F.min(number)).first()[0]) is None:
+        return Reach([])
+    cell = F.floor(number / (span / _RESOLUTION + 1))
+    cells = rows.where(F.isnotnull(key)).groupBy(cell).agg(F.min(key), F.max(key))
     stretches, previous = [], None
-    for cell, *ends in sorted(cells.collect()):
-        low, high = (f"CAST('{end}' AS {kind})" for end in ends)
-        stretches.append((stretches.pop()[0] if previous == cell - 1 else low, high))
-        previous = cell
+    for place, low, high in sorted(cells.collect()):
+        stretches.append((stretches.pop()[0] if previous == place - 1 else low, high))
+        previous = place
     return Reach(stretches)

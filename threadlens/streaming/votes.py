@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from threadlens.functions.forum import is_negative
 from threadlens.operators.columns import stack
-from threadlens.operators.groups import sum_by
 from threadlens.operators.ranking import first_per_group, top_rows
 from threadlens.plans.report import (
     DEFAULT_SETTINGS,
@@ -18,8 +17,8 @@ from threadlens.plans.report import (
 )
 from threadlens.schemas import schema_of
 from threadlens.sources.tables import read_table, read_tables
-from threadlens.streaming.feeds import Feed, add_unseen, replay
-from threadlens.streaming.reach import find_reach
+from threadlens.streaming.feeds import Feed, replay
+from threadlens.streaming.state import first_sightings
 
 _VOTES = schema_of("votes")
 _VOTE_FACTS = schema_of("votes", "id", "post_id", "vote_type_id", "creation_date")
@@ -56,9 +55,9 @@ def update_vote_tables(feed: Feed) -> DataFrame:
 
     def store(batch: str, votes: DataFrame) -> None:
         for name, own in [("clean", is_complete), ("quarantine", ~is_complete)]:
-            add_unseen(tables[name], batch, votes.where(own))
+            tables[name].add(batch, votes.where(own))
 
-    feed.for_each_batch(feed.read(_VOTES), "append", store)
+    feed.for_each_batch(first_sightings(feed.read(_VOTES), ["id"]), "append", store)
     return stack(
         table.read().withColumn("destination", F.lit(name)) for name, table in tables.items()
     )
@@ -67,10 +66,8 @@ def update_vote_tables(feed: Feed) -> DataFrame:
 def update_bursts(feed: Feed, days: int = 7, threshold: int = 5) -> DataFrame:
     """Take in new votes and store each run of ``days`` with ``threshold`` negative votes on a post.
 
-    A window starts at every midnight. Each negative vote is stored once, and a batch counts again
-    only the windows of its own posts that reach its own dates.
+    A window starts at every midnight, and a vote that comes again counts once.
     """
-    counted = feed.table("negative_votes", "id long, post_id long, day date", order="id")
     bursts = feed.table(
         "bursts",
         "post_id long, window_start date, negative_votes long",
@@ -78,22 +75,16 @@ def update_bursts(feed: Feed, days: int = 7, threshold: int = 5) -> DataFrame:
             F.max("negative_votes").alias("negative_votes")
         ),
     )
-
-    def store(batch: str, votes: DataFrame) -> None:
-        add_unseen(counted, batch, votes)
-        # A window that is only partly within reach keeps its stored, higher count.
-        recent = find_reach(votes, "day", days - 1).of(counted.read(), "day")
-        daily = recent.groupBy("post_id", "day").agg(F.count("*").alias("negative_votes"))
-        starts = F.explode(F.array(*(F.date_sub("day", back) for back in range(days))))
-        spread = daily.join(votes.select("post_id").distinct(), "post_id").select(
-            "post_id", starts.alias("window_start"), "negative_votes"
-        )
-        windows = sum_by(spread, "post_id", "window_start")
-        bursts.add(batch, windows.where(F.col("negative_votes") >= threshold))
-
     negative = feed.read(_VOTE_FACTS).where(is_negative())
     dated = negative.select("id", "post_id", F.col("creation_date").cast("date").alias("day"))
-    feed.for_each_batch(dated.dropna(), "append", store)
+    starts = F.explode(F.array(*(F.date_sub("day", back) for back in range(days))))
+    windows = (
+        first_sightings(dated.dropna(), ["id"])
+        .select("post_id", starts.alias("window_start"))
+        .groupBy("post_id", "window_start")
+        .agg(F.count("*").alias("negative_votes"))
+    )
+    feed.for_each_batch(windows.where(F.col("negative_votes") >= threshold), "update", bursts.add)
     return bursts.read()
 
 
