@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import with_clashing_columns
 from tests.support import bag, rows_of
 from threadlens.llm import queries
-from threadlens.llm.main_text import extract_main_text, main_text
+from threadlens.llm.main_text import Page, extract_main_text, main_text
 
 ONE = "The ferry leaves at dawn, crosses the sound, and docks, weather allowing, before noon."
 TWO = "Tickets are sold on board, in cash, and bicycles, prams and dogs travel free."
@@ -68,6 +68,21 @@ TITLED_PAGES = {
         <div class=content>{TITLE}{STORY}</div><div class=sidebar>{OTHER}</div></div>""",
     "a story split by an advert": f"""<div class=k>{TITLE}<p>{ONE}</div>
         <div class=z><a href=/buy>{OTHER}</a></div><div class=k><p>{TWO}</div>""",
+    "a post in a widget": f"""<div class='widget Blog'><div class='post hentry'><h3>The ferry</h3>
+        {STORY}</div></div><div class=sidebar><div class=widget>{OTHER}</div></div>""",
+    "a layout named after its sidebar": f"""<div>Island news, daily</div><div class=layout-sidebar>
+        <div class=content>{TITLE}{STORY}</div><div class=sidebar>{OTHER}</div></div>""",
+    "an article in such a layout": f"""<div class=content-sidebar-wrap>
+        <article><h2>The ferry</h2>{STORY}</article></div>""",
+    "a post open to comments": f"<article class='post comments-open'><h2>The ferry</h2>{STORY}",
+    "a page in a form": f"<form id=form1><div id=content><h2>The ferry</h2>{STORY}</div></form>",
+    "a text in widgets": f"""<article>{TITLE}<div class=builder-widget-container><p>{ONE}</div>
+        <div class=ad>Buy a boat</div><div class=builder-widget-container><p>{TWO}</div>""",
+    "hosted comments": f"<article>{TITLE}{STORY}<div id=disqus_thread>{REMARKS}</div></article>",
+    "German comments": f"<article>{TITLE}{STORY}<div id=kommentare>{REMARKS}</div></article>",
+    "comments under an unknown name": f"<div>{TITLE}{STORY}</div><div id=yorumlar>{REMARKS}</div>",
+    "comments after a heading": f"<article>{TITLE}{STORY}<h2>3 Comments</h2>{REMARKS}</article>",
+    "a thousand comments": f"<article>{TITLE}{STORY}<div id=comments>{REMARKS * 170}</div>",
 }
 
 
@@ -83,9 +98,74 @@ def test_sections_that_only_resemble_furniture_stay():
     assert main_text(chapters) == f"I {ONE} II {ONE} {TWO}"
 
 
+def test_ids_of_sections_and_classes_of_inline_elements_cost_no_text():
+    page = f"""<article>{TITLE}<section id=related-work><p>{ONE}</section>
+        <div id=social-history><h2>Social history</h2><p>{TWO}</div>
+        <p>Choose <span class=menuselection>File, Save</span> to keep it.</article>"""
+    assert main_text(page) == f"The ferry {ONE} Social history {TWO} Choose File, Save to keep it."
+
+
+@pytest.mark.parametrize(
+    "loser, winner",
+    [
+        ("one two three four", "one, two, three, four"),
+        ("word " * 10, "word " * 50),
+        ("one, <a href=/>two, three, four</a>", "one, two, three, four"),
+    ],
+    ids=["commas", "length", "links"],
+)
+def test_points_alone_decide_between_unnamed_boxes(loser, winner):
+    boxes = [f"<div><div><div><p>{text}</div>-</div></div>" for text in (loser, winner)]
+    for page in ("".join(boxes), "".join(reversed(boxes))):
+        assert main_text(page) == winner.strip()
+
+
+# A paragraph is its plain and its linked text; a box is its tag, its class and what it holds.
+PARAGRAPHS = st.tuples(st.text("ab,", min_size=1, max_size=400), st.text("c,", max_size=40))
+TREES = st.recursive(
+    PARAGRAPHS,
+    lambda inner: st.tuples(
+        st.sampled_from(["div", "section", "article"]),
+        st.sampled_from(["", "plain", "content", "sidebar", "comments"]),
+        st.lists(inner, min_size=1, max_size=4),
+    ),
+)
+
+
+def recursive_scores(tree, weight, scores):
+    """The paragraphs below a node with their distances and weights. Its score joins ``scores``."""
+    if len(tree) == 2:
+        return [(*tree, 0, weight)]
+    tag, name, children = tree
+    weight *= {"sidebar": 0.1, "comments": 0.001}.get(name, 1)
+    below = [found for child in children for found in recursive_scores(child, weight, scores)]
+    points = [
+        (1 + (plain + link).count(",") + min(len(plain + link) / 100, 3)) * own / divisor
+        for plain, link, distance, own in below
+        for divisor in [1, 2, 6, 9, 12][distance : distance + 1]
+    ]
+    unlinked = sum(len(p) for p, *_ in below) / sum(len(p + link) for p, link, *_ in below)
+    head_start = 25 if tag == "article" else 5 * (name == "content")
+    scores += [(sum(points) + head_start * weight) * unlinked] * bool(points)
+    return [(plain, link, distance + 1, own) for plain, link, distance, own in below]
+
+
+@given(TREES)
+@settings(deadline=None)
+def test_scores_equal_those_of_a_plain_recursion(tree):
+    def written(node):
+        if len(node) == 2:
+            return "<p>{}<a href=/>{}</a></p>".format(*node)
+        return f"<{node[0]} class='{node[1]}'>{''.join(map(written, node[2]))}</{node[0]}>"
+
+    page, expected = Page(written(tree)), []
+    recursive_scores(("html", "", [tree]), 1, expected)
+    assert sorted(page.scores(page.weights()).values()) == pytest.approx(sorted(expected))
+
+
 def test_anchored_headings_and_highlighted_code_stay():
     page = f"""<article><h2 id=the-menu>The menu</h2>{STORY}<h3 id=ad-1>Buy a boat</h3>
-        <pre>fare = 2 <span class=hljs-comment># each way</span></pre><span class=ad>Buy</span>
+        <pre>fare = 2 <span class=hljs-comment># each way</span></pre><div class=ad>Buy</div>
         <h2 id=comments>3 Comments</h2></article>"""
     assert main_text(page) == f"The menu {ONE} {TWO} fare = 2 # each way"
 

@@ -1,12 +1,18 @@
-"""Telling the furniture of a page, such as menus, adverts and reader comments, from its story."""
+"""What suggests that a part of a page is furniture, such as a menu or an advert, and not its story.
+
+Only what the HTML standard itself sets apart is never read. A name is mere suspicion: it lowers the
+score of a block, which can still win or stay on the strength of its paragraphs.
+"""
 
 import re
 from collections.abc import Callable, Iterable
 from itertools import pairwise
 
-from threadlens.llm.page_tree import HEADINGS, Element, Run
+from threadlens.llm.page_tree import HEADINGS, Element, Run, words_of
 
 PAGE_TAGS = frozenset({"body", "html"})
+# The ground of suspicion against reader comments, which read like a story and may far outweigh it.
+DISCUSSION = "<discussion>"
 
 # Elements that show no prose, and elements that surround an article without being part of it.
 _UNREAD_TAGS = frozenset(
@@ -14,49 +20,59 @@ _UNREAD_TAGS = frozenset(
     title video""".split()
 )
 _MARGIN_TAGS = frozenset("aside dialog footer menu nav".split())
-_FURNITURE_TAGS = _MARGIN_TAGS | {"form", "header"}
 # Words by which authors commonly name the furniture of a page, alone and run together with others.
-_FURNITURE_NAMES = frozenset(
-    """ad ads alert complementary consent contentinfo copyright gdpr header login masthead modal
-    navbar navigation newsletter notice pager pagination popup promo recommended related replies
-    reply share sharing signup social subscribe toolbar topbar""".split()
-)
-_FURNITURE_STEMS = re.compile(
-    """^ad(box|slot|unit) | advert | banner | breadcrumb | comment(?!ar) | cookie | footer | menu
-    | nav$ | sidebar | sponsor | widget""",
+_FURNITURE_WORD = re.compile(
+    """^(ads? | alert | complementary | consent | contentinfo | copyright | gdpr | header | login
+    | masthead | modal | navbar | navigation | newsletter | notice | pager | pagination | popup
+    | promo | recommended | related | share | sharing | signup | social | subscribe | toolbar
+    | topbar)$ | ^ad(box|slot|unit) | advert | banner | breadcrumb | cookie | footer | menu | nav$
+    | sidebar | sponsor | widget""",
     re.VERBOSE,
 )
+_DISCUSSION_WORD = re.compile("[ck]omm?ent(?!ary|ator) | ^repl(y|ies)$ | disqus", re.VERBOSE)
 # Words that name furniture beside a story, but an ordinary section inside one.
 _BESIDE_STORY_NAMES = frozenset("discussion feedback foot responses side".split())
 _STORY_NAMES = frozenset("article content entry post story".split())
 # Headings that announce furniture.
 _ANNOUNCEMENT = re.compile(
     r"""[\W\d]* ( (readers?'?\s+)? (comments? | replies) | leave\s+a\s+(comment | reply)
-    | related\s+(articles | posts | stories) | advertisement ) [\W\d]*""",
+    | related\s+(articles | posts | stories) | (?P<brief>advertisement) ) [\W\d]*""",
     re.IGNORECASE | re.VERBOSE,
 )
 
 
-def find_furniture(elements: list[Element], runs: list[Run]) -> set[Element]:
-    """The elements whose text never counts. A wrapper of the story is spared its name."""
-    named = {element for element in elements if _is_named_as_furniture(element)}
-    named -= {run.element for run in runs if run.element in named and _is_anchored_heading(run)}
-    in_header = _within(elements, lambda e: e in named and _is_header(e))
-    in_story = _within(elements, lambda e: _is_story(e) and e.parent not in in_header)
-    named.update(e for e in elements if e.names & _BESIDE_STORY_NAMES and e not in in_story)
+def find_unread(elements: list[Element]) -> set[Element]:
+    """The elements that are hidden, show no prose, or lie in a margin that holds no ``main``."""
+    wrappers = around(e for e in elements if e.tag in PAGE_TAGS or e.tag == "main")
+    margins = {e for e in elements if e.tag in _MARGIN_TAGS} - wrappers
+    return within(elements, lambda e: e in margins or e.is_hidden or e.tag in _UNREAD_TAGS)
 
-    apart = _within(elements, lambda e: e in named and not _often_wraps_a_title(e))
-    in_margin = _within(elements, lambda e: e.tag in _MARGIN_TAGS)
-    in_article = _within(elements, lambda e: e.tag == "article") - in_margin
-    titles = {e for e in in_article | (in_story - apart) if e.tag == "h1"}
-    wrappers = around([*titles, *(e for e in elements if e.tag in PAGE_TAGS or e.tag == "main")])
-    # Some sites put the whole page in one form.
-    stories = (e for e in elements if e.tag == "article" or e.names & {"article", "main", "story"})
-    wrappers.update(e for e in around(story.parent for story in stories) if e.tag == "form")
 
-    marked = named | _announced(elements, runs) | _lesser_articles(elements, titles - apart)
-    marked -= wrappers
-    return _within(elements, lambda e: e in marked or e.is_hidden or e.tag in _UNREAD_TAGS)
+def find_suspects(elements: list[Element], runs: list[Run]) -> dict[Element, set[str]]:
+    """The blocks that look like furniture, each with the names or other grounds for that."""
+    headings = {run.element: run.text for run in runs if run.element.tag in HEADINGS}
+    opening = {box: first for box, first in pairwise(elements) if first.parent is box}
+    suspects = {}
+    for element in elements:
+        if element.block is element and element.tag not in PAGE_TAGS:
+            heading = headings.get(element) or headings.get(opening.get(element), "")
+            if grounds := _grounds(element, heading):
+                suspects[element] = grounds
+
+    headers = {e for e in suspects if e.tag == "header" or "header" in e.names}
+    in_header = within(elements, headers.__contains__)
+    in_story = within(elements, lambda e: _is_story(e) and e.parent not in in_header)
+    for own_header in headers & around(e for e in in_story if e.tag in HEADINGS):
+        del suspects[own_header]
+    in_suspect = within(elements, suspects.__contains__)
+    titles = {e for e in in_story - in_suspect if e.tag == "h1"}
+    for element in elements:
+        if element.block is element and element not in in_story:
+            if names := element.names & _BESIDE_STORY_NAMES:
+                suspects.setdefault(element, set()).update(names)
+    for element in _announced(elements, headings, opening) | _lesser_articles(elements, titles):
+        suspects.setdefault(element, set()).add(DISCUSSION)
+    return suspects
 
 
 def around(inner: Iterable[Element]) -> set[Element]:
@@ -69,7 +85,7 @@ def around(inner: Iterable[Element]) -> set[Element]:
     return found
 
 
-def _within(elements: list[Element], is_outer: Callable[[Element], bool]) -> set[Element]:
+def within(elements: list[Element], is_outer: Callable[[Element], bool]) -> set[Element]:
     """The elements that pass a test, and all their descendants."""
     found = set()
     for element in elements:
@@ -78,23 +94,22 @@ def _within(elements: list[Element], is_outer: Callable[[Element], bool]) -> set
     return found
 
 
-def _is_named_as_furniture(element: Element) -> bool:
-    return element.tag in _FURNITURE_TAGS or (
-        element.tag not in PAGE_TAGS
-        and any(name in _FURNITURE_NAMES or _FURNITURE_STEMS.search(name) for name in element.names)
-    )
-
-
-def _is_anchored_heading(run: Run) -> bool:
-    """A heading's id often just repeats its words, so that links can point at it."""
-    heading = run.element
-    if heading.tag not in HEADINGS or heading.classes or _ANNOUNCEMENT.fullmatch(run.text):
-        return False
-    return heading.names <= set(re.findall("[a-z]+", run.text.lower()))
-
-
-def _is_header(element: Element) -> bool:
-    return element.tag == "header" or "header" in element.names
+def _grounds(block: Element, heading: str) -> set[str]:
+    """The tag and the labels of a block that name furniture, unless another names it a story."""
+    grounds = {f"<{block.tag}>"} if block.tag in ("form", "header") else set()
+    for label in block.labels:
+        words = words_of(label)
+        is_discussion = any(map(_DISCUSSION_WORD.search, words))
+        others = [w for w in words if not (_FURNITURE_WORD.search(w) or _DISCUSSION_WORD.search(w))]
+        if len(others) == len(words):
+            if label in _STORY_NAMES:
+                return set()
+            continue
+        # An id often says what a section is about, so that links can point at it.
+        is_subject = words <= words_of(heading) or (block.tag == "section" and not is_discussion)
+        if not (others and is_subject and label not in block.classes.split()):
+            grounds.add(DISCUSSION if is_discussion else label)
+    return grounds
 
 
 def _is_story(element: Element) -> bool:
@@ -102,17 +117,22 @@ def _is_story(element: Element) -> bool:
     return is_named or element.tag == "article"
 
 
-def _often_wraps_a_title(element: Element) -> bool:
-    """A story's own header does, and so does a layout that is named after its sidebar's side."""
-    is_layout = "sidebar" in element.names and not element.names.isdisjoint({"left", "right"})
-    return _is_header(element) or (is_layout and element.tag not in _MARGIN_TAGS)
-
-
-def _announced(elements: list[Element], runs: list[Run]) -> set[Element]:
-    """The containers that open with a heading such as "3 Comments"."""
-    headings = (run for run in runs if run.element.tag in HEADINGS and run.element.tag != "h1")
-    announcing = {run.element for run in headings if _ANNOUNCEMENT.fullmatch(run.text)}
-    return {box for box, first in pairwise(elements) if first in announcing and first.parent is box}
+def _announced(
+    elements: list[Element], headings: dict[Element, str], opening: dict[Element, Element]
+) -> set[Element]:
+    """A heading such as "3 Comments" with the box that it opens, or else with what it heads."""
+    found, heading_of = set(), {}
+    for element in elements:
+        box = element.parent
+        if element.tag in HEADINGS and element.tag <= heading_of.get(box, ""):
+            del heading_of[box]
+        if element.tag != "h1" and (match := _ANNOUNCEMENT.fullmatch(headings.get(element, ""))):
+            found.add(box if opening.get(box) is element else element)
+            if not match["brief"]:
+                heading_of.setdefault(box, element.tag)
+        if box in heading_of and element.block is element:
+            found.add(element)
+    return found
 
 
 def _lesser_articles(elements: list[Element], titles: set[Element]) -> set[Element]:

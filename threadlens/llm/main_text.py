@@ -1,6 +1,7 @@
 """The main text of web pages, found by scoring the containers of their paragraphs."""
 
 from collections import Counter
+from collections.abc import Callable, Set
 from itertools import groupby
 from typing import NamedTuple
 
@@ -8,7 +9,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.llm.furniture import PAGE_TAGS, around, find_furniture
+from threadlens.llm.furniture import (
+    DISCUSSION,
+    PAGE_TAGS,
+    around,
+    find_suspects,
+    find_unread,
+    within,
+)
 from threadlens.llm.page_tree import HEADINGS, Element, Run, read_page
 from threadlens.llm.tasks import map_texts, whole_text
 from threadlens.operators.sizing import use_all_cores
@@ -26,6 +34,11 @@ _SHARE_BY_DISTANCE = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _CONTENT_TAG_POINTS, _CONTENT_NAME_POINTS = 25, 5
 _SIBLING_SHARE = 0.2
 _MOST_LINKS_IN_PROSE, _MOST_LINKS_IN_BOX = 0.25, 0.6
+# What is left of the points inside a block that looks like furniture, like a discussion, or that
+# lies outside the one box in which the page's title and some paragraphs stand together.
+_FURNITURE_WEIGHT, _DISCUSSION_WEIGHT, _UNTITLED_WEIGHT = 0.1, 0.001, 0.25
+# A story is too little if it is shorter than this and another reading is that many times as long.
+_LITTLE_TEXT, _MANY_TIMES = 150, 2
 
 
 class _Paragraph(NamedTuple):
@@ -54,58 +67,135 @@ def main_text(html: str) -> str:
 
     A paragraph earns a point, one per comma, and up to three for its length. Its ancestors get a
     share that falls with their distance, and each keeps the part of it that its text is not links.
+    Points count for less inside a block that is named like furniture. If that leaves little text,
+    the names around the page's weightiest paragraphs are forgiven and it is scored again.
     """
-    elements, runs = read_page(html)
-    paragraphs = _paragraphs(runs, find_furniture(elements, runs))
-    if not paragraphs:
-        return ""
-    length, linked, points = Counter(), Counter(), Counter()
-    containers = _containers(elements)
-    for block, text, in_links in paragraphs:
-        length[block] += len(text)
-        linked[block] += in_links
-        earned = 1 + sum(map(text.count, _COMMAS)) + min(len(text) / 100, 3)
-        for container, share in zip(containers[block], _SHARE_BY_DISTANCE):
-            points[container] += earned * share
-    for element in reversed(elements[1:]):
-        if element in length:
-            length[element.parent] += length[element]
-            linked[element.parent] += linked[element]
-
-    density = {element: linked[element] / size for element, size in length.items()}
-    scores = {e: (earned + _head_start(e)) * (1 - density[e]) for e, earned in points.items()}
-    winner = max(scores, key=scores.get)
-    if not scores[winner]:
-        return ""
-    best, enough = _whole_article(winner, length), _SIBLING_SHARE * scores[winner]
-    titled = around(block for block, *_ in paragraphs if block.tag == "h1")
-    earlier = set(elements[: elements.index(best)])
-
-    def belongs(sibling: Element) -> bool:
-        """A story starts at its title, which may stand in a box of its own before the text."""
-        is_alike = (sibling.tag, sibling.classes) == (best.tag, best.classes)
-        if sibling in earlier and best in titled and not (is_alike and sibling in titled):
-            return False
-        if sibling in earlier and sibling in titled and best.parent.tag not in PAGE_TAGS:
-            return density[sibling] < _MOST_LINKS_IN_PROSE
-        if best.tag in _CONTENT_TAGS:
-            return sibling.tag in (best.tag, "h1") and density[sibling] < _MOST_LINKS_IN_PROSE
-        if sibling.tag in _PROSE_TAGS or (best.classes and is_alike):
-            return density[sibling] < _MOST_LINKS_IN_PROSE
-        return scores.get(sibling, 0) >= enough
-
-    def is_menu(element: Element) -> bool:
-        """A lone link inside an article is part of its text; a box or list of links is not."""
-        if element.tag in _ROW_TAGS and best.tag in _CONTENT_TAGS:
-            return False
-        is_box = element.tag in ("ol", "ul") or element.tag not in _PROSE_TAGS
-        return (is_box or best.parent is None) and density.get(element, 0) > _MOST_LINKS_IN_BOX
-
-    kept = {winner, best, *(e for e in length if e.parent is best.parent and belongs(e))}
-    for element in elements:
-        if element.parent in kept and not is_menu(element):
-            kept.add(element)
-    return " ".join(paragraph.text for paragraph in paragraphs if paragraph.block in kept)
+    page = Page(html)
+    story = page.story()
+    if _prose_length(story) < _LITTLE_TEXT and (forgiven := page.names_around_most_text()):
+        fuller = page.story(forgiven)
+        story = fuller if _prose_length(fuller) > _MANY_TIMES * _prose_length(story) else story
+    return " ".join(paragraph.text for paragraph in story)
+
+
+class Page:
+    """The paragraphs of a page, and what scoring needs to know about the elements around them."""
+
+    def __init__(self, html: str):
+        elements, runs = read_page(html)
+        unread = find_unread(elements)
+        self.elements = [element for element in elements if element not in unread]
+        self.paragraphs = _paragraphs(runs, unread)
+        self._suspects = find_suspects(self.elements, runs)
+        self._containers = _containers(self.elements)
+        self._length, linked = self._totals(lambda p: len(p.text)), self._totals(lambda p: p.linked)
+        self._density = {e: linked[e] / size for e, size in self._length.items()}
+
+    def weights(self, forgiven: Set[str] = frozenset()) -> dict[Element | None, float]:
+        """What a point is worth in each element. Every suspect block around it takes its toll."""
+        weights = {None: 1.0}
+        for element in self.elements:
+            grounds = self._suspects.get(element, forgiven) - forgiven
+            own = _DISCUSSION_WEIGHT if DISCUSSION in grounds else _FURNITURE_WEIGHT
+            weights[element] = weights[element.parent] * (own if grounds else 1)
+        return weights
+
+    def scores(self, weights: dict[Element | None, float]) -> dict[Element, float]:
+        """The score of each container that has a paragraph within five levels below it."""
+        points = Counter()
+        for block, text, _ in self.paragraphs:
+            for container, share in zip(self._containers[block], _SHARE_BY_DISTANCE):
+                points[container] += _points(text) * weights[block] * share
+        return {
+            e: (earned + _head_start(e) * weights[e]) * (1 - self._density[e])
+            for e, earned in points.items()
+        }
+
+    def names_around_most_text(self) -> set[str]:
+        """The grounds against the container with the most points of its own, and its ancestors."""
+        all_names = set().union(*self._suspects.values()) - {DISCUSSION}
+        weights, points = self.weights(all_names), Counter()
+        for block, text, linked in self.paragraphs:
+            earned = _points(text) * weights[block] * (1 - linked / len(text))
+            points[self._containers[block][0]] += earned
+        wrappers = around(container for container, _ in points.most_common(1))
+        return all_names & set().union(*(self._suspects.get(e, ()) for e in wrappers))
+
+    def story(self, forgiven: Set[str] = frozenset()) -> list[_Paragraph]:
+        """The paragraphs of the best container and its worthy siblings, less their furniture."""
+        weights, density = self.weights(forgiven), self._density
+        scores = self.scores(weights)
+        titles = [block for block, *_ in self.paragraphs if block.tag == "h1"]
+        winner = self._winner(scores, [title for title in titles if weights[title] == 1])
+        if not scores.get(winner):
+            return []
+        trusted = self._totals(lambda p: len(p.text) * (weights[p.block] >= weights[winner]))
+        best, enough = _whole_article(winner, trusted), _SIBLING_SHARE * scores[winner]
+        titled = around(title for title in titles if weights[title] >= weights[winner])
+        earlier = set(self.elements[: self.elements.index(best)])
+        in_winner = within(self.elements, {winner}.__contains__)
+
+        def belongs(sibling: Element) -> bool:
+            """A story starts at its title, which may stand in a box of its own before the text."""
+            is_alike = (sibling.tag, sibling.classes) == (best.tag, best.classes)
+            if sibling in earlier and best in titled and not (is_alike and sibling in titled):
+                return False
+            if sibling in earlier and sibling in titled and best.parent.tag not in PAGE_TAGS:
+                return density[sibling] < _MOST_LINKS_IN_PROSE
+            if best.tag in _CONTENT_TAGS:
+                return sibling.tag in (best.tag, "h1") and density[sibling] < _MOST_LINKS_IN_PROSE
+            if sibling.tag in _PROSE_TAGS or (best.classes and is_alike):
+                return density[sibling] < _MOST_LINKS_IN_PROSE
+            # A box with a name of its own, in whatever language, is no part of a titled story.
+            is_unrelated = sibling.names.isdisjoint(best.names | _CONTENT_NAMES)
+            if best in titled and sibling.names and is_unrelated:
+                return sibling.tag == best.tag == "section"
+            return scores.get(sibling, 0) >= enough
+
+        def is_furniture(element: Element) -> bool:
+            """A suspect block stays only in the winner, on a score that is high enough even so."""
+            holds_up = element in in_winner and scores.get(element, 0) >= enough
+            return weights[element] < weights[element.parent] and not holds_up
+
+        def is_menu(element: Element) -> bool:
+            """A lone link inside an article is part of its text; a box or list of links is not."""
+            if element.tag in _ROW_TAGS and best.tag in _CONTENT_TAGS:
+                return False
+            is_box = element.tag in ("ol", "ul") or element.tag not in _PROSE_TAGS
+            return (is_box or best.parent is None) and density.get(element, 0) > _MOST_LINKS_IN_BOX
+
+        siblings = (e for e in self._length if e.parent is best.parent and not is_furniture(e))
+        kept = {winner, best, *filter(belongs, siblings)}
+        for element in self.elements:
+            if element.parent in kept and not is_menu(element) and not is_furniture(element):
+                kept.add(element)
+        return [paragraph for paragraph in self.paragraphs if paragraph.block in kept]
+
+    def _totals(self, measure: Callable[[_Paragraph], int]) -> Counter:
+        """For each element that holds paragraphs at any depth, the sum of a measure over them."""
+        totals = Counter()
+        for paragraph in self.paragraphs:
+            totals[paragraph.block] += measure(paragraph)
+        for element in reversed(self.elements[1:]):
+            if element in totals:
+                totals[element.parent] += totals[element]
+        return totals
+
+    def _winner(self, scores: dict[Element, float], titles: list[Element]) -> Element | None:
+        with_prose = {self._containers[b][0] for b, *_ in self.paragraphs if b.tag not in HEADINGS}
+        homes = {self._containers[title][0] for title in titles}
+        if len(homes) != 1 or not homes <= with_prose:
+            return max(scores, key=scores.get, default=None)
+        inside = within(self.elements, homes.__contains__)
+        return max(scores, key=lambda e: scores[e] * (1 if e in inside else _UNTITLED_WEIGHT))
+
+
+def _points(text: str) -> float:
+    return 1 + sum(map(text.count, _COMMAS)) + min(len(text) / 100, 3)
+
+
+def _prose_length(paragraphs: list[_Paragraph]) -> int:
+    return sum(len(text) for block, text, _ in paragraphs if block.tag not in HEADINGS)
 
 
 def _paragraphs(runs: list[Run], dropped: set[Element]) -> list[_Paragraph]:

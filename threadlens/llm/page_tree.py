@@ -14,7 +14,6 @@ _BLOCKS = HEADINGS | frozenset(
     figcaption figure footer form header hgroup hr html legend li main menu nav ol p pre section
     summary table tbody td tfoot th thead tr ul""".split()
 )
-_CODE = frozenset({"code", "pre"})
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # An element whose end tag is optional: the tags that it ends, and those that shield them from it.
 _ENDS = {
@@ -34,10 +33,11 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element, with the words of its class, id and role as ``names``."""
+    """An element, with its classes, id and role as ``labels`` and their words as ``names``."""
 
     tag: str
     parent: "Element | None" = None
+    labels: tuple[str, ...] = ()
     names: frozenset[str] = frozenset()
     classes: str = ""
     is_hidden: bool = False
@@ -70,6 +70,11 @@ def read_page(html: str) -> tuple[list[Element], list[Run]]:
     return reader.elements, reader.runs
 
 
+def words_of(name: str) -> frozenset[str]:
+    """The lower-case words of a name such as ``readerComments`` or ``ad-slot``."""
+    return frozenset(map(str.lower, _NAME_WORD.findall(name)))
+
+
 class _Reader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -94,9 +99,6 @@ class _Reader(HTMLParser):
         element.enclosing_block = None if tag in _BLOCKS else parent.block
         if attrs:
             _describe(element, dict(attrs))
-            # In a listing, a class such as "comment" names a kind of token.
-            if tag not in _BLOCKS and (tag in _CODE or self._innermost(_CODE)):
-                element.names = frozenset()
         self.elements.append(element)
         self._depths[tag].append(len(self._open))
         self._open.append(element)
@@ -126,7 +128,8 @@ class _Reader(HTMLParser):
 
 def _describe(element: Element, attributes: dict[str, str | None]) -> None:
     named = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-    element.names = frozenset(map(str.lower, _NAME_WORD.findall(_DESCRIPTION.sub("", named))))
+    labels = _DESCRIPTION.sub("", named)
+    element.labels, element.names = tuple(labels.split()), words_of(labels)
     element.classes = attributes.get("class") or ""
     element.in_link |= element.tag == "a" and "href" in attributes
     element.is_hidden = (
