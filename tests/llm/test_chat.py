@@ -1,5 +1,6 @@
 """All dialogues in this file are made up for the tests."""
 
+import random
 from collections import defaultdict
 
 import pytest
@@ -65,6 +66,37 @@ def test_the_parts_of_a_long_dialogue_make_up_the_whole(spark, as_if_large, turn
     assert joined == samples(rotate_perspectives(messages))
 
 
+def plain_rendering(messages, perspective):
+    """The text and the mask of one dialogue, written message by message."""
+    text, mask = "", []
+    for speaker, said in messages:
+        header = {perspective: "assistant", "system": "system"}.get(speaker, f"user name={speaker}")
+        text += f"<|im_start|>{header}\n"
+        start, text = len(text), f"{text}{said}<|im_end|>\n"
+        mask += [(start, len(text) - 1)] * (speaker == perspective)
+    return text, mask
+
+
+def test_the_parts_of_random_dialogues_rebuild_what_a_plain_renderer_writes(spark):
+    generator, expected, rows = random.Random(4), {}, []
+    for conv_id, size in enumerate([3, 40, 512, 513, 1300]):
+        voices = generator.choices(["ann", "bo", "cy", "dee", "system"], k=size)
+        texts = ("".join(generator.choices("aé🙂\n", k=n % 7)) for n in range(size))
+        messages = list(zip(voices, texts))
+        rows += [(conv_id, turn, *message) for turn, message in enumerate(messages)]
+        for speaker in set(voices) - {"system"}:
+            expected[conv_id, speaker] = plain_rendering(messages, speaker)
+    generator.shuffle(rows)
+    parts, rebuilt = defaultdict(list), {}
+    for row in rotate_perspectives(spark.createDataFrame(rows, MESSAGES)).sort("part").collect():
+        parts[row.conv_id, row.perspective].append(row)
+    for view, own in parts.items():
+        assert {row.n_parts for row in own} == {len(own)}
+        mask = [(row.offset + a, row.offset + b) for row in own for a, b in row.loss_mask]
+        rebuilt[view] = "".join(row.text for row in own), mask
+    assert rebuilt == expected
+
+
 def test_masks_give_back_every_message_of_the_table(spark, usual_site):
     spoken = defaultdict(list)
     table = queries.read_corpus_table(spark, usual_site, "conversations")

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from threadlens.llm.tasks import stored
 from threadlens.operators.joins import lookup
 from threadlens.operators.ranking import number_rows
+from threadlens.operators.running import scan_groups
 
 _ORDER = ["is_unnumbered", "turn", "speaker", "text"]
+_PARTS_PER_TASK = 2**16
 
 
 @dataclass(frozen=True)
@@ -37,8 +39,11 @@ def rotate_perspectives(
     functions. Returns ``conv_id``, ``perspective``, ``part``, ``n_messages``, the rendered ``text``
     and ``loss_mask``: the ``start`` and exclusive ``end``, in code points from 0, of each of the
     participant's messages with its end marker. Masks come from lengths, so markers inside a message
-    cannot shift them. A dialogue longer than ``messages_per_part`` goes on in parts 1, 2 and so on,
-    whose texts joined in order are the whole; no task holds more than a part.
+    cannot shift them.
+
+    A dialogue longer than ``messages_per_part`` goes on in parts 1, 2 and so on, so that no task
+    holds more than a part. They are one sample: its text is that of all ``n_parts`` in order, and
+    its mask is theirs, each moved by the part's ``offset`` in that text.
 
     The system is no participant, so a dialogue in which only it speaks is rendered once, with a
     null perspective and an empty mask. A null speaker is ``unknown`` and a null text is empty. Null
@@ -55,10 +60,26 @@ def rotate_perspectives(
     sizes = rows.groupBy("conv_id").count()
     long = stored(sizes.where(F.col("count") > messages_per_part).drop("count"), "long-dialogues")
     views = _whole_views(lookup(rows, long, ["conv_id"], "anti", match_nulls=True), template)
-    if not long.isEmpty():
-        of_long = lookup(rows, long, ["conv_id"], "semi", match_nulls=True)
-        views = views.unionByName(_views_in_parts(of_long, template, messages_per_part))
-    return _render(views, template)
+    whole = _render(views, template).selectExpr("*", "1L AS n_parts", "0L AS offset")
+    if long.isEmpty():
+        return whole
+    of_long = lookup(rows, long, ["conv_id"], "semi", match_nulls=True)
+    parts = _render(_views_in_parts(of_long, template, messages_per_part), template)
+    return whole.unionByName(_with_places(stored(parts, "dialogue-parts")))
+
+
+def _with_places(parts: DataFrame) -> DataFrame:
+    """Count each sample's parts and sum their lengths, without ordering the texts themselves."""
+    view = ["conv_id", "perspective"]
+    places = scan_groups(
+        parts.select(*view, "part", F.length("text").alias("length")),
+        view,
+        "part",
+        F.expr(f"part div {_PARTS_PER_TASK}"),
+        sums_before={"offset": F.col("length")},
+        totals={"n_parts": F.lit(1)},
+    )
+    return lookup(parts, places.drop("length"), [*view, "part"], match_nulls=True)
 
 
 def _gather(rows: DataFrame) -> DataFrame:
