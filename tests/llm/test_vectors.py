@@ -1,3 +1,4 @@
+import logging
 import math
 
 import numpy as np
@@ -8,7 +9,8 @@ from tests.support import bag, rows_of
 from threadlens.llm import grid_join, queries
 from threadlens.llm.dimension_scan import surviving_pairs
 from threadlens.llm.grid_join import near_duplicate_vectors, near_intervals
-from threadlens.llm.neighbours import build_index, nearest_neighbours
+from threadlens.llm.neighbours import nearest_neighbours
+from threadlens.llm.vector_index import build_index
 
 UNUSABLE = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
 
@@ -86,13 +88,16 @@ def test_recall_on_the_embeddings_table(spark, test_data):
     assert recall_of(found, matrix, list(range(0, len(matrix), 20)), 20) >= 0.9
 
 
-def test_recall_with_unequal_lengths_and_lists_cut_into_shards(spark):
+def test_recall_with_unequal_norms_and_lists_cut_into_shards(spark, caplog):
+    caplog.set_level(logging.INFO, "threadlens.llm.neighbours")
     matrix = clustered(1500, 48, centres=30, spread=0.7)
     table = embeddings(spark, matrix)
-    index = build_index(table, sample_size=500)
-    assert index.sizes.sum() == 1500
+    index = build_index(table, sample_size=500, bundle_rows=50)
+    assert index.blocks.selectExpr("sum(size(ids))").first()[0] == 1500
     found = rows_of(nearest_neighbours(index, table.where("vec_id % 5 = 0"), k=10, task_rows=50))
     assert recall_of(found, matrix, list(range(0, 1500, 5)), 10) >= 0.9
+    candidates = [record.args[1] for record in caplog.records if "candidates" in record.msg]
+    assert 0 < sum(candidates) < 300 * 1500 / 4
 
 
 def test_candidates_are_abandoned_on_their_partial_distances():
@@ -113,11 +118,13 @@ def test_the_search_on_odd_rows(spark):
     rows = [(number, vector, None) for number, vector in enumerate(UNUSABLE)]
     rows += [(12, [1.0, 0.0], 1), (12, [1.0, 0.0], 1), (11, [1.0, 0.0], 1), (10, [1.0, 0.0], 1)]
     rows += [(13, [-3.0, 1.0], 1), (None, [1.0, 0.0], 1), (14, [1.0, 0.0, 0.0], 1)]
+    rows += [(20, [2.0, 5.0, 0.0], 1), (21, [1.0], 1)]
     table = with_clashing_columns(spark.createDataFrame(rows, EMBEDDINGS))
     found = nearest_neighbours(build_index(table), table.where("vec_id NOT IN (10, 11)"))
     assert sorted(rows_of(found)) == [
         *[(12, 1, 10, 1.0), (12, 2, 11, 1.0), (12, 3, 13, -3.0)],
         *[(13, 1, 10, -3.0), (13, 2, 11, -3.0), (13, 3, 12, -3.0)],
+        *[(14, 1, 20, 2.0), (20, 1, 14, 2.0)],
     ]
 
 
@@ -125,5 +132,5 @@ def test_ties_among_many_copies_go_to_the_smallest_ids(spark):
     matrix = clustered(600, 20, centres=8, spread=0.5)
     matrix[::3] = 10 * matrix[0]
     table = embeddings(spark, matrix)
-    found = nearest_neighbours(build_index(table), table.where("vec_id = 3"), k=4, task_rows=40)
+    found = nearest_neighbours(build_index(table, bundle_rows=40), table.where("vec_id = 3"), k=4)
     assert [row[2] for row in sorted(rows_of(found))] == [0, 6, 9, 12]

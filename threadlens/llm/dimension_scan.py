@@ -3,7 +3,7 @@
 After a random rotation, the first d of D coordinates hold about d/D of a squared distance. A
 candidate is read a block of columns at a time, and is abandoned as soon as its partial distance
 rejects the hypothesis that it is as near as the query's k-th best. An inner product of at least s
-is a squared distance of at most |q|^2 + |x|^2 - 2s, so the test serves vectors of any lengths.
+is a squared distance of at most 2 - 2s / (|q| |x|) between the directions, whatever the norms.
 """
 
 from typing import NamedTuple
@@ -12,27 +12,27 @@ import numpy as np
 
 from threadlens.llm.arrays import run_offsets, unfold
 
-_FIRST_SLAB, _WIDEST_SLAB = 64, 512
+_FIRST_SLAB, _WIDEST_SLAB = 64, 256
 _PAIRS_AT_ONCE = 8192
 # One matrix product is faster than gathering columns for more than this share of all pairs.
 _DENSE_SHARE = 0.1
-_ROUNDING = 1e-9
+_ROUNDING = 1e-5
 
 
 class Vectors(NamedTuple):
-    """Vectors with their ids, as given and as rotated."""
+    """Vectors by their ids, their norms and their rotated directions."""
 
     ids: np.ndarray
-    original: np.ndarray
+    norms: np.ndarray
     rotated: np.ndarray
 
-    def part(self, rows: slice) -> "Vectors":
+    def part(self, rows: slice | np.ndarray) -> "Vectors":
         """Some of the vectors."""
         return Vectors(*(field[rows] for field in self))
 
 
 class Matches(NamedTuple):
-    """Row numbers of queries, ids of candidates and their exact inner products."""
+    """Row numbers of queries, ids of candidates and their inner products."""
 
     query: np.ndarray = np.zeros(0, np.int64)
     vec_id: np.ndarray = np.zeros(0, np.int64)
@@ -55,11 +55,13 @@ def scan(
     Candidates are taken in slabs, and the floors rise to the k-th best score after each.
     """
     best, floors = Matches(), floors.copy()
-    start, width = 0, _FIRST_SLAB
+    start, width = 0, _FIRST_SLAB if np.isneginf(floors).any() else _WIDEST_SLAB
     while start < len(listed.ids):
         slab = listed.part(slice(start, start + width))
-        query, row = surviving_pairs(queries.rotated, slab.rotated, floors, columns, margin)
-        score = pair_products(queries.original, slab.original, query, row)
+        cosines = (floors / queries.norms)[:, None] / slab.norms
+        query, row = surviving_pairs(queries.rotated, slab.rotated, cosines, columns, margin)
+        cosine = pair_products(queries.rotated, slab.rotated, query, row)
+        score = cosine * queries.norms[query] * slab.norms[row]
         counts = (score >= floors[query]) & (queries.ids[query] != slab.ids[row])
         best, rank = best.merged(Matches(query[counts], slab.ids[row[counts]], score[counts]), k)
         floors[best.query[rank == k - 1]] = best.score[rank == k - 1]
@@ -70,10 +72,13 @@ def scan(
 def surviving_pairs(
     queries: np.ndarray, candidates: np.ndarray, floors: np.ndarray, columns: int, margin: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The row numbers of the queries and candidates that pass the test after every block."""
+    """The row numbers of the queries and candidates that pass the test after every block.
+
+    ``floors`` has the least inner product of each query, or of each pair.
+    """
     dimensions, all_pairs = queries.shape[1], len(queries) * len(candidates)
     lengths = _squares(queries)[:, None] + _squares(candidates)
-    allowed = (lengths * (1 + _ROUNDING) - 2 * floors[:, None]).ravel()
+    allowed = (lengths * (1 + _ROUNDING) - 2 * floors.reshape(len(queries), -1)).ravel()
     pairs, distances = np.arange(all_pairs), np.zeros(all_pairs)
     for start in range(0, dimensions, columns):
         read = min(start + columns, dimensions)
@@ -97,7 +102,8 @@ def pair_products(
     products = np.empty(len(our_rows))
     for start in range(0, len(products), _PAIRS_AT_ONCE):
         some = slice(start, start + _PAIRS_AT_ONCE)
-        products[some] = (ours[our_rows[some]] * theirs[their_rows[some]]).sum(axis=1)
+        terms = np.multiply(ours[our_rows[some]], theirs[their_rows[some]], order="C")
+        products[some] = terms.sum(axis=1)
     return products
 
 

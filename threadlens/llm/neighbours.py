@@ -1,73 +1,38 @@
 """Approximate nearest neighbours by inner product, from inverted lists scanned adaptively.
 
-Neither the queries nor the vectors are broadcast. Lists are cut into shards and the queries that
-probe a list into parties, and a task scans one shard for one party. Lists are probed in waves, the
-most promising first, so that each wave starts from the k-th best score of the earlier ones. Vectors
-travel as they were given and the task rotates them, which costs less than sending both forms.
+Neither the queries nor the vectors are broadcast. A task scans the probed lists of one bundle of
+the :mod:`index <threadlens.llm.vector_index>` for one party of queries. Lists are probed in waves,
+the most promising first, and a query stops at the first list that has no hope of beating its own
+k-th score. Only the finalists are then scored on their original vectors.
 """
 
 import logging
 import math
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.llm.arrays import as_lists, offsets_of
+from threadlens.llm.arrays import as_lists, rows_as_lists, run_offsets, unfold
 from threadlens.llm.dimension_scan import Matches, Vectors, scan
-from threadlens.llm.tasks import Batches, map_partitions, stored
-from threadlens.llm.vectors import as_matrix, one_vector_per_id, unit_rows, usual_length
+from threadlens.llm.tasks import Batches, map_partitions, split_groups, stored
+from threadlens.llm.vector_index import Lists, VectorIndex, by_length, read_blocks, rotate
+from threadlens.llm.vectors import as_matrix, one_vector_per_id
+from threadlens.operators.joins import lookup
 from threadlens.operators.ranking import top_per_group
 
 _LOG = logging.getLogger(__name__)
 
 _MATCHES = "query_id long, vec_id long, score double"
-_SAMPLES_PER_LIST = 16
-_CLUSTERING_STEPS = 10
-_ROWS_AT_ONCE = 1024
-_QUERIES_AT_ONCE = 256
-_WAVE_GROWTH = 8
-
-
-@dataclass(frozen=True)
-class VectorIndex:
-    """Every usable vector with its list; a random rotation; the lists' centres and sizes."""
-
-    rows: DataFrame
-    rotation: np.ndarray
-    centres: np.ndarray
-    sizes: np.ndarray
-
-
-def build_index(
-    embeddings: DataFrame, lists: int | None = None, sample_size: int = 32_768
-) -> VectorIndex:
-    """Index the ``embedding`` of every ``vec_id``.
-
-    The centres come from spherical k-means on at most ``sample_size`` vectors; by default there is
-    a list for every four square roots of the vector count. Vectors that are null or zero, hold a
-    null or non-finite component, lack an id or lack the commonest length take no part. Of rows that
-    repeat an id, the greatest vector counts.
-    """
-    vectors = stored(one_vector_per_id(embeddings), "vectors")
-    length, count = usual_length(vectors)
-    vectors = vectors.where(F.array_size("vector") == length)
-    sample = vectors.orderBy(F.xxhash64("vec_id")).limit(sample_size).toArrow()["vector"]
-    lists = min(lists or math.isqrt(count) // 4, len(sample) // _SAMPLES_PER_LIST)
-    centres = _cluster(unit_rows(as_matrix(sample)), lists) if lists else np.ones((1, length))
-    rotation, _ = np.linalg.qr(np.random.default_rng(0).normal(size=(length, length)))
-
-    def place(batches: Batches) -> Batches:
-        for batch in _in_small_batches(batches):
-            nearest = (as_matrix(batch["vector"]) @ centres.T).argmax(axis=1)
-            yield batch.append_column("list", pa.array(nearest))
-
-    schema = f"{vectors.schema.toDDL()}, list long"
-    rows = stored(map_partitions(vectors, place, schema), "vector-index")
-    return VectorIndex(rows, rotation, centres, _rows_per_list(rows, len(centres)))
+_PROBES = (
+    "vec_id long, norm double, rotated array<float>, floor double, bundle long, lists array<int>, "
+    "candidates double"
+)
+_QUERIES_AT_ONCE = 512
+_FIRST_WAVE, _WAVE_GROWTH = 4, 8
 
 
 def nearest_neighbours(
@@ -83,151 +48,135 @@ def nearest_neighbours(
     """For each query's ``vec_id`` and ``embedding``, the ``k`` best vectors with another id.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product of the
-    original vectors in double precision. Ties go to the smaller id, and with fewer than ``k``
-    candidates all are returned. A query that the index would not take gets no rows.
-
-    As many lists are probed as hold the share ``recall`` of the true neighbours of up to
-    ``trial_queries`` queries, which are found by brute force over all rows. A candidate is tested
-    after every ``block_columns`` columns; a larger ``margin`` abandons fewer by mistake.
+    original vectors in double precision. The candidates are the vectors of the query's own length.
+    Ties go to the smaller id, and with fewer than ``k`` candidates all are returned. A query that
+    the index would not take gets no rows.
+
+    The hope in a list is set so that the share ``recall`` of the true neighbours of up to
+    ``trial_queries`` queries, found by brute force over all rows, lie in lists that are probed. A
+    candidate is tested after every ``block_columns`` columns; a larger ``margin`` abandons fewer by
+    mistake. A task takes about ``task_rows`` queries at most.
     """
-    usable = one_vector_per_id(queries).where(F.array_size("vector") == len(index.rotation))
-    usable = stored(usable, "queries")
-    probes = _probes_needed(index, usable, k, recall, trial_queries)
-    route = partial(_route, index.centres, index.sizes, probes, k)
-    schema = f"{usable.schema.toDDL()}, lists array<long>"
-    routed = stored(map_partitions(usable, route, schema), "routes")
-    longest = routed.agg(F.max(F.size("lists"))).first()[0] or 1
-    rotation = index.rotation
+    usable = stored(one_vector_per_id(queries).where("vector IS NOT NULL"), "queries")
+    optimism = _optimism_needed(index, usable, k, recall, trial_queries)
 
     def work(asking: pa.Table, listed: pa.Table) -> pa.Table:
-        return _scan_shard(asking, listed, rotation, k, block_columns, margin)
+        return _scan_bundle(asking, listed, k, block_columns, margin)
 
-    best = routed.sparkSession.createDataFrame([], f"{_MATCHES}, rank int").limit(0)
-    done = 0
-    while done < longest:
-        wave = (_WAVE_GROWTH - 1) * done or _WAVE_GROWTH
+    best = usable.sparkSession.createDataFrame([], f"{_MATCHES}, rank int").limit(0)
+    turns = slice(0, _FIRST_WAVE)
+    while turns.start < len(index.lists.sizes):
         floors = best.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
-        probing = F.explode(F.slice("lists", done + 1, wave)).alias("list")
-        demand = _rows_per_list(routed.select(probing), len(index.sizes))
-        asking = routed.join(floors, "vec_id", "left").select("*", probing).drop("lists")
-        shards, parties = (_pieces(rows, task_rows) for rows in (index.sizes, demand))
-        sides = (
-            _dealt(asking, "party", parties, "shard", shards),
-            _dealt(index.rows, "shard", shards, "party", parties),
-        )
-        left, right = (side.groupBy("list", "shard", "party") for side in sides)
+        route = partial(_route, index.lists, optimism, turns)
+        routed = map_partitions(usable.join(floors, "vec_id", "left"), route, _PROBES)
+        probes = stored(routed, "probes").withColumn("weight", F.lit(1))
+        if not (candidates := probes.agg(F.sum("candidates")).first()[0]):
+            break
+        _LOG.info("the lists from turn %d on hold %d candidates", turns.start, candidates)
+        asking = split_groups(probes, ["bundle"], "vec_id", "weight", task_rows, "party")
+        parties = stored(asking.select("bundle", "party").distinct(), "parties")
+        listed = index.blocks.join(parties, "bundle")
+        left, right = (side.groupBy("bundle", "party") for side in (asking, listed))
         found = left.cogroup(right).applyInArrow(work, _MATCHES)
         best = stored(_best(found.union(best.drop("rank")), k), "neighbours")
-        done += wave
-    return best.select("query_id", "rank", "vec_id", "score")
+        turns = slice(turns.stop, turns.stop * _WAVE_GROWTH)
 
+    pairs = best.drop("score", "rank").join(usable.toDF("query_id", "asked"), "query_id")
+    products = F.zip_with("asked", "vector", lambda a, b: a.cast("double") * b.cast("double"))
+    exact = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+    finalists = lookup(pairs, index.rows.select("vec_id", "vector"), ["vec_id"], sample_from=best)
+    ranked = _best(finalists.select("query_id", "vec_id", exact.alias("score")), k)
+    return ranked.select("query_id", "rank", "vec_id", "score")
 
-def _cluster(units: np.ndarray, lists: int) -> np.ndarray:
-    centres = units[:lists].copy()
-    parts = np.array_split(units, -(-len(units) // _ROWS_AT_ONCE))
-    for _ in range(_CLUSTERING_STEPS):
-        nearest = np.concatenate([(part @ centres.T).argmax(axis=1) for part in parts])
-        sums = np.column_stack([np.bincount(nearest, column, lists) for column in units.T])
-        has_members = sums.any(axis=1)
-        centres[has_members] = unit_rows(sums[has_members])
-    return centres
 
-
-def _probes_needed(index: VectorIndex, queries: DataFrame, k: int, recall: float, size: int) -> int:
-    """How many lists hold the wanted share of the true neighbours of some trial queries."""
+def _optimism_needed(
+    index: VectorIndex, queries: DataFrame, k: int, recall: float, size: int
+) -> float:
+    """The optimism with which some trial queries probe the wanted share of their neighbours."""
     trial = queries.orderBy(F.hash("vec_id"), "vec_id").limit(size).toArrow().sort_by("vec_id")
-    if not len(trial) or len(index.centres) == 1:
-        return 1
-    ids, matrix = trial["vec_id"].to_numpy(), as_matrix(trial["vector"])
-    search = partial(_brute_force, ids, matrix, k)
-    truth = _best(map_partitions(index.rows.select("vec_id", "vector"), search, _MATCHES), k)
+    groups = [(part["vec_id"].to_numpy(), matrix) for part, matrix in by_length([trial], size)]
+    vectors = index.rows.select("vec_id", "vector")
+    truth = _best(map_partitions(vectors, partial(_brute_force, groups, k), _MATCHES), k)
     # At most k rows for each trial query.
     homes = index.rows.join(F.broadcast(stored(truth, "true-neighbours")), "vec_id")
-    asker, home = (column.to_numpy() for column in homes.select("query_id", "list").toArrow())
-    turns = _probing_order(matrix, index.centres).argsort(axis=1)[np.searchsorted(ids, asker), home]
-    probes = int(np.quantile(turns, recall, method="higher")) + 1
-    reached = np.mean(turns < probes)
-    _LOG.info("%d of %d lists hold %.3f of the true neighbours", probes, len(index.sizes), reached)
-    return probes
-
-
-def _brute_force(ids: np.ndarray, queries: np.ndarray, k: int, batches: Batches) -> Batches:
+    found = homes.select("query_id", "list", "score").toArrow().to_pandas()
+    found["floor"] = found.groupby("query_id")["score"].transform("min")
+    needs = [np.zeros(0)]
+    for ids, matrix in groups:
+        if len(own := found[found["query_id"].isin(ids)]):
+            numbers, expected, room = index.lists.outlook(matrix)
+            cell = np.searchsorted(ids, own["query_id"]), np.searchsorted(numbers, own["list"])
+            needs.append((own["floor"].to_numpy() - expected[cell]) / room[cell])
+    needs = np.nan_to_num(np.concatenate(needs), nan=1.0)
+    return max(float(np.quantile(needs, recall, method="higher")), 0.0) if len(needs) else 1.0
+
+
+def _brute_force(groups: list[tuple[np.ndarray, np.ndarray]], k: int, batches: Batches) -> Batches:
+    asking = {matrix.shape[1]: (ids, matrix) for ids, matrix in groups}
     best = Matches()
-    for batch in _in_small_batches(batches):
-        batch = batch.sort_by("vec_id")
-        others, scores = batch["vec_id"].to_numpy(), queries @ as_matrix(batch["vector"]).T
-        top = np.argsort(-scores, axis=1, kind="stable")[:, : k + 1]
-        query, place = np.nonzero(ids[:, None] != others[top])
-        row = top[query, place]
-        best, _ = best.merged(Matches(query, others[row], scores[query, row]), k)
-    yield _as_rows(ids, best)
-
-
-def _probing_order(queries: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.argsort(-(queries @ centres.T), axis=1, kind="stable")
-
-
-def _route(
-    centres: np.ndarray, sizes: np.ndarray, probes: int, k: int, batches: Batches
-) -> Batches:
-    """Give each query its lists, and more of them if those hold too few vectors."""
-    for batch in _in_small_batches(batches):
-        matrix = as_matrix(batch["vector"])
-        order = _probing_order(matrix, centres)
-        held_before = np.cumsum(sizes[order], axis=1) - sizes[order]
-        wanted = ((np.arange(len(sizes)) < probes) | (held_before <= k)) & (sizes[order] > 0)
-        lists = as_lists(order[wanted], offsets_of(wanted.sum(axis=1)))
-        yield batch.append_column("lists", lists)
-
-
-def _rows_per_list(rows: DataFrame, lists: int) -> np.ndarray:
-    counts = dict(rows.groupBy("list").count().collect())
-    return np.array([counts.get(number, 0) for number in range(lists)])
-
-
-def _pieces(rows_per_list: np.ndarray, task_rows: int) -> Column:
-    """Into how many pieces the row's list is cut."""
-    counts = ", ".join(map(str, -(-rows_per_list // task_rows)))
-    return F.expr(f"array({counts})[int(list)]")
-
-
-def _dealt(
-    rows: DataFrame, own: str, own_pieces: Column, met: str, met_pieces: Column
-) -> DataFrame:
-    """Put each row in one piece of its own side, and repeat it for every piece of the other."""
-    placed = rows.where(met_pieces > 0).withColumn(own, F.pmod(F.hash("vec_id"), own_pieces))
-    return placed.withColumn(met, F.explode(F.sequence(F.lit(0), met_pieces - 1)))
-
-
-def _scan_shard(
-    asking: pa.Table, listed: pa.Table, rotation: np.ndarray, k: int, columns: int, margin: float
+    for batch, matrix in by_length(batch.sort_by("vec_id") for batch in batches):
+        if matrix.shape[1] in asking:
+            ids, queries = asking[matrix.shape[1]]
+            others, scores = batch["vec_id"].to_numpy(), queries @ matrix.T
+            top = np.argsort(-scores, axis=1, kind="stable")[:, : k + 1]
+            query, place = np.nonzero(ids[:, None] != others[top])
+            row = top[query, place]
+            best, _ = best.merged(Matches(ids[query], others[row], scores[query, row]), k)
+    yield _as_rows(best)
+
+
+def _route(lists: Lists, optimism: float, turns: slice, batches: Batches) -> Batches:
+    """A row for each query and each bundle that holds a list which it probes in these turns."""
+    for batch, matrix in by_length(batches):
+        numbers, expected, room = lists.outlook(matrix)
+        floors = batch["floor"].fill_null(-math.inf).to_numpy()
+        hopes = expected + optimism * room
+        order = np.argsort(-hopes, axis=1, kind="stable")[:, turns]
+        is_probed = np.zeros(hopes.shape, bool)
+        np.put_along_axis(is_probed, order, True, axis=1)
+        query, place = np.nonzero(is_probed & ~(hopes < floors[:, None]))
+        probe, shard = unfold(lists.shards[numbers[place]])
+        query, probed = query[probe], numbers[place][probe]
+        bundle = lists.first_bundle[probed] + shard
+        edges = run_offsets(bundle * len(batch) + query)
+        if len(asking := query[edges[:-1]]):
+            (norms, rotated), sizes = rotate(matrix), lists.sizes[probed] / lists.shards[probed]
+            yield pa.record_batch(
+                {
+                    "vec_id": batch["vec_id"].take(asking),
+                    "norm": norms[asking],
+                    "rotated": rows_as_lists(rotated[asking]),
+                    "floor": floors[asking],
+                    "bundle": bundle[edges[:-1]],
+                    "lists": as_lists(probed.astype(np.int32), edges),
+                    "candidates": np.add.reduceat(sizes, edges[:-1]),
+                }
+            )
+
+
+def _scan_bundle(
+    asking: pa.Table, listed: pa.Table, k: int, columns: int, margin: float
 ) -> pa.Table:
-    found = [_as_rows(np.zeros(0, np.int64), Matches())]
-    if len(asking) and len(listed):
-        queries, candidates = _rotated(asking, rotation), _rotated(listed, rotation)
-        floors = asking["floor"].fill_null(-math.inf).to_numpy()
-        for start in range(0, len(asking), _QUERIES_AT_ONCE):
-            some = slice(start, start + _QUERIES_AT_ONCE)
+    """Each query's best in the lists that it probes here. Its floor rises from list to list."""
+    rotated = as_matrix(asking["rotated"]).astype(np.float32)
+    queries = Vectors(asking["vec_id"].to_numpy(), asking["norm"].to_numpy(), rotated)
+    floors, best = asking["floor"].to_numpy().copy(), Matches()
+    probed = pc.list_flatten(asking["lists"]).to_numpy()
+    asker, _ = unfold(pc.list_value_length(asking["lists"]).to_numpy())
+    for number, candidates in read_blocks(listed):
+        own, found = asker[probed == number], [Matches()]
+        for start in range(0, len(own), _QUERIES_AT_ONCE):
+            some = own[start : start + _QUERIES_AT_ONCE]
             matches = scan(queries.part(some), floors[some], candidates, k, columns, margin)
-            found.append(_as_rows(queries.ids[some], matches))
-    return pa.Table.from_batches(found)
-
+            found.append(matches._replace(query=some[matches.query]))
+        best, rank = best.merged(Matches(*map(np.concatenate, zip(*found))), k)
+        floors[best.query[rank == k - 1]] = best.score[rank == k - 1]
+    return pa.Table.from_batches([_as_rows(best._replace(query=queries.ids[best.query]))])
 
-def _rotated(rows: pa.Table, rotation: np.ndarray) -> Vectors:
-    matrix = as_matrix(rows["vector"])
-    return Vectors(rows["vec_id"].to_numpy(), matrix, matrix @ rotation)
 
-
-def _as_rows(query_ids: np.ndarray, matches: Matches) -> pa.RecordBatch:
-    columns = [query_ids[matches.query], matches.vec_id, matches.score]
-    return pa.record_batch(columns, ["query_id", "vec_id", "score"])
+def _as_rows(matches: Matches) -> pa.RecordBatch:
+    return pa.record_batch(list(matches), ["query_id", "vec_id", "score"])
 
 
 def _best(matches: DataFrame, k: int) -> DataFrame:
     return top_per_group(matches, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-
-
-def _in_small_batches(batches: Batches) -> Batches:
-    for batch in batches:
-        for start in range(0, len(batch), _ROWS_AT_ONCE):
-            yield batch.slice(start, _ROWS_AT_ONCE)

@@ -12,12 +12,13 @@ from threadlens.llm.language import LanguageModel, fit_language_model, identify_
 from threadlens.llm.main_text import extract_main_text
 from threadlens.llm.manifest import build_manifest
 from threadlens.llm.mixing import measure_documents, mix_sources, repeating_weights
-from threadlens.llm.neighbours import build_index, nearest_neighbours
+from threadlens.llm.neighbours import nearest_neighbours
 from threadlens.llm.packing import pack_documents
 from threadlens.llm.quality import QualityModel, fit_quality_model, score_quality
 from threadlens.llm.repeats import remove_repeats
 from threadlens.llm.spelling import find_spellings, group_variants
 from threadlens.llm.toxicity import score_toxicity
+from threadlens.llm.vector_index import build_index
 
 TOXIC_FROM = 0.5
 GOOD_FROM = 0.7
