@@ -12,6 +12,7 @@ from numpy.typing import DTypeLike
 from threadlens.llm.arrays import runs
 
 _VACANT = -1
+_ENTRY = np.dtype([("slot", np.uint32), ("value", np.int64)])
 
 
 @dataclass(frozen=True)
@@ -46,7 +47,8 @@ class DiskQueue:
 
     Priorities are divided into windows. Only the lowest unfinished window is in memory, as an
     array with a slot for each priority. Entries for later windows are buffered, then appended to
-    their window's part of a file, which is read once when its turn comes.
+    their window's part of a file. That is read once when its turn comes and then cut off, so the
+    file takes only as much disk as the entries that are waiting.
     """
 
     def __init__(self, size: int, workspace: Workspace):
@@ -98,17 +100,23 @@ class DiskQueue:
         self._buffer, self._buffered = [], 0
         numbers = (priorities // self._width).astype(np.min_scalar_type(len(self._windows)))
         order = np.argsort(numbers, kind="stable")
-        entries, numbers = np.column_stack([priorities[order], values[order]]), numbers[order]
-        for start, end in runs(numbers):
-            number = int(numbers[start])
-            self._file.seek(16 * (number * self._width + self._spilled[number]))
-            self._file.write(entries[start:end])
-            self._spilled[number] += end - start
+        for start, end in runs(numbers[order]):
+            own, entries = order[start:end], np.empty(end - start, _ENTRY)
+            number = int(numbers[own[0]])
+            entries["slot"], entries["value"] = priorities[own] - number * self._width, values[own]
+            self._file.seek(self._offset(number) + _ENTRY.itemsize * self._spilled[number])
+            self._file.write(entries.tobytes())
+            self._spilled[number] += len(entries)
 
     def _load(self, number: int) -> None:
         self._spill()
+        self._file.seek(self._offset(number))
+        entries = np.frombuffer(self._file.read(_ENTRY.itemsize * self._spilled[number]), _ENTRY)
+        self._file.truncate(self._offset(number))
         window = self._windows[number]
-        self._file.seek(16 * window.start)
-        entries = np.frombuffer(self._file.read(16 * self._spilled[number]), np.int64)
         self._start, self._slots = window.start, np.full(window.stop - window.start, _VACANT)
-        self._slots[entries[::2] - window.start] = entries[1::2]
+        self._slots[entries["slot"].astype(np.intp)] = entries["value"]
+
+    def _offset(self, number: int) -> int:
+        """Where a window's part of the file starts. The first to be read lies at the end."""
+        return _ENTRY.itemsize * self._width * (len(self._windows) - 1 - number)

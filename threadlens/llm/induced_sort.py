@@ -27,18 +27,20 @@ _PREFIX_BITS = 16
 
 
 def sorted_suffixes(
-    text: np.ndarray, alphabet: int, limit: int, workspace: Workspace
+    text: np.ndarray, alphabet: int, limit: int, workspace: Workspace, descending: bool = False
 ) -> Iterator[Suffixes]:
-    """All suffixes in ascending order, with common prefixes counted up to ``limit``.
+    """All suffixes in order, with common prefixes counted up to ``limit``.
 
-    The symbols lie below ``alphabet``, and the last is a 0 that occurs nowhere else.
+    The symbols lie below ``alphabet``, and the last is a 0 that occurs nowhere else. The last sweep
+    goes downward, so the ``descending`` order needs no file in which to turn it round.
     """
     if not 0 < limit <= LONGEST_PREFIX:
         raise ValueError(f"common prefixes can be counted up to {LONGEST_PREFIX}, not {limit}")
     if len(text) == 1:
         return iter([(np.zeros(1, np.int64), np.zeros(1, np.uint16))])
     level = _Level(text, alphabet, workspace)
-    return level.ascending(level.induce(level.sorted_valleys(limit), limit))
+    suffixes = level.induce(level.sorted_valleys(limit), limit)
+    return suffixes if descending else level.ascending(suffixes)
 
 
 class _Level:

@@ -52,8 +52,8 @@ class _Dealing(NamedTuple):
 def remove_repeats(
     docs: DataFrame,
     length: int = 200,
-    shard_bytes: int = 8 * 2**20,
-    queue_items: int = 2**16,
+    shard_bytes: int = 2 * 2**20,
+    queue_items: int = 2**18,
     spill_dir: str | None = None,
 ) -> DataFrame:
     """Cut from each ``text`` every byte in a string of ``length`` bytes that also starts elsewhere.
@@ -66,7 +66,7 @@ def remove_repeats(
 
     A task sorts about ``shard_bytes`` and holds ``queue_items`` tuples of each queue in memory. The
     rest spills to ``spill_dir``, by default in the shared folder. If that is not a mounted file
-    system and none is named, spills stay in memory, at about 50 times ``shard_bytes``.
+    system and none is named, spills stay in memory, at about 20 times ``shard_bytes``.
     """
     if not 0 < length <= LONGEST_PREFIX:
         raise ValueError(f"length must be between 1 and {LONGEST_PREFIX}, not {length}")
@@ -153,7 +153,8 @@ def search_shard(length: int, workspace: Workspace, batches: Batches) -> Batches
         for _, data, offsets, part in replay():
             symbols[part] = np.insert(data + np.uint16(_SEPARATOR + 1), offsets[1:], _SEPARATOR)
         is_repeated, last = workspace.array(size, bool), size - 1
-        for positions, shared in sorted_suffixes(symbols, _ALPHABET, length, workspace):
+        suffixes = sorted_suffixes(symbols, _ALPHABET, length, workspace, descending=True)
+        for positions, shared in suffixes:
             matches, before = np.flatnonzero(shared == length), np.append(last, positions)
             is_repeated[positions[matches]] = is_repeated[before[matches]] = True
             last = positions[-1]
