@@ -9,7 +9,8 @@ least that was shared between their successors (Fischer, 2011).
 
 As in Bingmann, Fischer and Osipov (2013), no suffix array is ever held. Each sweep drains a
 disk-backed priority queue of tuples, a position and its common prefix packed into one number, and
-pushes the tuples that they induce. Texts and per-symbol counters are mapped from files.
+pushes the tuples that they induce. Texts and per-symbol counters are mapped from files. The
+recursion ends once the names are unique, or so few that they can be sorted in memory.
 """
 
 from collections.abc import Iterable, Iterator
@@ -69,7 +70,9 @@ class _Level:
     def sorted_valleys(self, limit: int) -> Iterator[Suffixes]:
         """The valleys in the order of their whole suffixes."""
         names, distinct = self._name_stretches()
-        if distinct < len(names):
+        if len(names) <= self.workspace.items:
+            reduced = [_sort_in_memory(names, limit)]
+        elif distinct < len(names):
             reduced = sorted_suffixes(names, distinct, limit, self.workspace)
         else:
             reduced = _by_unique_symbol(names, self.workspace)
@@ -270,6 +273,25 @@ def _find_rising(text: np.ndarray, workspace: Workspace) -> np.ndarray:
     return rises
 
 
+def _sort_in_memory(text: np.ndarray, limit: int) -> Suffixes:
+    """Rank the suffixes by prefixes that double in length (Manber and Myers, 1993)."""
+    keys, ranks, span = text.astype(np.int64), {}, 1
+    while True:
+        order, rank = np.argsort(keys), np.empty(len(text), np.int64)
+        rank[order] = np.cumsum(np.diff(keys[order], prepend=-1) > 0)
+        if rank[order[-1]] == len(text):
+            break
+        if span <= limit:
+            ranks[span] = rank
+        keys = rank * (len(text) + 1)
+        keys[:-span] += rank[span:]
+        span *= 2
+    shared, before = np.zeros(len(text), np.int64), np.roll(order, 1)
+    for span, rank in reversed(ranks.items()):
+        shared += span * (rank[order + shared] == rank[before + shared])
+    return order, np.minimum(shared, limit)
+
+
 def _by_unique_symbol(text: np.ndarray, workspace: Workspace) -> Iterator[Suffixes]:
     """The sorted suffixes of a text in which every symbol occurs once."""
     queue = DiskQueue(len(text), workspace)

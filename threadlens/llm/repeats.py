@@ -116,7 +116,8 @@ class _Search:
         is_shared = (F.count("*") > 1) | F.bool_or("may_repeat_inside")
         anchors = runs.groupBy("anchor").agg(home.alias("home"), is_shared.alias("is_shared"))
         homes = stored(anchors.where("is_shared").drop("is_shared"), "homes")
-        own_runs = F.sort_array(F.collect_set(F.struct("start", "windows", "home"))).alias("runs")
+        run = F.struct("start", "windows", "home", "may_repeat_inside")
+        own_runs = F.sort_array(F.collect_set(run)).alias("runs")
         wanted = stored(lookup(runs, homes, ["anchor"]).groupBy("key").agg(own_runs), "runs")
         schema = "key binary, offset int, home long, text binary"
         cut = map_texts(lookup(texts, wanted, ["key"]), partial(_cut_runs, self.length), schema)
@@ -195,10 +196,14 @@ def _anchor_batch(length: int, slack: int, batch: pa.RecordBatch) -> pa.RecordBa
 
 
 def _cut_runs(length: int, batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Join the runs that follow each other to the same home, and cut out their bytes."""
-    row, (start, windows, home) = _flatten(batch["runs"])
+    """Join the runs that follow each other to the same home, and cut out their bytes.
+
+    Periodic text stays in short pieces, most of which are copies of each other.
+    """
+    row, (start, windows, home, is_periodic) = _flatten(batch["runs"])
     is_edge = np.ones(len(row) + 1, bool)
     is_edge[1:-1] = (np.diff(row) > 0) | (home[1:] != home[:-1]) | (np.diff(start) > windows[:-1])
+    is_edge[1:-1] |= is_periodic[1:] & is_periodic[:-1]
     first, ends = is_edge[:-1], (start + windows + length - 1)[is_edge[1:]]
     texts = batch["text"].to_pylist()
     places = zip(row[first].tolist(), start[first].tolist(), ends.tolist())
@@ -239,7 +244,7 @@ def _cut_spans(batch: pa.RecordBatch) -> pa.RecordBatch:
 def _flatten(lists: pa.ListArray) -> tuple[np.ndarray, list[np.ndarray]]:
     """The row and the fields of every struct in a column of lists, any of which may be null."""
     row, _ = unfold(lists.value_lengths().fill_null(0).to_numpy())
-    return row, [field.to_numpy() for field in lists.flatten().flatten()]
+    return row, [np.asarray(field) for field in lists.flatten().flatten()]
 
 
 def _as_spans(starts: np.ndarray, ends: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
