@@ -1,14 +1,16 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import DOCUMENTS, documents, prose, with_clashing_columns
 from tests.support import bag, rows_of
 from threadlens.llm import queries
+from threadlens.llm.arrays import flat_bytes
 from threadlens.llm.byte_gru import PADDING, ByteGru
-from threadlens.llm.language import fit_language_model, identify_languages
-from threadlens.llm.training import sample_excerpts
+from threadlens.llm.language import LanguageModel, fit_language_model, identify_languages, train
+from threadlens.llm.training import sample_texts
 
 # Languages that are made up for these tests. The first two differ only in the order of letters.
 SYLLABLES = {"aa": "ba do ki", "bb": "ab od ik", "cc": "жа шо лю"}
@@ -20,12 +22,15 @@ def test_backpropagation_matches_finite_differences():
     network = ByteGru(*(w.astype(np.float64) for w in ByteGru.random(3, 2, generator).weights))
     windows, classes = generator.integers(0, 4, (6, 3)), np.array([0, 1, 1])
     windows[4:, 0] = PADDING
+    weights = generator.random(windows.shape) * (windows != PADDING)
+    entering = generator.uniform(-1, 1, (2, 3, 3))
 
     def loss():
-        right = network.probabilities(windows)[classes, :, np.arange(3)].T
-        return -np.log(right[windows != PADDING]).mean()
+        right = network.probabilities(windows, entering)[classes, :, np.arange(3)].T
+        return -(np.log(right) * weights).sum()
 
-    for weight, gradient in zip(network.weights, network.gradients(windows, classes)):
+    gradients = network.gradients(windows, classes, weights, entering)
+    for weight, gradient in zip(network.weights, gradients):
         step = 1e-6 * generator.normal(size=weight.shape)
         if weight is network.inputs:
             step[:, :, PADDING] = 0
@@ -46,6 +51,53 @@ def test_a_position_hears_both_sides_but_not_the_padding():
     assert np.allclose(plain, padded)
 
 
+def byte_by_byte(network, text):
+    """The pooled probabilities of one text, from the recurrence as it is written in books."""
+
+    def states(side, symbols):
+        state = np.zeros(network.inputs.shape[-1])
+        for symbol in symbols:
+            given, recalled = network.inputs[side, :, symbol], state @ network.recurrent[side]
+            update, reset = (0.5 + 0.5 * x / (1 + abs(x)) for x in (given + recalled)[:2])
+            candidate = given[2] + reset * recalled[2]
+            state = (1 - update) * state + update * candidate / (1 + abs(candidate))
+            yield network.outputs[side] @ state
+
+    data = text.encode()
+    odds = np.exp(np.add([*states(0, data)], [*states(1, data[::-1])][::-1]) + network.bias.T)
+    voting = [byte > 0x7F or chr(byte).isalpha() for byte in data]
+    return (odds / odds.sum(axis=1, keepdims=True))[voting].mean(axis=0)
+
+
+@pytest.mark.parametrize("stubbornness", [0, 30, 3000])
+def test_long_texts_equal_a_byte_by_byte_pass_however_long_the_network_remembers(stubbornness):
+    network, generator = ByteGru.random(5, 3, np.random.default_rng(1)), random.Random(1)
+    network.inputs[:, 0, :PADDING] -= stubbornness
+    texts = [prose(generator, 700, syllables) for syllables in SYLLABLES.values()]
+    texts = [" ".join(texts), "x" * 64, "y" * 65, "z"]
+    pooled = LanguageModel(tuple("abc"), network).pool(*flat_bytes(pa.array(texts)))
+    assert pooled == pytest.approx(np.array([byte_by_byte(network, t) for t in texts]), abs=2e-5)
+
+
+def test_a_language_is_learned_from_one_short_passage_in_each_long_text():
+    generator, languages = random.Random(2), [*SYLLABLES] * 8
+
+    def figures():
+        return " ".join(map(str, generator.choices(range(999), k=generator.randint(0, 900))))
+
+    texts = [f"{figures()} {prose(generator, 25, SYLLABLES[n])} {figures()}" for n in languages]
+    model = train(pa.table({"text": texts, "label": languages}), hidden=None, steps=80)
+    unseen = pa.array([prose(generator, 25, SYLLABLES[lang]) for lang in languages])
+    assert [model.languages[n] for n in model.pool(*flat_bytes(unseen)).argmax(axis=1)] == languages
+
+
+def test_a_tie_goes_to_the_first_language(spark):
+    network = ByteGru.random(2, 2, np.random.default_rng(0))
+    network.outputs[:] = 0
+    found = identify_languages(documents(spark, ["text"]), LanguageModel(("aa", "bb"), network))
+    assert rows_of(found.drop("probabilities")) == [(0, "aa", 0.5)]
+
+
 def test_held_out_accuracy(spark, usual_site):
     truth = queries.read_corpus_table(spark, usual_site, "documents")
     judged = queries.document_languages(spark, usual_site).join(truth, "doc_id")
@@ -80,10 +132,10 @@ def test_a_model_without_examples_determines_nothing(spark):
 
 
 def test_the_training_sample_is_bounded_balanced_and_repeatable(spark):
-    docs = spark.range(3000).selectExpr("id AS doc_id", "repeat(string(id), 50) AS text")
+    docs = spark.range(3000).selectExpr("id AS doc_id", "repeat(string(id), 5000) AS text")
     labels = docs.selectExpr("doc_id", "if(doc_id < 200, 'rare', 'common') AS label")
-    sample = sample_excerpts(docs, labels, 100, 20)
+    sample = sample_texts(docs, labels, 100)
     assert len(sample) == 100
-    assert {len(text) for text in sample["text"].to_pylist()} == {20}
+    assert all(row["text"] == str(row["doc_id"]) * 5000 for row in sample.to_pylist())
     assert 30 < sample["label"].to_pylist().count("rare") < 70
-    assert sample == sample_excerpts(docs.repartition(7), labels.repartition(3), 100, 20)
+    assert sample == sample_texts(docs.repartition(7), labels.repartition(3), 100)

@@ -49,7 +49,8 @@ def proof_of(way):
 
 def assert_equals_brute_force(manifest, rows):
     expected = [(row[0], *digests, proof_of(way)) for row, *digests, way in brute_force(rows)]
-    assert bag(manifest.select("doc_id", "leaf", "subroot", "root", proof_digest())) == bag(expected)
+    entries = manifest.select("doc_id", "leaf", "subroot", "root", proof_digest())
+    assert bag(entries) == bag(expected)
 
 
 @pytest.mark.parametrize("size", [1, 2, 3, 5, 8, 13, 33])

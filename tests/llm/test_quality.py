@@ -1,12 +1,17 @@
+import math
 import random
+import string
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import DOCUMENTS, documents, prose, with_clashing_columns
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 from threadlens.llm import queries
+from threadlens.llm.arrays import flat_bytes
+from threadlens.llm.line_features import describe_lines
 from threadlens.llm.quality import Chains, fit_quality_model, score_quality
 
 LABELS = "doc_id long, label int"
@@ -97,6 +102,49 @@ def test_odd_rows_and_lines_weighted_by_length(spark):
     assert max(score[5], score[None]) < 0.3 < 0.9 < min(score[6], score[7])
 
 
+def test_junk_is_learned_from_the_last_lines_of_long_texts(spark):
+    generator = random.Random(13)
+
+    def text(is_good):
+        ending = (prose(generator, 10) if is_good else junk(generator) for _ in range(3))
+        return "\n".join([" " * 100_000, *ending])
+
+    labels = spark.createDataFrame([(n, n % 2) for n in range(20)], LABELS)
+    model = fit_quality_model(documents(spark, (text(n % 2) for n in range(20))), labels)
+    scored = score_quality(documents(spark, [text(False), text(True)]), model, with_rows=True)
+    assert rows_of(scored.where("score > 0.8").select("row.doc_id")) == [(1,)]
+    assert rows_of(scored.where("score < 0.2").select("row.doc_id")) == [(0,)]
+    assert plan_of(scored.where("score > 0.8")).count("ArrowEvalPython") == 1
+
+
+def test_lines_are_described_as_by_reading_them_one_at_a_time():
+    texts = ["  The cat, the cat cat cat.\n\n a b a b a 42 é\r", "", "$$$ " + "x" * 300]
+    lines = [(n, line.strip().encode()) for n, t in enumerate(texts) for line in t.split("\n")]
+    lines = [(n, line) for n, line in lines if line]
+    described = describe_lines(*flat_bytes(pa.array(texts)))
+    assert list(zip(described.text, described.length)) == [(n, len(line)) for n, line in lines]
+    for features, (_, line) in zip(described.features, lines):
+        words = line.split()
+        triples = list(zip(words, words[1:], words[2:]))
+        kinds = string.ascii_lowercase, string.ascii_uppercase, ".", "!?", ",;:"
+        shares = [sum(chr(byte) in kind for byte in line) / len(line) for kind in kinds]
+        marks = [
+            sum(a == b for a, b in zip(words, words[1:])),
+            sum(a == b for a, b in zip(words, words[2:])),
+            len(triples) - len(set(triples)),
+            sum(len(word) == 1 for word in words),
+        ]
+        rest = [
+            *(math.sqrt(mark / len(words)) for mark in marks),
+            sum(min(len(word), 20) for word in words) / len(words) / 20,
+            math.log(min(len(line), 200), 200),
+            line[:1].isupper(),
+            line.endswith(b"."),
+        ]
+        assert features[:5] == pytest.approx(np.sqrt(shares))
+        assert features[-8:] == pytest.approx(np.array(rest))
+
+
 def test_a_model_without_examples_is_undecided(spark):
     docs = documents(spark, ["Some text."])
     model = fit_quality_model(docs, spark.createDataFrame([], LABELS))

@@ -1,7 +1,8 @@
 """A bidirectional gated recurrent network (Cho et al., 2014) that labels every byte of a text.
 
 Gates and candidates use the softsign function, which numpy computes four times as fast as tanh.
-Windows of bytes are the columns of a matrix, so that each time step is one matrix product.
+Windows of bytes are the columns of a matrix, so that each time step is one matrix product. Each
+window starts from the states in which its neighbours end, so a text is read as a whole.
 """
 
 from dataclasses import dataclass
@@ -9,10 +10,34 @@ from typing import NamedTuple, Self
 
 import numpy as np
 
+from threadlens.llm.arrays import unfold
+
 # Fills a window after the end of its text. Its input weights stay 0, so the backward pass reaches
 # the text's last byte with an untouched state.
 PADDING = 256
 _DIRECTIONS = (slice(None), slice(None, None, -1))
+WINDOW_BYTES = 64
+WINDOWS_AT_ONCE = 2048
+_AT_REST = np.zeros((2, 1, 1), np.float32)
+
+
+class Windows(NamedTuple):
+    """Whole texts as rows of ``symbols``, each with its ``text`` and the rows on either side."""
+
+    symbols: np.ndarray
+    text: np.ndarray
+    before: np.ndarray
+    after: np.ndarray
+
+    @classmethod
+    def of(cls, data: np.ndarray, offsets: np.ndarray) -> Self:
+        """Cut up texts that lie end to end."""
+        sizes = np.diff(offsets)
+        counts = -(-sizes // WINDOW_BYTES)
+        text, before = unfold(counts)
+        symbols = np.full((len(text), WINDOW_BYTES), PADDING, np.int16)
+        symbols[np.arange(WINDOW_BYTES) < (sizes[text] - before * WINDOW_BYTES)[:, None]] = data
+        return cls(symbols, text, before, counts[text] - before - 1)
 
 
 class _Step(NamedTuple):
@@ -48,21 +73,54 @@ class ByteGru:
         """The trainable arrays, in the order of :meth:`gradients`."""
         return [self.inputs, self.recurrent, self.outputs, self.bias]
 
-    def probabilities(self, windows: np.ndarray) -> np.ndarray:
+    def entering_states(self, windows: Windows, stride: int, tolerance: float) -> np.ndarray:
+        """By direction, the state in which the network reaches each window from its text's end.
+
+        So that a long text is not read byte by byte, readers start at every ``stride``-th window
+        from a guess. Each goes on past the next one's start and replaces the states that it finds,
+        until they agree with its own within the ``tolerance``.
+        """
+        shape = 2, len(windows.text), self.inputs.shape[-1]
+        states = np.full(shape, np.nan, self.inputs.dtype)
+        ways = (windows.before, windows.after, 1), (windows.after, windows.before, -1)
+        for side, (behind, ahead, step) in enumerate(ways):
+            entering, due = states[side], np.flatnonzero(behind % stride == 0)
+            entering[due] = 0
+            while len(due := due[ahead[due] > 0]):
+                leaving = np.concatenate(
+                    [
+                        self._run(side, windows.symbols[some].T[::step], entering[some])[-1]
+                        for some in np.array_split(due, len(due) // WINDOWS_AT_ONCE + 1)
+                    ]
+                )
+                differs = ~(np.abs(leaving - entering[due + step]).max(axis=1) <= tolerance)
+                due = due[differs] + step
+                entering[due] = leaving[differs]
+        return states
+
+    def probabilities(self, windows: np.ndarray, entering: np.ndarray = _AT_REST) -> np.ndarray:
         """Class probabilities, indexed by class, position and window."""
-        states = [self._run(side, windows[way])[way] for side, way in enumerate(_DIRECTIONS)]
+        states = [
+            self._run(side, windows[way], entering[side])[way]
+            for side, way in enumerate(_DIRECTIONS)
+        ]
         return self._classify(states).reshape(-1, *windows.shape)
 
-    def gradients(self, windows: np.ndarray, classes: np.ndarray) -> list[np.ndarray]:
-        """The gradient of the mean cross-entropy of all positions, given each window's class."""
+    def gradients(
+        self, windows: np.ndarray, classes: np.ndarray, weights: np.ndarray, entering: np.ndarray
+    ) -> list[np.ndarray]:
+        """The gradient of the positions' weighted cross-entropy, given each window's class.
+
+        It is followed back to the window's edges, where the entering states count as given.
+        """
         tapes: tuple[list[_Step], ...] = ([], [])
         states = [
-            self._run(side, windows[way], tapes[side])[way] for side, way in enumerate(_DIRECTIONS)
+            self._run(side, windows[way], entering[side], tapes[side])[way]
+            for side, way in enumerate(_DIRECTIONS)
         ]
-        is_text = (windows != PADDING).ravel()
         errors = self._classify(states)
         errors[np.tile(classes, len(windows)), np.arange(windows.size)] -= 1
-        errors *= is_text / max(is_text.sum(), 1)
+        errors *= weights.ravel()
 
         inputs, recurrent, outputs = [], [], []
         for side, way in enumerate(_DIRECTIONS):
@@ -73,11 +131,13 @@ class ByteGru:
             outputs.append(errors @ states[side].reshape(windows.size, -1))
         return [*map(np.stack, (inputs, recurrent, outputs)), errors.sum(axis=1, keepdims=True)]
 
-    def _run(self, side: int, windows: np.ndarray, tape: list[_Step] | None = None) -> np.ndarray:
+    def _run(
+        self, side: int, windows: np.ndarray, entering: np.ndarray, tape: list[_Step] | None = None
+    ) -> np.ndarray:
         """One direction's state after each position."""
         inputs, recurrent = self.inputs[side], self.recurrent[side]
         states = np.empty((*windows.shape, inputs.shape[-1]), inputs.dtype)
-        state = np.zeros_like(states[0])
+        state = np.zeros_like(states[0]) + entering
         for symbols, after in zip(windows, states):
             given, recalled = inputs.take(symbols, axis=1), state @ recurrent
             gates = _softsign(given[:2] + recalled[:2])

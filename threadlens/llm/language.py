@@ -5,20 +5,29 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.llm.arrays import flat_bytes, rows_as_lists, unfold
-from threadlens.llm.byte_gru import PADDING, ByteGru, cut_windows
-from threadlens.llm.tasks import map_texts, texts_to_score
-from threadlens.llm.training import descend, sample_excerpts
+from threadlens.llm.arrays import flat_bytes, rows_as_lists
+from threadlens.llm.byte_gru import (
+    PADDING,
+    WINDOW_BYTES,
+    WINDOWS_AT_ONCE,
+    ByteGru,
+    Windows,
+    cut_windows,
+)
+from threadlens.llm.tasks import score_texts
+from threadlens.llm.training import descend, sample_texts
 
 UNDETERMINED = "und"
 
-_WINDOW_BYTES = 256
-_WINDOWS_AT_ONCE = 1024
-_TRAINING_BYTES = 48
-_TRAINING_WINDOWS = 64
+# How many windows apart the readers of a text start, and how closely their states must agree.
+_SCORING, _TRAINING = (32, 1e-5), (1, 1e-2)
+_SNIPPETS_PER_STEP = 64
+# A small sample is gone through again until there have been enough steps, or this much was read.
+_BYTES_TO_REREAD = 2**22
 # ASCII letters and the bytes of all other scripts vote; digits, spaces and punctuation do not.
 _VOTES = np.array([code > 0x7F or chr(code).isalpha() for code in range(PADDING)] + [0], np.float32)
 
@@ -33,54 +42,52 @@ class LanguageModel:
     def pool(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Each text's probability of each language: the mean over its voting positions.
 
-        Every byte is labelled. The recurrence starts afresh every 256 bytes, which lets the windows
-        of one long text run side by side.
+        Every byte is labelled in the light of all that comes before and after it in its text.
         """
-        text, number = unfold(-(-np.diff(offsets) // _WINDOW_BYTES))
-        starts, ends = offsets[text] + number * _WINDOW_BYTES, offsets[text + 1]
+        windows = Windows.of(data, offsets)
+        entering = self.network.entering_states(windows, *_SCORING)
         votes = np.zeros((len(offsets) - 1, len(self.languages)))
-        for first in range(0, len(text), _WINDOWS_AT_ONCE):
-            some = slice(first, first + _WINDOWS_AT_ONCE)
-            windows = cut_windows(data, starts[some], ends[some], _WINDOW_BYTES)
-            by_position = self.network.probabilities(windows) * _VOTES[windows]
-            np.add.at(votes, text[some], by_position.sum(axis=1).T)
+        for some in _in_turn(len(windows.text)):
+            symbols = windows.symbols[some].T.copy()
+            by_position = self.network.probabilities(symbols, entering[:, some]) * _VOTES[symbols]
+            np.add.at(votes, windows.text[some], by_position.sum(axis=1).T)
         return votes / np.maximum(votes.sum(axis=1, keepdims=True), 1e-9)
 
 
 def fit_language_model(
-    docs: DataFrame,
-    sample_size: int = 8000,
-    hidden: int | None = None,
-    steps: int = 250,
-    excerpt_characters: int = 512,
+    docs: DataFrame, sample_size: int = 1200, hidden: int | None = None, steps: int = 150
 ) -> LanguageModel:
-    """Learn from the ``text`` and ``lang`` of at most ``sample_size`` documents.
+    """Learn from the whole ``text`` and the ``lang`` of at most ``sample_size`` documents.
 
-    The sample holds about as many documents of each language, and ``excerpt_characters`` from a
-    random place in each. Rows with a null ``doc_id`` or ``lang``, or without text, teach nothing; a
-    model without any example answers ``und``. ``hidden`` is the size of each direction's state, by
-    default two per language.
+    The sample holds about as many documents of each language, and every byte of it is learned from,
+    in at most ``steps`` steps. Rows with a null ``doc_id`` or ``lang``, or without text, teach
+    nothing; a model without any example answers ``und``. ``hidden`` is the size of each direction's
+    state, by default two per language.
     """
     labels = docs.select("doc_id", F.col("lang").cast("string").alias("label"))
-    sample = sample_excerpts(docs, labels, sample_size, excerpt_characters)
+    return train(sample_texts(docs, labels, sample_size), hidden, steps)
+
+
+def train(sample: pa.Table, hidden: int | None, steps: int) -> LanguageModel:
+    """Fit a network to some ``text`` and ``label``, by truncated backpropagation through time."""
     generator = np.random.default_rng(0)
     if not len(sample):
         return LanguageModel((UNDETERMINED,), ByteGru.random(1, 1, generator))
     languages, classes = np.unique(sample["label"].to_numpy(), return_inverse=True)
     network = ByteGru.random(hidden or max(8, 2 * len(languages)), len(languages), generator)
-    data, offsets = flat_bytes(sample["text"])
-    chances = 1 / np.bincount(classes)[classes] / len(languages)
-    places = np.maximum(np.diff(offsets) - _TRAINING_BYTES, 0) + 1
-
-    def gradients() -> list[np.ndarray]:
-        drawn = generator.choice(len(classes), _TRAINING_WINDOWS, p=chances)
-        starts = offsets[drawn] + generator.integers(places[drawn])
-        # Some windows are cut short, so that texts of a word or two are learned as well.
-        lengths = generator.integers(4, 2 * _TRAINING_BYTES, _TRAINING_WINDOWS)
-        ends = np.minimum(starts + lengths, offsets[drawn + 1])
-        return network.gradients(cut_windows(data, starts, ends, _TRAINING_BYTES), classes[drawn])
-
-    descend(network.weights, gradients, steps, rate=0.1)
+    texts, counts = sample["text"].cast(pa.large_string()).combine_chunks(), np.bincount(classes)
+    # Spacing each language's texts evenly gives every step its share of all of them.
+    places = np.zeros(len(classes))
+    for number, count in enumerate(counts):
+        places[classes == number] = (generator.permutation(count) + 0.5) / count
+    epochs = min(-(-steps * len(languages) // len(classes)), _BYTES_TO_REREAD // texts.nbytes)
+    order = np.tile(np.argsort(places, kind="stable"), max(epochs, 1))
+    lessons = np.array_split(order, min(steps, len(order) // len(languages)))
+    gradients = (
+        _gradients(network, texts.take(own), classes[own], 1 / counts[classes[own]], generator)
+        for own in lessons
+    )
+    descend(network.weights, partial(next, gradients), len(lessons), rate=0.1)
     return LanguageModel(tuple(languages), network)
 
 
@@ -92,21 +99,53 @@ def identify_languages(docs: DataFrame, model: LanguageModel, with_rows: bool =
     that is null or has no letter is ``und``, with score 0 and null probabilities. ``with_rows``
     carries each input ``row`` along as a struct, so that a filter needs no join.
     """
-    texts = texts_to_score(docs, with_rows)
-    marked = texts.withColumn("has_letter", F.col("text").rlike(r"\p{L}"))
-    schema = f"{marked.drop('text').schema.toDDL()}, shares array<double>"
-    pooled = map_texts(marked, partial(_pool_batch, model), schema)
+    schema = "has_letter: boolean, shares: array<double>"
+    pooled = score_texts(docs, partial(_pool_texts, model), schema, with_rows)
     names, best = F.lit(list(model.languages)), F.array_max("shares")
     winner = F.element_at(names, F.array_position("shares", best).cast("int"))
     has_letter = F.col("has_letter")
     return pooled.select(
-        *texts.drop("text").columns,
+        *pooled.drop("has_letter", "shares").columns,
         F.when(has_letter, winner).otherwise(UNDETERMINED).alias("lang_pred"),
         F.when(has_letter & (winner != UNDETERMINED), best).otherwise(0.0).alias("score"),
         F.when(has_letter, F.map_from_arrays(names, "shares")).alias("probabilities"),
     )
 
 
-def _pool_batch(model: LanguageModel, batch: pa.RecordBatch) -> pa.RecordBatch:
-    shares = rows_as_lists(model.pool(*flat_bytes(batch["text"])))
-    return batch.drop_columns("text").append_column("shares", shares)
+def _pool_texts(model: LanguageModel, texts: pa.Array) -> pa.RecordBatch:
+    has_letter = pc.match_substring_regex(texts, r"\p{L}")
+    shares = rows_as_lists(model.pool(*flat_bytes(texts)))
+    return pa.record_batch({"has_letter": has_letter, "shares": shares})
+
+
+def _gradients(
+    network: ByteGru,
+    texts: pa.Array,
+    classes: np.ndarray,
+    importance: np.ndarray,
+    generator: np.random.Generator,
+) -> list[np.ndarray]:
+    """The gradient over the voting positions of some whole texts.
+
+    Random snippets of them count as much again, so that texts of a word or two are learned as well.
+    """
+    data, offsets = flat_bytes(texts)
+    windows = Windows.of(data, offsets)
+    drawn = np.arange(_SNIPPETS_PER_STEP) % len(texts)
+    starts = generator.integers(offsets[drawn], offsets[drawn + 1])
+    ends = np.minimum(starts + generator.integers(4, WINDOW_BYTES, len(drawn)), offsets[drawn + 1])
+    symbols = np.hstack([windows.symbols.T, cut_windows(data, starts, ends, WINDOW_BYTES)])
+    carried = network.entering_states(windows, *_TRAINING)
+    entering = np.pad(carried, [(0, 0), (0, len(drawn)), (0, 0)])
+    text, group = np.append(windows.text, drawn), np.append(windows.text, drawn + len(texts))
+    voters = np.maximum(np.bincount(group, _VOTES[symbols].sum(axis=0)), 1)
+    weights = _VOTES[symbols] * (importance[text] / voters[group]).astype(np.float32)
+    parts = [
+        network.gradients(symbols[:, own], classes[text[own]], weights[:, own], entering[:, own])
+        for own in _in_turn(len(text))
+    ]
+    return [sum(same) for same in zip(*parts)]
+
+
+def _in_turn(windows: int) -> list[slice]:
+    return [slice(first, first + WINDOWS_AT_ONCE) for first in range(0, windows, WINDOWS_AT_ONCE)]

@@ -12,9 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from threadlens.llm.arrays import as_lists, flat_bytes, sigmoid
-from threadlens.llm.line_features import FEATURE_COUNT, describe_lines
-from threadlens.llm.tasks import map_texts, texts_to_score
-from threadlens.llm.training import binary_labels, descend, sample_excerpts
+from threadlens.llm.line_features import FEATURE_COUNT, Lines, describe_lines
+from threadlens.llm.tasks import in_slices, score_texts
+from threadlens.llm.training import binary_labels, descend, sample_texts
 
 _PRIOR_VARIANCE = 1.5
 _SPLICE_EVERY = 32
@@ -65,25 +65,21 @@ class QualityModel:
 
     weights: np.ndarray
     transitions: np.ndarray
+    has_seen_both_labels: bool = False
 
 
 def fit_quality_model(
-    docs: DataFrame,
-    labels: DataFrame,
-    sample_size: int = 6000,
-    steps: int = 250,
-    excerpt_characters: int = 2000,
+    docs: DataFrame, labels: DataFrame, sample_size: int = 6000, steps: int = 250
 ) -> QualityModel:
-    """Learn by maximum likelihood from at most ``sample_size`` excerpts of ``excerpt_characters``.
+    """Learn by maximum likelihood from all lines of at most ``sample_size`` documents.
 
     ``docs`` has ``doc_id`` and ``text``; ``labels`` has ``doc_id`` and a ``label``, 1 for good and
-    0 for bad, which every line of the document inherits. Some excerpts are chained to the next,
+    0 for bad, which every line of the document inherits. Some documents are chained to the next,
     so that the field also sees quality change between lines. Without examples every line is even.
     """
-    sample = sample_excerpts(docs, binary_labels(labels), sample_size, excerpt_characters)
-    lines = describe_lines(*flat_bytes(sample["text"]))
+    sample = sample_texts(docs, binary_labels(labels), sample_size)
     weights, transitions = np.zeros(3 * FEATURE_COUNT + 2, np.float32), np.zeros((2, 2))
-    if not len(lines.text):
+    if not len(sample) or not len((lines := _describe_sample(sample)).text):
         return QualityModel(weights, transitions)
     chains = Chains(lines.text - (lines.text % _SPLICE_EVERY == 1))
     features = chains.with_neighbours(lines.features)
@@ -102,7 +98,7 @@ def fit_quality_model(
     descend([weights, transitions], gradients, steps, rate=0.3)
     weights[-1] -= centre @ weights
     weights[-2] += _odds_lost_in_sampling(sample)
-    return QualityModel(weights, transitions)
+    return QualityModel(weights, transitions, bool(truth.min() < truth.max()))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, with_rows: bool = False) -> DataFrame:
@@ -113,9 +109,18 @@ def score_quality(docs: DataFrame, model: QualityModel, with_rows: bool = False)
     lines' bytes. A null, empty or blank text has no lines and scores 0. ``with_rows`` carries each
     input ``row`` along as a struct, so that a filter needs no join.
     """
-    texts = texts_to_score(docs, with_rows)
-    schema = f"{texts.drop('text').schema.toDDL()}, score double, line_scores array<float>"
-    return map_texts(texts, partial(_score_batch, model), schema)
+    schema = "score: double, line_scores: array<float>"
+    return score_texts(docs, partial(_score_texts, model), schema, with_rows)
+
+
+def _describe_sample(sample: pa.Table) -> Lines:
+    """The lines of all the texts, described a slice at a time to spare the driver's memory."""
+    parts, earlier = [], 0
+    for some in in_slices(sample.to_batches()):
+        lines = describe_lines(*flat_bytes(some["text"]))
+        parts.append(lines._replace(text=lines.text + earlier))
+        earlier += len(some)
+    return Lines(*map(np.concatenate, zip(*parts)))
 
 
 def _odds_lost_in_sampling(sample: pa.Table) -> float:
@@ -125,16 +130,15 @@ def _odds_lost_in_sampling(sample: pa.Table) -> float:
     return stands_for[label.argmax()] - stands_for[label.argmin()]
 
 
-def _score_batch(model: QualityModel, batch: pa.RecordBatch) -> pa.RecordBatch:
-    lines = describe_lines(*flat_bytes(batch["text"]))
+def _score_texts(model: QualityModel, texts: pa.Array) -> pa.RecordBatch:
+    lines = describe_lines(*flat_bytes(texts))
     chains = Chains(lines.text)
     good, _ = chains.marginals(chains.odds(lines.features, model.weights), model.transitions)
-    good_bytes = np.bincount(lines.text, good * lines.length, len(batch))
-    all_bytes = np.bincount(lines.text, lines.length, len(batch))
-    lines_of = np.searchsorted(lines.text, np.arange(len(batch) + 1))
-    scores = pa.array(good_bytes / np.maximum(all_bytes, 1))
-    scored = batch.drop_columns("text").append_column("score", scores)
-    return scored.append_column("line_scores", as_lists(good.astype(np.float32), lines_of))
+    good_bytes = np.bincount(lines.text, good * lines.length, len(texts))
+    all_bytes = np.bincount(lines.text, lines.length, len(texts))
+    lines_of = np.searchsorted(lines.text, np.arange(len(texts) + 1))
+    by_line = as_lists(good.astype(np.float32), lines_of)
+    return pa.record_batch({"score": good_bytes / np.maximum(all_bytes, 1), "line_scores": by_line})
 
 
 def _messages(steps: np.ndarray) -> np.ndarray:

@@ -46,10 +46,29 @@ def whole_text(name: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit(""))).alias(name)
 
 
-def texts_to_score(docs: DataFrame, with_rows: bool = False) -> DataFrame:
-    """``doc_id`` and whole ``text``, and if wanted all the columns as one struct, ``row``."""
-    carried = [F.struct("*").alias("row")] if with_rows else []
-    return use_all_cores(docs.select(F.col("doc_id").cast("long"), whole_text(), *carried))
+def texts_to_score(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and whole ``text``."""
+    return use_all_cores(docs.select(F.col("doc_id").cast("long"), whole_text()))
+
+
+def score_texts(
+    docs: DataFrame, work: Callable[[pa.Array], pa.RecordBatch], schema: str, with_rows: bool
+) -> DataFrame:
+    """``doc_id``, if wanted the whole ``row`` as a struct, and what ``work`` makes of the text.
+
+    Only the texts go to Python and only the findings come back; the rows wait in the JVM.
+    """
+
+    def score(texts: pa.Array) -> pa.Array:
+        slices = in_slices([pa.record_batch({"text": texts})])
+        return pa.concat_arrays([work(some["text"]).to_struct_array() for some in slices])
+
+    prepare_workers(docs.sparkSession)
+    # Spark may evaluate a deterministic function once for a filter and again for the result.
+    found = F.arrow_udf(score, f"struct<{schema}>").asNondeterministic()(whole_text())
+    kept = [F.col("doc_id").cast("long"), *([F.struct("*").alias("row")] if with_rows else [])]
+    rows = use_all_cores(docs if with_rows else docs.select("doc_id", "text"))
+    return rows.select(*kept, found.alias("found")).select("*", "found.*").drop("found")
 
 
 def in_slices(batches: Iterable[pa.RecordBatch], text: str = "text") -> Batches:

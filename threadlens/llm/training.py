@@ -34,12 +34,11 @@ def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return likely.join(labels, "doc_id").select(whole_text(), "label")
 
 
-def sample_excerpts(docs: DataFrame, labels: DataFrame, size: int, characters: int) -> pa.Table:
-    """At most ``size`` labelled excerpts, as ``text`` and ``label``, about as many of each label.
+def sample_texts(docs: DataFrame, labels: DataFrame, size: int) -> pa.Table:
+    """At most ``size`` documents, as whole ``text`` and ``label``, about as many of each label.
 
-    Documents and the places of their excerpts are chosen by a hash of the id, so the sample does
-    not depend on how the tables are partitioned. Empty texts are left out. ``count`` is the number
-    of all rows with the label.
+    Documents are chosen by a hash of the id, so the sample does not depend on how the tables are
+    partitioned. Empty texts are left out. ``count`` is the number of all rows with the label.
     """
     named = labels.select(F.col("doc_id").cast("long"), "label").dropna()
     counts = stored(named.groupBy("label").count(), "label-counts")
@@ -49,9 +48,7 @@ def sample_excerpts(docs: DataFrame, labels: DataFrame, size: int, characters: i
     early = lookup(named, counts, ["label"]).where(turn <= size)
     chosen = stored(early.orderBy(turn, "doc_id", "label").limit(size), "sample")
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(chosen), "doc_id")
-    start = draw % F.greatest(F.length("text") - characters + 1, F.lit(1)) + 1
-    excerpts = texts.withColumn("text", F.substring("text", start.cast("int"), characters))
-    found = excerpts.where("text <> ''").groupBy(chosen.columns).agg(F.min("text").alias("text"))
+    found = texts.where("text <> ''").groupBy(chosen.columns).agg(F.min("text").alias("text"))
     sample = found.select(*chosen.columns, whole_text()).toArrow()
     return sample.sort_by([("doc_id", "ascending"), ("label", "ascending")])
 
