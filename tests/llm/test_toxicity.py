@@ -26,37 +26,61 @@ def grams_of(word):
     return [edged[max(end - ORDER, 0) : end] for end in range(2, len(edged) + 1)]
 
 
-def textbook_log_ratio(examples, text, discount=0.75):
-    """Interpolated Kneser-Ney written out, with every word counted for its own class."""
+def is_telling(counts, sizes, min_contrast, min_evidence):
+    """Whether a G test finds an n-gram over ``min_contrast`` times as frequent in either class."""
+    for more, fewer in [(0, 1), (1, 0)]:
+        share = min_contrast * sizes[more] / (min_contrast * sizes[more] + sizes[fewer])
+        expected = {more: share * sum(counts), fewer: (1 - share) * sum(counts)}
+        g = 2 * sum(n * math.log(n / expected[c]) for c, n in enumerate(counts) if n)
+        if (g if counts[more] > expected[more] else 0) >= min_evidence:
+            return True
+    return False
+
+
+def textbook_log_ratio(examples, text, min_contrast, min_evidence, discount=0.75):
+    """Interpolated Kneser-Ney written out, with the words that tell nothing counted for both."""
     words = [[w for t, label in examples if label == c for w in set(words_of(t))] for c in (0, 1)]
-    highest = [Counter(gram for word in some for gram in grams_of(word)) for some in words]
+    sizes = [len(some) for some in words]
+    plain = [Counter(gram for word in some for gram in grams_of(word)) for some in words]
+    highest = [Counter(), Counter()]
+    for own, some in enumerate(words):
+        for word in some:
+            counts = ([plain[0][gram], plain[1][gram]] for gram in grams_of(word))
+            tells = any(is_telling(pair, sizes, min_contrast, min_evidence) for pair in counts)
+            for c in [own] if tells else [0, 1]:
+                for gram in grams_of(word):
+                    highest[c][gram] += sum(sizes) / sizes[c] if tells else 1
     before = defaultdict(set)
     for gram in highest[0] + highest[1]:
         for cut in range(1, len(gram)):
             before[gram[cut:]].add(gram[cut - 1])
     shared = {gram: len(symbols) for gram, symbols in before.items()}
 
-    def probability(gram, counts, scale=1.0):
+    def probability(gram, counts):
         lower = probability(gram[1:], shared) if len(gram) > 1 else 1 / 256
-        seen = {other: scale * n for other, n in counts.items() if other[:-1] == gram[:-1]}
+        seen = {other: n for other, n in counts.items() if other[:-1] == gram[:-1]}
         kept = max(seen.get(gram, 0) - discount, 0)
         return (kept + discount * len(seen) * lower) / sum(seen.values()) if seen else lower
 
     grams = [gram for word in words_of(text) for gram in grams_of(word)]
-    ordinary, toxic = (
-        sum(math.log(probability(g, counts, sum(map(len, words)) / len(some))) for g in grams)
-        for counts, some in zip(highest, words)
-    )
+    ordinary, toxic = (sum(math.log(probability(g, counts)) for g in grams) for counts in highest)
     return (toxic - ordinary) / len(grams)
 
 
-def test_log_ratios_match_the_textbook_by_broadcast_and_by_join(spark):
+@pytest.mark.parametrize(
+    "size, demands, limits",
+    [(8, (1, 0), (10**6, 0)), (120, (5.0, 10.0), (10**6,))],
+    ids=["every word tells", "default demands"],
+)
+def test_log_ratios_match_the_textbook_by_broadcast_and_by_join(spark, size, demands, limits):
     generator = random.Random(5)
-    examples = [(prose(generator, 12) + " zgrax, zgrof" * (n % 2), n % 2) for n in range(8)]
+    examples = [(prose(generator, 12) + " zgrax, zgrof" * (n % 2), n % 2) for n in range(size)]
     texts = [examples[1][0], "Zgrulp badoki badoki!", "été ÉTÉ q", "subamelunodoki", "zg", "zg"]
-    terms = log_ratio_terms(spark.createDataFrame(examples, "text string, label int"), 0.75, 1, 0)
-    expected = [*(textbook_log_ratio(examples, text) for text in texts), None]
-    for max_broadcast_terms in (10**6, 0):
+    labelled = spark.createDataFrame(examples, "text string, label int")
+    terms = log_ratio_terms(labelled, 0.75, *demands)
+    expected = [*(textbook_log_ratio(examples, text, *demands) for text in texts), None]
+    assert expected[0] > 0
+    for max_broadcast_terms in limits:
         found = mean_log_ratios(documents(spark, [*texts, "?!"]), terms, max_broadcast_terms)
         _, ratios, lengths = zip(*sorted(rows_of(found)))
         assert list(ratios) == pytest.approx(expected)
