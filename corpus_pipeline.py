@@ -6,6 +6,7 @@ judge each row by its whole text alone, repeated rows then count as duplicates,
 give no pieces.
 """
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,24 +14,39 @@ from pyspark.sql import functions as F
 
 from threadlens.llm import queries
 from threadlens.llm.jaccard import near_duplicate_groups, one_of_each_group
-from threadlens.llm.language import identify_languages
+from threadlens.llm.language import UNDETERMINED, identify_languages
 from threadlens.llm.mixing import repeat_documents
 from threadlens.llm.quality import score_quality
 from threadlens.llm.tasks import stored
 
+logger = logging.getLogger(__name__)
+
 LEAST_LANGUAGE_SCORE = 0.4
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier trained on the folder's labels rejects, or are empty."""
+    """Drop the documents that a classifier trained on the folder's labels rejects, or are empty.
+
+    Without both a good and a bad example there is nothing to judge by, and all documents stay.
+    """
     model = queries.learn_quality(docs, queries.read_corpus_table(spark, sf_dir, "labels"))
+    if not model.has_seen_both_labels:
+        logger.warning("quality is not filtered: it takes documents labelled both good and bad")
+        return docs
     scored = score_quality(docs, model, with_rows=True)
     return scored.where(F.col("score") >= queries.GOOD_FROM).select("row.*")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without a letter, and those in which no learned language stands out."""
-    scored = identify_languages(docs, queries.learn_languages(docs), with_rows=True)
+    """Drop the documents without a letter, and those in which no learned language stands out.
+
+    If no document names its language there is nothing to judge by, and all documents stay.
+    """
+    model = queries.learn_languages(docs)
+    if model.languages == (UNDETERMINED,):
+        logger.warning("languages are not filtered: no document to learn from names its own")
+        return docs
+    scored = identify_languages(docs, model, with_rows=True)
     return scored.where(F.col("score") >= LEAST_LANGUAGE_SCORE).select("row.*")
 
 
