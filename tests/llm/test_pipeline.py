@@ -23,6 +23,7 @@ LEADING_COLUMNS = {
     queries.page_texts: "page_id:bigint,url:string,text:string,n_chars:bigint",
     queries.source_mix: "doc_id:bigint,size:bigint,source_size:bigint,target:double,taken:bigint",
     queries.packed_pieces: PACKED,
+    queries.removed_repeats: "doc_id:bigint,n_bytes:bigint,n_removed:bigint,n_spans:bigint,kept_",
     corpus_pipeline.run: PACKED,
 }
 
@@ -53,6 +54,9 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, usual_site):
     odd += [(5002, clean[0][:900], None, None, None)] * 2
     odd += [(None, clean[1][:900], "en", "src0", 1)]
     odd += [(5003, clean[2] + " And so on.", "en", "src1", 1)]
+    english = good.where("lang = 'en'").sort("doc_id").collect()
+    very_long = "\n".join({row.text[:40]: row.text for row in english}.values())
+    odd += [(5004, very_long, None, "src1", 1)]
     docs = with_clashing_columns(docs.union(spark.createDataFrame(odd, docs.schema)))
 
     kept = {}
@@ -65,6 +69,7 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, usual_site):
     right = [(doc_id in ids["quality"]) == label for doc_id, label in quality.items()]
     assert sum(right) > 0.98 * len(right)
     assert [ids["language"][n] for n in (5000, 5001, 5002, 5003, None)] == [0, 0, 2, 1, 1]
+    assert len(very_long) > 100_000 and (5004, very_long) in kept["near_duplicates"]
     assert ids["language"] <= ids["quality"]
     assert ids["language"].total() > 0.99 * ids["quality"].total()
     groups = brute_force(row for row in kept["language"] if row[0] is not None)
@@ -81,3 +86,11 @@ def test_texts_without_a_language_are_dropped(spark, usual_site):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     kept = corpus_pipeline.keep_known_languages(spark, docs, usual_site)
     assert sorted(rows_of(kept)) == rows[:2]
+
+
+def test_filters_with_nothing_to_learn_from_keep_everything_and_say_so(spark, usual_site, caplog):
+    rows = [(-1, "the cat sat", None), (-2, "1234 !", None), (-3, None, "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    for _, stage in corpus_pipeline.STAGES[:2]:
+        assert rows_of(stage(spark, docs, usual_site)) == rows
+    assert sum("not filtered" in message for message in caplog.messages) == 2
