@@ -83,10 +83,9 @@ def stages_of(spark: SparkSession, work: Callable[[], object]) -> list[Stage]:
         context.listenerBus().waitUntilEmpty(60_000)
     finally:
         context.removeSparkListener(listener)
-    return [
-        Stage(s.numCompleteTasks(), s.inputRecords(), s.shuffleWriteRecords(), s.shuffleWriteBytes())
-        for s in map(store.lastStageAttempt, range(first, context.dagScheduler().nextStageId()))
-    ]
+    stages = map(store.lastStageAttempt, range(first, context.dagScheduler().nextStageId()))
+    measures = "numCompleteTasks", "inputRecords", "shuffleWriteRecords", "shuffleWriteBytes"
+    return [Stage(*(getattr(stage, measure)() for measure in measures)) for stage in stages]
 
 
 def cost_of(spark: SparkSession, work: Callable[[], object]) -> Stage:

@@ -17,7 +17,8 @@ SITE = {
     "users": [{"id": n, "display_name": f'"user",\n{n}\\'} for n in (1, 2, 3, 4)],
     "posts": [
         {"id": 10, "post_type_id": 1, "tags": "<Sea><air>", "accepted_answer_id": 12, "title": ""},
-        {"id": 11, "post_type_id": 2, "parent_id": 10, "owner_user_id": 9, "last_editor_user_id": 2},
+        {"id": 11, "post_type_id": 2, "parent_id": 10, "owner_user_id": 9}
+        | {"last_editor_user_id": 2},
         {"id": 12, "post_type_id": 2, "parent_id": 11, "owner_user_id": 9, "tags": "<sea>"},
         {"id": 13, "post_type_id": 1, "tags": "< sea>", "owner_user_id": 4, "parent_id": 11},
     ],
@@ -55,9 +56,11 @@ def test_every_row_is_kept_or_set_aside_and_cleaning_again_changes_nothing(spark
             ("badges", None, 1, "no id", 3, None),
         ]
     )
-    assert bag(clean.mends("posts")) == bag([(10, "accepted_answer_id", 12), (11, "owner_user_id", 9)])
+    mends = [(10, "accepted_answer_id", 12), (11, "owner_user_id", 9)]
+    assert bag(clean.mends("posts")) == bag(mends)
     for name in ("votes", "badges"):
-        assert bag(clean.table(name)) + bag(clean.quarantine(name).drop("reason")) == bag(given[name])
+        set_aside = clean.quarantine(name).drop("reason")
+        assert bag(clean.table(name)) + bag(set_aside) == bag(given[name])
 
     before = {name: bag(clean.table(name)) for name in SITE_TABLES}
     main(["clean", folder, folder])

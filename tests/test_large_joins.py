@@ -12,7 +12,7 @@ from threadlens.operators import bloom, skew
 from threadlens.operators.balanced_join import balanced_join
 from threadlens.operators.colocated import lookup_in_buckets, with_key_values
 from threadlens.operators.compare import count_sides, diff_rows
-from threadlens.operators.fingerprints import differing_buckets, range_buckets
+from threadlens.operators.fingerprints import differing_buckets, hash_buckets, range_buckets
 from threadlens.plans import merges, merges_sql, ordering, ordering_sql, report, report_sql
 from threadlens.session import session_settings
 from threadlens.sources.buckets import read_bucketed, write_bucketed
@@ -71,8 +71,8 @@ def test_nearly_equal_tables_shuffle_only_their_differing_buckets(spark, by_rang
     text = "concat(sha2(string(id), 512), sha2(string(-id), 512)) AS text"
     left = spark.range(3 * ROWS, numPartitions=2).selectExpr("id", text)
     right = left.where("id <> 5").union(left.where("id = 777")).replace(9, None, "id")
-    bucket, found = range_buckets("id", 256) if by_range else None, []
-    cost = cost_of(spark, lambda: found.extend(diff_rows(left, right, bucket=bucket).collect()))
+    buckets, found = (lambda _: range_buckets("id", 256)) if by_range else hash_buckets, []
+    cost = cost_of(spark, lambda: found.extend(diff_rows(left, right, buckets=buckets).collect()))
     assert bag((row.id, row.side, row.surplus) for row in found) == bag(
         [(5, "left", 1), (9, "left", 1), (None, "right", 1), (777, "right", 1)]
     )

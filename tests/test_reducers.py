@@ -45,7 +45,7 @@ def test_plain_functions_are_taken_as_they_are_beside_all_other_kinds(rows, valu
         "median": statistics.median,
         "range": lambda own: max(own) - min(own),
         "positive": lambda own: np.count_nonzero(np.array(own) > 0),
-        "least": PlainRule(lambda own: own[0]),
+        "least": lambda own: own[0],
         "mean": Combiner(Counter, operator.add, lambda seen: statistics.fmean(seen.elements())),
         "built_in": F.count,
         "tallied": tallies.size,
@@ -102,8 +102,11 @@ def test_counted_values_behave_like_their_list():
         counted[6]
 
 
-def test_texts_and_dates_can_be_reduced_to_any_stated_type(spark):
-    rows = spark.createDataFrame([("b", date(2020, 1, 3)), ("a", date(2020, 1, 1))], "t string, d date")
+def test_results_have_the_type_that_a_trial_finds_or_the_rule_states(spark):
+    given = [("b", date(2020, 1, 3), 2**60), ("a", date(2020, 1, 1), 0)]
+    rows = spark.createDataFrame(given, "t string, d date, n long")
+    means = {"median": np.median, "mean": statistics.mean}
+    assert rows_of(reduce_groups(rows, [], "n", means)) == [(2.0**59, 2.0**59)]
     listed = {"joined": "+".join, "listed": PlainRule(list, returns="array<string>")}
     assert rows_of(reduce_groups(rows, [], "t", listed)) == [("a+b", ["a", "b"])]
     assert rows_of(reduce_groups(rows, [], "d", {"last": max})) == [(date(2020, 1, 3),)]

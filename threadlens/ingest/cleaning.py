@@ -34,11 +34,12 @@ class Reference(NamedTuple):
     applies: str = "true"
 
 
+_IS_ANSWER = f"post_type_id <=> {ANSWER}"
 _POST, _USER = Reference("post_id", "posts", is_essential=True), Reference("user_id", "users")
 REFERENCES = {
     "users": [],
     "posts": [
-        Reference("parent_id", "questions", is_essential=True, applies=f"post_type_id <=> {ANSWER}"),
+        Reference("parent_id", "questions", is_essential=True, applies=_IS_ANSWER),
         Reference("parent_id", "posts"),
         Reference("accepted_answer_id", "posts"),
         Reference("owner_user_id", "users"),
@@ -72,7 +73,7 @@ class CleanSite:
         return reader.parquet(f"{self._folder}/{_QUARANTINE}/{name}")
 
     def mends(self, name: str) -> DataFrame:
-        """Each value that became null: the ``id`` of its row, its ``column`` and what it ``was``."""
+        """Each value that became null: its row's ``id``, its ``column`` and what it ``was``."""
         reader = self._spark.read.schema("id long, column string, was long")
         return reader.parquet(f"{self._folder}/{_MENDS}/{name}")
 
@@ -87,7 +88,9 @@ class CleanSite:
             stored = stored.withColumnRenamed("owner_user_id", "user_id")
             facts = [column for column in ("user_id", "score") if column in stored.columns]
             rows = stored.select("id", *facts, F.coalesce("reason", F.lit(UNCHANGED)).alias("fate"))
-            return stack([rows, self.mends(name).select("id")]).withColumn("table_name", F.lit(name))
+            # A mend comes as a row without a fate.
+            noted = stack([rows, self.mends(name).select("id")])
+            return noted.withColumn("table_name", F.lit(name))
 
         def of_chosen(column: str) -> Column:
             return F.max(F.when(F.col("fate") != COPY, F.col(column)))
@@ -126,7 +129,7 @@ def clean_site(spark: SparkSession, input_dir: str, output_dir: str) -> CleanSit
         cleanings = (partial(_clean_table, *table, targets, staged) for table in tables.items())
         run_together(spark, *cleanings)
         if faults := sorted(find_faults(read_whole_site(spark, staged)).collect()):
-            raise InconsistentSite("; ".join(f"{n} {fault} in {where}" for where, fault, n in faults))
+            raise InconsistentSite("; ".join(f"{n} {fault} in {at}" for at, fault, n in faults))
     return CleanSite(spark, output_dir)
 
 

@@ -97,8 +97,6 @@ def export_subject_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export everything on flying and rail trips, and count the records of each id in the files."""
     folder = scratch_folder(spark, "subjects")
     export_subjects(spark, TRAVEL_SUBJECTS, data_dir, folder)
-    ids = stack(
-        read_exported(spark, folder, name).select(F.lit(export_name(name)).alias("table_name"), "id")
-        for name in SITE_TABLES
-    )
+    tables = {export_name(name): read_exported(spark, folder, name) for name in SITE_TABLES}
+    ids = stack(rows.select(F.lit(name).alias("table_name"), "id") for name, rows in tables.items())
     return ids.groupBy("table_name", "id").agg(F.count("*").alias("records"))

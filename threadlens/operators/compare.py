@@ -1,6 +1,6 @@
 """Reconciling two tables of any size, whatever the order of their rows and columns."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,18 +66,17 @@ def diff_rows(
     right: DataFrame,
     sides: tuple[str, str] = ("left", "right"),
     coerce: bool = False,
-    bucket: Column | None = None,
+    buckets: Callable[[DataFrame], Column] = hash_buckets,
 ) -> DataFrame:
     """The rows that one ``side`` holds more often than the other, and by what ``surplus``.
 
     Tables beyond the broadcast limit are first compared by the fingerprints of their buckets, and
-    only the rows of differing buckets are shuffled. That reads both twice. By default the ``bucket``
-    is a hash of the row; see :mod:`threadlens.operators.fingerprints` for others.
+    only the rows of differing buckets are shuffled. That reads both twice. ``buckets`` chooses them
+    for the left table; see :mod:`threadlens.operators.fingerprints`.
     """
     left, right = align(left, right, coerce)
     if not (fits_broadcast(left) and fits_broadcast(right)):
-        bucket = hash_buckets(left) if bucket is None else bucket
-        left, right = set_equal_buckets_aside(left, right, bucket)
+        left, right = set_equal_buckets_aside(left, right, buckets(left))
     lead = F.col("left_rows") - F.col("right_rows")
     return (
         _count_aligned(left, right)

@@ -38,6 +38,12 @@ def range_buckets(key: str, span: int) -> Column:
     return F.try_subtract(value, F.pmod(value, F.lit(span)))
 
 
+def span_holding(rows: DataFrame, key: str, rows_per_bucket: int) -> int:
+    """The span of a key, gaps included, in which a table has about so many rows on average."""
+    least, most, count = rows.agg(*(of(quoted(key)) for of in (F.min, F.max, F.count))).first()
+    return rows_per_bucket * ((most - least) // count + 1 if count else 1)
+
+
 def differing_buckets(left: DataFrame, right: DataFrame, bucket: Column) -> DataFrame:
     """Each ``bucket`` whose fingerprints disagree, with its ``left_rows`` and ``right_rows``.
 

@@ -229,10 +229,12 @@ def _in_tables(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _with_results(keys: pa.RecordBatch, found: list[list], results: pa.Schema) -> pa.RecordBatch:
-    columns = list(keys.columns)
-    for number, kind in enumerate(results.types):
-        own = [row[number] for row in found]
-        # A cast refuses a fraction where a whole number is expected; building would cut it off.
-        is_whole = pa.types.is_integer(kind)
-        columns.append(pa.array(own).cast(kind) if is_whole else pa.array(own, kind))
-    return pa.record_batch(columns, names=[*keys.column_names, *results.names])
+    added = (_as_array([row[n] for row in found], kind) for n, kind in enumerate(results.types))
+    return pa.record_batch([*keys.columns, *added], names=[*keys.column_names, *results.names])
+
+
+def _as_array(values: list, kind: pa.DataType) -> pa.Array:
+    if pa.types.is_floating(kind):
+        values = [None if value is None else float(value) for value in values]
+    # A cast refuses a fraction where a whole number is expected; building would cut it off.
+    return pa.array(values).cast(kind) if pa.types.is_integer(kind) else pa.array(values, kind)

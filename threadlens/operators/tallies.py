@@ -14,6 +14,7 @@ from fractions import Fraction
 from functools import reduce
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +25,8 @@ from threadlens.operators.skew import HotKeys
 
 # Wide enough for the product of two 64-bit numbers.
 _EXACT = "decimal(38, 0)"
+# How Spark refuses what a plain function, such as one that takes values[0], makes of a column.
+_NOT_AN_AGGREGATE = ("MISSING_GROUP_BY", "INVALID_EXTRACT_BASE_FIELD_TYPE")
 
 
 @dataclass(frozen=True)
@@ -76,10 +79,9 @@ def reduce_groups(
     A group without any is kept too; a rule that is not defined for no values gives null. With
     ``keep_nulls``, rules in Python or pandas get the nulls as well.
 
-    A function that makes a column of a column is a Spark rule, and all of those take one scan and
-    one shuffle together. Any other is a plain function of the values. Wrap it in ``PlainRule`` if
-    it would pass for the first kind, as ``lambda values: values[0]`` does. A pandas aggregate gets
-    a whole group in one task and a plain function its distinct values; a ``Combiner`` needs neither.
+    A function that makes an aggregate of a column is a Spark rule, and all of those take one scan
+    and one shuffle together. Any other is a plain function of the values. A pandas aggregate gets a
+    whole group in one task, and a plain function its distinct values; a ``Combiner`` needs neither.
 
     For tally rules, which need numbers, no task orders more than the distinct values within
     ``piece_width`` of each other. The default suits whole numbers; choose a narrower one for
@@ -93,7 +95,7 @@ def reduce_groups(
             combiners[name] = rule
         elif isinstance(rule, PlainRule):
             plain[name] = rule
-        elif (aggregate := _as_aggregate(rule, column)) is None:
+        elif (aggregate := _as_aggregate(rule, rows, column)) is None:
             plain[name] = PlainRule(rule)
         else:
             (in_pandas if hasattr(rule, "evalType") else built_in)[name] = aggregate
@@ -121,13 +123,20 @@ def reduce_groups(
     return reduce(beside, results).select(*keys, *rules)
 
 
-def _as_aggregate(rule: Rule, column: str) -> Column | None:
-    """What a function makes of a column, or None if it wants the values themselves."""
+def _as_aggregate(rule: Rule, rows: DataFrame, column: str) -> Column | None:
+    """The aggregate that a function makes of a column, or None if it wants the values instead."""
     try:
         aggregate = rule(F.col(column))
+        if not isinstance(aggregate, Column):
+            return None
+        rows.agg(aggregate)
     except (TypeError, ValueError, AttributeError):
         return None
-    return aggregate if isinstance(aggregate, Column) else None
+    except AnalysisException as refusal:
+        if refusal.getCondition() not in _NOT_AN_AGGREGATE:
+            raise
+        return None
+    return aggregate
 
 
 def _reduce_tallies(

@@ -1,9 +1,9 @@
 """Checking another system's copy of the posts against the posts themselves."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from threadlens.operators.compare import align, diff_by_key, diff_rows
-from threadlens.operators.fingerprints import differing_buckets, range_buckets
+from threadlens.operators.fingerprints import differing_buckets, range_buckets, span_holding
 from threadlens.sources.tables import read_tables
 
 _SIDES = ("posts", "posts_mirror")
@@ -11,20 +11,19 @@ _SIDES = ("posts", "posts_mirror")
 # The mirror keeps these columns in their original types and the counters as doubles.
 _SAME_TYPED = ("id", "post_type_id", "creation_date", "owner_user_id", "title")
 _COUNTERS = ("comment_count", "view_count", "score")
-# Both tables are stored about in the order of their ids, so short ranges of those make the buckets.
-_IDS_PER_BUCKET = 16
+_POSTS_PER_BUCKET = 8
 
 
 def table_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the posts or their mirror hold more often, leaving the counters aside."""
     sides = _read_sides(spark, data_dir, *_SAME_TYPED)
-    return diff_rows(*sides, sides=_SIDES, bucket=range_buckets("id", _IDS_PER_BUCKET))
+    return diff_rows(*sides, sides=_SIDES, buckets=_id_ranges)
 
 
 def table_diff_coerced(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the posts or their mirror hold more often, comparing counters by value."""
     sides = _read_sides(spark, data_dir, *_SAME_TYPED, *_COUNTERS)
-    return diff_rows(*sides, sides=_SIDES, coerce=True, bucket=range_buckets("id", _IDS_PER_BUCKET))
+    return diff_rows(*sides, sides=_SIDES, coerce=True, buckets=_id_ranges)
 
 
 def table_diff_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,11 +33,16 @@ def table_diff_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mirror_ranges_to_resend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranges of sixteen ids in which the mirror is wrong, found from fingerprints alone."""
+    """The ranges of about eight posts in which the mirror is wrong, from fingerprints alone."""
     sides = align(*_read_sides(spark, data_dir, *_SAME_TYPED, *_COUNTERS), coerce=True)
-    ranges = differing_buckets(*sides, range_buckets("id", _IDS_PER_BUCKET))
+    ranges = differing_buckets(*sides, _id_ranges(sides[0]))
     return ranges.toDF("first_id", "post_rows", "mirror_rows")
 
 
+def _id_ranges(posts: DataFrame) -> Column:
+    """Both tables are stored about in the order of their ids, so ranges of those sum up early."""
+    return range_buckets("id", span_holding(posts, "id", _POSTS_PER_BUCKET))
+
+
 def _read_sides(spark: SparkSession, data_dir: str, *columns: str) -> list[DataFrame]:
     return [table.select(*columns) for table in read_tables(spark, data_dir, *_SIDES)]

@@ -56,12 +56,14 @@ WHERE status IS NOT NULL
 """
 
 MIRROR_RANGES_TO_RESEND_SQL = f"""
-WITH wrong AS (
-    SELECT DISTINCT id & -16 AS first_id FROM ({TABLE_DIFF_COERCED_SQL})
+WITH width AS (
+    SELECT 8 * coalesce((max(id)::HUGEINT - min(id)) // count(id) + 1, 1)::BIGINT AS span FROM posts
+), wrong AS (
+    SELECT DISTINCT id - (id % span + span) % span AS first_id
+    FROM ({TABLE_DIFF_COERCED_SQL}), width
 ), sides AS (
-    SELECT id & -16 AS first_id, true AS is_post FROM posts
-    UNION ALL
-    SELECT id & -16, false FROM posts_mirror
+    SELECT id - (id % span + span) % span AS first_id, is_post
+    FROM (SELECT id, true AS is_post FROM posts UNION ALL SELECT id, false FROM posts_mirror), width
 )
 SELECT wrong.first_id, count(*) FILTER (is_post) AS post_rows,
        count(*) FILTER (NOT is_post) AS mirror_rows

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from threadlens.operators.sizing import estimated_bytes
-from threadlens.session import session_settings
+from threadlens.session import session_settings, shuffle_partitions
 from threadlens.sources.folders import literal_path, move_into
 from threadlens.sources.scratch import scratch_folder
 from threadlens.sources.stored_table import StoredTable
@@ -23,16 +23,22 @@ _STATE_ON_DISK = {
 }
 # Spark refuses some chains of stateful steps for fear that a watermark drops rows. None is set.
 _CHAINED_STATE = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
+_PARTITION_BYTES = 32 * 1024**2
 
 
 @dataclass(frozen=True)
 class Feed:
-    """Where one job's input arrives, and where it keeps its results and its saved progress."""
+    """Where one job's input arrives, and where it keeps its results and its saved progress.
+
+    The state is divided into ``partitions``, by default as the session's shuffles are. The first
+    run fixes their number for good.
+    """
 
     spark: SparkSession
     input_dir: str
     output_dir: str
     batch_bytes: int = 256 * 1024**3
+    partitions: int | None = None
 
     def read(self, schema: StructType) -> DataFrame:
         """The arriving rows as a stream, in batches of about ``batch_bytes`` at most."""
@@ -59,6 +65,8 @@ class Feed:
         writer = writer.option("checkpointLocation", f"{self.output_dir}/progress")
         defaults = {} if small_state else _STATE_ON_DISK
         settings = {key: self.spark.conf.get(key, None) or value for key, value in defaults.items()}
+        if self.partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.partitions)
         with session_settings(self.spark, settings | _CHAINED_STATE):
             query = writer.trigger(availableNow=True).start()
         try:
@@ -104,7 +112,9 @@ def replay(rows: DataFrame, update: Callable[[Feed], DataFrame], batches: int =
     # A quarter of slack keeps a batch that was dealt a little more than its share in one piece.
     share = estimated_bytes(spark.read.schema(dealt.schema).parquet(waiting)) / batches
     batch_bytes = min(int(1.25 * share) + 1, Feed.batch_bytes)
-    feed = Feed(spark, f"{folder}/input", f"{folder}/output", batch_bytes)
+    worthwhile = spark.sparkContext.defaultParallelism + int(share * batches) // _PARTITION_BYTES
+    partitions = min(shuffle_partitions(spark), worthwhile)
+    feed = Feed(spark, f"{folder}/input", f"{folder}/output", batch_bytes, partitions)
     for arriving in ([0], range(1, batches)):
         for number in arriving:
             move_into(spark, f"{waiting}/batch={number}", feed.input_dir)
