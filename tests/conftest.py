@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     }
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")
