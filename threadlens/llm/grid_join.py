@@ -4,7 +4,8 @@ Unit vectors with a cosine of at least c lie within epsilon = sqrt(2 - 2c) of ea
 their projections. The vectors are sorted by the epsilon-wide cells of their leading principal
 coordinates, which makes any interval of the sequence a small box. The sequence is joined with
 itself by splitting intervals and skipping the pairs whose boxes lie further apart than epsilon:
-with DataFrames down to blocks, and from there in the task that holds two blocks.
+with DataFrames down to blocks, and from there in a task. A task joins a run of consecutive blocks
+with another, so a block is shuffled once for each run in which it has partners, not for each one.
 """
 
 import math
@@ -26,12 +27,18 @@ from threadlens.operators.ranking import number_rows
 
 _SPLIT_BITS = 5
 _LEAF_ROWS = 256
+# Before their cosine, vectors are compared on this many times as many axes as the grid has.
+_FINER_AXES = 2
 # Widens epsilon by more than rounding can narrow it.
 _MARGIN = 1e-6
 
 
 def near_duplicate_vectors(
-    embeddings: DataFrame, min_cosine: float = 0.98, axes: int = 8, block_rows: int = 2048
+    embeddings: DataFrame,
+    min_cosine: float = 0.98,
+    axes: int = 8,
+    block_rows: int = 2048,
+    run_values: int = 2**22,
 ) -> DataFrame:
     """Link the rows whose ``label`` is equal and whose ``embedding`` has ``min_cosine`` or more.
 
@@ -41,7 +48,8 @@ def near_duplicate_vectors(
     non-finite component links with nothing, nor does one with a null label or id, and vectors of
     different lengths do not link. Of rows that repeat an id, the greatest vector counts.
 
-    ``axes`` principal coordinates form the grid, and a task joins two blocks of ``block_rows``.
+    ``axes`` principal coordinates form the grid. A run has as many blocks of ``block_rows`` as
+    there are runs, unless its vectors would then hold more than ``run_values`` components.
     Exact copies are joined once, and tasks report counts and a spanning forest instead of pairs.
     """
     rows = one_vector_per_id(embeddings, "label")
@@ -52,12 +60,18 @@ def near_duplicate_vectors(
     distinct = stored(usable.groupBy("kind", "vector").agg(*copies), "distinct-vectors")
 
     epsilon = math.sqrt(max(2 - 2 * min_cosine, 0)) + _MARGIN
-    points = _in_grid_order(distinct, axes, epsilon)
+    basis = _principal_axes(distinct, _FINER_AXES * axes)
+    points = _in_grid_order(distinct, basis[:, :axes], epsilon)
     points = points.withColumn("block", F.expr(f"(position - 1) div {block_rows}"))
     pairs = _near_blocks(points, axes, epsilon)
-    wanted = pairs.select("*", F.explode(F.array_distinct(F.array("one", "other"))).alias("block"))
-    join = partial(_join_blocks, min_cosine, epsilon)
-    paired, schema = points.join(wanted, "block"), "node long, root long, links long"
+    most = run_values // (block_rows * len(basis))
+    run = max(min(math.isqrt(distinct.count() // block_rows), most), 1)
+    ends = f"one div {run} AS one", f"other div {run} AS other"
+    wanted = pairs.selectExpr(*ends, "explode(array(one, other)) AS block").distinct()
+    paired = points.drop("coordinates").join(wanted, "block")
+    paired = paired.withColumn("run", F.expr(f"block div {run}"))
+    join = partial(_join_runs, min_cosine, epsilon, basis)
+    schema = "node long, root long, links long"
     found = stored(map_groups(paired, ["one", "other"], join, schema), "block-links")
 
     forest = found.where("node <> root").selectExpr("node AS src", "root AS dst")
@@ -72,9 +86,9 @@ def near_duplicate_vectors(
     return result.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
-def _in_grid_order(vectors: DataFrame, axes: int, epsilon: float) -> DataFrame:
+def _in_grid_order(vectors: DataFrame, basis: np.ndarray, epsilon: float) -> DataFrame:
     """The vectors with their principal ``coordinates`` and their ``position`` in the sequence."""
-    project = partial(_project, _principal_axes(vectors, axes))
+    project = partial(_project, basis)
     schema = f"{vectors.schema.toDDL()}, coordinates array<double>"
     cells = F.transform("coordinates", lambda coordinate: F.floor(coordinate / epsilon))
     return number_rows(map_batches(vectors, project, schema), ["kind", cells, "node"])
@@ -102,16 +116,20 @@ def _principal_axes(vectors: DataFrame, axes: int) -> np.ndarray:
 
 
 def _project(axes: np.ndarray, batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Vectors of an unusual length take their own first components as coordinates."""
     lengths = pc.list_value_length(batch["vector"]).to_numpy()
     coordinates = np.zeros((len(batch), axes.shape[1]))
     for length in np.unique(lengths):
         units = unit_rows(as_matrix(batch["vector"].filter(lengths == length)))
-        basis = axes if length == len(axes) else np.eye(length, axes.shape[1])
-        coordinates[lengths == length] = units @ basis
+        coordinates[lengths == length] = _coordinates(units, axes)
     return batch.append_column("coordinates", rows_as_lists(coordinates))
 
 
+def _coordinates(units: np.ndarray, axes: np.ndarray) -> np.ndarray:
+    """Vectors of an unusual length take their own first components as coordinates."""
+    length = units.shape[1]
+    return units @ (axes if length == len(axes) else np.eye(length, axes.shape[1]))
+
+
 def _near_blocks(points: DataFrame, axes: int, epsilon: float) -> DataFrame:
     """The blocks ``one`` <= ``other`` that may hold a link, found by splitting intervals."""
     sides = {"kind": F.col("kind")} | {str(n): F.col("coordinates")[n] for n in range(axes)}
@@ -138,17 +156,19 @@ def _near_blocks(points: DataFrame, axes: int, epsilon: float) -> DataFrame:
     return pairs
 
 
-def _join_blocks(min_cosine: float, epsilon: float, points: pa.Table) -> pa.Table:
-    """Each vector's links into the other block, or its own, and a vector connected to it."""
+def _join_runs(min_cosine: float, epsilon: float, basis: np.ndarray, points: pa.Table) -> pa.Table:
+    """Each vector's links into the other run, or its own, and a vector connected to it."""
     points = points.sort_by("position")
-    nodes, copies = points["node"].to_numpy(), points["copies"].to_numpy()
-    blocks, coordinates = points["block"].to_numpy(), as_matrix(points["coordinates"])
+    nodes, copies, run = (points[name].to_numpy() for name in ("node", "copies", "run"))
     links, roots = np.zeros(len(points), np.int64), np.arange(len(points))
+    coordinates = np.zeros((len(points), basis.shape[1]))
     for start, end in runs(points["kind"].to_numpy()):
         kind = np.arange(start, end)
         units = unit_rows(as_matrix(points["vector"][start:end]))
-        halves = kind[blocks[kind] == blocks[0]], kind[blocks[kind] == blocks[-1]]
-        for one, other in near_intervals(coordinates, *halves, epsilon):
+        coordinates[start:end] = _coordinates(units, basis)
+        halves = kind[run[kind] == run[0]], kind[run[kind] == run[-1]]
+        for intervals in near_intervals(coordinates, *halves, epsilon):
+            one, other = _with_a_near_partner(coordinates, *intervals, epsilon)
             cosines = units[one - start] @ units[other - start].T
             is_link = (cosines >= min_cosine) & (one[:, None] < other)
             if is_link.any():
@@ -159,6 +179,16 @@ def _join_blocks(min_cosine: float, epsilon: float, points: pa.Table) -> pa.Tabl
     return pa.table({"node": nodes, "root": nodes[roots], "links": links}).filter(links > 0)
 
 
+def _with_a_near_partner(
+    coordinates: np.ndarray, one: np.ndarray, other: np.ndarray, epsilon: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of two intervals whose coordinates lie within epsilon of a row of the other."""
+    ours, theirs = coordinates[one], coordinates[other]
+    distances = (ours**2).sum(axis=1)[:, None] + (theirs**2).sum(axis=1) - 2 * ours @ theirs.T
+    is_near = (distances <= epsilon**2) & (one[:, None] < other)
+    return one[is_near.any(axis=1)], other[is_near.any(axis=0)]
+
+
 def near_intervals(
     coordinates: np.ndarray, one: np.ndarray, other: np.ndarray, epsilon: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
