@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import DOCUMENTS, documents, prose, with_clashing_columns
 from tests.support import bag, rows_of
 from threadlens.llm import queries
-from threadlens.llm.kneser_ney import ORDER, log_ratio_terms
-from threadlens.llm.toxicity import mean_log_ratios, score_toxicity
+from threadlens.llm.kneser_ney import ORDER
+from threadlens.llm.toxicity import log_ratio_terms, mean_log_ratios, score_toxicity
 
 LABELS = "doc_id long, label int"
 # Insults that are made up for these tests.
@@ -87,6 +87,23 @@ def test_log_ratios_match_the_textbook_by_broadcast_and_by_join(spark, size, dem
         assert lengths[1:] == (21, 14, 15, 3, 3, None)
 
 
+def test_a_phrase_of_harmless_words_is_learned(spark):
+    # A made-up insult. Every example has both its words, and only their order tells.
+    generator, endings = random.Random(7), ["sail away", "away, sail"]
+    examples = [(f"{prose(generator, 12)} {endings[label]}", label) for label in [1, 0, 0, 0] * 20]
+    examples[1] = (f"{examples[1][0]} sail", 0)
+    texts = [text for text, _ in examples] + ["Away sail!", "Sail away!"]
+    labelled = spark.createDataFrame(examples, "text string, label int")
+    terms = log_ratio_terms(labelled, 0.75, 5.0, 10.0)
+    spare = 0.75 * 80 / sum(len(set(words_of(text))) for text, _ in examples)
+    expected = math.log((20 - 0.75 + spare) / 20 / ((1 - 0.75 + spare) / 60)) / len("away sail ")
+    for max_broadcast_terms in (10**6, 0):
+        found = mean_log_ratios(documents(spark, texts), terms, max_broadcast_terms)
+        ratios = [ratio for _, ratio, _ in sorted(rows_of(found))]
+        assert ratios[80:] == pytest.approx([expected, 0])
+        assert [n for n in range(80) if ratios[n] > 0] == [0, 1, *range(4, 80, 4)]
+
+
 def test_held_out_documents_are_told_apart(spark, test_data):
     folder = str(test_data / "sf0.1")
     scores = queries.document_toxicity(spark, folder)

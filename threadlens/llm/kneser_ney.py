@@ -14,6 +14,7 @@ integer also tells its length, and clearing the last symbol gives a key for its
 """
 
 from itertools import permutations
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +29,21 @@ from threadlens.operators.joins import lookup
 ORDER = 7
 CONTEXT_MASK = ~0xFF
 
-_CLASSES = ("ordinary", "toxic")
+CLASSES = ("ordinary", "toxic")
 _WORDS = "word binary, ordinary long, toxic long"
 _EDGE = 0x20
 _SYMBOLS = np.uint8([code if code > 0x7F or chr(code).isalnum() else _EDGE for code in range(256)])
 _LAST_SYMBOLS = np.array([256**count - 1 for count in range(ORDER + 1)])
 
 
+class WordModel(NamedTuple):
+    """The ``terms`` of the n-grams, the counts of the words that tell nothing, and of all words."""
+
+    terms: DataFrame
+    harmless: DataFrame
+    sizes: dict[str, int]
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct lower-case words, and for each occurrence its text and which word it is."""
     data, offsets = flat_bytes(pc.utf8_lower(texts))
@@ -55,10 +64,10 @@ def spell(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return ending_at & _LAST_SYMBOLS[np.minimum(place + 2, ORDER)], word
 
 
-def log_ratio_terms(
+def fit_word_model(
     labelled: DataFrame, discount: float, min_contrast: float, min_evidence: float
-) -> DataFrame:
-    """Estimate both models from all of ``text`` and ``label``, as ``key`` and ``term``.
+) -> WordModel:
+    """Estimate both models from all of ``text`` and ``label``, as a ``term`` for each ``key``.
 
     The logarithm of an n-gram's toxic over its ordinary probability is the term of the n-gram plus
     the term of its context. The models agree outside the contexts of telling words, so those keys
@@ -67,23 +76,35 @@ def log_ratio_terms(
 
     A word counts once per document, so one that a single page repeats gains no weight by it.
     """
-    totals = [F.sum(name).alias(name) for name in _CLASSES]
+    totals = [F.sum(name).alias(name) for name in CLASSES]
     words = map_texts(labelled, _count_words, _WORDS).groupBy("word").agg(*totals)
     words = stored(words, "word-counts")
     sizes = {name: size or 1 for name, size in words.agg(*totals).first().asDict().items()}
     counts = stored(_spelled(words).groupBy("gram").agg(*totals), "gram-counts")
 
-    evidence = F.greatest(*(_evidence(*pair, sizes, min_contrast) for pair in permutations(sizes)))
-    marked = stored(counts.where(evidence >= min_evidence).select("gram"), "telling-grams")
+    strongest = F.greatest(*(evidence(*pair, sizes, min_contrast) for pair in permutations(sizes)))
+    marked = stored(counts.where(strongest >= min_evidence).select("gram"), "telling-grams")
     telling = lookup(_spelled(words), marked, ["gram"], "semi").drop("gram").distinct()
+    telling = stored(telling, "telling-words")
     own = _spelled(telling).groupBy("gram").agg(F.struct(*totals).alias("own"))
     rows = stored(_discounted(counts, stored(own, "own-counts"), sizes, discount), "class-models")
 
-    ordinary, toxic = (F.expr(f"{name}.kept + {name}.spare * backoff") for name in _CLASSES)
+    ordinary, toxic = (F.expr(f"{name}.kept + {name}.spare * backoff") for name in CLASSES)
     unseen = F.log(F.col("toxic.spare") / F.col("ordinary.spare"))
     smoothed = rows.join(_shared_backoff(counts, rows, discount), "gram")
     of_grams = smoothed.select("gram", F.log(toxic / ordinary) - unseen).toDF("key", "term")
-    return stored(of_grams.union(rows.groupBy("context").agg(F.max(unseen))), "log-ratios")
+    terms = stored(of_grams.union(rows.groupBy("context").agg(F.max(unseen))), "log-ratios")
+    return WordModel(terms, words.join(telling, "word", "anti"), sizes)
+
+
+def count_documents(
+    labels: np.ndarray, text: np.ndarray, item: np.ndarray, items: int
+) -> np.ndarray:
+    """By label, in how many texts each of so many items occurs, given its occurrences."""
+    uses = np.sort(text << 32 | item)
+    uses = uses[run_offsets(uses)[:-1]]
+    cells = labels[uses >> 32] * items + (uses & 0xFFFFFFFF)
+    return np.bincount(cells, minlength=2 * items).reshape(2, items)
 
 
 def _spelled(words: DataFrame) -> DataFrame:
@@ -111,7 +132,7 @@ def _discounted(
         spare = F.coalesce(F.try_divide(F.sum(given_up).over(siblings), total), F.lit(1.0))
         return F.struct(kept.alias("kept"), spare.alias("spare")).alias(name)
 
-    return reached.join(own, "gram", "left").select("gram", "context", *map(model, _CLASSES))
+    return reached.join(own, "gram", "left").select("gram", "context", *map(model, CLASSES))
 
 
 def _shared_backoff(counts: DataFrame, wanted: DataFrame, discount: float) -> DataFrame:
@@ -143,7 +164,7 @@ def _suffixes(grams: DataFrame) -> DataFrame:
     )
 
 
-def _evidence(more: str, fewer: str, sizes: dict[str, int], contrast: float) -> Column:
+def evidence(more: str, fewer: str, sizes: dict[str, int], contrast: float) -> Column:
     """The G statistic against an n-gram being at most ``contrast`` times as frequent in a class."""
     share = contrast * sizes[more] / (contrast * sizes[more] + sizes[fewer])
     both = F.col(more) + F.col(fewer)
@@ -156,11 +177,8 @@ def _evidence(more: str, fewer: str, sizes: dict[str, int], contrast: float) ->
 
 def _count_words(batch: pa.RecordBatch) -> pa.RecordBatch:
     words, text, word = split_words(batch["text"])
-    uses = np.sort(text << 32 | word)
-    uses = uses[run_offsets(uses)[:-1]]
-    cells = batch["label"].to_numpy()[uses >> 32] * len(words) + (uses & 0xFFFFFFFF)
-    counts = np.bincount(cells, minlength=2 * len(words)).reshape(2, len(words))
-    return pa.record_batch([words, *counts], ["word", *_CLASSES])
+    counts = count_documents(batch["label"].to_numpy(), text, word, len(words))
+    return pa.record_batch([words, *counts], ["word", *CLASSES])
 
 
 def _spell_batch(words: pa.RecordBatch) -> pa.RecordBatch:

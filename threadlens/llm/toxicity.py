@@ -9,8 +9,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadlens.functions.numbers import or_zero
 from threadlens.llm.arrays import sigmoid
-from threadlens.llm.kneser_ney import CONTEXT_MASK, log_ratio_terms, spell, split_words
+from threadlens.llm.kneser_ney import CONTEXT_MASK, fit_word_model, spell, split_words
+from threadlens.llm.phrases import pair_keys, phrase_terms
 from threadlens.llm.tasks import map_batches, map_texts, stored, texts_to_score
 from threadlens.llm.training import binary_labels, labelled_texts
 from threadlens.operators.joins import lookup
@@ -43,6 +45,15 @@ def score_toxicity(
     return ratios.select("doc_id", "log_ratio", score).fillna(0.0, ["log_ratio", "score"])
 
 
+def log_ratio_terms(
+    labelled: DataFrame, discount: float, min_contrast: float, min_evidence: float
+) -> DataFrame:
+    """The ``key`` and ``term`` of all that tells the classes apart, in words and across them."""
+    words = fit_word_model(labelled, discount, min_contrast, min_evidence)
+    phrases = phrase_terms(labelled, words, discount, min_contrast, min_evidence)
+    return words.terms.union(stored(phrases, "phrase-ratios"))
+
+
 def mean_log_ratios(docs: DataFrame, terms: DataFrame, max_broadcast_terms: int) -> DataFrame:
     """Each row's ``doc_id``, ``log_ratio`` per symbol and ``length``; both null without words.
 
@@ -64,7 +75,9 @@ def _ratios_in_task(model: Broadcast, batch: pa.RecordBatch) -> pa.RecordBatch:
     # An absent key has index -1, which picks the 0 appended here.
     find, terms = model.value.index.get_indexer, np.append(model.value, 0.0)
     of_word = np.bincount(word, terms[find(grams)] + terms[find(grams & CONTEXT_MASK)])
-    totals = np.bincount(text, of_word[used], len(batch))
+    of_use, (places, pairs) = of_word.astype(float)[used], pair_keys(words, text, used)
+    of_use[places] += terms[find(pairs)]
+    totals = np.bincount(text, of_use, len(batch))
     lengths = np.bincount(text, np.bincount(word)[used], len(batch))
     found = {"log_ratio": totals / np.maximum(lengths, 1), "length": lengths}
     columns = {name: pa.array(found[name], pa.float64(), mask=lengths == 0) for name in found}
@@ -73,12 +86,14 @@ def _ratios_in_task(model: Broadcast, batch: pa.RecordBatch) -> pa.RecordBatch:
 
 def _ratios_by_join(texts: DataFrame, terms: DataFrame) -> DataFrame:
     named = texts.withColumn("digest", F.unhex(F.md5("text")))
-    uses = stored(map_texts(named, _list_words, "digest binary, word binary"), "word-uses")
+    uses = stored(map_texts(named, _list_words, "digest binary, word binary, key long"), "uses")
     keys = map_batches(uses.select("word").distinct(), _list_keys, "word binary, key long")
     of_word = lookup(stored(keys, "word-keys"), terms, ["key"]).groupBy("word").sum("term")
     symbols = F.sum(F.length("word") + 1).alias("symbols")
-    ratio = (F.sum(F.coalesce("sum(term)", F.lit(0.0))) / symbols).alias("log_ratio")
-    of_text = lookup(uses, of_word, ["word"], "left").groupBy("digest").agg(ratio, symbols)
+    ratio = (F.sum(or_zero("sum(term)") + or_zero("term")) / symbols).alias("log_ratio")
+    paired = lookup(uses, terms, ["key"], "left")
+    of_use = lookup(paired, of_word, ["word"], "left", sample_from=uses)
+    of_text = of_use.groupBy("digest").agg(ratio, symbols)
     # The sums run over all copies of a text.
     counted = of_text.join(named.groupBy("digest").count(), "digest")
     scored = lookup(named.drop("text"), counted, ["digest"], "left")
@@ -87,7 +102,10 @@ def _ratios_by_join(texts: DataFrame, terms: DataFrame) -> DataFrame:
 
 def _list_words(batch: pa.RecordBatch) -> pa.RecordBatch:
     words, text, used = split_words(batch["text"])
-    return pa.record_batch({"digest": batch["digest"].take(text), "word": words.take(used)})
+    (places, pairs), keys = pair_keys(words, text, used), np.zeros(len(used), np.int64)
+    keys[places] = pairs
+    columns = [batch["digest"].take(text), words.take(used), pa.array(keys, mask=keys == 0)]
+    return pa.record_batch(columns, ["digest", "word", "key"])
 
 
 def _list_keys(batch: pa.RecordBatch) -> pa.RecordBatch:
