@@ -1,5 +1,6 @@
 """What lets the jobs scale: the shape of their plans and the balance of their tasks."""
 
+import operator
 import re
 from collections import Counter
 
@@ -9,11 +10,14 @@ from pyspark.sql import functions as F
 from tests.support import plan_of, rows_of
 from threadlens.catalog import find_jobs
 from threadlens.graph.edges import messenger
+from threadlens.operators.balanced_join import balanced_join
 from threadlens.operators.groups import with_group_values
 from threadlens.operators.joins import lookup
 from threadlens.operators.ranking import number_rows
+from threadlens.operators.reducers import Combiner
 from threadlens.operators.running import scan_groups
 from threadlens.operators.skew import SALT, find_hot_keys
+from threadlens.operators.tallies import reduce_groups
 from threadlens.plans import ordering, report, tags
 from threadlens.session import session_settings
 from threadlens.sources.tables import read_tables
@@ -96,15 +100,17 @@ def test_messages_from_a_hub_are_spread(spark):
 
 
 @pytest.mark.parametrize(
-    "operator",
+    "step",
     [
         lambda rows: with_group_values(rows, ["key"], {"total": F.sum("id")}),
         lambda rows: number_rows(rows, ["key", "id"]),
+        lambda rows: balanced_join(rows, rows.where("id < 9").toDF("n", "key"), ["key"], "full"),
+        lambda rows: reduce_groups(rows, ["key"], "id", {"total": Combiner(sum, operator.add)}),
     ],
-    ids=["salted join", "numbering"],
+    ids=["salted join", "numbering", "join on a grid", "combiner"],
 )
-def test_losing_all_shuffle_files_halfway_changes_nothing(spark, skewed, operator):
-    result = operator(skewed.repartition(5, "id")).rdd
+def test_losing_all_shuffle_files_halfway_changes_nothing(spark, skewed, step):
+    result = step(skewed.repartition(5, "id")).rdd
     expected = Counter(result.collect())
     first = spark.sparkContext.runJob(result, list, range(PARTITIONS // 2))
     environment = spark._jvm.org.apache.spark.SparkEnv.get()
