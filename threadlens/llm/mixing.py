@@ -89,7 +89,8 @@ def mix_sources(
 def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
     """The mixed corpus: each row of ``docs`` as many times as the mix takes its ``doc_id``.
 
-    The rows are dealt out by a hash, so that sources alternate and copies lie far apart.
+    The rows are dealt out by a hash, so that sources alternate and copies lie far apart. Rows that
+    share an id, null included, all come as often as the one of them that is taken most.
     """
     counts = mix.groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
     rows = docs.select("doc_id", F.struct("*").alias("row"))
