@@ -2,6 +2,7 @@ import random
 import re
 from collections import Counter
 from fractions import Fraction
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -11,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import DOCUMENTS, documents, least_in_reach, with_clashing_columns
-from tests.support import bag, rows_of
+from tests.support import bag, cost_of, rows_of
 from threadlens.llm import jaccard, queries
 from threadlens.llm.arrays import mix
 from threadlens.llm.components import smallest_reachable
@@ -108,8 +109,9 @@ def test_a_tile_connects_exactly_its_similar_hosts_and_visitors(changes, data):
     # A set's size also counts the shingles that no other has, which are not listed.
     sizes = [len(shingles) + data.draw(st.integers(0, 1)) for shingles in sets]
     ids, hosts = range(len(sets)), data.draw(st.integers(1, len(sets) - 1))
-    columns = [ids, sizes, [n < hosts for n in ids], list(map(list, sets))]
-    tile = pa.table(columns, ["doc_id", "n_shingles", "is_host", "shingles"])
+    departures = [list(own ^ sets[-1]) for own in sets]
+    columns = [ids, sizes, [n < hosts for n in ids], departures, list(map(len, sets))]
+    tile = pa.table(columns, ["doc_id", "n_shingles", "is_host", "shingles", "n_shared"])
     forest = jaccard._verify(Fraction(3, 4), tile[::-1]).to_pydict()
     similar = [
         (a, b)
@@ -147,6 +149,28 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkey
     assert visits[0].count() < 1500
 
 
+def templated(count, changes):
+    """Texts from one template, with so many words changed that few are similar enough."""
+    generator = random.Random(count)
+    for number in range(count):
+        changed = generator.sample(range(200), generator.choice(changes))
+        yield " ".join(f"own{number}" if place in changed else f"w{place}" for place in range(200))
+
+
+def test_texts_that_just_miss_their_pivot_lose_no_link(spark):
+    texts = list(templated(400, changes=[3, 4, 4, 5]))
+    expected = brute_force(enumerate(texts))
+    assert 1 < len({component for *_, component in expected}) < len(texts)
+    found = near_duplicate_groups(documents(spark, texts), tile_shingles=35_000)
+    assert bag(found) == bag(expected)
+
+
+def test_four_times_the_templated_texts_shuffle_about_four_times_the_bytes(spark):
+    docs = [documents(spark, templated(count, changes=[5])) for count in (2000, 8000)]
+    small, large = (cost_of(spark, partial(near_duplicate_groups, some)) for some in docs)
+    assert large.bytes_shuffled < 6 * small.bytes_shuffled
+
+
 def test_odd_rows(spark):
     long = " ".join(f"w{number}" for number in range(150_000))
     rows = [

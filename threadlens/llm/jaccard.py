@@ -3,7 +3,8 @@
 Sets that share a signature are candidates. So that a huge group of near copies does not become all
 its pairs, each set is first verified against one pivot, the most typical of its candidates. Those
 close to one pivot are connected and are never compared again. What remains is verified a tile at a
-time: a set visits each tile that holds a candidate, and a task reports only a spanning forest.
+time: a set visits each tile that holds a candidate, and a task reports only a spanning forest. Sets
+travel there as their departures from the tile's pivot, so texts from one template fill few tiles.
 """
 
 from fractions import Fraction
@@ -27,7 +28,8 @@ from threadlens.operators.ranking import first_per_group
 _COHORT = ["pivot", "is_close"]
 _TILE = [*_COHORT, "tile"]
 # Added to the weight of every set, which bounds the number of tiny sets in a tile.
-_SET_WEIGHT = 256
+_SET_WEIGHT = 64
+_VISITORS_AT_ONCE = 256
 
 
 def near_duplicate_groups(
@@ -136,7 +138,7 @@ def _compare_with_pivots(sets: DataFrame, threshold: Fraction) -> DataFrame:
     pairs = lookup(choices.join(contents, "doc_id"), pivots, ["pivot"], sample_from=choices)
     overlap = F.size(F.array_intersect("shingles", "pivot_shingles")).cast("long")
     is_close = _is_similar(overlap, F.col("n_shingles") + F.col("pivot_size"), threshold)
-    weight = F.col("n_shingles") + _SET_WEIGHT
+    weight = F.size("shingles") + F.size("pivot_shingles") - 2 * overlap + _SET_WEIGHT
     members = pairs.select("doc_id", "pivot", is_close.alias("is_close"), weight.alias("weight"))
     return stored(members, "cohorts")
 
@@ -147,41 +149,60 @@ def _remaining_links(
     """Enough verified links to connect every two similar sets that no pivot has connected."""
     residents = split_groups(members, _COHORT, "doc_id", "weight", tile_shingles, "tile")
     visits = stored(_visits(sets, residents), "visits")
-    visitors = split_groups(visits, _TILE, "doc_id", "weight", tile_shingles, "shift")
+    met = ["doc_id", "pivot"]
+    visited = residents.join(visits.select(_TILE).distinct(), _TILE)
+    apart = _against_pivots(sets, visits.select(met).union(visited.select(met)).distinct())
+    weights = apart.groupBy(met).agg(F.sum(F.size("shingles") + _SET_WEIGHT).alias("weight"))
+    weighed = visits.join(weights, met)
+    visitors = split_groups(weighed, _TILE, "doc_id", "weight", tile_shingles, "shift")
     hosts = residents.join(visitors.select(*_TILE, "shift").distinct(), _TILE)
     present = hosts.withColumn("is_host", F.lit(True)).unionByName(
         visitors.withColumn("is_host", F.lit(False))
     )
-    filled = present.join(sets.select("doc_id", "n_shingles", "shingles"), "doc_id")
+    filled = present.join(apart, met)
     return map_groups(filled, [*_TILE, "shift"], partial(_verify, threshold), "src long, dst long")
 
 
+def _against_pivots(sets: DataFrame, wanted: DataFrame) -> DataFrame:
+    """For each wanted ``doc_id`` and ``pivot``, the ``shingles`` that just one of the two has."""
+    wanted = stored(wanted, "meetings")
+    named = wanted.select("pivot").distinct().join(sets, F.col("pivot") == F.col("doc_id"))
+    # Any one set of an id will do, as long as all of a tile depart from the same.
+    pivots = named.groupBy("pivot").agg(F.min("shingles").alias("theirs"))
+    own = wanted.join(sets.select("doc_id", "n_shingles", "shingles"), "doc_id")
+    departures = F.expr("array_except(shingles, theirs) || array_except(theirs, shingles)")
+    pairs = lookup(own, pivots, ["pivot"], sample_from=wanted)
+    apart = pairs.withColumns({"n_shared": F.size("shingles"), "shingles": departures})
+    return stored(apart.drop("theirs"), "departures")
+
+
 def _visits(sets: DataFrame, residents: DataFrame) -> DataFrame:
     """The tiles in which each set has a candidate that is no larger and not yet connected to it.
 
     Cohorts are matched before tiles, so the tiles of a set's own close cohort are never listed.
     """
     placed = sets.select("doc_id", "n_shingles", "signature", "room").join(residents, "doc_id")
-    postings = _postings(placed, "weight", *_TILE)
+    postings = _postings(placed, *_TILE)
     bounds = F.min("n_shingles").alias("least_size"), F.max("room").alias("most_room")
     tiles = stored(postings.where("is_indexed").groupBy("signature", *_TILE).agg(*bounds), "index")
     cohorts = tiles.select("signature", *_COHORT).distinct()
     probes = postings.selectExpr(
-        "doc_id", "weight", "signature", "n_shingles", "room", "if(is_close, pivot, NULL) AS joined"
+        "doc_id", "signature", "n_shingles", "room", "if(is_close, pivot, NULL) AS joined"
     )
     abroad = lookup(probes, cohorts, ["signature"], sample_from=_postings(sets)).where(
         "NOT (is_close AND pivot <=> joined)"
     )
     fits = "n_shingles <= most_room AND least_size <= least(n_shingles, room)"
     matched = abroad.join(tiles, ["signature", *_COHORT]).where(fits)
-    return matched.select("doc_id", "weight", *_TILE).distinct()
+    return matched.select("doc_id", *_TILE).distinct()
 
 
 def _verify(threshold: Fraction, tile: pa.Table) -> pa.Table:
     """Count what each visitor shares with each host, and link the similar ones in a forest.
 
-    Two sets differ wherever just one of them departs from the tile's majority. An index of the
-    hosts' departures thus gives exact overlaps without reading what nearly all sets agree on.
+    Two sets differ wherever just one of them departs from the pivot, or equally from the tile's
+    majority. An index of the hosts' departures thus gives exact overlaps without reading what
+    nearly all sets agree on.
     """
     tile = tile.sort_by([("is_host", "descending")])
     hosts = np.count_nonzero(tile["is_host"].to_numpy())
@@ -189,19 +210,24 @@ def _verify(threshold: Fraction, tile: pa.Table) -> pa.Table:
     shingles, shingles_of = list_values(tile["shingles"])
     owners, departures = _departures(shingles, shingles_of)
     offsets = offsets_of(np.bincount(owners, minlength=len(tile)))
-    surplus = np.diff(shingles_of) - np.diff(offsets)
+    surplus = tile["n_shared"].to_numpy() - np.diff(offsets)
     listed = departures[: offsets[hosts]]
     postings = owners[np.argsort(listed)]
     postings_of = offsets_of(np.bincount(listed, minlength=departures.max(initial=0) + 1))
-    partners = []
-    for visitor in range(hosts, len(tile)):
+
+    def partners_of(visitor: int) -> np.ndarray:
         own = departures[offsets[visitor] : offsets[visitor + 1]]
         which, place = unfold(postings_of[own + 1] - postings_of[own])
         alike = np.bincount(postings[postings_of[own][which] + place], minlength=hosts)
         overlaps = (surplus[:hosts] + surplus[visitor]) // 2 + alike
-        partners.append(_is_similar(overlaps, sizes[:hosts] + sizes[visitor], threshold))
-    visitor, host = np.nonzero(partners)
-    roots = ids[find_roots(len(tile), visitor + hosts, host)]
+        return _is_similar(overlaps, sizes[:hosts] + sizes[visitor], threshold)
+
+    forest = np.arange(len(tile))
+    for first in range(hosts, len(tile), _VISITORS_AT_ONCE):
+        some = range(first, min(first + _VISITORS_AT_ONCE, len(tile)))
+        visitor, host = np.nonzero([partners_of(visitor) for visitor in some])
+        forest = find_roots(len(tile), forest[first + visitor], forest[host])[forest]
+    roots = ids[forest]
     return pa.table({"src": ids, "dst": roots}).filter(ids != roots)
 
 
