@@ -45,13 +45,27 @@ def found(result):
     items=st.sampled_from([5, 64, 4096]),
 )
 def test_suffixes_and_common_prefixes_equal_a_plain_sort(pieces, limit, items):
-    text = [symbol for piece, times in pieces for symbol in piece * times] + [0]
-    batches = sorted_suffixes(np.array(text, np.uint16), 5, limit, Workspace(None, items))
+    text = [symbol for piece, times in pieces for symbol in piece * times]
+    assert_sorted_like_plain_lists(text, limit, items)
+
+
+@pytest.mark.parametrize("seed", range(12))
+def test_long_runs_of_one_symbol_or_one_word_are_sorted_too(seed):
+    generator = random.Random(seed)
+    words = [[2], [3], [2, 3], [3, 2, 2], [1], [4], [4, 1]]
+    times = generator.choices([1, 2, 5, 127, 128, 129, 300], [9, 9, 9, 1, 1, 1, 1], k=60)
+    text = [symbol for count in times for symbol in generator.choice(words) * count]
+    assert_sorted_like_plain_lists(text + text[:900], [7, 200, 1500][seed % 3], [50, 700][seed % 2])
+
+
+def assert_sorted_like_plain_lists(symbols, limit, items):
+    text = bytes([*symbols, 0])
+    batches = sorted_suffixes(np.frombuffer(text, np.uint8), 5, limit, Workspace(None, items))
     positions, shared = (np.concatenate(column).tolist() for column in zip(*batches))
-    assert positions == sorted(range(len(text)), key=lambda at: text[at:])
-    neighbours = zip(positions, positions[1:])
-    common = [len(os.path.commonprefix([text[a:], text[b:]])) for a, b in neighbours]
-    assert shared == [0, *(min(size, limit) for size in common)]
+    assert sorted(positions) == list(range(len(text)))
+    starts = [text[at : at + limit] for at in positions]
+    assert starts == sorted(starts)
+    assert shared == [0, *(len(os.path.commonprefix(pair)) for pair in zip(starts, starts[1:]))]
 
 
 def test_the_queue_hands_out_by_priority_what_is_pushed_while_it_drains(tmp_path):
@@ -68,7 +82,7 @@ def test_the_queue_hands_out_by_priority_what_is_pushed_while_it_drains(tmp_path
 
 def test_a_shard_is_sorted_in_far_less_memory_than_it_takes(tmp_path):
     generator = np.random.default_rng(0)
-    passage, count, size = generator.bytes(300), 300, 4000
+    passage, count, size = generator.bytes(300), 500, 4000
 
     def batches():
         for n in range(count):

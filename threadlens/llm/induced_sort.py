@@ -14,6 +14,7 @@ recursion ends once the names are unique, or so few that they can be sorted in m
 """
 
 from collections.abc import Iterable, Iterator
+from itertools import count
 
 import numpy as np
 
@@ -25,12 +26,16 @@ Suffixes = tuple[np.ndarray, np.ndarray]
 
 LONGEST_PREFIX = 2**16 - 2
 _PREFIX_BITS = 16
+# Two ranks and a position of a text this short fit in one sort key.
+_LONGEST_IN_MEMORY = 2**21 - 2
+# Up to so many runs of one symbol are followed to their ends at once, as many symbols at a time.
+_FEW_RUNS = 128
 
 
 def sorted_suffixes(
     text: np.ndarray, alphabet: int, limit: int, workspace: Workspace, descending: bool = False
 ) -> Iterator[Suffixes]:
-    """All suffixes in order, with common prefixes counted up to ``limit``.
+    """All suffixes in the order of their first ``limit`` symbols, with common prefixes up to that.
 
     The symbols lie below ``alphabet``, and the last is a 0 that occurs nowhere else. The last sweep
     goes downward, so the ``descending`` order needs no file in which to turn it round.
@@ -68,12 +73,12 @@ class _Level:
         self.valleys = valleys[:found]
 
     def sorted_valleys(self, limit: int) -> Iterator[Suffixes]:
-        """The valleys in the order of their whole suffixes."""
-        names, distinct = self._name_stretches()
-        if len(names) <= self.workspace.items:
-            reduced = [_sort_in_memory(names, limit)]
+        """The valleys in the order of their suffixes. A name stands for two symbols or more."""
+        (names, distinct), enough = self._name_stretches(), (limit + 1) // 2
+        if len(names) <= min(self.workspace.items, _LONGEST_IN_MEMORY):
+            reduced = [_sort_in_memory(names, enough)]
         elif distinct < len(names):
-            reduced = sorted_suffixes(names, distinct, limit, self.workspace)
+            reduced = sorted_suffixes(names, distinct, enough, self.workspace)
         else:
             reduced = _by_unique_symbol(names, self.workspace)
         last = len(names) - 1
@@ -84,7 +89,7 @@ class _Level:
             shared = parting - positions
             short = np.flatnonzero(shared < limit)
             others = self.valleys[(before + equal_names)[short]]
-            shared[short] += self._compare(others, parting[short], limit)
+            shared[short] += _compare(self.text, others, parting[short], limit)
             yield positions, np.minimum(shared, limit)
 
     def induce(self, valleys: Iterable[Suffixes], limit: int | None) -> Iterator[Suffixes]:
@@ -127,53 +132,15 @@ class _Level:
 
     def _sweep(self, queue: DiskQueue, down: bool, limit: int | None) -> Iterator[Suffixes]:
         """Drain the queue, pushing each suffix's predecessor if it is of this sweep's kind."""
-        text, rises = self.text, self.rises
-        heads = self._bucket_heads(down)
-        # For each bucket, how many suffixes had been drained when it last received one.
-        served = self.workspace.array(self.alphabet, np.int64)
-        minima, last = _RangeMinima(), len(text) - 1
-        waiting, handed_on = [], 0
+        sweep, waiting, size = _Sweep(self, queue, down, limit), [], 0
         for tuples in queue.drain():
-            positions, shared = _unpack(tuples)
-            if limit:
-                self._mend_seams(positions, shared, last, limit)
-            last, drained = positions[-1], minima.extend(shared)
-            earlier = positions - 1
-            sources = ((rises.take(earlier) == down) & (earlier >= 0)).nonzero()[0]
-            if len(sources):
-                sources, symbols = _sort_by_symbol(sources, text.take(earlier[sources]))
-                edges = run_offsets(symbols)
-                firsts, sizes = edges[:-1], edges[1:] - edges[:-1]
-                buckets, until = symbols[firsts], sources + (drained + 1)
-                since = np.empty_like(until)
-                since[1:], since[firsts] = until[:-1], served[buckets]
-                served[buckets] = until[edges[1:] - 1]
-                induced = minima.least(since, until)
-                if limit:
-                    induced += (since > 0) & (induced < limit)
-                ranks = (heads[buckets] - firsts).repeat(sizes) + np.arange(len(sources))
-                heads[buckets] += sizes
-                queue.push(ranks, _pack(earlier[sources], induced))
-            waiting.append((positions, shared))
-            if minima.size - handed_on >= self.workspace.items // 4:
+            waiting.append(sweep.take(*_unpack(tuples)))
+            if (size := size + len(tuples)) >= self.workspace.items // 4:
                 yield tuple(map(np.concatenate, zip(*waiting)))
-                waiting, handed_on = [], minima.size
+                waiting, size = [], 0
         if waiting:
             yield tuple(map(np.concatenate, zip(*waiting)))
 
-    def _bucket_heads(self, down: bool) -> np.ndarray:
-        """For each symbol, the priority of the first suffix that a sweep induces with it."""
-        heads = self.workspace.array(self.alphabet, np.int64)
-        if down:
-            return np.subtract(len(self.text), self.all_below[1:], out=heads)
-        return np.add(self.falling_below[:-1], self.valleys_below[:-1], out=heads)
-
-    def _mend_seams(self, positions: np.ndarray, shared: np.ndarray, last: int, limit: int) -> None:
-        """Where the falling and rising suffixes of a bucket meet, nothing has been induced."""
-        firsts = (shared == 0).nonzero()[0]
-        before = np.where(firsts > 0, positions[firsts - 1], last)
-        shared[firsts] = self._compare(before, positions[firsts], limit)
-
     def _name_stretches(self) -> tuple[np.ndarray, int]:
         """For each valley, the rank of the stretch up to the next one; and how many differ."""
         names = self.workspace.array(len(self.text) // 2 + 1, np.min_scalar_type(len(self.text)))
@@ -208,17 +175,87 @@ class _Level:
         """Position 0 looks back at the last suffix, which rises, so it is rightly no valley."""
         return self.rises.take(positions) & ~self.rises.take(positions - 1)
 
-    def _compare(self, ones: np.ndarray, others: np.ndarray, limit: int) -> np.ndarray:
-        """The common prefixes of pairs of suffixes, symbol by symbol; 0 for a suffix and itself."""
-        shared = np.zeros(len(ones), np.int64)
-        level = (ones != others).nonzero()[0]
-        for step in range(limit):
-            ahead = self.text[step:]
-            level = level.compress(ahead.take(ones[level]) == ahead.take(others[level]))
-            if not len(level):
+
+class _Sweep:
+    """One pass over a level's suffixes in sorted order, which places their predecessors."""
+
+    def __init__(self, level: _Level, queue: DiskQueue, down: bool, limit: int | None):
+        self._text, self._rises, self._items = level.text, level.rises, level.workspace.items
+        self._queue, self._down, self._limit = queue, down, limit
+        # For each bucket, the priority of the next suffix that it receives, and how many suffixes
+        # had been drained when it received the last.
+        self._heads = level.workspace.array(level.alphabet, np.int64)
+        self._served = level.workspace.array(level.alphabet, np.int64)
+        if down:
+            np.subtract(len(level.text), level.all_below[1:], out=self._heads)
+        else:
+            np.add(level.falling_below[:-1], level.valleys_below[:-1], out=self._heads)
+        self._minima, self._last = _RangeMinima(), len(level.text) - 1
+        self._full_bucket = -1
+
+    def take(self, positions: np.ndarray, shared: np.ndarray) -> Suffixes:
+        """Induce from the next suffixes, and return them with all their common prefixes known."""
+        if self._limit:
+            # Where the falling and rising suffixes of a bucket meet, nothing has been induced.
+            seams = (shared == 0).nonzero()[0]
+            before = np.where(seams > 0, positions[seams - 1], self._last)
+            shared[seams] = _compare(self._text, before, positions[seams], self._limit)
+        self._last, drained = positions[-1], self._minima.extend(shared)
+        earlier = positions - 1
+        symbols = self._text.take(earlier)
+        # Only position 0, which has no predecessor, finds the closing 0 before it.
+        is_due = (self._rises.take(earlier) == self._down) & (symbols > 0)
+        if len(sources := (is_due & (symbols != self._full_bucket)).nonzero()[0]):
+            sources, symbols = _sort_by_symbol(sources, symbols[sources])
+            bucket = self._text[self._last]
+            is_alone = self._text[positions[0]] == bucket
+            is_waiting = is_alone and self._heads[bucket] == self._minima.size
+            induced = self._place(earlier[sources], symbols, sources + (drained + 1))
+            if is_waiting and 0 < len(own := (symbols == bucket).nonzero()[0]) <= _FEW_RUNS:
+                cycle = induced[own].astype(np.int64)
+                cycle[0] = shared[sources[own[-1]] + 1 :].min(initial=cycle[0])
+                self._follow_runs(bucket, earlier[sources[own]], cycle)
+        return positions, shared
+
+    def _place(self, positions: np.ndarray, symbols: np.ndarray, until: np.ndarray) -> np.ndarray:
+        """Push suffixes, grouped by symbol, that were induced when ``until`` had been drained."""
+        edges = run_offsets(symbols)
+        firsts, sizes = edges[:-1], edges[1:] - edges[:-1]
+        buckets, since = symbols[firsts], np.empty_like(until)
+        since[1:], since[firsts] = until[:-1], self._served[buckets]
+        self._served[buckets] = until[edges[1:] - 1]
+        induced = self._minima.least(since, until)
+        if self._limit:
+            induced += (since > 0) & (induced < self._limit)
+        ranks = (self._heads[buckets] - firsts).repeat(sizes) + np.arange(len(positions))
+        self._heads[buckets] += sizes
+        self._queue.push(ranks, _pack(positions, induced))
+        return induced
+
+    def _follow_runs(self, symbol: int, starts: np.ndarray, cycle: np.ndarray) -> None:
+        """Fill a bucket that only waits for itself, which would take a step per symbol of a run.
+
+        The suffixes at ``starts`` come round again and again, one symbol longer each time.
+        ``cycle`` is what each shares with the one before, and the first with the last's successor.
+        """
+        growth, skipped = (1 if self._limit else 0), self._limit or 1
+        at_once = min(self._items // len(starts) + 1, _FEW_RUNS)
+        for done in count(0, at_once):
+            rounds = done + np.arange(1, at_once + 1)[:, None]
+            places = starts - rounds
+            goes_on = np.logical_and.accumulate(self._text.take(places, mode="wrap") == symbol)
+            if not len(alive := np.flatnonzero(goes_on)):
                 break
-            shared[level] = step + 1
-        return shared
+            between = np.minimum(cycle + growth * rounds, self._limit or 1).ravel()
+            between[0] = min(between[0], skipped)
+            shared = np.minimum.reduceat(between[: alive[-1] + 1], np.append(0, alive[:-1] + 1))
+            skipped = between[alive[-1] + 1 :].min(initial=LONGEST_PREFIX)
+            ranks = self._heads[symbol] + np.arange(len(alive))
+            self._heads[symbol] += len(alive)
+            self._queue.push(ranks, _pack(places.ravel()[alive], shared))
+            # A run that has ended is moved to where it meets the closing 0 at once.
+            starts = np.where(goes_on[-1], starts, rounds[-1])
+        self._full_bucket = symbol
 
 
 class _RangeMinima:
@@ -273,23 +310,34 @@ def _find_rising(text: np.ndarray, workspace: Workspace) -> np.ndarray:
     return rises
 
 
+def _compare(text: np.ndarray, ones: np.ndarray, others: np.ndarray, limit: int) -> np.ndarray:
+    """The common prefixes of pairs of suffixes, symbol by symbol; 0 for a suffix and itself."""
+    shared = np.zeros(len(ones), np.int64)
+    level = (ones != others).nonzero()[0]
+    for step in range(limit):
+        ahead = text[step:]
+        level = level.compress(ahead.take(ones[level]) == ahead.take(others[level]))
+        if not len(level):
+            break
+        shared[level] = step + 1
+    return shared
+
+
 def _sort_in_memory(text: np.ndarray, limit: int) -> Suffixes:
     """Rank the suffixes by prefixes that double in length (Manber and Myers, 1993)."""
-    keys, ranks, span = text.astype(np.int64), {}, 1
+    positions, span, ranks = np.arange(len(text)), 1, {1: text.astype(np.int32)}
     while True:
-        order, rank = np.argsort(keys), np.empty(len(text), np.int64)
-        rank[order] = np.cumsum(np.diff(keys[order], prepend=-1) > 0)
-        if rank[order[-1]] == len(text):
+        keys = ranks[span] * np.int64(len(text))
+        keys[:-span] += ranks[span][span:]
+        (order, keys), span = _sort_by_symbol(positions, keys), 2 * span
+        ranks[span] = np.empty(len(text), np.int32)
+        ranks[span][order] = np.cumsum(np.diff(keys, prepend=keys[0]) > 0, dtype=np.int32)
+        if span >= limit or ranks[span][order[-1]] == len(text) - 1:
             break
-        if span <= limit:
-            ranks[span] = rank
-        keys = rank * (len(text) + 1)
-        keys[:-span] += rank[span:]
-        span *= 2
-    shared, before = np.zeros(len(text), np.int64), np.roll(order, 1)
+    shared = np.zeros(len(text) - 1, np.int64)
     for span, rank in reversed(ranks.items()):
-        shared += span * (rank[order + shared] == rank[before + shared])
-    return order, np.minimum(shared, limit)
+        shared += span * (rank.take(order[1:] + shared) == rank.take(order[:-1] + shared))
+    return order, np.append(0, np.minimum(shared, limit))
 
 
 def _by_unique_symbol(text: np.ndarray, workspace: Workspace) -> Iterator[Suffixes]:
