@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.llm.tasks import stored, whole_text
+from threadlens.operators.bloom import build_filter
 from threadlens.operators.joins import lookup
 
-_FILTER_WORDS = 2**20
-
 
 def binary_labels(labels: DataFrame) -> DataFrame:
     """One ``label``, 0 or 1, per ``doc_id``. Other values count as none; 1 wins over 0."""
@@ -23,15 +22,19 @@ def binary_labels(labels: DataFrame) -> DataFrame:
 def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The whole ``text`` and the ``label`` of every labelled document.
 
-    A bitmap of the labelled ids' hashes, which never has more than 2**20 rows, keeps most of the
-    other texts out of the join's shuffle.
+    Each label's texts are picked by a Bloom filter of its ids. A join of the ids alone finds what
+    that lets through wrongly, and while that little can be broadcast, no text is shuffled.
     """
-    word = F.pmod(F.shiftright(F.xxhash64("doc_id"), 6), F.lit(_FILTER_WORDS)).alias("word")
-    bit = F.expr("shiftleft(1L, int(xxhash64(doc_id) & 63))")
-    bitmap = labels.groupBy(word).agg(F.bit_or(bit).alias("bits"))
-    texts = docs.select(F.col("doc_id").cast("long"), "text").select("*", word)
-    likely = texts.join(F.broadcast(bitmap), "word").where(bit.bitwiseAND(F.col("bits")) != 0)
-    return likely.join(labels, "doc_id").select(whole_text(), "label")
+    texts = docs.select(F.col("doc_id").cast("long"), "text").where(F.isnotnull("doc_id"))
+
+    def texts_with(label: int) -> DataFrame:
+        own = labels.where(F.col("label") == label)
+        likely = build_filter(own, ["doc_id"], own.count()).keep_likely(texts, ["doc_id"])
+        strangers = stored(likely.select("doc_id").distinct().join(own, "doc_id", "anti"), "strays")
+        exact = lookup(likely, strangers, ["doc_id"], "anti")
+        return exact.select(whole_text(), F.lit(label).alias("label"))
+
+    return texts_with(0).union(texts_with(1))
 
 
 def sample_texts(docs: DataFrame, labels: DataFrame, size: int) -> pa.Table:
