@@ -1,5 +1,9 @@
-"""A column counts as present only if every file of its table holds it."""
+"""A column counts as present only if every file of its table holds it, in a fitting type."""
 
+from datetime import date, datetime
+from decimal import Decimal
+
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -64,8 +68,8 @@ def test_partition_columns_and_other_cases_count_as_present(spark, tmp_path):
 def test_a_delivery_is_audited_and_reported_on_as_far_as_it_goes(spark, tmp_path, capsys):
     site = deliver(tmp_path / "site", MANY, {3: "comment_count", 9: "comment_count", 4: "tags"})
     assert rows_of(find_column_gaps(spark, site).drop("example_file")) == [
-        ("posts", "tags", 1, 2, ""),
-        ("posts", "comment_count", 2, 4, "top_questions_by_comment_score"),
+        ("posts", "tags", 1, 2, "", None),
+        ("posts", "comment_count", 2, 4, "top_questions_by_comment_score", None),
     ]
     refused = report_on_delivery(spark, site, str(tmp_path / "out")).where("status = 'refused'")
     assert rows_of(refused.select("analysis", "missing_columns")) == [
@@ -73,3 +77,61 @@ def test_a_delivery_is_audited_and_reported_on_as_far_as_it_goes(spark, tmp_path
     ]
     main(["inspect", site])
     assert "comment_count" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("first_api_sources", ["parquet", ""])
+def test_a_folder_above_a_table_is_not_taken_for_its_column(spark, tmp_path, first_api_sources):
+    (folder := tmp_path / "date=2024-01-01").mkdir()
+    pq.write_table(pa.table({"name": ["Teacher"]}), folder / "badges.parquet")
+    with session_settings(spark, {"spark.sql.sources.useV1SourceList": first_api_sources}):
+        with pytest.raises(MissingColumns, match="badges.date$"):
+            read_table(spark, str(folder), "badges")
+
+
+@pytest.mark.parametrize("files", [2, MANY])
+def test_a_type_that_would_be_misread_is_refused(spark, tmp_path, files):
+    site = deliver(tmp_path, files, {0: "view_count"})
+    posts = sites.arrow_table("posts", [{"id": -1}]).drop_columns(["view_count", "score"])
+    posts = posts.append_column("view_count", pa.array([Decimal("7.00")], pa.decimal128(12, 2)))
+    posts = posts.append_column("score", pa.array([date(2020, 1, 2)]))
+    pq.write_table(posts, f"{site}/posts.parquet/retyped.parquet", store_decimal_as_integer=True)
+    named = rf"view_count \(stored as decimal128\(12, 2\) in 1 of {files + 1} files, .*retyped"
+    with pytest.raises(MissingColumns, match=named):
+        report.top_users_by_question_views(spark, site)
+    assert rows_of(report.posts_per_year(spark, site)) == [(None, 2 * files + 1)]
+    assert rows_of(find_column_gaps(spark, site).select("column_name", "stored_as", "rows")) == [
+        ("score", "date32[day]", 1),
+        ("view_count", None, 2),
+        ("view_count", "decimal128(12, 2)", 1),
+    ]
+
+
+@pytest.mark.parametrize("old_times", [False, True])
+def test_narrower_and_equivalent_types_are_read_faithfully(spark, tmp_path, old_times):
+    moment = datetime(2020, 1, 2, 3, 4)
+    stored = {
+        "id": pa.array([2**32 - 1], pa.uint32()),
+        "reputation": pa.array([Decimal(-7)], pa.decimal128(18, 0)),
+        "creation_date": pa.array([moment], pa.timestamp("ms")),
+        "display_name": pa.array(["a"]).dictionary_encode(),
+        "last_access_date": pa.array([moment.date()]),
+        "location": pa.array(["b"], pa.large_string()),
+        "views": pa.nulls(1),
+        "up_votes": pa.array([-3], pa.int8()),
+    }
+    options = {"store_decimal_as_integer": True, "use_deprecated_int96_timestamps": old_times}
+    pq.write_table(pa.table(stored), tmp_path / "users.parquet", **options)
+    assert rows_of(read_table(spark, str(tmp_path), "users", stored)) == [
+        (2**32 - 1, -7, moment, "a", datetime(2020, 1, 2), "b", None, -3)
+    ]
+
+
+@pytest.mark.parametrize("files", [2, MANY])
+def test_a_file_of_no_bytes_is_skipped_and_one_cut_short_is_named(spark, tmp_path, files):
+    site, posts = deliver(tmp_path, files, {}), tmp_path / "posts.parquet"
+    whole = next(posts.iterdir()).read_bytes()
+    (posts / "empty.parquet").touch()
+    assert read_table(spark, site, "posts").count() == 2 * files
+    (posts / "halved.parquet").write_bytes(whole[: len(whole) // 2])
+    with pytest.raises(ValueError, match="halved.parquet does not end in"):
+        read_table(spark, site, "posts")

@@ -15,15 +15,15 @@ from threadlens.plans.report import (
     as_published,
     run_analysis,
 )
-from threadlens.schemas import SITE_TABLES, schema_of
+from threadlens.schemas import SITE_TABLES
 from threadlens.session import run_together
 from threadlens.sources.folders import literal_path
-from threadlens.sources.footers import group_files
+from threadlens.sources.footers import find_gaps
 from threadlens.sources.tables import read_site, scan_table
 
 _GAPS = (
     "table_name string, column_name string, files long, rows long, example_file string, "
-    "refused_analyses string"
+    "refused_analyses string, stored_as string"
 )
 
 
@@ -33,16 +33,15 @@ def find_column_gaps(
     """Each declared column that some of a delivery's files lack, from the footers of them all.
 
     Says how many ``files`` and ``rows`` those are, names an ``example_file``, and lists the
-    ``refused_analyses`` that need the column, joined by commas.
+    ``refused_analyses`` that need the column, joined by commas. Files that hold the column in a
+    type that would be misread lack it too; they get a row for each type that it is ``stored_as``.
     """
     gaps = []
     for table in tables:
-        groups = group_files(scan_table(spark, delivery_dir, table))
-        for column in schema_of(table).names:
-            if lacking := [group for group in groups if column not in group.columns]:
-                _, files, rows, examples = zip(*lacking)
-                refused = [n for n, read in NEEDED_COLUMNS.items() if column in read.get(table, ())]
-                gaps.append((table, column, sum(files), sum(rows), examples[0], ",".join(refused)))
+        for gap in find_gaps(scan_table(spark, delivery_dir, table)):
+            refused = [n for n, read in NEEDED_COLUMNS.items() if gap.column in read.get(table, ())]
+            extent = gap.files, gap.rows, gap.example
+            gaps.append((table, gap.column, *extent, ",".join(refused), gap.stored_as))
     return spark.createDataFrame(gaps, _GAPS)
 
 

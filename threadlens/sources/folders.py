@@ -94,6 +94,14 @@ def files_of(scan: DataFrame) -> list[str]:
     return listed.split("\n") if listed else []
 
 
+def partition_columns(scan: DataFrame) -> list[str]:
+    """The columns that a scan of files takes from the names of their folders."""
+    source = scan._jdf.queryExecution().analyzed()
+    is_first_api = source.nodeName() == "LogicalRelation"
+    index = source.relation().location() if is_first_api else source.table().fileIndex()
+    return list(index.partitionSchema().fieldNames())
+
+
 def path_of(address: str) -> str:
     """The path that a file's address stands for, always spelled the same way."""
     return unquote(address.replace(":///", ":/", 1))

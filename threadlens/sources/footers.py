@@ -1,12 +1,16 @@
-"""Which columns the files of a Parquet table hold, from their footers alone.
+"""Which declared columns the files of a Parquet table cannot supply, from their footers alone.
 
 Spark reads a column that one file lacks as null, and merging schemas only tells what any file has.
-So every footer is read: a few by the driver, which is quicker than a job, and more than that by
-tasks. Tasks open them with Arrow; what only Hadoop can reach is left to the driver's threads.
+Nor does it refuse every wrong type: asked for a whole number, it reads the decimal 7.00 as 700 and
+a date as its day number. So every footer is read: a few by the driver, which is quicker than a job,
+and more than that by tasks. Tasks open them with Arrow; what only Hadoop can reach is left to the
+driver's threads.
 """
 
+import json
 import posixpath
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
@@ -19,7 +23,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.sources.folders import files_of
+from threadlens.sources.folders import files_of, partition_columns
 from threadlens.workers import ship_library
 
 FILES_WITHOUT_A_JOB = 16
@@ -27,51 +31,96 @@ _FILES_PER_TASK = 256
 _DRIVER_THREADS = 16
 # Hadoop's names for the file systems that Arrow knows by another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+# A file ends with its footer, that footer's size in four bytes, and this mark.
+_MARK = b"PAR1"
+_ENDING_BYTES = 8
+
+# For each declared type, the stored types from which Spark reads it faithfully, in Arrow's words.
+_SMALL_NUMBERS = "null|u?int8|u?int16|int32"
+_READABLE = {
+    "boolean": "bool",
+    "int": rf"{_SMALL_NUMBERS}|decimal\d+\(\d, 0\)",
+    "bigint": rf"{_SMALL_NUMBERS}|uint32|int64|decimal\d+\((\d|1[0-8]), 0\)",
+    "double": f"{_SMALL_NUMBERS}|float|double",
+    "string": "(large_)?(string|binary)(_view)?",
+    "timestamp_ntz": r"date\d+\[\w+\]|timestamp\[[mu]s.*\]|int96",
+}
+
+
+class ColumnGap(NamedTuple):
+    """Some ``files`` that lack a column, or in which it is ``stored_as`` a type that won't do."""
+
+    column: str
+    stored_as: str | None
+    files: int
+    all_files: int
+    rows: int
+    example: str
+
+    def describe(self, table: str) -> str:
+        """The column's full name, and what is wrong with it unless no file has it."""
+        if self.stored_as is None and self.files == self.all_files:
+            return f"{table}.{self.column}"
+        flaw = f"stored as {self.stored_as} in" if self.stored_as else "absent from"
+        where = f"{self.files} of {self.all_files} files, such as {self.example}"
+        return f"{table}.{self.column} ({flaw} {where})"
 
 
-class FileGroup(NamedTuple):
-    """The files of a table that hold the same lower-case ``columns``, and one ``example``."""
+class _FileGroup(NamedTuple):
+    """Files with the same ``layout``: as JSON, the type of each column by its lower-case name."""
 
-    columns: frozenset[str]
+    layout: str
     files: int
     rows: int
     example: str
 
 
-def group_files(scan: DataFrame) -> list[FileGroup]:
-    """The files of a Parquet scan, grouped by their columns; none if it has no files.
+def find_gaps(scan: DataFrame) -> list[ColumnGap]:
+    """Where the files of a Parquet scan fall short of its schema, in the order of its columns.
 
-    A column by which the files are partitioned, as in ``post_type_id=1/``, counts as held.
+    A column by which the table is partitioned, as in ``post_type_id=1/``, has no gaps. A file that
+    was cut short is an error, and one of no bytes is skipped, as it is by the scan.
     """
-    spark, files = scan.sparkSession, files_of(scan)
-    found: list[FileGroup] = []
+    groups, in_folders = _group_files(scan), set(map(str.lower, partition_columns(scan)))
+    layouts, all_files = [json.loads(g.layout) for g in groups], sum(g.files for g in groups)
+    flawed = defaultdict(list)
+    for column, declared in scan.dtypes:
+        for group, layout in zip(groups, layouts):
+            stored_as = layout.get(column.lower())
+            is_readable = stored_as and re.fullmatch(_READABLE[declared], stored_as)
+            if not is_readable and column.lower() not in in_folders:
+                flawed[column, stored_as].append(group)
+    gaps = []
+    for flaw, own in flawed.items():
+        _, files, rows, examples = zip(*own)
+        gaps.append(ColumnGap(*flaw, sum(files), all_files, sum(rows), min(examples)))
+    return gaps
+
+
+def _group_files(scan: DataFrame) -> list[_FileGroup]:
+    spark, files, found = scan.sparkSession, files_of(scan), []
     if len(files) > FILES_WITHOUT_A_JOB:
         found, files = _read_in_tasks(spark, files)
-    merged: dict[frozenset[str], FileGroup] = {}
-    for group in sorted([*found, *_read_on_driver(spark, files)], key=lambda group: group.example):
-        same = merged.get(group.columns, group._replace(files=0, rows=0))
-        files, rows = same.files + group.files, same.rows + group.rows
-        merged[group.columns] = same._replace(files=files, rows=rows)
-    return list(merged.values())
+    return sorted([*found, *_read_on_driver(spark, files)], key=lambda group: group.example)
 
 
-def _read_in_tasks(spark: SparkSession, files: Sequence[str]) -> tuple[list[FileGroup], list[str]]:
+def _read_in_tasks(spark: SparkSession, files: Sequence[str]) -> tuple[list[_FileGroup], list[str]]:
     """The groups among the files that tasks can open, and the files that they cannot."""
     ship_library(spark)
     tasks = max(len(files) // _FILES_PER_TASK, spark.sparkContext.defaultParallelism)
     listed = spark.createDataFrame(pa.table({"file": files})).repartition(tasks, "file")
-    footers = listed.mapInArrow(_read_footers, "file string, columns array<string>, rows long")
-    unopened = F.when(F.isnull("columns"), F.col("file"))
-    groups = footers.groupBy("columns", unopened).agg(F.count("*"), F.sum("rows"), F.min("file"))
+    footers = listed.mapInArrow(_read_footers, "file string, layout string, rows long")
+    unopened = F.when(F.isnull("layout"), F.col("file"))
+    groups = footers.groupBy("layout", unopened).agg(F.count("*"), F.sum("rows"), F.min("file"))
     found = groups.collect()
     return (
-        [FileGroup(frozenset(columns), *rest) for columns, left, *rest in found if not left],
+        [_FileGroup(layout, *rest) for layout, left, *rest in found if not left],
         [left for _, left, *_ in found if left],
     )
 
 
 def _read_footers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema({"file": pa.string(), "columns": pa.list_(pa.string()), "rows": pa.int64()})
+    schema = pa.schema({"file": pa.string(), "layout": pa.string(), "rows": pa.int64()})
     for batch in batches:
         footers = [{"file": file} | _read_footer(file) for file in batch["file"].to_pylist()]
         yield pa.RecordBatch.from_pylist(footers, schema)
@@ -87,8 +136,7 @@ def _read_footer(file: str) -> dict:
         footer = pq.read_metadata(path, filesystem=file_system)
     except (OSError, pa.ArrowException):
         return {}
-    names = [*footer.schema.to_arrow_schema().names, *_partition_columns(file)]
-    return {"columns": sorted(name.lower() for name in names), "rows": footer.num_rows}
+    return {"layout": _layout_of(footer), "rows": footer.num_rows}
 
 
 @cache
@@ -99,27 +147,45 @@ def _open_file_system(scheme: str, host: str) -> tuple[pyarrow.fs.FileSystem, st
         return None
 
 
-def _read_on_driver(spark: SparkSession, files: Sequence[str]) -> list[FileGroup]:
+def _read_on_driver(spark: SparkSession, files: Sequence[str]) -> list[_FileGroup]:
     settings = spark._jsparkSession.sessionState().newHadoopConf()
     classes = "java.net.URI", "org.apache.hadoop.fs.Path"
-    address, path = (getattr(spark._jvm, name) for name in classes)
-    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-
-    def read(file: str) -> FileGroup:
-        opened = reader.open(settings, path(address(file)))
+    address, hadoop_path = (getattr(spark._jvm, name) for name in classes)
+
+    def read(file: str) -> _FileGroup | None:
+        path = hadoop_path(address(file))
+        file_system = path.getFileSystem(settings)
+        if not (size := file_system.getFileStatus(path).getLen()):
+            return None
+        stream = file_system.open(path)
         try:
-            described = opened.getFileMetaData().getSchema().getColumns().toString()
-            names = [*re.findall(r"\[(\w+)[],]", described), *_partition_columns(file)]
-            return FileGroup(frozenset(map(str.lower, names)), 1, opened.getRecordCount(), file)
+            footer = _footer_in_stream(stream, size, file)
         finally:
-            opened.close()
+            stream.close()
+        return _FileGroup(_layout_of(footer), 1, footer.num_rows, file)
 
     if len(files) <= FILES_WITHOUT_A_JOB:
-        return [read(file) for file in files]
+        return list(filter(None, map(read, files)))
     with ThreadPoolExecutor(_DRIVER_THREADS) as pool:
-        return list(pool.map(read, files))
+        return list(filter(None, pool.map(read, files)))
+
+
+def _footer_in_stream(stream, size: int, file: str) -> pq.FileMetaData:
+    def last(count: int) -> bytes:
+        stream.seek(max(size - count, 0))
+        return bytes(stream.readAllBytes())
+
+    if not (ending := last(_ENDING_BYTES)).endswith(_MARK):
+        raise ValueError(f"{file} does not end in a plain Parquet footer; is it cut short?")
+    footer = last(int.from_bytes(ending.removesuffix(_MARK), "little") + _ENDING_BYTES)
+    return pq.read_metadata(pa.BufferReader(_MARK + footer))
 
 
-def _partition_columns(file: str) -> list[str]:
-    """The names in the ``name=value`` folders directly above a file."""
-    return re.findall(r"/(\w+)=(?=[^/]*(?:/\w+=[^/]*)*/[^/]*$)", file)
+def _layout_of(footer: pq.FileMetaData) -> str:
+    types = {
+        field.name: field.type.value_type if pa.types.is_dictionary(field.type) else field.type
+        for field in footer.schema.to_arrow_schema()
+    }
+    # Arrow calls these nanoseconds, but unlike other nanoseconds Spark can read them.
+    types |= {column.path: "int96" for column in footer.schema if column.physical_type == "INT96"}
+    return json.dumps({name.lower(): str(kind) for name, kind in types.items()}, sort_keys=True)

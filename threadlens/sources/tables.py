@@ -1,12 +1,12 @@
 """Reading and writing the site's Parquet tables."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
 from threadlens.schemas import REQUIRED_COLUMNS, SITE_TABLES, MissingColumns, schema_of
 from threadlens.sources.buckets import BucketedTable, read_bucketed
-from threadlens.sources.footers import FileGroup, group_files
+from threadlens.sources.footers import find_gaps
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -24,17 +24,17 @@ def read_table(
 ) -> DataFrame:
     """Read ``<data_dir>/<table>.parquet``, a file or a folder, with the table's declared types.
 
-    Columns are found by name and extra ones are ignored. A column that even one file lacks is never
-    read as null: it is an error if it is ``needed``, as by default the report's are, and is
-    otherwise left out.
+    Columns are found by name and extra ones are ignored. A column that even one file lacks, or
+    stores in a type that would be misread, is an error if it is ``needed``, as by default the
+    report's are, and is otherwise left out.
     """
     rows = scan_table(spark, data_dir, table)
-    groups = group_files(rows)
-    declared = schema_of(table).names
-    present = [name for name in declared if all(name in group.columns for group in groups)]
+    gaps = find_gaps(rows)
     needed = REQUIRED_COLUMNS.get(table, ()) if needed is None else needed
-    if lacking := [name for name in needed if name not in present]:
-        raise MissingColumns(f"{table}.{name}{_where_absent(name, groups)}" for name in lacking)
+    if refused := [gap.describe(table) for gap in gaps if gap.column in needed]:
+        raise MissingColumns(refused)
+    flawed = {gap.column for gap in gaps}
+    present = [name for name in schema_of(table).names if name not in flawed]
     return rows if rows.columns == present else rows.select(present)
 
 
@@ -64,11 +64,3 @@ def read_buckets(spark: SparkSession, data_dir: str, table: str, key: str) -> Bu
 def write_table(rows: DataFrame, data_dir: str, table: str) -> None:
     """Write a table that the data folder does not have yet, with its declared columns."""
     rows.select(schema_of(table).names).write.parquet(table_path(data_dir, table))
-
-
-def _where_absent(column: str, groups: Sequence[FileGroup]) -> str:
-    lacking = [group for group in groups if column not in group.columns]
-    if len(lacking) in (0, len(groups)):
-        return ""
-    some, total = (sum(group.files for group in chosen) for chosen in (lacking, groups))
-    return f" (absent from {some} of {total} files, such as {lacking[0].example})"
