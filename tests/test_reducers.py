@@ -3,6 +3,7 @@
 import operator
 import random
 import statistics
+import tracemalloc
 from collections import Counter, defaultdict
 from datetime import date, datetime
 
@@ -12,11 +13,13 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import bag, cost_of, rows_of, table
+from tests.support import bag, cost_of, plan_of, rows_of, table
 from threadlens.operators import reducers, tallies
-from threadlens.operators.reducers import Combiner, CountedValues, PlainRule
+from threadlens.operators.reducers import Combiner, PlainRule
 from threadlens.operators.tallies import reduce_groups
+from threadlens.operators.value_lists import CountedValues, PagedValues
 from threadlens.plans.vote_ages import MEAN_OF_KNOWN, lower_median, measure_vote_ages
+from threadlens.session import session_settings
 
 
 @pytest.fixture(scope="module")
@@ -65,6 +68,7 @@ def test_nulls_can_be_kept_and_a_whole_table_is_one_group(rows, values):
     expected = [(key, len(own), own.count(None)) for key, own in grouped(values, keep_nulls=True)]
     assert bag(reduce_groups(rows, ["key"], "value", rules, keep_nulls=True)) == bag(expected)
     assert rows_of(reduce_groups(rows.limit(0), [], "value", rules)) == [(0, 0)]
+    assert rows_of(reduce_groups(rows.limit(0), [], "value", {"n": PlainRule(len)})) == [(0,)]
 
 
 def test_a_group_with_a_third_of_the_rows_is_reduced_in_every_task_that_reads_it(spark):
@@ -102,6 +106,74 @@ def test_counted_values_behave_like_their_list():
         counted[6]
 
 
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_paged_values_behave_like_their_list(tmp_path, is_mounted):
+    paged, plain = PagedValues(str(tmp_path) if is_mounted else None, runs_per_page=3), []
+    for value in range(0, 22, 2):
+        paged.extend([value, value + 1], [1, value % 3])
+        plain += [value] + [value + 1] * (value % 3)
+        assert (list(paged), len(paged), paged[-1]) == (plain, len(plain), plain[-1])
+    assert (paged[::-3], paged.count(3), paged.index(8)) == (plain[::-3], 2, plain.index(8))
+    assert list(zip(paged, reversed(paged))) == list(zip(plain, reversed(plain)))
+    assert not list(tmp_path.iterdir())
+
+
+def test_paged_values_hold_only_a_few_pages_in_memory(tmp_path):
+    size, page = 200_000, 500
+    tracemalloc.start()
+    paged = PagedValues(str(tmp_path), page)
+    for start in range(0, size, page):
+        paged.extend(range(start, start + page), [1] * page)
+    assert (sum(paged), paged[size // 2]) == (sum(range(size)), size // 2)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 2 * size
+
+
+def test_a_group_of_distinct_values_is_streamed_and_never_one_row(spark):
+    size = reducers.LONGEST_LIST + 999
+    rows = spark.range(-3, size).selectExpr("least(id, 0) AS k", "id")
+    rules = {"median": lower_median, "handed_as": lambda own: type(own).__name__}
+    reduced = reduce_groups(rows, ["k"], "id", rules)
+    expected = [(k, k, "list") for k in (-3, -2, -1)] + [(0, size // 2, "PagedValues")]
+    assert bag(reduced) == bag(expected)
+    assert "collect_list" not in plan_of(reduced)
+
+
+def test_groups_may_straddle_batches(spark, rows, values):
+    rules = {"all": PlainRule(list, "array<long>")}
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        found = dict(rows_of(reduce_groups(rows, ["key"], "value", rules)))
+    assert found == {key: sorted(own) for key, own in grouped(values)}
+
+
+@pytest.mark.parametrize("kind", ["long", "double"])
+def test_well_known_functions_run_in_spark_with_the_results_of_python(spark, kind):
+    named = "mean fmean median median_low median_high variance stdev pvariance pstdev".split()
+    functions = [len, sum, np.sum, min, max, np.mean, np.median, np.var, np.std]
+    functions += [getattr(statistics, name) for name in named]
+    rng, unit = random.Random(2), 1 if kind == "long" else 0.25
+    keys = [0] * 40 + [1, 1, 2, 2, 2] + [None] * 9
+    given = [(key, unit * rng.randint(-9, 9)) for key in keys] + [(0, None), (3, None)]
+    rows = spark.createDataFrame(given, f"key long, value {kind}")
+    rules = {f"rule_{number}": function for number, function in enumerate(functions)}
+    reduced = reduce_groups(rows, ["key"], "value", rules, piece_width=2)
+    found = {key: results for key, *results in reduced.collect()}
+    assert found.pop(3) == [0, 0, 0] + [None] * (len(functions) - 3)
+    assert found == {
+        key: pytest.approx([function(own) for function in functions])
+        for key, own in grouped(given)
+        if own
+    }
+    assert "MapInArrow" not in plan_of(reduced)
+
+
+def test_nan_ranks_last_among_tallies_and_spoils_the_median(spark):
+    rows = spark.createDataFrame([(v,) for v in (1.0, 9.0, 20.0, 30.0, float("nan"))], "v double")
+    rules = {"low": statistics.median_low, "median": np.median}
+    assert bag(reduce_groups(rows, [], "v", rules, piece_width=2)) == bag([(20.0, float("nan"))])
+
+
 def test_results_have_the_type_that_a_trial_finds_or_the_rule_states(spark):
     given = [("b", date(2020, 1, 3), 2**60), ("a", date(2020, 1, 1), 0)]
     rows = spark.createDataFrame(given, "t string, d date, n long")

@@ -1,31 +1,35 @@
 """Reducing groups with ordinary Python: plain functions, and rules whose partial results combine.
 
-A plain function, such as ``len``, ``sum`` or ``statistics.median``, gets all of a group's values.
-They travel as counts of distinct values, so a billion votes on a few thousand days are no burden.
-A :class:`Combiner` is for groups whose values do not fit in a task even so. Its first step runs
-where the rows are read, and only what that returns is shuffled.
+A plain function gets all of a group's values. They travel as counts of distinct values, so a
+billion votes on a few thousand days are no burden, and stream through the task in order, which
+pages a group with many distinct ones out to the shared folder. A :class:`Combiner` spreads the work
+on a group as well. Its first step runs where the rows are read, and only what that returns is
+shuffled.
 """
 
 import pickle
-from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import accumulate, chain, repeat
+from itertools import pairwise
 from typing import Any
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
+from threadlens.operators.value_lists import PagedValues
+from threadlens.sources.scratch import mounted_scratch_folder
 from threadlens.workers import ship_library
 
 _Batches = Iterator[pa.RecordBatch]
 
-# A group of up to this many values is handed over as a list, and a larger one as CountedValues.
+# A group of up to this many values is handed over as a list, and a larger one as PagedValues.
 LONGEST_LIST = 2**20
 _ROWS_PER_PARTIAL = 2**20
 # The partial results of a group are merged in this many places before they meet in one.
@@ -65,28 +69,6 @@ class Combiner:
         return self.finish(self.partial(list(values)))
 
 
-class CountedValues(Sequence):
-    """A read-only list that stores each run of equal values once."""
-
-    def __init__(self, values: Sequence, counts: Sequence[int]):
-        self._values, self._counts, self._ends = values, counts, list(accumulate(counts))
-
-    def __len__(self) -> int:
-        return self._ends[-1] if self._ends else 0
-
-    def __iter__(self) -> Iterator:
-        return chain.from_iterable(map(repeat, self._values, self._counts))
-
-    def __getitem__(self, index: int | slice) -> Any:
-        places = range(len(self))[index]
-        if isinstance(places, range):
-            return [self[place] for place in places]
-        return self._values[bisect_right(self._ends, places)]
-
-    def count(self, value: Any) -> int:
-        return sum(count for own, count in zip(self._values, self._counts) if own == value)
-
-
 def apply_plain_rules(
     rows: DataFrame,
     keys: Sequence[str],
@@ -95,14 +77,17 @@ def apply_plain_rules(
     keep_nulls: bool,
 ) -> DataFrame:
     """One row per group, with each function applied to the group's values."""
-    value = F.col("_value")
-    tallies = rows.groupBy(*keys, F.col(column).alias("_value")).agg(F.count("*").alias("_rows"))
-    in_order = F.sort_array(F.collect_list(F.struct(value.isNull(), value, "_rows")))
-    groups = tallies.groupBy(*keys).agg(in_order.alias("_runs"))
-    counted = groups.select(*keys, "_runs._value", "_runs._rows")
+    count = F.count("*" if keep_nulls else column).alias("_rows")
+    tallies = rows.groupBy(*keys, F.col(column).alias("_value")).agg(count)
+    if not keys:
+        # A whole table is a group even if it is empty.
+        tallies = tallies.union(rows.sparkSession.sql("SELECT NULL, 0L"))
+    ascending = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("_value"))
+    runs = tallies.withColumn("_is_last", F.lead("_rows").over(ascending).isNull())
     results = _result_schema(rules, tallies.schema["_value"].dataType)
-    work = partial(_call_functions, list(rules.values()), results, keep_nulls)
-    return _map_batches(counted, keys, work, results)
+    spill_dir = mounted_scratch_folder(rows.sparkSession)
+    work = partial(_call_functions, list(rules.values()), results, spill_dir)
+    return _map_batches(runs, keys, work, results)
 
 
 def apply_combiners(
@@ -155,17 +140,23 @@ def _result_schema(rules: Mapping[str, PlainRule | Combiner], value_type: DataTy
 
 
 def _call_functions(
-    rules: Sequence[PlainRule], results: pa.Schema, keep_nulls: bool, batches: _Batches
+    rules: Sequence[PlainRule], results: pa.Schema, spill_dir: str | None, batches: _Batches
 ) -> _Batches:
-    def apply(values: list, counts: list[int]) -> list:
-        if not keep_nulls and values and values[-1] is None:
-            values, counts = values[:-1], counts[:-1]
-        group = CountedValues(values, counts)
-        return [rule(list(group) if len(group) <= LONGEST_LIST else group) for rule in rules]
-
+    """Finish the groups that end in each batch, and carry the one that does not into the next."""
+    group = PagedValues(spill_dir)
     for batch in batches:
-        found = list(map(apply, batch["_value"].to_pylist(), batch["_rows"].to_pylist()))
-        yield _with_results(batch.drop_columns(["_value", "_rows"]), found, results)
+        values, counts, found = batch["_value"].to_pylist(), batch["_rows"].to_pylist(), []
+        lasts = pc.indices_nonzero(batch["_is_last"])
+        edges = [0, *(last + 1 for last in lasts.to_pylist())]
+        for start, end in pairwise(edges):
+            with closing(group):
+                group.extend(values[start:end], counts[start:end])
+                is_short = len(group) <= LONGEST_LIST
+                found.append([rule(list(group) if is_short else group) for rule in rules])
+            group = PagedValues(spill_dir)
+        group.extend(values[edges[-1] :], counts[edges[-1] :])
+        keys = batch.drop_columns(["_value", "_rows"]).take(lasts).drop_columns("_is_last")
+        yield _with_results(keys, found, results)
 
 
 def _start(rules: Sequence[Combiner], keep_nulls: bool, batches: _Batches) -> _Batches:

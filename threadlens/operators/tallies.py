@@ -6,18 +6,25 @@ Rules in ordinary Python are described in :mod:`threadlens.operators.reducers`.
 An h-index, an exact median or a Gini coefficient is usually computed by collecting those into one
 list. For a :class:`TallyRule` a group is instead tallied into its distinct values, each knowing how
 much lies below it, and the rule is a Spark aggregate over the tallies. Groups of any size work.
+
+Python's own reductions, such as ``len``, ``sum`` and ``statistics.median``, are recognized and run
+as aggregates or tally rules, so they too need neither Python nor a whole group in one task.
 """
 
+import statistics
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, fields
 from fractions import Fraction
 from functools import reduce
 from typing import Any
 
+import numpy as np
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, DataType, NumericType
 
+from threadlens.functions.numbers import or_zero
 from threadlens.operators.columns import named
 from threadlens.operators.reducers import Combiner, PlainRule, apply_combiners, apply_plain_rules
 from threadlens.operators.running import scan_groups
@@ -80,15 +87,19 @@ def reduce_groups(
     ``keep_nulls``, rules in Python or pandas get the nulls as well.
 
     A function that makes an aggregate of a column is a Spark rule, and all of those take one scan
-    and one shuffle together. Any other is a plain function of the values. A pandas aggregate gets a
-    whole group in one task, and a plain function its distinct values; a ``Combiner`` needs neither.
+    and one shuffle together. Any other is a plain function of the values. The usual counts, sums,
+    extremes, means, medians and variances are computed by Spark, unless wrapped in a ``PlainRule``.
+    A pandas aggregate gets a whole group in one task, and a plain function has its distinct values
+    streamed through one; a ``Combiner`` needs neither.
 
     For tally rules, which need numbers, no task orders more than the distinct values within
     ``piece_width`` of each other. The default suits whole numbers; choose a narrower one for
     fractions. Given ``hot``, only those groups are cut into such pieces.
     """
     built_in, in_pandas, over_tallies, combiners, plain = {}, {}, {}, {}, {}
-    for name, rule in rules.items():
+    value_type = rows.select(column).schema[0].dataType
+    for name, given in rules.items():
+        rule = _spark_form(given, value_type, keep_nulls)
         if isinstance(rule, TallyRule):
             over_tallies[name] = rule
         elif isinstance(rule, Combiner):
@@ -99,6 +110,9 @@ def reduce_groups(
             plain[name] = PlainRule(rule)
         else:
             (in_pandas if hasattr(rule, "evalType") else built_in)[name] = aggregate
+    if plain and all(rules[name] is len for name in built_in):
+        # Where the values are gathered anyway, counting them there saves a pass over the rows.
+        plain, built_in = plain | dict.fromkeys(built_in, PlainRule(len, "long")), {}
 
     results = []
     if over_tallies:
@@ -123,6 +137,16 @@ def reduce_groups(
     return reduce(beside, results).select(*keys, *rules)
 
 
+def _spark_form(rule: Rule, value_type: DataType, keep_nulls: bool) -> Rule:
+    """Spark's way to the result of a well-known function. Any other rule is returned as it is."""
+    if rule is len:
+        return (lambda _: F.count("*")) if keep_nulls else F.count
+    if keep_nulls or not isinstance(value_type, AtomicType):
+        return rule
+    forms = _ORDERED_FORMS | (_NUMERIC_FORMS if isinstance(value_type, NumericType) else {})
+    return next((form for function, form in forms.items() if function is rule), rule)
+
+
 def _as_aggregate(rule: Rule, rows: DataFrame, column: str) -> Column | None:
     """The aggregate that a function makes of a column, or None if it wants the values instead."""
     try:
@@ -154,7 +178,7 @@ def _reduce_tallies(
         distinct,
         keys,
         "_value",
-        F.floor(value / piece_width),
+        F.floor(F.nanvl(value / piece_width, F.lit(float("inf")))),
         sums_before={"_rows_below": count, "_sum_below": value * count},
         totals={"_group_rows": count, "_group_sum": value * count},
         hot=hot,
@@ -224,3 +248,43 @@ def fewest_for_half(tally: Tally) -> Column:
     lacking = F.greatest(half - tally.sum_above, F.lit(0))
     needed = F.call_function("div", lacking + tally.value - 1, tally.value)
     return F.sum(F.least(tally.rows, needed))
+
+
+lower_middle = quantile(Fraction(1, 2))
+
+
+@TallyRule
+def upper_middle(tally: Tally) -> Column:
+    """Rule: the middle value, or the larger of the two."""
+    return F.min(F.when(2 * (tally.rows_below + tally.rows) > tally.group_rows, tally.value))
+
+
+@TallyRule
+def median(tally: Tally) -> Column:
+    """Rule: the middle value, or the mean of the two; NaN if any value is."""
+    middle = lower_middle(tally) / 2 + upper_middle(tally) / 2
+    return F.when(F.isnan(F.max(tally.value)), F.max(tally.value)).otherwise(middle)
+
+
+def _sum_from_zero(values: Column) -> Column:
+    return or_zero(F.sum(values))
+
+
+_ORDERED_FORMS = {min: F.min, max: F.max}
+_NUMERIC_FORMS = {
+    sum: _sum_from_zero,
+    np.sum: _sum_from_zero,
+    statistics.mean: F.avg,
+    statistics.fmean: F.avg,
+    np.mean: F.avg,
+    statistics.median: median,
+    np.median: median,
+    statistics.median_low: lower_middle,
+    statistics.median_high: upper_middle,
+    statistics.variance: F.var_samp,
+    statistics.stdev: F.stddev_samp,
+    statistics.pvariance: F.var_pop,
+    np.var: F.var_pop,
+    statistics.pstdev: F.stddev_pop,
+    np.std: F.stddev_pop,
+}
