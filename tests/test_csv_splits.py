@@ -48,7 +48,8 @@ def test_awkward_and_unsplittable_files_give_the_same_rows(spark, tmp_path):
     files = {
         write(tmp_path / "odd name %20.csv", ragged, start="﻿"): True,
         write(tmp_path / "returns.csv", [*records(60, 2), '9,a,"b\r\nc"', ""], end="\r\n"): True,
-        write(tmp_path / "stray.csv", ['1,5" disk,x', *records(60, 3), '2,3" disk,y']): False,
+        write(tmp_path / "stray.csv", ['1,5" disk,x', *records(60, 3), '2,3" disk,y']): True,
+        write(tmp_path / "after_a_quote.csv", [*records(60, 5), '1,"a"b,c']): False,
         write(tmp_path / "unclosed.csv", [*records(60, 4), '1,a,"never closed']): False,
     }
     write(tmp_path / "small.csv", ["1,a,b"])
@@ -61,6 +62,19 @@ def test_awkward_and_unsplittable_files_give_the_same_rows(spark, tmp_path):
     assert unsplit == [address for address, is_sound in addresses.items() if not is_sound]
 
 
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_quotes_within_unquoted_fields_do_not_stop_the_splitting(spark, tmp_path, end):
+    rng = random.Random(6)
+    fields = ['5" disk', 'a""b', ' "x"', 'c"', 'd"""', "", '""', "e", f'"{end}"', f'",{end},"']
+    fields += [f'"f""{end}""g"', f'"{end}1,5"" disk,x{end}"', '"' + f"line{end}" * 99 + '"']
+    lines = [",".join([str(n), *rng.choices(fields, [30] * 12 + [1], k=2)]) for n in range(500)]
+    path = write(tmp_path / "posts.csv", lines, end)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        split = read_csv(spark, path, SCHEMA, 400)
+    assert not any(file.endswith(".csv") for file in split.inputFiles())
+    assert bag(split) == bag(read_csv(spark, path, SCHEMA))
+
+
 def test_a_split_file_with_another_header_is_not_misread(spark, tmp_path):
     write(tmp_path / "a.csv", ["1,a,b"] * 300)
     (tmp_path / "b.csv").write_text("title,id,body\n" + "a,1,b\n" * 200)

@@ -1,13 +1,14 @@
 """Reading one large CSV file with many tasks, although its quoted fields hold line breaks.
 
-A line break ends a record only after an even number of quotes, so a task that starts in the middle
-of a file cannot tell where records begin. A first pass therefore surveys every split for both
-cases: that it starts outside a quoted field, and inside one. Prefix sums of the quotes settle which
-is true, and a second pass joins the lines where they are read. Only the records that straddle a
-boundary are shuffled.
-
-Counting is sound only if every quote opens or closes a field. The survey checks that too, and a
-file with a stray quote is left to a reader that goes through it from the start.
+A line break ends a record only outside a quoted field, so a task that starts in the middle of a
+file cannot tell where records begin. A first pass therefore surveys every split for both cases:
+that it starts outside a quoted field, and inside one. Prefix sums of the splits' quote parities
+settle which is true, and a second pass joins the lines where they are read. Only the records that
+straddle a boundary are shuffled.
+
+A quote within an unquoted field, as in ``5" disk``, is an ordinary character and does not count. A
+file with text after a closing quote, or with a field that is never closed, is left to a reader that
+goes through it from the start.
 """
 
 from collections.abc import Iterator, Sequence
@@ -29,8 +30,11 @@ from threadlens.workers import ship_library
 _Batches = Iterator[pa.RecordBatch]
 
 _SPLIT = ["file", "start"]
-_QUOTE, _RETURN, _LINE_FEED = b'"\r\n'
-_BESIDE_A_QUOTE = np.isin(np.arange(256), list(b',"\n'))
+_CONTENT = '(?:[^"]|"")*'
+_FIELD = f'(?:"{_CONTENT}"|[^",][^,]*)?'
+# A line that ends inside a quoted field, and one that ends a record: from outside and from inside.
+_LEAVES_OPEN = f'(?:{_FIELD},)*"{_CONTENT}', f'{_CONTENT}(?:"(?:,{_FIELD})*,"{_CONTENT})?'
+_ENDS_RECORD = rf"(?:{_FIELD},)*{_FIELD}\r?", rf'{_CONTENT}"(?:,{_FIELD})*\r?'
 
 
 def read_in_splits(
@@ -38,7 +42,7 @@ def read_in_splits(
 ) -> tuple[DataFrame, list[str]]:
     """The records of uncompressed files as text columns, and the files that cannot be split.
 
-    ``files`` are addresses as a scan lists them. Those with a stray quote, or whose first line is
+    ``files`` are addresses as a scan lists them. Those with broken quoting, or whose first line is
     not a header of these ``names``, are handed back unread. Empty lines are skipped, absent fields
     are null and surplus ones are dropped. A file whose header ends in a carriage return loses that
     at the end of every line.
@@ -62,22 +66,28 @@ def read_in_splits(
 
 
 def _survey(lines: DataFrame) -> DataFrame:
-    """Per split, its quotes, and by whether it starts inside a field its records and soundness."""
-    cases = "quotes long, records array<long>, is_sound array<boolean>"
+    """Per split, by whether it starts inside a field: if it ends in one, its records, soundness."""
+    cases = "ends_inside array<long>, records array<long>, is_sound array<boolean>"
     schema = f"file long, start long, path string, first_line binary, {cases}"
     return lines.mapInArrow(_survey_splits, schema)
 
 
 def _settle(surveyed: DataFrame, names: Sequence[str]) -> DataFrame:
-    """For the splits of sound files: whether they start ``inside`` a field, and in which record."""
+    """For the splits of sound files: whether they start ``inside`` a field, and in which record.
+
+    This does for the splits of a file what :func:`_follow` does for the lines of a split.
+    """
     file = Window.partitionBy("file")
     earlier = file.orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     header = F.min_by(F.make_valid_utf8(F.col("first_line").cast("string")), "start").over(file)
-    inside = (or_zero(F.sum("quotes").over(earlier)) % 2).cast("int")
+    from_outside, from_inside = F.get("ends_inside", 0), F.get("ends_inside", 1)
+    surveyed = surveyed.withColumn("flips", or_zero(F.sum(from_outside).over(earlier)))
+    forgotten = or_zero(F.max(F.when(from_outside == from_inside, F.col("flips"))).over(earlier))
+    inside = ((F.col("flips") - forgotten) % 2).cast("int")
     found = F.transform(raw_fields(F.regexp_replace("header", r"\r\z", "")), unquote)
     is_sound = (
         F.bool_and(F.get("is_sound", "inside")).over(file)
-        & (F.sum("quotes").over(file) % 2 == 0)
+        & (F.max_by(F.get("ends_inside", "inside"), "start").over(file) == 0)
         & (found == F.lit(list(names)))
     )
     settled = surveyed.withColumns({"inside": inside, "header": header}).select(
@@ -108,23 +118,17 @@ def _join_lines(lines: DataFrame) -> DataFrame:
 
 def _survey_splits(batches: _Batches) -> _Batches:
     for pieces in _by_split(batches):
-        first, quotes, records, is_sound = None, 0, np.zeros(2, np.int64), np.ones(2, bool)
+        first, inside, records, is_sound = None, [0, 1], [0, 0], [True, True]
         for piece in pieces:
             first = first or piece.take([0])
-            whole = pa.ListArray.from_arrays([0, len(piece)], piece["line"])
-            text = b"\n%b\n\n" % pc.binary_join(whole, b"\n")[0].as_py()
-            data = np.frombuffer(text, np.uint8)
-            marks = np.flatnonzero(data == _QUOTE)
-            ends_line = (data[marks + 1] == _RETURN) & (data[marks + 2] == _LINE_FEED)
-            can_open = _BESIDE_A_QUOTE[data[marks - 1]]
-            can_close = _BESIDE_A_QUOTE[data[marks + 1]] | ends_line
-            so_far = quotes + _quotes_so_far(piece)
-            for inside in (0, 1):
-                opening = (inside + quotes) % 2
-                is_sound[inside] &= can_open[opening::2].all() and can_close[1 - opening :: 2].all()
-                records[inside] += np.count_nonzero(so_far % 2 == inside)
-            quotes += len(marks)
-        found = {"quotes": [quotes], "records": [records.tolist()], "is_sound": [is_sound.tolist()]}
+            leaves_open = _match(piece, _LEAVES_OPEN)
+            is_valid = leaves_open | _match(piece, _ENDS_RECORD)
+            for case in (0, 1):
+                is_open = _follow(leaves_open, inside[case])
+                is_sound[case] &= bool(np.append(inside[case], is_open[:-1]).choose(is_valid).all())
+                records[case] += np.count_nonzero(is_open == 0)
+                inside[case] = int(is_open[-1])
+        found = {"ends_inside": [inside], "records": [records], "is_sound": [is_sound]}
         known = {name: first[name] for name in [*_SPLIT, "path"]} | {"first_line": first["line"]}
         yield pa.record_batch(known | found)
 
@@ -135,7 +139,7 @@ def _assemble_splits(batches: _Batches) -> _Batches:
         for count, piece in enumerate(pieces):
             if not count:
                 inside, number = piece["inside"][0].as_py(), piece["number"][0].as_py()
-            is_open = (inside + _quotes_so_far(piece)) % 2
+            is_open = _follow(_match(piece, _LEAVES_OPEN), inside)
             firsts = np.flatnonzero(np.append(True, is_open[:-1] == 0))
             is_whole = np.ones(len(firsts), bool)
             is_whole[0] &= not inside
@@ -169,5 +173,19 @@ def _by_split(batches: _Batches) -> Iterator[_Batches]:
         yield map(itemgetter(1), own)
 
 
-def _quotes_so_far(piece: pa.RecordBatch) -> np.ndarray:
-    return np.cumsum(pc.count_substring(piece["line"], '"').to_numpy())
+def _match(piece: pa.RecordBatch, patterns: Sequence[str]) -> np.ndarray:
+    """For each pattern, which lines match it as a whole."""
+    found = (pc.match_substring_regex(piece["line"], rf"\A(?:{own})\z") for own in patterns)
+    return np.stack([matches.to_numpy(zero_copy_only=False) for matches in found])
+
+
+def _follow(leaves_open: np.ndarray, inside: int) -> np.ndarray:
+    """1 for each line that ends inside a quoted field, given whether the first starts in one.
+
+    A line keeps the state, flips it, or ends alike from either. In that case the flips before it
+    are forgotten.
+    """
+    from_outside, from_inside = leaves_open
+    flips = np.cumsum(from_outside)
+    forgotten = np.where(from_outside == from_inside, flips - from_outside, -inside)
+    return (flips - np.maximum.accumulate(forgotten)) % 2
