@@ -24,16 +24,10 @@ from threadlens.llm.anchors import anchor_windows
 from threadlens.llm.arrays import flat_bytes, offsets_of, unfold
 from threadlens.llm.disk_queue import Workspace
 from threadlens.llm.induced_sort import LONGEST_PREFIX, sorted_suffixes
-from threadlens.llm.tasks import (
-    Batches,
-    in_slices,
-    map_partitions,
-    map_texts,
-    mounted_scratch_folder,
-    stored,
-)
+from threadlens.llm.tasks import Batches, in_slices, map_partitions, map_texts, stored
 from threadlens.operators.joins import lookup
 from threadlens.operators.sizing import use_all_cores
+from threadlens.sources.scratch import mounted_scratch_folder
 
 _SPANS = "spans array<struct<start: int, end: int>>"
 # In a shard, 0 ends the whole, this symbol ends each stretch, and the bytes follow.
