@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import with_clashing_columns
 from tests.support import bag, rows_of
-from threadlens.llm.manifest import build_manifest, proof_digest, verify_documents
+from threadlens.llm.manifest import (
+    build_manifest,
+    extend_manifest,
+    find_lost_documents,
+    proof_digest,
+    verify_documents,
+)
 from threadlens.llm.tasks import stored
 from threadlens.llm.witnesses import GrowingTree, Witness, fold
 
@@ -91,6 +97,26 @@ def test_odd_rows_are_listed_and_any_change_to_one_is_caught(spark):
     )
 
 
+def test_an_extended_manifest_is_that_of_all_rows_and_shows_which_are_lost(spark):
+    old = [(n, "a", ["en", None][n % 2], n, "text") for n in range(0, 33, 3)]
+    new = [(40, "a", "en", 1, ""), (4, "a", "en", 1, None), (None, None, "de", None, "x"), old[1]]
+    new += [new[0]]
+    before, added = (with_clashing_columns(spark.createDataFrame(r, SCHEMA)) for r in (old, new))
+    manifest = stored(extend_manifest(stored(build_manifest(before), "old"), added), "extended")
+    assert_equals_brute_force(manifest, old + new)
+    lost = {(row[0], leaf_of(row), new.count(row)) for row in new}
+    assert bag(find_lost_documents(before, manifest)) == bag(lost)
+    assert rows_of(find_lost_documents(before.union(added).union(added), manifest)) == []
+
+
+def test_a_rebuilt_manifest_does_not_pass_for_the_published_root(spark):
+    original, forged = (1, "a", "en", 1, "x"), (1, "a", "en", 1, "y")
+    docs = spark.createDataFrame([forged], SCHEMA)
+    manifest = stored(build_manifest(docs), "manifest")
+    assert verify_documents(docs, manifest, leaf_of(forged).upper()).first().verified
+    assert not verify_documents(docs, manifest, leaf_of(original)).first().verified
+
+
 def test_a_lone_document_is_its_own_root(spark):
     row = (1, "a", "en", 1, "x")
     manifest = build_manifest(spark.createDataFrame([row], SCHEMA))

@@ -35,45 +35,29 @@ def build_manifest(docs: DataFrame, block_height: int = 14) -> DataFrame:
     leaves. A repeated row is a leaf each time. Null and empty values give different leaves. A task
     holds ``2 ** block_height`` leaves, which has no effect on the result.
     """
-    if block_height < 1:
-        raise ValueError("a block must hold at least two leaves")
-    leaves = docs.select(
-        F.col("lang").cast("string").alias("tree"),
-        F.col("doc_id").cast("long"),
-        leaf_digest().alias("digest"),
-    )
-    numbered = number_rows(stored(leaves, "leaves"), ["tree", "doc_id", "digest"])
-    firsts = stored(numbered.groupBy("tree").agg(F.min("position").alias("first")), "trees")
-    placed = lookup(numbered, firsts, ["tree"], match_nulls=True)
-    indexed = placed.selectExpr(*leaves.columns, "position - first AS index")
-    languages = _Forest(indexed, block_height)
+    return _manifest_of(_leaves(docs), block_height)
 
-    subroots = number_rows(languages.roots.selectExpr("tree AS lang", "digest"), ["lang"])
-    whole = _Forest(
-        subroots.selectExpr("'' AS tree", "lang", "digest", "position - 1 AS index"), block_height
-    )
-    no_further = whole.roots.selectExpr("tree", "'' AS path", "X'' AS siblings", "digest AS top")
-    upwards = whole.witnesses(no_further).selectExpr(
-        "lang AS tree", "path", "siblings", "concat(digest, top) AS top"
-    )
-    return languages.witnesses(upwards).select(
-        "doc_id",
-        F.col("tree").alias("lang"),
-        _hex(F.col("digest")).alias("leaf"),
-        _hex(F.substring("top", 1, 32)).alias("subroot"),
-        _hex(F.substring("top", 33, 32)).alias("root"),
-        "path",
-        "siblings",
-    )
+
+def extend_manifest(manifest: DataFrame, docs: DataFrame, block_height: int = 14) -> DataFrame:
+    """The manifest of a corpus and some more documents, without reading that corpus again.
+
+    The result is that of :func:`build_manifest` on all rows together, wherever the new ids fall. So
+    a row that is listed already gets a second entry, and no documents leave the manifest as it is.
+    """
+    listed = manifest.selectExpr("lang AS tree", "doc_id", "unhex(leaf) AS digest")
+    return _manifest_of(listed.union(_leaves(docs)), block_height)
 
 
-def verify_documents(docs: DataFrame, manifest: DataFrame) -> DataFrame:
+def verify_documents(docs: DataFrame, manifest: DataFrame, root: str | None = None) -> DataFrame:
     """Check each row of the documents against a manifest, which should be a stored table.
 
     Returns one row per input row: the columns of its entry, the ``folded_root`` to which that
     entry's witness leads from the row as it is now, and whether this is the root, ``verified``.
     Among entries with one id, null included, a row takes one with its own leaf if there is any, and
     else the least. A row whose id is not listed has a null entry and is not verified.
+
+    Whoever can alter a document may be able to rebuild the manifest too. Give the ``root`` that was
+    published, and rows are held against that instead of the one in their entry.
     """
     presented = docs.select(F.col("doc_id").cast("long"), _hex(leaf_digest()).alias("presented"))
     presented = stored(presented, "presented")
@@ -86,10 +70,22 @@ def verify_documents(docs: DataFrame, manifest: DataFrame) -> DataFrame:
     chosen = chosen.selectExpr("doc_id", "presented", "coalesce(own_path, least_path) AS path")
     entries = lookup(stored(chosen, "chosen-entries"), manifest.drop("doc_id"), ["path"], "left")
     folded = map_batches(entries, _fold_batch, f"{_nullable(entries)}, folded_root string")
-    verified = F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False))
+    trusted = F.col("root") if root is None else F.lit(root.lower())
+    verified = F.coalesce(F.col("folded_root") == trusted, F.lit(False))
     return folded.select(*manifest.columns, "folded_root", verified.alias("verified"))
 
 
+def find_lost_documents(docs: DataFrame, manifest: DataFrame) -> DataFrame:
+    """What a manifest lists but the documents no longer hold unchanged, which no proof can show.
+
+    Returns ``doc_id``, ``leaf`` and how many copies of that row are ``lost``. Null ids count too.
+    """
+    listed = manifest.selectExpr("doc_id", "unhex(leaf) AS digest", "1 AS lost")
+    held = _leaves(docs).selectExpr("doc_id", "digest", "-1")
+    balance = listed.union(held).groupBy("doc_id", "digest").agg(F.sum("lost").alias("lost"))
+    return balance.where("lost > 0").select("doc_id", _hex(F.col("digest")).alias("leaf"), "lost")
+
+
 def leaf_digest() -> Column:
     """A document's leaf: each column as ``-`` if null, else its byte count, ``:`` and its value."""
     values = (F.col(name).cast("string") for name in LEAF_COLUMNS)
@@ -102,6 +98,39 @@ def proof_digest() -> Column:
     return F.sha2(_hex(F.col("siblings")), 256)
 
 
+def _leaves(docs: DataFrame) -> DataFrame:
+    tree = F.col("lang").cast("string").alias("tree")
+    return docs.select(tree, F.col("doc_id").cast("long"), leaf_digest().alias("digest"))
+
+
+def _manifest_of(leaves: DataFrame, block_height: int) -> DataFrame:
+    if block_height < 1:
+        raise ValueError("a block must hold at least two leaves")
+    numbered = number_rows(stored(leaves, "leaves"), ["tree", "doc_id", "digest"])
+    firsts = stored(numbered.groupBy("tree").agg(F.min("position").alias("first")), "trees")
+    placed = lookup(numbered, firsts, ["tree"], match_nulls=True)
+    indexed = placed.selectExpr(*leaves.columns, "position - first AS index")
+    languages = _Forest(indexed, block_height)
+
+    subroots = number_rows(languages.roots.selectExpr("tree AS lang", "digest"), ["lang"])
+    whole = _Forest(
+        subroots.selectExpr("'' AS tree", "lang", "digest", "position - 1 AS index"), block_height
+    )
+    no_further = whole.roots.selectExpr("tree", "'' AS path", "X'' AS siblings", "digest AS top")
+    upwards = whole.witnesses(no_further).selectExpr(
+        "lang AS tree", "path", "siblings", "concat(digest, top) AS top"
+    )
+    return languages.witnesses(upwards).select(
+        "doc_id",
+        F.col("tree").alias("lang"),
+        _hex(F.col("digest")).alias("leaf"),
+        _hex(F.substring("top", 1, 32)).alias("subroot"),
+        _hex(F.substring("top", 33, 32)).alias("root"),
+        "path",
+        "siblings",
+    )
+
+
 class _Forest:
     """Trees over nodes that have a ``tree``, an ``index`` in it from 0 and a ``digest``."""
 
