@@ -4,8 +4,13 @@ A shingle is held as a 64-bit hash. Documents are dealt into blocks; each block
 its distinct shingles to buckets, and each bucket answers with the totals of those that are not
 unique. A shingle in a third of all documents thus costs one entry per block, and entries travel
 packed, in about five bytes each.
+
+With very many buckets a block would have only an entry or two for each. Counts then go by way of
+*relays*, each of which adds up a span of blocks for a span of buckets. A span is the square root of
+their number, which keeps about a hundred entries in a row up to 100 TB.
 """
 
+import math
 from fractions import Fraction
 from itertools import pairwise
 
@@ -32,6 +37,7 @@ from threadlens.llm.arrays import (
 from threadlens.llm.tasks import SLICE_BYTES, map_groups, stored
 
 _DOCUMENT_BYTES = 64
+_BUCKETS_WITHOUT_RELAYS = 2**14
 _COUNTS = "block int, bucket int, slots binary, counts binary"
 _SETS = """doc_id long, n_shingles long, digest binary, typicality double,
     shingles array<long>, frequencies binary"""
@@ -48,6 +54,7 @@ def ordered_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), text.alias("text"))
     size = texts.agg(F.sum(F.length("text").cast("long") + _DOCUMENT_BYTES)).first()[0] or 0
     blocks = max(size // SLICE_BYTES + 1, docs.sparkSession.sparkContext.defaultParallelism)
+    span = math.isqrt(blocks) if blocks > _BUCKETS_WITHOUT_RELAYS else 1
 
     def dealt() -> DataFrame:
         """Equal plans with columns of their own, so that both passes read one shuffle."""
@@ -55,11 +62,11 @@ def ordered_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
         rows = texts.select("*", block).toDF("doc_id", "text", "block")
         return rows.repartition("block").distinct()
 
-    counts = map_groups(dealt(), ["block"], lambda rows: _count(rows, width, blocks), _COUNTS)
-    totals = map_groups(counts, ["bucket"], _total, _COUNTS)
+    counts = map_groups(dealt(), ["block"], lambda rows: _count(rows, width, blocks, span), _COUNTS)
+    totals = _answer(counts, span)
     answered = dealt().groupBy("block").cogroup(totals.groupBy("block"))
     sets = answered.applyInArrow(
-        lambda rows, answers: _order(rows, answers, width, blocks, threshold), _SETS
+        lambda rows, answers: _order(rows, answers, width, blocks, span, threshold), _SETS
     )
     return stored(sets, "shingle-sets")
 
@@ -100,35 +107,57 @@ def _slots(shingles: np.ndarray, buckets: int) -> np.ndarray:
     return (shingles >> 32) * np.uint64(buckets) >> 32 << 32 | shingles & 0xFFFFFFFF
 
 
-def _count(rows: pa.Table, width: int, buckets: int) -> pa.Table:
-    """One block's document count of each slot, in a row per bucket."""
+def _answer(counts: DataFrame, span: int) -> DataFrame:
+    """The blocks' rows, each for a ``span`` of buckets, with the totals of their shared slots."""
+    if span == 1:
+        return map_groups(counts, ["bucket"], _total, _COUNTS)
+    relay = ["block_span", "bucket_span"]
+    asked = stored(counts, "shingle-counts").selectExpr(
+        "*", f"block div {span} AS block_span", "bigint(bucket) AS bucket_span"
+    )
+    totals = _answer(map_groups(asked, relay, lambda rows: _pass_on(rows, span), _COUNTS), 1)
+    totals = totals.selectExpr(
+        "*", "bigint(block) AS block_span", f"bucket div {span} AS bucket_span"
+    )
+    paired = asked.groupBy(relay).cogroup(totals.groupBy(relay))
+    return paired.applyInArrow(lambda rows, answers: _pass_back(rows, answers, span), _COUNTS)
+
+
+def _count(rows: pa.Table, width: int, buckets: int, span: int) -> pa.Table:
+    """One block's document count of each slot."""
     slots = np.sort(_slots(shingle_sets(rows["text"], width)[0], buckets))
     copies_of = run_offsets(slots)
-    slots = slots[copies_of[:-1]]
-    slots_of = run_offsets(slots >> 32)
-    bucket = (slots[slots_of[:-1]] >> 32).astype(np.int32)
-    block = np.full_like(bucket, rows["block"][0].as_py())
-    return _packed(block, bucket, slots, np.diff(copies_of), slots_of)
+    return _by_bucket(rows["block"][0].as_py(), slots[copies_of[:-1]], np.diff(copies_of), span)
+
+
+def _pass_on(rows: pa.Table, span: int) -> pa.Table:
+    """One relay's counts for each of its buckets, to which it appears as a single block."""
+    slots, counts, _ = _unpacked(rows, span)
+    slots, numbers = np.unique(slots, return_inverse=True)
+    return _by_bucket(rows["block_span"][0].as_py(), slots, np.bincount(numbers, counts), 1)
 
 
 def _total(rows: pa.Table) -> pa.Table:
-    """One bucket's answer to each block: the totals of its slots that several documents have."""
-    slots, counts, slots_of = _unpacked(rows)
+    """One bucket's answer to each block."""
+    slots, counts, slots_of = _unpacked(rows, 1)
     numbers, _ = pd.factorize(slots)
     totals = np.minimum(np.bincount(numbers, counts), 2**32 - 1)[numbers]
-    shared = np.flatnonzero(totals > 1)
-    kept_of = np.searchsorted(shared, slots_of)
-    answers = _packed(rows["block"], rows["bucket"], slots[shared], totals[shared], kept_of)
-    return answers.filter(np.diff(kept_of) > 0)
+    return _only_shared(rows, slots, totals, slots_of, 1)
+
+
+def _pass_back(rows: pa.Table, answers: pa.Table, span: int) -> pa.Table:
+    """One relay's answer to each of its blocks, from those of its buckets."""
+    (slots, _, slots_of), (shared, totals, _) = _unpacked(rows, span), _unpacked(answers, 1)
+    totals = np.append(totals, 1)[pd.Index(shared).get_indexer(slots)]
+    return _only_shared(rows, slots, totals, slots_of, span)
 
 
 def _order(
-    rows: pa.Table, answers: pa.Table, width: int, buckets: int, threshold: Fraction
+    rows: pa.Table, answers: pa.Table, width: int, buckets: int, span: int, threshold: Fraction
 ) -> pa.Table:
     shingles, text = shingle_sets(rows["text"], width)
-    slots, totals, slots_of = _unpacked(answers)
-    bucket = np.repeat(answers["bucket"].to_numpy().astype(np.uint64), np.diff(slots_of))
-    found = pd.Index(bucket << 32 | slots).get_indexer(_slots(shingles, buckets))
+    slots, totals, _ = _unpacked(answers, span)
+    found = pd.Index(slots).get_indexer(_slots(shingles, buckets))
     sizes = np.bincount(text, minlength=len(rows))
     shared = np.bincount(text[found >= 0], minlength=len(rows))
     may_link = (shared * threshold.denominator >= sizes * threshold.numerator) & (sizes > 0)
@@ -156,17 +185,38 @@ def _order(
     )
 
 
-def _packed(
-    block: np.ndarray | pa.ChunkedArray,
-    bucket: np.ndarray | pa.ChunkedArray,
-    slots: np.ndarray,
-    counts: np.ndarray,
-    offsets: np.ndarray,
+def _by_bucket(block: int, slots: np.ndarray, counts: np.ndarray, span: int) -> pa.Table:
+    """Ascending slots and their counts, in a row for each ``span`` of buckets."""
+    buckets = (slots >> 32).astype(np.int32) // span
+    slots_of = run_offsets(buckets)
+    bucket = buckets[slots_of[:-1]]
+    address = {"block": np.full_like(bucket, block), "bucket": bucket}
+    return pa.table(address | _packed(slots, counts, slots_of, span))
+
+
+def _only_shared(
+    rows: pa.Table, slots: np.ndarray, totals: np.ndarray, slots_of: np.ndarray, span: int
 ) -> pa.Table:
-    slots, counts = (as_binary(values.astype("<u4"), offsets) for values in (slots, counts))
-    return pa.table({"block": block, "bucket": bucket, "slots": slots, "counts": counts})
+    """The rows with the totals of just those slots that several documents have."""
+    shared = np.flatnonzero(totals > 1)
+    kept_of = np.searchsorted(shared, slots_of)
+    address = {"block": rows["block"], "bucket": rows["bucket"]}
+    answers = pa.table(address | _packed(slots[shared], totals[shared], kept_of, span))
+    return answers.filter(np.diff(kept_of) > 0)
 
 
-def _unpacked(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    (slots, offsets), (counts, _) = flat_bytes(rows["slots"]), flat_bytes(rows["counts"])
-    return slots.view("<u4"), counts.view("<u4"), offsets // 4
+def _packed(
+    slots: np.ndarray, counts: np.ndarray, offsets: np.ndarray, span: int
+) -> dict[str, pa.Array]:
+    """A row for a single bucket leaves that number out of its slots."""
+    slots = slots.astype("<u4" if span == 1 else "<u8")
+    return {"slots": as_binary(slots, offsets), "counts": as_binary(counts.astype("<u4"), offsets)}
+
+
+def _unpacked(rows: pa.Table, span: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    (slots, _), (counts, offsets) = flat_bytes(rows["slots"]), flat_bytes(rows["counts"])
+    counts, offsets = counts.view("<u4"), offsets // 4
+    if span > 1:
+        return slots.view("<u8"), counts, offsets
+    buckets = rows["bucket"].to_numpy().astype(np.uint64) << 32
+    return buckets.repeat(np.diff(offsets)) | slots.view("<u4"), counts, offsets
