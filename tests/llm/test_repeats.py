@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import DOCUMENTS, documents, prose, with_clashing_columns
 from tests.support import bag, rows_of
-from threadlens.llm import queries, repeats
+from threadlens.llm import induced_sort, queries, repeats
 from threadlens.llm.anchors import anchor_windows
 from threadlens.llm.arrays import flat_bytes
 from threadlens.llm.disk_queue import DiskQueue, Workspace
@@ -50,7 +50,10 @@ def test_suffixes_and_common_prefixes_equal_a_plain_sort(pieces, limit, items):
 
 
 @pytest.mark.parametrize("seed", range(12))
-def test_long_runs_of_one_symbol_or_one_word_are_sorted_too(seed):
+@pytest.mark.parametrize("induce_names", [False, True])
+def test_long_runs_of_one_symbol_or_one_word_are_sorted_too(monkeypatch, induce_names, seed):
+    if induce_names:
+        monkeypatch.setattr(induced_sort._Level, "_name_by_sorting", lambda *_: None)
     generator = random.Random(seed)
     words = [[2], [3], [2, 3], [3, 2, 2], [1], [4], [4, 1]]
     times = generator.choices([1, 2, 5, 127, 128, 129, 300], [9, 9, 9, 1, 1, 1, 1], k=60)

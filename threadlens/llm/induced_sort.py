@@ -7,10 +7,11 @@ between them are named and the text of those names, at most half as long, is sor
 (Nong, Zhang and Chan, 2009). Two suffixes placed one after the other share one symbol more than the
 least that was shared between their successors (Fischer, 2011).
 
-As in Bingmann, Fischer and Osipov (2013), no suffix array is ever held. Each sweep drains a
-disk-backed priority queue of tuples, a position and its common prefix packed into one number, and
-pushes the tuples that they induce. Texts and per-symbol counters are mapped from files. The
-recursion ends once the names are unique, or so few that they can be sorted in memory.
+As in Bingmann, Fischer and Osipov (2013), no suffix array is ever held. Each sweep drains a disk-
+backed priority queue of tuples, a position and its common prefix packed into one number, and pushes
+the tuples that they induce. Texts and per-symbol counters are mapped from files. As there, the
+stretches are named by sorting them directly; if too many of them differ for memory, by one more
+induction. The recursion ends once the names are unique, or so few that they are sorted in memory.
 """
 
 from collections.abc import Iterable, Iterator
@@ -74,7 +75,8 @@ class _Level:
 
     def sorted_valleys(self, limit: int) -> Iterator[Suffixes]:
         """The valleys in the order of their suffixes. A name stands for two symbols or more."""
-        (names, distinct), enough = self._name_stretches(), (limit + 1) // 2
+        names, distinct = self._name_by_sorting(limit) or self._name_by_induction()
+        enough = (limit + 1) // 2
         if len(names) <= min(self.workspace.items, _LONGEST_IN_MEMORY):
             reduced = [_sort_in_memory(names, enough)]
         elif distinct < len(names):
@@ -141,8 +143,33 @@ class _Level:
         if waiting:
             yield tuple(map(np.concatenate, zip(*waiting)))
 
-    def _name_stretches(self) -> tuple[np.ndarray, int]:
-        """For each valley, the rank of the stretch up to the next one; and how many differ."""
+    def _name_by_sorting(self, limit: int) -> tuple[np.ndarray, int] | None:
+        """For each valley, the rank of the stretch up to the next one; and how many differ.
+
+        Each block passes on one example of each of its stretches. None if those are too many.
+        """
+
+        def rank(numbers: np.ndarray) -> np.ndarray:
+            starts = self.valleys[numbers]
+            sizes = np.minimum(self.valleys.take(numbers + 1, mode="clip") - starts, limit) + 1
+            return _rank_stretches(self.text, self.alphabet, starts, sizes)
+
+        blocks, examples = self.workspace.blocks(len(self.valleys)), np.zeros(0, np.int64)
+        names = self.workspace.array(len(self.valleys), np.min_scalar_type(self.workspace.items))
+        for block in blocks:
+            ranks = rank(numbers := np.arange(block.start, block.stop))
+            own = np.empty(ranks.max() + 1, np.int64)
+            if len(examples) + len(own) > self.workspace.items:
+                return None
+            own[ranks], names[block] = numbers, len(examples) + ranks
+            examples = np.concatenate([examples, own])
+        ranks = rank(examples)
+        for block in blocks:
+            names[block] = ranks[names[block]]
+        return names, int(ranks.max()) + 1
+
+    def _name_by_induction(self) -> tuple[np.ndarray, int]:
+        """Names as from :meth:`_name_by_sorting`, however many stretches differ."""
         names = self.workspace.array(len(self.text) // 2 + 1, np.min_scalar_type(len(self.text)))
         distinct, changes, named_at = 0, 0, np.array([-1])
         for positions, same in self.induce(self._valleys_by_symbol(), None):
@@ -323,6 +350,31 @@ def _compare(text: np.ndarray, ones: np.ndarray, others: np.ndarray, limit: int)
     return shared
 
 
+def _rank_stretches(
+    text: np.ndarray, alphabet: int, starts: np.ndarray, sizes: np.ndarray
+) -> np.ndarray:
+    """Gapless ranks of some stretches, refined by as many symbols at a time as fit in a number.
+
+    A stretch ends on a rising suffix where a longer one falls, so the shorter comes later.
+    """
+    bits, done = alphabet.bit_length(), 0
+    below, tied = np.zeros(len(starts), np.int64), np.arange(len(starts))
+    while len(tied):
+        keys, first, size = np.zeros(len(tied), np.int64), starts[tied], sizes[tied]
+        for step in range(done, done := done + 63 // bits):
+            keys <<= bits
+            keys |= np.where(step < size, text.take(first + step, mode="clip"), np.int64(alphabet))
+        order = keys.argsort()
+        order = order[below[tied[order]].argsort(kind="stable")]
+        tied, keys, places = tied[order], keys[order], np.arange(len(tied))
+        was_first = np.diff(below[tied], prepend=-1) != 0
+        is_first = was_first | (np.diff(keys, prepend=-1) != 0)
+        now, before = (np.maximum.accumulate(places * edges) for edges in (is_first, was_first))
+        below[tied] += now - before
+        tied = tied[(size[order] >= done) & ~(is_first & np.append(is_first[1:], True))]
+    return np.cumsum(np.bincount(below) > 0)[below] - 1
+
+
 def _sort_in_memory(text: np.ndarray, limit: int) -> Suffixes:
     """Rank the suffixes by prefixes that double in length (Manber and Myers, 1993)."""
     positions, span, ranks = np.arange(len(text)), 1, {1: text.astype(np.int32)}
