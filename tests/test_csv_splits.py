@@ -9,6 +9,7 @@ from tests import sites
 from tests.support import bag, stages_of
 from threadlens.schemas import schema_of
 from threadlens.session import session_settings
+from threadlens.sources import csv_splits
 from threadlens.sources.csv_files import read_csv
 from threadlens.sources.csv_splits import read_in_splits
 
@@ -75,6 +76,34 @@ def test_quotes_within_unquoted_fields_do_not_stop_the_splitting(spark, tmp_path
     assert bag(split) == bag(read_csv(spark, path, SCHEMA))
 
 
+def change_between_passes(spark, monkeypatch, setting, value):
+    store = csv_splits.materialize_and_measure
+
+    def store_and_change(*arguments, **measures):
+        stored = store(*arguments, **measures)
+        spark.conf.set(setting, value)
+        return stored
+
+    monkeypatch.setattr(csv_splits, "materialize_and_measure", store_and_change)
+
+
+def test_no_record_is_lost_if_the_cluster_shrinks_between_the_passes(spark, tmp_path, monkeypatch):
+    cores = "spark.sql.leafNodeDefaultParallelism"
+    path = write(tmp_path / "posts.csv", records(900))
+    half = (tmp_path / "posts.csv").stat().st_size // 2
+    change_between_passes(spark, monkeypatch, cores, "6")
+    with session_settings(spark, {cores: "8", "spark.sql.files.openCostInBytes": "1"}):
+        split = read_csv(spark, path, SCHEMA, half)
+    assert not any(file.endswith(".csv") for file in split.inputFiles())
+    assert bag(split) == bag(read_csv(spark, path, SCHEMA))
+
+
+def test_splits_that_differ_all_the_same_fail_the_read(spark, tmp_path, monkeypatch):
+    change_between_passes(spark, monkeypatch, "spark.sql.files.maxPartitionBytes", "1500")
+    with pytest.raises(RuntimeError, match="2001 lines were surveyed"):
+        read_csv(spark, write(tmp_path / "posts.csv", ["1,a,b"] * 2000), SCHEMA, 4000)
+
+
 def test_a_split_file_with_another_header_is_not_misread(spark, tmp_path):
     write(tmp_path / "a.csv", ["1,a,b"] * 300)
     (tmp_path / "b.csv").write_text("title,id,body\n" + "a,1,b\n" * 200)

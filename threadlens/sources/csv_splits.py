@@ -4,7 +4,8 @@ A line break ends a record only outside a quoted field, so a task that starts in
 file cannot tell where records begin. A first pass therefore surveys every split for both cases:
 that it starts outside a quoted field, and inside one. Prefix sums of the splits' quote parities
 settle which is true, and a second pass joins the lines where they are read. Only the records that
-straddle a boundary are shuffled.
+straddle a boundary are shuffled. Both passes must see the same splits, so their size is held fixed
+while executors come and go, and the lines of the two passes are counted against each other.
 
 A quote within an unquoted field, as in ``5" disk``, is an ordinary character and does not count. A
 file with text after a closing quote, or with a field that is never closed, is left to a reader that
@@ -23,13 +24,16 @@ from pyspark.sql import functions as F
 
 from threadlens.functions.csv_text import raw_fields, unquote
 from threadlens.functions.numbers import or_zero
+from threadlens.session import session_settings
 from threadlens.sources.folders import literal_path, path_of
-from threadlens.sources.scratch import materialize
+from threadlens.sources.scratch import materialize_and_measure
 from threadlens.workers import ship_library
 
 _Batches = Iterator[pa.RecordBatch]
 
 _SPLIT = ["file", "start"]
+# Unless this is set, Spark sizes the splits of each scan by the cores that it has at that moment.
+_LEAST_TASKS_SETTING = "spark.sql.files.minPartitionNum"
 _CONTENT = '(?:[^"]|"")*'
 _FIELD = f'(?:"{_CONTENT}"|[^",][^,]*)?'
 # A line that ends inside a quoted field, and one that ends a record: from outside and from inside.
@@ -47,6 +51,18 @@ def read_in_splits(
     are null and surplus ones are dropped. A file whose header ends in a carriage return loses that
     at the end of every line.
     """
+    least = spark.conf.get(_LEAST_TASKS_SETTING, None) or spark.sparkContext.defaultParallelism
+    with session_settings(spark, {_LEAST_TASKS_SETTING: str(least)}):
+        records, split = _read_records(spark, files, names)
+    fields = records.select(raw_fields("record").alias("fields"))
+    columns = (unquote(F.get("fields", number)).alias(name) for number, name in enumerate(names))
+    return fields.select(*columns), [file for file in files if path_of(file) not in split]
+
+
+def _read_records(
+    spark: SparkSession, files: Sequence[str], names: Sequence[str]
+) -> tuple[DataFrame, set[str]]:
+    """Both passes: the text of each ``record``, and the paths of the files that they come from."""
     scan = spark.read.text([literal_path(path_of(file)) for file in files], lineSep="\n")
     path, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
     lines = scan.select(
@@ -56,19 +72,18 @@ def read_in_splits(
         F.when(start == 0, path).alias("path"),
     )
     ship_library(spark)
-    splits = materialize(_settle(_survey(lines), names), "csv-splits")
+    settled = _settle(_survey(lines), names)
+    splits, surveyed = materialize_and_measure(settled, "csv-splits", lines=or_zero(F.sum("lines")))
     # One row per file, and below one per split, as in the lists that Spark keeps for the scan.
     split = {path_of(file) for (file,) in splits.where("start = 0").select("path").collect()}
-    placed = lines.drop("path").join(F.broadcast(splits.drop("path")), _SPLIT)
-    fields = _join_lines(placed).select(raw_fields("record").alias("fields"))
-    columns = (unquote(F.get("fields", number)).alias(name) for number, name in enumerate(names))
-    return fields.select(*columns), [file for file in files if path_of(file) not in split]
+    placed = lines.drop("path").join(F.broadcast(splits.drop("path", "lines")), _SPLIT)
+    return _join_lines(placed, surveyed["lines"]), split
 
 
 def _survey(lines: DataFrame) -> DataFrame:
     """Per split, by whether it starts inside a field: if it ends in one, its records, soundness."""
     cases = "ends_inside array<long>, records array<long>, is_sound array<boolean>"
-    schema = f"file long, start long, path string, first_line binary, {cases}"
+    schema = f"file long, start long, path string, first_line binary, lines long, {cases}"
     return lines.mapInArrow(_survey_splits, schema)
 
 
@@ -93,6 +108,7 @@ def _settle(surveyed: DataFrame, names: Sequence[str]) -> DataFrame:
     settled = surveyed.withColumns({"inside": inside, "header": header}).select(
         *_SPLIT,
         "path",
+        "lines",
         "inside",
         or_zero(F.sum(F.get("records", "inside")).over(earlier)).alias("number"),
         F.col("header").endswith("\r").alias("has_returns"),
@@ -101,14 +117,19 @@ def _settle(surveyed: DataFrame, names: Sequence[str]) -> DataFrame:
     return settled.where("is_sound").drop("is_sound")
 
 
-def _join_lines(lines: DataFrame) -> DataFrame:
+def _join_lines(lines: DataFrame, surveyed: int) -> DataFrame:
     """The data records. They are stored, which also pins them to the splits that were surveyed."""
     place = "file long, number long, start long, piece long"
-    schema = f"{place}, has_returns boolean, is_whole boolean, text binary"
-    parts = lines.mapInArrow(_assemble_splits, schema).where("number > 0")
+    schema = f"{place}, lines long, has_returns boolean, is_whole boolean, text binary"
+    parts = lines.mapInArrow(_assemble_splits, schema)
     text = F.make_valid_utf8(F.col("text").cast("string"))
     plain = F.when(F.col("has_returns"), F.regexp_replace(text, r"\r(?=\n|\z)", "")).otherwise(text)
-    parts = materialize(parts.withColumn("text", plain), "csv-records")
+    parts = parts.withColumn("text", plain)
+    parts, read = materialize_and_measure(parts, "csv-records", lines=or_zero(F.sum("lines")))
+    if read["lines"] != surveyed:
+        counts = f"{surveyed} lines were surveyed but {read['lines']} read"
+        raise RuntimeError(f"{counts}; did the files or the session's split size change meanwhile?")
+    parts = parts.where("number > 0")
     in_order = F.sort_array(F.collect_list(F.struct("start", "piece", "text"))).alias("parts")
     straddling = parts.where("NOT is_whole").groupBy("file", "number").agg(in_order)
     rejoined = straddling.select(F.array_join("parts.text", "\n"))
@@ -118,9 +139,9 @@ def _join_lines(lines: DataFrame) -> DataFrame:
 
 def _survey_splits(batches: _Batches) -> _Batches:
     for pieces in _by_split(batches):
-        first, inside, records, is_sound = None, [0, 1], [0, 0], [True, True]
+        first, lines, inside, records, is_sound = None, 0, [0, 1], [0, 0], [True, True]
         for piece in pieces:
-            first = first or piece.take([0])
+            first, lines = first or piece.take([0]), lines + len(piece)
             leaves_open = _match(piece, _LEAVES_OPEN)
             is_valid = leaves_open | _match(piece, _ENDS_RECORD)
             for case in (0, 1):
@@ -130,7 +151,7 @@ def _survey_splits(batches: _Batches) -> _Batches:
                 inside[case] = int(is_open[-1])
         found = {"ends_inside": [inside], "records": [records], "is_sound": [is_sound]}
         known = {name: first[name] for name in [*_SPLIT, "path"]} | {"first_line": first["line"]}
-        yield pa.record_batch(known | found)
+        yield pa.record_batch(known | {"lines": [lines]} | found)
 
 
 def _assemble_splits(batches: _Batches) -> _Batches:
@@ -151,6 +172,7 @@ def _assemble_splits(batches: _Batches) -> _Batches:
                     "number": number + np.arange(len(firsts)),
                     "start": piece["start"].take(firsts),
                     "piece": np.full(len(firsts), count),
+                    "lines": np.diff(firsts, append=len(piece)),
                     "has_returns": piece["has_returns"].take(firsts),
                     "is_whole": is_whole,
                     "text": pc.binary_join(pa.ListArray.from_arrays(offsets, piece["line"]), b"\n"),
