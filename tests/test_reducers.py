@@ -88,6 +88,52 @@ def test_a_group_with_a_third_of_the_rows_is_reduced_in_every_task_that_reads_it
     assert cost.rows_shuffled <= 2 * 7 * tasks
 
 
+def test_a_pandas_rule_reduces_a_hot_group_in_many_tasks(spark):
+    size, tasks = 180_000, 6
+    rows = spark.range(size, numPartitions=tasks).selectExpr("least(id % 3, 1) k", "id % 1000 v")
+
+    def add(one, other):
+        return one.add(other, fill_value=0)
+
+    rules = {
+        "distinct": Combiner(lambda own: own.value_counts(), add, len, takes_series=True),
+        "most_at_once": Combiner(lambda own: own.size, max, takes_series=True),
+    }
+    third = size // 3 // tasks
+    assert bag(reduce_groups(rows, ["k"], "v", rules)) == bag(
+        [(0, 1000, third), (1, 1000, 2 * third)]
+    )
+    assert rows_of(reduce_groups(rows.limit(0), [], "v", rules)) == [(0, 0)]
+
+
+def test_a_series_with_nulls_keeps_large_whole_numbers_exact(spark):
+    rows = spark.createDataFrame([(2**60 + 1,), (None,)], "v long").coalesce(1)
+    rules = {
+        "total": Combiner(lambda own: int(own.sum()), operator.add, takes_series=True),
+        "nulls": Combiner(lambda own: int(own.isna().sum()), operator.add, takes_series=True),
+    }
+    assert rows_of(reduce_groups(rows, [], "v", rules, keep_nulls=True)) == [(2**60 + 1, 1)]
+
+
+def test_keys_and_values_of_a_combiner_may_be_nested(rows, values):
+    pair = "if(value IS NULL, NULL, struct(value, 3 AS weight)) AS pair"
+    nested = rows.selectExpr("struct(key) AS boxed", "array(key, 0) AS listed", pair)
+    weigh = Combiner(
+        lambda own: sum(row["value"] * row["weight"] for row in own), operator.add, returns="long"
+    )
+    found = reduce_groups(nested, ["boxed", "listed"], "pair", {"weighted": weigh})
+    assert bag(found.selectExpr("boxed.key", "listed[0]", "weighted")) == bag(
+        (key, key, 3 * sum(own)) for key, own in grouped(values)
+    )
+
+
+def test_long_values_are_reduced_before_they_fill_a_task(spark):
+    rows = spark.range(800, numPartitions=1).selectExpr("lpad(string(id), 100000) AS text")
+    rules = {"n": Combiner(len, operator.add), "most_at_once": Combiner(len, max)}
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        assert rows_of(reduce_groups(rows, [], "text", rules)) == [(800, 350)]
+
+
 def test_a_plain_function_gets_a_huge_group_as_counts(spark):
     size = 3 * reducers.LONGEST_LIST
     rows = spark.range(size).selectExpr("1 AS k", "nullif(id % 6, 5) AS v")

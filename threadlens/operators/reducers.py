@@ -15,6 +15,7 @@ from functools import partial, reduce
 from itertools import pairwise
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
@@ -31,7 +32,9 @@ _Batches = Iterator[pa.RecordBatch]
 
 # A group of up to this many values is handed over as a list, and a larger one as PagedValues.
 LONGEST_LIST = 2**20
+# A task reduces what it has read as soon as that reaches either of these.
 _ROWS_PER_PARTIAL = 2**20
+_BYTES_PER_PARTIAL = 32 * 2**20
 # The partial results of a group are merged in this many places before they meet in one.
 _LANES = 256
 _TRIAL_VALUES = ([1], [1, 2], [2, 2, 5], [1, 2, 4, 8])
@@ -58,15 +61,26 @@ class Combiner:
     ``partial`` turns a list of some of a group's values, perhaps none, into a state that can be
     pickled. ``merge`` makes one state of two, and ``finish`` the result of the last. The result
     must not depend on how the values were divided or ordered. ``returns`` is as for a plain rule.
+
+    If it ``takes_series``, ``partial`` gets a pandas Series instead of a list. That is the way to
+    apply pandas or numpy to a group too large for one task. For a rule of several columns, reduce a
+    struct of them, whose values come as dictionaries.
     """
 
-    partial: Callable[[list], Any]
+    partial: Callable[[Any], Any]
     merge: Callable[[Any, Any], Any]
     finish: Callable[[Any], Any] = lambda state: state
     returns: str | None = None
+    takes_series: bool = False
 
     def __call__(self, values: Sequence) -> Any:
-        return self.finish(self.partial(list(values)))
+        return self.finish(self.start(pa.array(list(values))))
+
+    def start(self, values: pa.Array) -> Any:
+        """The state for some of a group's values. Nulls do not turn whole numbers into floats."""
+        if self.takes_series:
+            return self.partial(values.to_pandas(integer_object_nulls=True))
+        return self.partial(values.to_pylist())
 
 
 def apply_plain_rules(
@@ -160,15 +174,34 @@ def _call_functions(
 
 
 def _start(rules: Sequence[Combiner], keep_nulls: bool, batches: _Batches) -> _Batches:
-    def states_of(values: list) -> bytes:
-        kept = [value for value in values if keep_nulls or value is not None]
-        return cloudpickle.dumps((len(kept), [rule.partial(list(kept)) for rule in rules]))
+    def states_of(values: pa.Array) -> bytes:
+        kept = values if keep_nulls or not values.null_count else values.drop_null()
+        return cloudpickle.dumps((len(kept), [rule.start(kept) for rule in rules]))
 
     for table in _in_tables(batches):
-        place = table.column_names[:-1]
-        groups = table.group_by(place, use_threads=False).aggregate([("_value", "list")])
-        states = pa.array(map(states_of, groups["_value_list"].to_pylist()), pa.binary())
-        yield from groups.select(place).append_column("_state", states).to_batches()
+        places = table.drop_columns("_value")
+        groups = _rows_by_key(places)
+        values = table["_value"].take(groups.values).combine_chunks()
+        states = (states_of(values[start:end]) for start, end in pairwise(groups.offsets.tolist()))
+        firsts = places.take(groups.values.take(groups.offsets[:-1]))
+        yield from firsts.append_column("_state", pa.array(states, pa.binary())).to_batches()
+
+
+def _rows_by_key(keys: pa.Table) -> pa.ListArray:
+    """The numbers of the rows in each group.
+
+    Arrow cannot group nested keys, so their pickles stand in. Should equal keys be pickled
+    differently, their states still meet after the shuffle.
+    """
+
+    def flat(key: pa.ChunkedArray) -> pa.Array | pa.ChunkedArray:
+        is_nested = pa.types.is_nested(key.type)
+        return pa.array(map(pickle.dumps, key.to_pylist()), pa.binary()) if is_nested else key
+
+    columns = {f"key_{number}": flat(key) for number, key in enumerate(keys.columns)}
+    numbered = pa.table(columns | {"row": np.arange(len(keys))})
+    groups = numbered.group_by(list(columns), use_threads=False).aggregate([("row", "list")])
+    return groups["row_list"].combine_chunks()
 
 
 def _merge(rules: Sequence[Combiner], batches: _Batches) -> _Batches:
@@ -194,7 +227,7 @@ def _merged(rules: Sequence[Combiner], pickled: Sequence[bytes]) -> tuple[int, l
         return one[0] + other[0], [r.merge(a, b) for r, a, b in zip(rules, one[1], other[1])]
 
     if not pickled:
-        return 0, [rule.partial([]) for rule in rules]
+        return 0, [rule.start(pa.array([])) for rule in rules]
     return reduce(merge, map(pickle.loads, pickled))
 
 
@@ -209,12 +242,13 @@ def _or_none(function: Callable[[Any], Any], argument: Any, is_empty: bool) -> A
 
 
 def _in_tables(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    held, rows = [], 0
-    for batch in batches:
+    held, rows, size = [], 0, 0
+    for batch in filter(len, batches):
         held.append(batch)
-        if (rows := rows + len(batch)) >= _ROWS_PER_PARTIAL:
+        rows, size = rows + len(batch), size + batch.nbytes
+        if rows >= _ROWS_PER_PARTIAL or size >= _BYTES_PER_PARTIAL:
             yield pa.Table.from_batches(held)
-            held, rows = [], 0
+            held, rows, size = [], 0, 0
     if held:
         yield pa.Table.from_batches(held)
 
