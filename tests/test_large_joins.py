@@ -11,8 +11,13 @@ from threadlens.cli import main
 from threadlens.operators import bloom, skew
 from threadlens.operators.balanced_join import balanced_join
 from threadlens.operators.colocated import lookup_in_buckets, with_key_values
-from threadlens.operators.compare import count_sides, diff_rows
-from threadlens.operators.fingerprints import differing_buckets, hash_buckets, range_buckets
+from threadlens.operators.compare import count_sides, diff_by_key, diff_rows
+from threadlens.operators.fingerprints import (
+    differing_buckets,
+    hash_buckets,
+    range_buckets,
+    set_equal_rows_aside,
+)
 from threadlens.plans import merges, merges_sql, ordering, ordering_sql, report, report_sql
 from threadlens.session import session_settings
 from threadlens.sources.buckets import read_bucketed, write_bucketed
@@ -80,6 +85,50 @@ def test_nearly_equal_tables_shuffle_only_their_differing_buckets(spark, by_rang
     assert cost.bytes_shuffled < plain.bytes_shuffled / (50 if by_range else 10)
 
 
+def test_differences_that_spoil_many_buckets_are_found_by_the_hashes_of_single_rows(spark):
+    text = ", ".join(f"sha2(string(id * 4 + {part}), 512)" for part in range(4))
+    left = spark.range(ROWS, numPartitions=2).selectExpr("id", f"concat({text}) AS text")
+    right, found = left.where("id % 4 > 0"), []
+
+    def cost_with(buckets):
+        def compare():
+            differing = diff_rows(left, right, buckets=buckets)
+            found.extend(rows_of(differing.groupBy(F.expr("id % 4"), "side", "surplus").count()))
+
+        return cost_of(spark, compare).bytes_shuffled
+
+    assert cost_with(None) < 0.6 * cost_with(hash_buckets)
+    assert found == [(0, "left", 1, ROWS // 4)] * 2
+
+
+@pytest.mark.parametrize("buckets", [1, 4096], ids=["by row", "by bucket"])
+def test_setting_equal_rows_aside_keeps_every_copy_of_a_differing_row(spark, buckets):
+    same = [(n, str(n % 7)) for n in range(200)] + [(None, None)] * 2
+    ours, theirs = [(300, "a")] * 3 + [(None, "b")], [(300, "a")] * 2 + [(301, None)]
+    sides = (spark.createDataFrame(same + own, "id long, text string") for own in (ours, theirs))
+    left, right = map(bag, set_equal_rows_aside(*sides, buckets))
+    assert left >= bag(ours) and right >= bag(theirs)
+    assert left - bag(ours) == right - bag(theirs)
+    assert left.total() < 10
+
+
+def test_a_comparison_by_key_joins_only_the_buckets_that_differ(spark):
+    original = spark.range(ROWS, numPartitions=2).selectExpr("id", "string(id) AS text")
+    copy = original.replace(5, -1, "id").replace("9", "x", "text").union(original.where("id = 777"))
+    found = []
+
+    def compare():
+        found.extend(rows_of(diff_by_key(original, copy, "id", lambda _: range_buckets("id", 256))))
+
+    assert cost_of(spark, compare).rows_shuffled < ROWS / 25
+    assert sorted(found) == [
+        (-1, "extra", 1, None),
+        (5, "missing", 0, None),
+        (9, "changed", 1, "text"),
+        (777, "repeated", 2, None),
+    ]
+
+
 @pytest.mark.parametrize(
     "one, other",
     [

@@ -8,7 +8,11 @@ from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType, Num
 
 from threadlens.functions.base import quoted
 from threadlens.functions.numbers import nan_as_null, or_zero
-from threadlens.operators.fingerprints import hash_buckets, set_equal_buckets_aside
+from threadlens.operators.fingerprints import (
+    hash_buckets,
+    set_equal_buckets_aside,
+    set_equal_rows_aside,
+)
 from threadlens.operators.sizing import fits_broadcast
 
 
@@ -66,17 +70,21 @@ def diff_rows(
     right: DataFrame,
     sides: tuple[str, str] = ("left", "right"),
     coerce: bool = False,
-    buckets: Callable[[DataFrame], Column] = hash_buckets,
+    buckets: Callable[[DataFrame], Column] | None = None,
 ) -> DataFrame:
     """The rows that one ``side`` holds more often than the other, and by what ``surplus``.
 
     Tables beyond the broadcast limit are first compared by the fingerprints of their buckets, and
     only the rows of differing buckets are shuffled. That reads both twice. ``buckets`` chooses them
-    for the left table; see :mod:`threadlens.operators.fingerprints`.
+    for the left table; see :mod:`threadlens.operators.fingerprints`. By default rows are hashed
+    into buckets, and if many of those differ, a third reading compares the hashes of single rows.
     """
     left, right = align(left, right, coerce)
     if not (fits_broadcast(left) and fits_broadcast(right)):
-        left, right = set_equal_buckets_aside(left, right, buckets(left))
+        if buckets:
+            left, right = set_equal_buckets_aside(left, right, buckets(left))
+        else:
+            left, right = set_equal_rows_aside(left, right)
     lead = F.col("left_rows") - F.col("right_rows")
     return (
         _count_aligned(left, right)
@@ -96,13 +104,22 @@ def tables_equal(left: DataFrame, right: DataFrame, coerce: bool = False) -> boo
     return diff_rows(left, right, coerce=coerce).isEmpty()
 
 
-def diff_by_key(original: DataFrame, copy: DataFrame, key: str) -> DataFrame:
+def diff_by_key(
+    original: DataFrame,
+    copy: DataFrame,
+    key: str,
+    buckets: Callable[[DataFrame], Column] = hash_buckets,
+) -> DataFrame:
     """Say for each key how a copy departs from an original in which the key is unique.
 
     ``status`` is missing, extra, repeated or changed, ``copy_rows`` counts the key's rows in the
     copy, and ``changed_columns`` lists what changed. Keys that agree and null keys give no row.
+
+    Beyond the broadcast limit, only the ``buckets`` of keys whose fingerprints differ are joined.
     """
     original, copy = (side.dropna(subset=[key]) for side in align(original, copy, coerce=True))
+    if not (fits_broadcast(original) and fits_broadcast(copy)):
+        original, copy = set_equal_buckets_aside(original, copy, buckets(original.select(key)))
     compared = sorted(name for name in original.columns if name != key)
     values = F.struct(*map(quoted, compared))
     copies = copy.groupBy(key).agg(F.count("*").alias("_copies"), F.first(values).alias("_copy"))

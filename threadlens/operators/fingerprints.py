@@ -8,7 +8,7 @@ but for a chance of one in 2**64 each.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from threadlens.functions.base import quoted
 from threadlens.operators.bloom import build_filter, can_hold
@@ -21,6 +21,10 @@ _EXACT_JSON = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 _DEFAULT_BUCKETS = 2**16
+# Up to this share of differing buckets, shuffling their rows beats reading the tables once more.
+_MOST_DIFFERING = 1 / 4
+# A row of up to this many numbers or dates is about as cheap to shuffle as its hash and count.
+_NARROW_COLUMNS = 6
 
 
 def hash_buckets(rows: DataFrame, buckets: int = _DEFAULT_BUCKETS) -> Column:
@@ -49,8 +53,7 @@ def differing_buckets(left: DataFrame, right: DataFrame, bucket: Column) -> Data
 
     The tables must have the same columns and types, in the same order.
     """
-    row = bucket.alias("bucket"), F.xxhash64(*_hashable(left)).alias("_hash")
-    both = left.select(*row, F.lit(1).alias("_sign")).union(right.select(*row, F.lit(-1)))
+    both = _signed(left, right, bucket.alias("bucket"), _row_hash(left).alias("_hash"))
     sign = F.col("_sign")
     fingerprints = both.groupBy("bucket").agg(
         F.count_if(sign > 0).alias("left_rows"),
@@ -70,16 +73,42 @@ def set_equal_buckets_aside(
     The others are listed in a Bloom filter. What that lets through wrongly, it lets through on both
     sides. If there are too many for a filter, the tables are returned whole.
     """
-    differing, found = materialize_and_measure(
-        differing_buckets(left, right, bucket).select(F.col("bucket").alias("_bucket")),
-        "differing-buckets",
-        buckets=F.count("*"),
-    )
-    if not found["buckets"]:
+    return _keep_listed(left, right, bucket, *_listed(differing_buckets(left, right, bucket)))
+
+
+def set_equal_rows_aside(
+    left: DataFrame, right: DataFrame, buckets: int = _DEFAULT_BUCKETS
+) -> tuple[DataFrame, DataFrame]:
+    """Like :func:`set_equal_buckets_aside`, for tables in no known order.
+
+    Hash buckets are tried first, since a task sends at most one fingerprint for each. On a large
+    table even a tiny share of differing rows spoils them all. Then every distinct row becomes its
+    own bucket, and only its hash and its surplus on the left are shuffled.
+    """
+    bucket = hash_buckets(left, buckets)
+    differing, count = _listed(differing_buckets(left, right, bucket))
+    if count > _MOST_DIFFERING * buckets and not _is_narrow(left):
+        bucket = _row_hash(left)
+        rows = _signed(left, right, bucket.alias("bucket")).groupBy("bucket")
+        differing, count = _listed(rows.agg(F.sum("_sign").alias("surplus")).where("surplus <> 0"))
+    return _keep_listed(left, right, bucket, differing, count)
+
+
+def _listed(differing: DataFrame) -> tuple[DataFrame, int]:
+    """The stored names of some buckets, and their number."""
+    names = differing.select(F.col("bucket").alias("_bucket"))
+    stored, found = materialize_and_measure(names, "differing-buckets", buckets=F.count("*"))
+    return stored, found["buckets"]
+
+
+def _keep_listed(
+    left: DataFrame, right: DataFrame, bucket: Column, listed: DataFrame, count: int
+) -> tuple[DataFrame, DataFrame]:
+    if not count:
         return left.limit(0), right.limit(0)
-    if not can_hold(found["buckets"]):
+    if not can_hold(count):
         return left, right
-    suspects = build_filter(differing, ["_bucket"], found["buckets"])
+    suspects = build_filter(listed, ["_bucket"], count)
     left, right = (
         suspects.keep_likely(side.withColumn("_bucket", bucket), ["_bucket"]).drop("_bucket")
         for side in (left, right)
@@ -87,6 +116,22 @@ def set_equal_buckets_aside(
     return left, right
 
 
+def _signed(left: DataFrame, right: DataFrame, *columns: Column) -> DataFrame:
+    return left.select(*columns, F.lit(1).alias("_sign")).union(right.select(*columns, F.lit(-1)))
+
+
+def _is_narrow(rows: DataFrame) -> bool:
+    types = [field.dataType for field in rows.schema]
+    return len(types) <= _NARROW_COLUMNS and all(
+        isinstance(kind, AtomicType) and not isinstance(kind, (StringType, BinaryType))
+        for kind in types
+    )
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    return F.xxhash64(*_hashable(rows))
+
+
 def _hashable(rows: DataFrame) -> list[Column]:
     """Spark's hashes skip nulls and flatten nested values, so both are spelled out."""
     parts = []

@@ -29,7 +29,7 @@ def table_diff_coerced(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_diff_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post that the mirror lacks, invents, repeats or has changed, and in which columns."""
     sides = _read_sides(spark, data_dir, *_SAME_TYPED, *_COUNTERS)
-    return diff_by_key(*sides, key="id").withColumnRenamed("copy_rows", "mirror_rows")
+    return diff_by_key(*sides, "id", _id_ranges).withColumnRenamed("copy_rows", "mirror_rows")
 
 
 def mirror_ranges_to_resend(spark: SparkSession, data_dir: str) -> DataFrame:
