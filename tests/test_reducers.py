@@ -130,7 +130,11 @@ def test_keys_and_values_of_a_combiner_may_be_nested(rows, values):
 def test_long_values_are_reduced_before_they_fill_a_task(spark):
     rows = spark.range(800, numPartitions=1).selectExpr("lpad(string(id), 100000) AS text")
     rules = {"n": Combiner(len, operator.add), "most_at_once": Combiner(len, max)}
-    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+    batches_of_fifty = {
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
+        "spark.sql.execution.arrow.maxBytesPerBatch": "64m",
+    }
+    with session_settings(spark, batches_of_fifty):
         assert rows_of(reduce_groups(rows, [], "text", rules)) == [(800, 350)]
 
 
