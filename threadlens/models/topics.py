@@ -3,13 +3,13 @@
 import numpy as np
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadlens.functions.dates import year_text
 from threadlens.functions.forum import is_question
 from threadlens.functions.text import words
+from threadlens.models.lda import fit_and_label
 from threadlens.models.vocabulary import HASH_WIDTH, learn_vocabulary
 from threadlens.operators.sizing import use_all_cores
 from threadlens.sources.scratch import materialize_and_measure
@@ -63,7 +63,7 @@ def _store_words(questions: DataFrame) -> tuple[DataFrame, int]:
 def _label_topics(counted: DataFrame, vocabulary: list[str], topics: int) -> DataFrame:
     """Fit the model and give every question its main ``topic`` with that topic's ``top_words``."""
     # A learned or sparse prior lets one topic swallow the others on texts as short as these.
-    model = LDA(
+    settings = LDA(
         k=topics,
         maxIter=_PASSES,
         subsamplingRate=1.0,
@@ -71,15 +71,10 @@ def _label_topics(counted: DataFrame, vocabulary: list[str], topics: int) -> Dat
         docConcentration=[1.0],
         optimizeDocConcentration=False,
         seed=0,
-    ).fit(counted)
-    shown = F.lit(_describe(model.topicsMatrix().toArray(), vocabulary))
-    largest = F.array_max("mix")
-    return (
-        model.transform(counted)
-        .withColumn("mix", vector_to_array("topicDistribution"))
-        .withColumn("topic", F.when(largest > 0, F.array_position("mix", largest).cast("int") - 1))
-        .withColumn("top_words", F.get(shown, F.col("topic")))
     )
+    weights, labelled = fit_and_label(counted.select("year", "features"), settings)
+    shown = F.lit(_describe(weights, vocabulary))
+    return labelled.withColumn("top_words", F.get(shown, F.col("topic")))
 
 
 def _describe(weights: np.ndarray, vocabulary: list[str]) -> list[str]:
