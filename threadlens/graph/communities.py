@@ -13,6 +13,7 @@ from threadlens.functions.numbers import arg_max
 from threadlens.graph.edges import both_ways, follow_labels, relabel
 from threadlens.operators.groups import sum_by, with_group_values
 from threadlens.operators.joins import lookup
+from threadlens.operators.sizing import shuffle_if_large
 from threadlens.sources.scratch import materialize, materialize_and_measure
 
 # One node in this many sits out each sweep, which keeps neighbours from swapping places forever.
@@ -32,7 +33,7 @@ def find_communities(edges: DataFrame, tolerance: float = 0.005) -> DataFrame:
     total = float(found["weight"] or 1)
     labels = _merge_partners(graph, total, tolerance)
     strengths = _singletons(graph).select("node", "strength")
-    members = materialize(strengths.join(labels, "node"), "members")
+    members = materialize(shuffle_if_large(strengths).join(labels, "node"), "members")
     choices, modularity = _weigh_choices(graph, _with_volumes(members), total)
     for sweep in count():
         rests = f"pmod(xxhash64(node, {sweep}), {_RESTING_ONE_IN}) = 0"
@@ -52,7 +53,7 @@ def _merge_partners(graph: DataFrame, total: float, tolerance: float) -> DataFra
     while True:
         # A node joins its partner's partner. Two that chose each other meet under the lower id.
         pointers = choices.selectExpr("node", "best AS label")
-        onward = lookup(pointers, pointers.toDF("node", "next"), {"label": "node"})
+        onward = lookup(pointers, pointers.toDF("node", "next"), {"label": "node"}, packed=True)
         rooted = onward.selectExpr("node", "if(next = node, least(node, label), label) AS label")
         labels = materialize(follow_labels([rooted, rooted]), "community-labels")
         graph = materialize(sum_by(relabel(graph, labels), "src", "dst"), "ties")
@@ -71,7 +72,7 @@ def _singletons(graph: DataFrame) -> DataFrame:
 
 
 def _with_volumes(members: DataFrame) -> DataFrame:
-    sized = with_group_values(members, ["label"], {"volume": F.sum("strength")})
+    sized = with_group_values(members, ["label"], {"volume": F.sum("strength")}, packed=True)
     return materialize(sized, "members")
 
 
@@ -81,7 +82,7 @@ def _weigh_choices(graph: DataFrame, members: DataFrame, total: float) -> tuple[
     A community's ``pull`` on a node is the weight of the node's ties to its other members.
     """
     offers = members.selectExpr("node", "label AS option", "volume")
-    ties = lookup(graph, offers, {"src": "node"}).selectExpr(
+    ties = lookup(graph, offers, {"src": "node"}, packed=True).selectExpr(
         "dst AS node", "option", "volume", "weight", "if(src = dst, 0, weight) AS pull"
     )
     options = lookup(
@@ -89,6 +90,7 @@ def _weigh_choices(graph: DataFrame, members: DataFrame, total: float) -> tuple[
         members.drop("volume"),
         ["node"],
         sample_from=graph.selectExpr("dst AS node"),
+        packed=True,
     )
     by_chance = f"strength / {total}D"
     gain = F.expr(f"pull - {by_chance} * (volume - if(option = label, strength, 0))")

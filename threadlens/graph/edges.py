@@ -65,7 +65,7 @@ def relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """The edges with both ends replaced by the ``label`` of their ``node``."""
     renamed = edges
     for end in ("src", "dst"):
-        labelled = lookup(renamed, labels, {end: "node"}, sample_from=edges)
+        labelled = lookup(renamed, labels, {end: "node"}, sample_from=edges, packed=True)
         renamed = labelled.withColumn(end, F.col("label")).drop("label")
     return renamed
 
@@ -74,6 +74,7 @@ def follow_labels(levels: Sequence[DataFrame]) -> DataFrame:
     """Each first-level ``node``'s last ``label``, where one level's labels are the next's nodes."""
     *earlier, final = levels
     for level in reversed(earlier):
-        onward = lookup(level, final.selectExpr("node", "label AS next"), {"label": "node"}, "left")
+        later = final.selectExpr("node", "label AS next")
+        onward = lookup(level, later, {"label": "node"}, "left", packed=True)
         final = onward.selectExpr("node", "coalesce(next, label) AS label")
     return final

@@ -11,6 +11,7 @@ from threadlens.graph.page_rank import page_rank
 from threadlens.graph.reach import hops_from, label_components
 from threadlens.operators.groups import with_group_values
 from threadlens.operators.joins import lookup
+from threadlens.operators.sizing import shuffle_if_large
 from threadlens.plans.report import rank_users_by_question_views
 from threadlens.sources.scratch import materialize
 from threadlens.sources.tables import read_tables
@@ -27,7 +28,7 @@ def interaction_edges(
 
     def replies_to(targets: DataFrame, replies: DataFrame) -> DataFrame:
         owners = targets.selectExpr("id AS post_id", "owner_user_id AS src")
-        return lookup(replies, owners, ["post_id"]).where("src <> dst")
+        return lookup(replies, owners, ["post_id"], packed=True).where("src <> dst")
 
     answers = posts.where(is_answer()).selectExpr("parent_id AS post_id", "owner_user_id AS dst")
     pairs, authors = replies_to(posts.where(is_question()), answers), posts.select("owner_user_id")
@@ -37,7 +38,9 @@ def interaction_edges(
         authors = authors.union(comments.select("user_id"))
     edges = pairs.groupBy("src", "dst").agg(F.count("*").alias("weight"))
     for end in ("src", "dst"):
-        edges = lookup(edges, _nodes(users), {end: "node"}, "semi", sample_from=authors.toDF(end))
+        edges = lookup(
+            edges, _nodes(users), {end: "node"}, "semi", sample_from=authors.toDF(end), packed=True
+        )
     return materialize(edges, "interactions")
 
 
@@ -110,9 +113,9 @@ def _nodes(users: DataFrame) -> DataFrame:
 
 def _name_groups(users: DataFrame, labels: DataFrame, group: str) -> DataFrame:
     """Every user with the lowest id and the size of their group. An unlabelled user is alone."""
-    everyone = _nodes(users).join(labels, "node", "left")
+    everyone = _nodes(users).join(shuffle_if_large(labels), "node", "left")
     members = materialize(everyone.withColumn("label", F.coalesce("label", "node")), "members")
     figures = {f"{group}_id": F.min("node"), f"{group}_size": F.count("*")}
     details = [name for name in labels.columns if name not in ("node", "label")]
-    named = with_group_values(members, ["label"], figures)
+    named = with_group_values(members, ["label"], figures, packed=True)
     return named.select(F.col("node").alias("user_id"), *figures, *details)

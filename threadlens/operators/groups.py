@@ -16,13 +16,17 @@ def with_group_values(
     keys: Sequence[str],
     aggregates: Mapping[str, Column],
     sample_from: DataFrame | None = None,
+    packed: bool = False,
 ) -> DataFrame:
     """Put aggregates of each row's whole group on the row. Null keys form a group.
 
     A window gives the same result, but sends all rows of a group through one task.
+    ``packed`` is as for :func:`lookup`.
     """
     per_group = rows.groupBy(*keys).agg(*named(aggregates))
-    return lookup(rows, per_group, keys, "left", match_nulls=True, sample_from=sample_from)
+    return lookup(
+        rows, per_group, keys, "left", match_nulls=True, sample_from=sample_from, packed=packed
+    )
 
 
 def rows_at_max(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.operators.columns import rename, require_columns
-from threadlens.operators.sizing import fits_broadcast
+from threadlens.operators.sizing import fits_broadcast, shuffle_if_large
 from threadlens.operators.skew import SALT, find_hot_keys
 
 _KINDS = ("inner", "left", "semi", "anti")
@@ -20,22 +20,26 @@ def lookup(
     *,
     match_nulls: bool = False,
     sample_from: DataFrame | None = None,
+    packed: bool = False,
 ) -> DataFrame:
     """Attach to each row the columns of its match in a table that has few rows per key.
 
     ``on`` lists shared key names or maps the rows' names to the table's; the result keeps the rows'
     keys. A table within the broadcast limit is left for Spark to broadcast. Beyond it the rows' hot
     keys are salted. Finding them evaluates ``rows``; if that is costly, give a cheaper frame with
-    the same keys to ``sample_from``.
+    the same keys to ``sample_from``. A ``packed`` table, of ids and counts, is far larger in memory
+    than stored, and is held to the limit by that size.
     """
     if how not in _KINDS:
         raise ValueError(f"how must be one of {', '.join(_KINDS)}, not {how!r}")
     pairs = key_pairs(on)
     require_equal_types(rows, table, pairs)
     sampled = rows if sample_from is None else sample_from
-    if not fits_broadcast(table) and (hot := find_hot_keys(sampled, list(pairs))):
+    if not fits_broadcast(table, packed) and (hot := find_hot_keys(sampled, list(pairs))):
         rows, table = hot.spread(rows, list(pairs)), hot.replicate(table, list(pairs.values()))
         pairs[SALT] = SALT
+    if packed:
+        table = shuffle_if_large(table)
     theirs = {name: f"_their_{name}" for name in pairs.values()}
     sides = [(F.col(key), F.col(theirs[name])) for key, name in pairs.items()]
     equal = [ours.eqNullSafe(other) if match_nulls else ours == other for ours, other in sides]

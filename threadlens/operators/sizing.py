@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 
 _WORTH_A_TASK_BYTES = 128 * 1024
 _FULL_TASK_BYTES = 128 * 1024 * 1024
+# A row of ids takes a few bytes in Parquet and about a hundred in the hash table of a join.
+_UNPACKED_TIMES = 32
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -11,10 +13,18 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """True if the rows are within the session's broadcast limit, so a join needs no shuffle."""
+def fits_broadcast(rows: DataFrame, packed: bool = False) -> bool:
+    """True if the rows are within the session's broadcast limit, so a join needs no shuffle.
+
+    Spark goes by their stored size. ``packed`` rows, of ids and counts, must fit once unpacked.
+    """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    return estimated_bytes(rows) * (_UNPACKED_TIMES if packed else 1) <= limit
+
+
+def shuffle_if_large(rows: DataFrame) -> DataFrame:
+    """Have the next join of packed rows broadcast neither side, unless these fit once unpacked."""
+    return rows if fits_broadcast(rows, packed=True) else rows.hint("merge")
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
